@@ -1,7 +1,8 @@
 """Plain SQL statements of the library's results, for checking them in DuckDB.
 
 Every ``sql`` folder of the package holds one SELECT per file, written for clarity rather than scale. A
-statement may select from the input tables and from other statements by their file names.
+statement may select from the input tables and from other statements by their file names. Written as
+``historical.name``, a statement sees only the deliveries of the historical load.
 """
 
 import re
@@ -50,11 +51,20 @@ def _expand(statement: str) -> str:
     )
 
 
-def _with_inputs(name: str) -> list[str]:
-    """The statements that ``name`` needs, each after its own inputs, and then ``name`` itself."""
-    used = dict.fromkeys(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _statements()[name]))
-    inputs = [step for source in used if source in _statements() for step in _with_inputs(source)]
-    return list(dict.fromkeys([*inputs, name]))
+def _add_steps(name: str, is_historical: bool, steps: dict[str, str]) -> str:
+    """Add the steps that a table or statement needs, inputs first, and return the name to select it by."""
+    step = f"{name}_when_historical" if is_historical else name
+
+    def use(source: re.Match) -> str:
+        return source[1] + _add_steps(source[3], is_historical or bool(source[2]), steps)
+
+    if step in steps:
+        return step
+    if name in _statements():
+        steps[step] = re.sub(r"\b((?:FROM|JOIN)\s+)(historical\.)?(\w+)", use, _expand(_statements()[name]))
+    elif is_historical and name.startswith("stg_"):
+        steps[step] = f"SELECT * FROM {name} WHERE source_load_type = 'historical'\n"
+    return step if step in steps else name
 
 
 def has_sql(name: str) -> bool:
@@ -63,5 +73,8 @@ def has_sql(name: str) -> bool:
 
 def sql_for(name: str) -> str:
     """One self-contained DuckDB query over the input tables. Its timestamps are UTC, without a zone."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_expand(_statements()[step])})" for step in _with_inputs(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    if not has_sql(name):
+        raise KeyError(f"No SQL states {name}.")
+    steps: dict[str, str] = {}
+    _add_steps(name, False, steps)
+    return "WITH " + ",\n".join(f"{step} AS MATERIALIZED (\n{sql})" for step, sql in steps.items()) + f"\nSELECT * FROM {name}"

@@ -1,6 +1,7 @@
 """UTC calendar arithmetic. Intervals include their start and exclude their end."""
 
 import math
+from datetime import UTC, datetime
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -10,6 +11,13 @@ _COMMON_DAYS = math.lcm(28, 29, 30, 31)
 TICKS_PER_MONTH = _COMMON_DAYS * MICROS_PER_DAY
 
 
+def timestamp(instant: datetime) -> str:
+    """An aware datetime as an SQL constant."""
+    if instant.tzinfo is None:
+        raise ValueError(f"{instant} needs a time zone.")
+    return f"TIMESTAMP '{instant.astimezone(UTC).isoformat()}'"
+
+
 def month_of(time: str) -> str:
     """The first day of the month that a date or timestamp lies in."""
     return f"trunc(CAST({time} AS DATE), 'MONTH')"

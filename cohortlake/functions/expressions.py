@@ -21,6 +21,11 @@ def computed(**expressions: str) -> dict[str, Column]:
     return {name: F.expr(sql) for name, sql in expressions.items()}
 
 
+def evaluated_once(expression: str) -> str:
+    """A costly expression, in a form that Catalyst won't copy into the filters that later use its value."""
+    return f"explode_outer(array({expression}))"
+
+
 def quoted(labels: Iterable[str]) -> str:
     """Plain labels as a comma-separated list of SQL literals."""
     return ", ".join(f"'{label}'" for label in labels)

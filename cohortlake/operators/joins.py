@@ -32,14 +32,18 @@ def having_key(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     return _join(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
+def lacking_key(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose key doesn't occur in ``other``, where keys are unique; null matches null."""
+    return _join(rows, other.select(*keys), keys, "left_anti")
+
+
 def not_yet_in(arrivals: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
     """The arrivals whose key ``stored`` lacks. Keys are unique in ``stored``, and ``arrivals`` is read twice.
 
     A direct anti join would shuffle all stored keys. Finding the overlap first lets Spark broadcast a
     small batch of arrivals and merely scan the key columns of the large table.
     """
-    overlap = stored.select(*keys).join(arrivals.select(*keys).distinct(), list(keys), "left_semi")
-    return _join(arrivals, overlap, keys, "left_anti")
+    return lacking_key(arrivals, having_key(stored, arrivals, *keys), *keys)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,13 +1,16 @@
 """One way to ask for typed tables, whether they are published or still have to be derived from staging."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlake.catalog import LEDGER, SourceTable, Tables
+from cohortlake.catalog import LEDGER, SOURCE_TABLES, SourceTable, Tables
+from cohortlake.concurrency import for_each
 from cohortlake.plans.model.conform import current_rows, join_parent, model_columns
 from cohortlake.plans.quality.ledger import issue_ledger
 from cohortlake.sources.folder import Folder
+from cohortlake.sources.scratch import materialize
 
 
 class Model(ABC):
@@ -43,6 +46,12 @@ class StagedModel(Model):
     def issues(self) -> DataFrame:
         return issue_ledger(self.tables).selectExpr("*", "current_timestamp() AS detected_at")
 
+    def materialized(self) -> "PublishedModel":
+        """The same model in scratch tables, for work that reads most of it several times."""
+        builders = {table.name: partial(self.rows, table) for table in SOURCE_TABLES} | {LEDGER: self.issues}
+        tables = for_each(self.spark, builders, lambda name: materialize(builders[name](), name))
+        return PublishedModel(self.spark, tables)
+
 
 class PublishedModel(Model):
     """The model as the analytics job stored it."""

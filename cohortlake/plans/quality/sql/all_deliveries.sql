@@ -37,7 +37,7 @@ SELECT
     source_columns,
     texts,
     readings,
-    current_rows.raw_row_id IS NOT NULL AS is_selected_delivery,
+    row_key IS NOT NULL AS is_selected_delivery,
     texts['source_s3_key'] AS source_s3_key,
     texts['source_run_id'] AS source_run_id,
     texts['source_load_type'] AS source_load_type,

@@ -11,6 +11,8 @@ from cohortlake.plans.reporting.outcomes import CONVERSION_DAYS, VALUE_DAYS
 
 ARMS = ("treatment", "holdout")
 
+DELIVERY_SUMS = {figure: f"sum({figure})" for figure in DELIVERY_FIGURES} | {"spend": as_money("sum(spend)")}
+
 # The additive figures that a window keeps for each arm, and the arm's column that each comes from.
 CONVERSION_COMPONENTS = {"eligible_30d": "mature_conversion_assignments", "conversions_30d": "conversions_30d"}
 VALUE_COMPONENTS = {

@@ -1,6 +1,5 @@
 """How the helper datasets and reports are built from each other."""
 
-from collections import defaultdict
 from collections.abc import Callable, Collection
 from functools import wraps
 from threading import Lock
@@ -59,10 +58,9 @@ def dataset(build: Callable[["Reporting"], Any]) -> property:
 
     @wraps(build)
     def get(reporting: "Reporting") -> Any:
-        with reporting._locks[name]:
+        with reporting._locks.setdefault(name, Lock()):
             if name not in reporting._built:
-                built = build(reporting)
-                reporting._built[name] = reporting._write(built, name) if name in reporting._stored else built
+                reporting._built[name] = reporting._keep(name, build(reporting))
         return reporting._built[name]
 
     return property(get)
@@ -71,22 +69,29 @@ def dataset(build: Callable[["Reporting"], Any]) -> property:
 class Reporting:
     """All helper datasets and reports over one model, each built on first use.
 
-    A dataset is normally a lazy plan. Those named in ``stored`` are passed through ``write`` first, so
-    that everything built from them reads a table instead of repeating the work.
+    A dataset is normally a lazy plan. Those named in ``stored`` are written to a scratch table, and those in
+    ``published`` by ``publish``. Everything built from them then reads a table instead of repeating the work.
     """
 
     def __init__(
         self,
         model: Model,
         stored: Collection[str] = (),
-        write: Callable[[DataFrame, str], DataFrame] = materialize,
+        published: Collection[str] = (),
+        publish: Callable[[str, DataFrame], DataFrame] | None = None,
     ):
         self.model = model
         self.spark = model.spark
         self._stored = stored
-        self._write = write
+        self._published = published
+        self._publish = publish
         self._built: dict[str, Any] = {}
-        self._locks: dict[str, Lock] = defaultdict(Lock)
+        self._locks: dict[str, Lock] = {}
+
+    def _keep(self, name: str, built: Any) -> Any:
+        if name in self._published:
+            return self._publish(name, built)
+        return materialize(built, name) if name in self._stored else built
 
     @classmethod
     def of_folder(cls, spark: SparkSession, data_dir: str, *stored: str) -> "Reporting":

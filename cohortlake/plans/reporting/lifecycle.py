@@ -16,7 +16,11 @@ from cohortlake.operators.ranking import first_per_key
 from cohortlake.plans.reporting.cutoff import Cutoff
 from cohortlake.plans.reporting.periods import PERIOD_ORDER, PRECEDENCE, covers, paid_periods
 
-UNATTRIBUTED_CHANNEL = "Unknown/Unattributed"
+# How acquisition reports show customers without a channel or a first campaign.
+ATTRIBUTION = {
+    "initial_acquisition_channel": "coalesce(initial_acquisition_channel, 'Unknown/Unattributed')",
+    "first_campaign_id": f"coalesce(first_campaign_id, {UNKNOWN_CAMPAIGN_ID})",
+}
 
 # Tenure bands and the first month number of each.
 TENURE_BANDS = {"0-2 months": 0, "3-5 months": 3, "6-11 months": 6, "12+ months": 12}
@@ -38,14 +42,8 @@ def paid_cohort(periods: DataFrame, customers: DataFrame) -> DataFrame:
 
 def new_paid_customers(cohort: DataFrame) -> DataFrame:
     """First-time payers by month, acquisition channel, first campaign and first plan."""
-    return cohort.groupBy(
-        *named(
-            month_start="paid_cohort_month",
-            initial_acquisition_channel=f"coalesce(initial_acquisition_channel, '{UNATTRIBUTED_CHANNEL}')",
-            first_campaign_id=f"coalesce(first_campaign_id, {UNKNOWN_CAMPAIGN_ID})",
-        ),
-        "initial_paid_plan_id",
-    ).agg(*named(new_paid_customers="count(*)"))
+    groups = cohort.groupBy(*named(month_start="paid_cohort_month", **ATTRIBUTION), "initial_paid_plan_id")
+    return groups.agg(*named(new_paid_customers="count(*)"))
 
 
 def successions(periods: DataFrame) -> DataFrame:

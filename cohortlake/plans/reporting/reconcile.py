@@ -4,11 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from cohortlake.catalog import CAMPAIGN_DAYS, CUSTOMERS, LEDGER, PLANS, UNKNOWN_CAMPAIGN_ID, Tables
+from cohortlake.catalog import CAMPAIGN_DAYS, CUSTOMERS, LEDGER, PLANS, UNKNOWN_CAMPAIGN_ID
 from cohortlake.concurrency import for_each
 from cohortlake.functions.amounts import as_money, total, total_money
 from cohortlake.functions.expressions import named
-from cohortlake.operators.joins import stack
 from cohortlake.plans.reporting.datasets import GRAINS, HELPERS, Reporting
 from cohortlake.sources.folder import small_frame
 
@@ -112,17 +111,23 @@ def grain_audit(reporting: Reporting) -> DataFrame:
     )
 
 
-def detail_reconciliation(reporting: Reporting) -> DataFrame:
-    """One row per report and additive column: its total next to the same total of the report's detail."""
-    addends = {report: {column: column for column in columns} for report, (_, columns) in _ADDITIVE_COLUMNS.items()}
-    addends |= dict(_ADDITIVE_COLUMNS.values())
+def _add_up(reporting: Reporting, aggregates: Mapping[str, Mapping[str, str]]) -> dict[str, dict]:
+    """The values of named aggregates over whole datasets."""
 
-    def add_up(name: str) -> dict:
-        sums = {column: total_money(addend) for column, addend in addends[name].items()}
-        (row,) = getattr(reporting, name).agg(*named(**sums)).collect()
+    def of_dataset(name: str) -> dict:
+        (row,) = getattr(reporting, name).agg(*named(**aggregates[name])).collect()
         return row.asDict()
 
-    totals = for_each(reporting.spark, addends, add_up)
+    return for_each(reporting.spark, aggregates, of_dataset)
+
+
+def detail_reconciliation(reporting: Reporting) -> DataFrame:
+    """One row per report and additive column: its total next to the same total of the report's detail."""
+    sums = {}
+    for report, (detail, addends) in _ADDITIVE_COLUMNS.items():
+        sums[report] = {column: total_money(column) for column in addends}
+        sums[detail] = {column: total_money(addend) for column, addend in addends.items()}
+    totals = _add_up(reporting, sums)
     pairs = [
         (report, column, totals[report][column], totals[detail][column])
         for report, (detail, columns) in _ADDITIVE_COLUMNS.items()
@@ -134,14 +139,9 @@ def detail_reconciliation(reporting: Reporting) -> DataFrame:
     )
 
 
-def control_totals(reports: Tables) -> dict[str, int | None]:
-    """Twelve totals that sum up a set of reports."""
-
-    def totals_of(report: str) -> DataFrame:
-        pairs = ", ".join(f"'{component}', {sql}" for component, sql in _CONTROL_TOTALS[report].items())
-        return reports[report].selectExpr(f"map({pairs}) AS totals")
-
-    return {name: value for row in stack(map(totals_of, _CONTROL_TOTALS)).collect() for name, value in row.totals.items()}
+def control_totals(reporting: Reporting) -> dict[str, int | None]:
+    """Twelve totals that sum up the reports."""
+    return {name: value for totals in _add_up(reporting, _CONTROL_TOTALS).values() for name, value in totals.items()}
 
 
 def failed_total_rules(totals: Mapping[str, int | None], model_rows: Mapping[str, int]) -> list[str]:

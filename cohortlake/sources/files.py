@@ -19,9 +19,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def any_match(self, pattern: str) -> bool:
-        """Whether a glob pattern matches anything."""
-        return bool(self._system.globStatus(self._path(pattern)))
+    def last_match(self, pattern: str) -> str | None:
+        """The last path, in alphabetical order, that a glob pattern matches."""
+        found = self._system.globStatus(self._path(pattern))
+        return found[len(found) - 1].getPath().toString() if found else None
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
@@ -63,6 +64,10 @@ class TemporaryFolder:
         self._system = system
         self._handle = handle
 
+    def keep(self) -> None:
+        """Let the folder outlive the application."""
+        self._system.cancelDeleteOnExit(self._handle)
+
     def remove(self) -> None:
         self._system.cancelDeleteOnExit(self._handle)
         self._system.delete(self._handle, True)
