@@ -99,6 +99,8 @@ def conversions(linked: DataFrame, periods: DataFrame, cutoff: Cutoff) -> DataFr
         "conversion_timestamp",
         "converted_within_30_days",
         "is_conversion_outcome_mature",
+        "primary_conversion_event",
+        "registered_at",
     )
 
 

@@ -100,7 +100,7 @@ def payment_recovery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assignment_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment assignment, linked to a customer, and whether it converted within 30 days."""
-    return Reporting.of_folder(spark, data_dir, "periods").conversions
+    return Reporting.of_folder(spark, data_dir, "periods").conversions.drop("primary_conversion_event", "registered_at")
 
 
 def campaign_assignment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlake.errors import ConcurrentCommit
+from cohortlake.errors import CheckFailed, ConcurrentCommit
 from cohortlake.operators.joins import lacking_key, stack
 from cohortlake.operators.ranking import first_per_key
 from cohortlake.session import configure
@@ -55,6 +55,13 @@ class Store:
         tables = {name: _Table(**table) for name, table in commit["tables"].items()}
         return Snapshot(self, commit["version"], tables, commit["notes"])
 
+    def published(self) -> "Snapshot":
+        """The last commit, for readers that can't do without one."""
+        latest = self.latest()
+        if not latest.version:
+            raise CheckFailed(f"Nothing has been committed to {self.root} yet.")
+        return latest
+
 
 class Snapshot(Mapping[str, DataFrame]):
     """The tables of one commit, by name. Later commits don't affect it."""
