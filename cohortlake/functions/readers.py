@@ -64,6 +64,11 @@ def money(precision: int, signed: bool = False) -> Reader:
     return _guarded("invalid_numeric", sign + cents, lambda text: f"try_cast({text} AS DECIMAL({precision}, 2))")
 
 
+def _instant(text: str) -> str:
+    """The usual zone is cut off first. The session's zone is UTC anyway, and looking one up is the slow part."""
+    return f"try_cast(IF(endswith({text}, '+00:00'), substring_index({text}, '+', 1), {text}) AS TIMESTAMP)"
+
+
 def label(*labels: str) -> Reader:
     """One of the labels in any case, read in lower case."""
     return Reader("invalid_category", lambda text: f"IF(lower({text}) IN ({quoted(labels)}), lower({text}), NULL)")
@@ -73,9 +78,9 @@ TEXT = Reader(None, lambda text: f"IF({text} = '', NULL, {text})")
 
 BOOLEAN = Reader("invalid_category", lambda text: f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END")
 
-TIME = _guarded("invalid_timestamp", f"{DAY}(?:{CLOCK}{ZONE}?)?", lambda text: f"try_cast({text} AS TIMESTAMP)")
+TIME = _guarded("invalid_timestamp", f"{DAY}(?:{CLOCK}{ZONE}?)?", _instant)
 
-ZONED_TIME = _guarded("invalid_timestamp", DAY + CLOCK + ZONE, lambda text: f"try_cast({text} AS TIMESTAMP)")
+ZONED_TIME = _guarded("invalid_timestamp", DAY + CLOCK + ZONE, _instant)
 
 # The day as written, whatever zone follows it.
 DATE = _guarded("invalid_date", f"{DAY}(?:{CLOCK}{ZONE}?)?", lambda text: f"try_cast(left({text}, 10) AS DATE)")

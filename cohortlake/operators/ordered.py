@@ -10,7 +10,8 @@ Here large groups are cut into blocks of consecutive rows:
    every block inherits from those before it.
 4. A window within each block finishes the job.
 
-The rows are shuffled once. Only fences and summaries are broadcast, and ``MAX_FENCES`` bounds both.
+The rows are shuffled once. Only fences and summaries are broadcast, and ``MAX_FENCES`` bounds both. If all
+groups together are no larger than a block, a plain window does.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.expressions import computed, named
 from cohortlake.operators.joins import lookup
+from cohortlake.operators.sizing import input_bytes
 from cohortlake.sources.scratch import materialize
 
 BLOCK_ROWS_SETTING = "spark.cohortlake.blockRows"
 DEFAULT_BLOCK_ROWS = 200_000
 MAX_FENCES = 2**15 - 1
+_STORED_BYTES_PER_ROW = 50
 
 
 @dataclass(frozen=True)
@@ -78,11 +81,13 @@ class _Scan:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        rows = materialize(rows, "ordered")
-        row_count = rows.count()
-        if row_count <= block_rows:
-            return rows.select("*", *named(**self._within(self.key)))
+        if input_bytes(rows) > block_rows * _STORED_BYTES_PER_ROW:
+            rows = materialize(rows, "ordered")
+            if (row_count := rows.count()) > block_rows:
+                return self._in_blocks(rows, row_count, block_rows)
+        return rows.select("*", *named(**self._within(self.key)))
 
+    def _in_blocks(self, rows: DataFrame, row_count: int, block_rows: int) -> DataFrame:
         blocked = self._with_blocks(rows, row_count, block_rows)
         joined = lookup(blocked.drop("_position", "_is_fenced"), F.broadcast(self._inherited(blocked)), self.key, "_block")
         local = {f"_near_{name}": sql for name, sql in self._within(f"{self.key}, _block").items()}

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from cohortlake.functions.expressions import named
 from cohortlake.operators.joins import lookup
@@ -14,6 +15,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     Spark runs a filter on the first row number as a partial top-1 before the shuffle, so a hot key sends
     one row per input partition.
     """
+    if len(keys) > 1 or not isinstance(rows.schema[keys[0]].dataType, IntegralType):
+        # Sorts are fast as long as the first eight bytes differ, and ids tend to share theirs.
+        keys = [f"xxhash64({', '.join(keys)})", *keys]
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS _place"
     return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 

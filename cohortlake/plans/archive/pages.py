@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from cohortlake.catalog import SOURCE_NAMES, SOURCE_TABLES, SourceTable
 from cohortlake.functions.expressions import all_present, evaluated_once, first_that_applies, named, quoted
 from cohortlake.functions.readers import ZONED_TIME, matches
+from cohortlake.operators.sizing import spread
 
 LOAD_TYPES = ("historical", "incremental")
 MAX_PAGE_NUMBER = 99_999
@@ -23,7 +24,8 @@ _RUN_FOLDER = (
 _PAGE_NAME = "page-[0-9]{5}[.]json"
 _RUN_ID_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS'Z'"
 
-_DATA = "try_variant_get(document, '$[0].response.data', 'ARRAY<VARIANT>')"
+# Each element's fields by name; null for an element that isn't an object.
+_DATA = "try_variant_get(document, '$[0].response.data', 'ARRAY<MAP<STRING, VARIANT>>')"
 
 
 def of_load_type(objects: DataFrame, load_type: str) -> DataFrame:
@@ -51,15 +53,17 @@ def with_key_parts(objects: DataFrame) -> DataFrame:
 
 
 def _parsed(objects: DataFrame) -> DataFrame:
-    """Add ``document``, whose element 0 is the body, and ``is_json``.
+    """Each key with its parts, a ``document`` whose element 0 is the body, and ``is_json``.
 
     Spark's parser stops after the first JSON value and would accept junk behind it. So the body is parsed
     as the first element of an array, followed by its own hash: only a body that is exactly one value lets
     the hash come second.
     """
     document = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
-    return objects.selectExpr("*", f"{evaluated_once(document)} AS document").selectExpr(
-        "*", "try_variant_get(document, '$[1]', 'BIGINT') <=> xxhash64(body) AS is_json"
+    return (
+        with_key_parts(spread(objects, "source_s3_key"))
+        .selectExpr("* EXCEPT (body)", "xxhash64(body) AS seal", f"{evaluated_once(document)} AS document")
+        .selectExpr("*", "try_variant_get(document, '$[1]', 'BIGINT') <=> seal AS is_json")
     )
 
 
@@ -85,24 +89,19 @@ def _by_table(value: Callable[[SourceTable], str]) -> str:
     return f"CASE table_name {cases} END"
 
 
-def _sound_shape(table: SourceTable) -> str:
-    """A pattern for the VARIANT schema of a sound row, which lists its fields in alphabetical order."""
+def _rows_are_sound(table: SourceTable) -> str:
+    """True if the rows' merged schema has only the table's columns, as text, and each row has enough of them."""
     types = dict.fromkeys(table.source_columns, "(?:STRING|VOID)") | {"_raw_row_id": r"[A-Z]+(?:\([0-9]+,0\))?"}
-    fields = "".join(
-        f"(?:{column}: {types[column]}(?:, |>))" + ("?" if column in table.added_later else "")
-        for column in sorted(types)
+    field = "|".join(f"{column}: {data_type}" for column, data_type in types.items())
+    schema = "schema_of_variant(try_variant_get(document, '$[0].response.data'))"
+    excused = "".join(f" + int(row['{column}'] IS NULL)" for column in table.added_later)
+    row_id = "row['_raw_row_id']"
+    return (
+        f"{matches(schema, f'ARRAY<(?:VOID|OBJECT<(?:(?:{field})(?:, )?)*>)>')} "
+        f"AND forall(data, row -> size(row){excused} = {len(types)} AND {_is_row_id(row_id)})"
     )
-    return rf"r'^OBJECT<{fields}\z'"
 
 
-# Rows of a page share a few shapes at most, so only the distinct ones meet the pattern.
-_ALL_ROWS_SOUND = (
-    "forall(array_distinct(transform(data, row -> schema_of_variant(row))), "
-    f"shape -> shape RLIKE {_by_table(_sound_shape)}) "
-    "AND forall(transform(data, row -> try_variant_get(row, '$._raw_row_id')), "
-    f"id -> {_is_row_id('id')})"
-)
-
 _HAS_ALL_FIELDS = (
     all_present(["stated_table", "stated_load_type", "extracted_at", "response_table", "has_more", "data"])
     + " AND stated_page >= 1 AND since >= 0 AND next_since >= 0 AND row_count >= 0"
@@ -121,14 +120,14 @@ _FAULTS = {
     "count_mismatch": "row_count != size(data)",
     "bad_cursor": "IF(row_count > 0, next_since <= since, next_since != since)",
     "empty_has_more": "has_more AND row_count = 0",
-    "row_drift": f"NOT coalesce({_ALL_ROWS_SOUND}, false)",
+    "row_drift": f"NOT coalesce({_by_table(_rows_are_sound)}, false)",
 }
 
 
-def _judged(objects: DataFrame) -> DataFrame:
-    """Each object with its key's parts, its parsed ``document``, its wrapper's fields and its ``fault``."""
-    wrappers = _parsed(with_key_parts(objects)).selectExpr(
-        "* EXCEPT (body)",
+def _wrappers(objects: DataFrame) -> DataFrame:
+    """Each parsed object with its wrapper's fields."""
+    return _parsed(objects).selectExpr(
+        "*",
         f"is_json AND {_is_object('metadata')} AND {_is_object('response')} AS has_wrapper",
         f"{_field('metadata.table_name', 'STRING')} AS stated_table",
         f"{_field('metadata.load_type', 'STRING')} AS stated_load_type",
@@ -141,7 +140,6 @@ def _judged(objects: DataFrame) -> DataFrame:
         f"{_field('response.has_more', 'BOOLEAN')} AS has_more",
         f"{_DATA} AS data",
     )
-    return wrappers.selectExpr("*", f"{evaluated_once(first_that_applies(_FAULTS))} AS fault")
 
 
 def inspect_pages(objects: DataFrame) -> DataFrame:
@@ -149,7 +147,7 @@ def inspect_pages(objects: DataFrame) -> DataFrame:
 
     Nothing is shuffled, and no content makes this fail.
     """
-    return _judged(objects).selectExpr(
+    return _wrappers(objects).selectExpr(
         "source_s3_key",
         "load_type",
         "run_id",
@@ -160,7 +158,7 @@ def inspect_pages(objects: DataFrame) -> DataFrame:
         "next_since",
         "row_count",
         "has_more",
-        "fault",
+        f"{evaluated_once(first_that_applies(_FAULTS))} AS fault",
     )
 
 
@@ -186,28 +184,29 @@ def schema_drift(objects: DataFrame) -> DataFrame:
     )
     not_object = labelled("array('__row__')", "not_object")
     return (
-        _parsed(with_key_parts(objects).where("page_number IS NOT NULL"))
-        .selectExpr("source_s3_key", "table_name", f"IF(is_json, {_DATA}, NULL) AS data")
-        .selectExpr("source_s3_key", "table_name", f"explode(IF({_ALL_ROWS_SOUND}, NULL, data)) AS element")
-        .selectExpr("source_s3_key", "table_name", "try_variant_get(element, '$', 'MAP<STRING, VARIANT>') AS fields")
+        _parsed(objects)
+        .selectExpr("*", f"IF(is_json AND page_number IS NOT NULL, {_DATA}, NULL) AS data")
+        .selectExpr("source_s3_key", "table_name", f"explode(IF({_FAULTS['row_drift']}, data, NULL)) AS fields")
         .selectExpr("source_s3_key", "table_name", f"inline(IF(fields IS NULL, {not_object}, concat({drifts})))")
         .groupBy("source_s3_key", "table_name", "column_name", "drift")
         .agg(*named(affected_rows="count(*)"))
     )
 
 
-def flatten(objects: DataFrame, table: SourceTable) -> DataFrame:
+def flatten(objects: DataFrame, table: SourceTable, validate: bool = True) -> DataFrame:
     """The rows of one table's valid pages in staging's shape, with ``row_position`` and ``is_backfilled``.
 
     Text is kept exactly. A row from before the source gained a column has null there and is backfilled.
+    Switch ``validate`` off for objects that are already known to be valid.
     """
     columns = ("_raw_row_id", *table.source_columns)
     declared = ", ".join(f"{column}: {'VARIANT' if column in table.added_later else 'STRING'}" for column in columns)
-    rows = f"IF(fault IS NULL, variant_get(document, '$[0].response.data', 'ARRAY<STRUCT<{declared}>>'), NULL)"
+    is_valid = f"({first_that_applies(_FAULTS)}) IS NULL" if validate else "true"
+    rows = f"IF({is_valid}, variant_get(document, '$[0].response.data', 'ARRAY<STRUCT<{declared}>>'), NULL)"
     is_backfilled = " OR ".join(f"row.{column} IS NULL" for column in table.added_later) or "false"
     in_folder = " OR ".join(f"startswith(source_s3_key, 'raw/{kind}/{table.name}/')" for kind in LOAD_TYPES)
     return (
-        _judged(objects.where(in_folder))
+        _wrappers(objects.where(in_folder))
         .selectExpr("*", f"posexplode({rows}) AS (rows_before, row)")
         .selectExpr(
             "rows_before + 1 AS row_position",

@@ -1,6 +1,7 @@
 """From text deliveries to current rows: read each value, keep each key's best delivery, resolve foreign keys."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,11 @@ from cohortlake.operators.ranking import first_per_key
 
 LINEAGE = ("selected_raw_row_id", "source_s3_key", "source_run_id")
 
+# The order in which typed deliveries arrived. Raw ids count as numbers, so 10 comes after 9.
+ARRIVAL = ("extracted_at", "try_cast(selected_raw_row_id AS DECIMAL(38, 0))")
+
+LATEST_DELIVERIES = 100
+
 # The campaign that stands in wherever a row names a campaign that doesn't exist.
 UNKNOWN_CAMPAIGN = {
     "campaign_id": str(UNKNOWN_CAMPAIGN_ID),
@@ -72,10 +78,6 @@ def typed_deliveries(staged: DataFrame, table: SourceTable, *extras: str) -> Dat
     )
 
 
-# The order in which typed deliveries arrived. Raw ids count as numbers, so 10 comes after 9.
-ARRIVAL = ("extracted_at", "try_cast(selected_raw_row_id AS DECIMAL(38, 0))")
-
-
 def best_deliveries(typed: DataFrame, table: SourceTable) -> DataFrame:
     """The typed delivery with the greatest version, then the latest arrival, of each business key."""
     order = ", ".join(f"{expression} DESC NULLS LAST" for expression in (*table.version, *ARRIVAL))
@@ -134,3 +136,32 @@ def current_rows(
         rows = rows.unionByName(unknown_campaign(rows.sparkSession), allowMissingColumns=True)
     rows = resolved(rows, [column for column in columns if column not in table.key])
     return rows.selectExpr(*columns)
+
+
+def greatest_business_date(rows: DataFrame) -> date | None:
+    ((latest,),) = rows.selectExpr("max(generated_for_date)").collect()
+    return latest
+
+
+def latest_business_date(staging: Tables, table: SourceTable) -> date | None:
+    """The greatest business date among a table's current rows, nearly always without shuffling the table.
+
+    Only the keys of a few deliveries with the latest dates are ranked. Every other key's deliveries are
+    no later than the earliest of those few, so a current row that reaches that date settles the matter.
+    If all of them were superseded by rows with earlier dates, the whole table is ranked after all.
+    """
+    key = table.key[0]
+    current = current_rows(staging, table, [key, "generated_for_date"])
+    latest = (
+        typed_deliveries(staging[table.staging_name], table)
+        .selectExpr("generated_for_date", f"xxhash64({key}) AS key_hash")
+        .orderBy("generated_for_date", ascending=False)
+        .limit(LATEST_DELIVERIES)
+        .collect()
+    )
+    dated = [delivery for delivery in latest if delivery.generated_for_date]
+    if not dated:
+        return None
+    hashes = ", ".join(str(delivery.key_hash) for delivery in dated)
+    found = greatest_business_date(current.where(f"xxhash64({key}) IN ({hashes})"))
+    return found if found and found >= dated[-1].generated_for_date else greatest_business_date(current)

@@ -1,13 +1,14 @@
 """One way to ask for typed tables, whether they are published or still have to be derived from staging."""
 
 from abc import ABC, abstractmethod
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.catalog import LEDGER, SOURCE_TABLES, SourceTable, Tables
 from cohortlake.concurrency import for_each
-from cohortlake.plans.model.conform import current_rows, join_parent, model_columns
+from cohortlake.plans.model import conform
 from cohortlake.plans.quality.ledger import issue_ledger
 from cohortlake.sources.folder import Folder
 from cohortlake.sources.scratch import materialize
@@ -32,6 +33,10 @@ class Model(ABC):
     def issues(self) -> DataFrame:
         """The issue ledger, with ``detected_at``."""
 
+    @abstractmethod
+    def latest_business_date(self, table: SourceTable) -> date | None:
+        """The greatest ``generated_for_date`` among a table's current rows."""
+
 
 class StagedModel(Model):
     """The model as it follows from staging, derived on demand."""
@@ -41,11 +46,14 @@ class StagedModel(Model):
         return cls(spark, Folder(spark, data_dir))
 
     def rows(self, table: SourceTable, *columns: str, **parents: DataFrame) -> DataFrame:
-        return current_rows(self.tables, table, columns, parents)
+        return conform.current_rows(self.tables, table, columns, parents)
 
     def issues(self) -> DataFrame:
         return issue_ledger(self.tables).selectExpr("*", "current_timestamp() AS detected_at")
 
+    def latest_business_date(self, table: SourceTable) -> date | None:
+        return conform.latest_business_date(self.tables, table)
+
     def materialized(self) -> "PublishedModel":
         """The same model in scratch tables, for work that reads most of it several times."""
         builders = {table.name: partial(self.rows, table) for table in SOURCE_TABLES} | {LEDGER: self.issues}
@@ -60,8 +68,11 @@ class PublishedModel(Model):
         rows = self.tables[table.name]
         for key in table.foreign_keys:
             if key.column in parents:
-                rows = join_parent(rows, key, parents[key.column]).drop("_is_matched")
-        return rows.selectExpr(*(columns or model_columns(table)))
+                rows = conform.join_parent(rows, key, parents[key.column]).drop("_is_matched")
+        return rows.selectExpr(*(columns or conform.model_columns(table)))
 
     def issues(self) -> DataFrame:
         return self.tables[LEDGER]
+
+    def latest_business_date(self, table: SourceTable) -> date | None:
+        return conform.greatest_business_date(self.tables[table.name])

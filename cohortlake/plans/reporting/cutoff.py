@@ -6,9 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.catalog import DAILY_TABLES
+from cohortlake.concurrency import for_each
 from cohortlake.functions.calendar import month_of
-from cohortlake.functions.expressions import named
-from cohortlake.operators.joins import stack
 from cohortlake.plans.model.tables import Model
 
 
@@ -41,18 +40,7 @@ class Cutoff:
         return spark.sql(f"SELECT {self.day} AS data_through_date, {self.instant} AS data_through_exclusive")
 
 
-def data_through(model: Model) -> DataFrame:
-    """One row: the earliest of the daily tables' latest business dates, and the midnight after it."""
-    dates = stack(
-        model.rows(table, "generated_for_date").selectExpr(f"'{table.name}' AS source_table", "generated_for_date")
-        for table in DAILY_TABLES
-    )
-    latest = dates.groupBy("source_table").agg(*named(latest="max(generated_for_date)"))
-    return latest.agg(
-        *named(data_through_date="min(latest)", data_through_exclusive="CAST(date_add(min(latest), 1) AS TIMESTAMP)")
-    )
-
-
 def find_cutoff(model: Model) -> Cutoff:
-    (row,) = data_through(model).select("data_through_date").collect()
-    return Cutoff(row.data_through_date)
+    """The earliest of the daily tables' latest business dates. A table without any date is ignored."""
+    latest = for_each(model.spark, DAILY_TABLES, model.latest_business_date)
+    return Cutoff(min(filter(None, latest.values()), default=None))

@@ -6,16 +6,14 @@ Where a result reads the periods more than once, they are stored first.
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.catalog import SEGMENTS
-from cohortlake.plans.model.tables import StagedModel
 from cohortlake.plans.reporting import lifecycle, reconcile, value
 from cohortlake.plans.reporting.campaigns import ARMS, VALUE_COMPONENTS
-from cohortlake.plans.reporting.cutoff import data_through
 from cohortlake.plans.reporting.datasets import HELPERS, Reporting
 
 
 def reporting_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last date for which all business sources have data, and the midnight that ends it."""
-    return data_through(StagedModel.of_folder(spark, data_dir))
+    return Reporting.of_folder(spark, data_dir).reporting_cutoff
 
 
 def customer_paid_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
