@@ -19,13 +19,18 @@ def total_money(amount: str) -> str:
 
 
 def in_cents(amount: str) -> str:
-    """An amount as a whole number of cents."""
+    """An amount as a whole number of cents, which adds up much faster than a wide decimal."""
     return f"CAST({amount} * 100 AS BIGINT)"
 
 
-def rounded_money(cents: str, divisor: str) -> str:
-    """``cents / divisor`` as money, rounded half up. Both are whole numbers and not negative."""
-    return as_money(f"((2 * ({cents}) + {divisor}) DIV (2 * {divisor})) * 0.01")
+def from_cents(cents: str) -> str:
+    """A whole number of cents as money."""
+    return as_money(f"({cents}) * 0.01")
+
+
+def rounded_quotient(dividend: str, divisor: str) -> str:
+    """The quotient of two whole numbers that aren't negative, rounded half up to a whole number."""
+    return f"((2 * ({dividend}) + {divisor}) DIV (2 * {divisor}))"
 
 
 def ratio(numerator: str, denominator: str) -> str:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortlake.functions.amounts import as_money, in_cents, total
+from cohortlake.functions.amounts import from_cents, in_cents, total
 from cohortlake.functions.expressions import named
 from cohortlake.operators.levels import Grouping, aggregate, grouping_columns
 
@@ -57,5 +57,5 @@ def value_quantiles(
         .groupBy(*group)
         .agg(*named(customers="count(*)", found=f"percentile_approx(cents, array({shares}), {QUANTILE_ACCURACY})"))
         .selectExpr("*", f"explode(map_from_arrays(array({', '.join(map(str, percentiles))}), found))")
-        .selectExpr(*group, "key AS percentile", "customers", f"{as_money('value * 0.01')} AS lifetime_contribution")
+        .selectExpr(*group, "key AS percentile", "customers", f"{from_cents('value')} AS lifetime_contribution")
     )

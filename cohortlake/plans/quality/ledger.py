@@ -71,7 +71,7 @@ def _without_findings(staging: Tables) -> dict[SourceTable, DataFrame]:
 
 def _issues(staging: Tables, checked: Mapping[SourceTable, DataFrame], row_rules: Sequence[Rule]) -> DataFrame:
     """Issue rows for the findings that the deliveries carry and for the ``row_rules`` that they break."""
-    shortlist = _shortlist(stack(_in_common_shape(staged, table, staging) for table, staged in checked.items()))
+    shortlist = _shortlist([_in_common_shape(staged, table, staging) for table, staged in checked.items()])
     if _DUPLICATE in row_rules:
         judged = flag_outranked(materialize(shortlist, "shortlist"), ["source_table", "content"], "arrival", "is_repeat")
     else:
@@ -112,6 +112,7 @@ def _in_common_shape(staged: DataFrame, table: SourceTable, staging: Tables) ->
         "source_s3_key",
         "source_run_id",
         f"{key_as_text(table.key)} AS identity",
+        f"xxhash64('{table.name}', {key_as_text(table.key)}) AS key_hash",
         f"{has_own_key} AS has_own_key",
         f"CAST(array({', '.join(table.version)}) AS ARRAY<BIGINT>) AS version",
         f"struct({', '.join(ARRIVAL)}) AS arrival",
@@ -120,8 +121,10 @@ def _in_common_shape(staged: DataFrame, table: SourceTable, staging: Tables) ->
     )
 
 
-def _shortlist(deliveries: DataFrame) -> DataFrame:
+def _shortlist(tables: Sequence[DataFrame]) -> DataFrame:
     """Deliveries with a finding or a rival for their key. A hash collision merely adds a harmless row."""
-    hashed = deliveries.selectExpr("*", "xxhash64(source_table, identity) AS key_hash")
-    shared = hashed.groupBy("key_hash").count().where("count > 1")
-    return lookup(hashed, shared, "key_hash").where("count IS NOT NULL OR size(findings) > 0").drop("key_hash", "count")
+    counted = stack(deliveries.select("key_hash") for deliveries in tables).groupBy("key_hash").count()
+    contested = materialize(counted.where("count > 1"), "contested")
+    is_suspect = "count IS NOT NULL OR size(findings) > 0"
+    suspects = stack(lookup(deliveries, contested, "key_hash").where(is_suspect) for deliveries in tables)
+    return suspects.drop("key_hash", "count")

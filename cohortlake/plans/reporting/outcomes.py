@@ -8,7 +8,7 @@ totals of everything that follows it, and a window's value is the difference bet
 from pyspark.sql import DataFrame
 
 from cohortlake.catalog import ASSIGNMENTS, CAMPAIGNS, CUSTOMERS
-from cohortlake.functions.amounts import as_money, in_cents, rounded_money
+from cohortlake.functions.amounts import from_cents, in_cents, rounded_quotient
 from cohortlake.functions.calendar import TICKS_PER_MONTH, month_clock
 from cohortlake.functions.expressions import named
 from cohortlake.operators.joins import lookup, stack
@@ -157,8 +157,8 @@ def assignment_outcomes(linked: DataFrame, payments: DataFrame, periods: DataFra
         )
     )
     is_mature = f"{_VALUE_ENDS} <= {cutoff.instant}"
-    revenue = "coalesce(cents, 0) * 0.01"
-    cost = f"coalesce({rounded_money('cent_ticks', str(TICKS_PER_MONTH))}, 0)"
+    revenue = "coalesce(cents, 0)"
+    cost = f"coalesce({rounded_quotient('cent_ticks', str(TICKS_PER_MONTH))}, 0)"
     return _with_conversion(stack([measured, linked.where(f"NOT ({has_timeline})")]), cutoff).selectExpr(
         *_DESCRIPTION,
         "customer_id",
@@ -166,8 +166,8 @@ def assignment_outcomes(linked: DataFrame, payments: DataFrame, periods: DataFra
         "converted_within_30_days",
         "is_conversion_outcome_mature",
         f"{is_mature} AS is_value_outcome_mature",
-        f"IF({is_mature}, {as_money(revenue)}, NULL) AS effective_net_revenue_90d",
-        f"IF({is_mature}, {as_money(cost)}, NULL) AS prorated_service_cost_90d",
-        f"IF({is_mature}, {as_money(f'{revenue} - {cost}')}, NULL) AS realized_contribution_90d",
+        f"IF({is_mature}, {from_cents(revenue)}, NULL) AS effective_net_revenue_90d",
+        f"IF({is_mature}, {from_cents(cost)}, NULL) AS prorated_service_cost_90d",
+        f"IF({is_mature}, {from_cents(f'{revenue} - {cost}')}, NULL) AS realized_contribution_90d",
         f"IF({is_mature}, coalesce(imputed, 0), NULL) AS imputed_amount_events_90d",
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cohortlake.catalog import SEGMENTS
-from cohortlake.functions.amounts import as_money, in_cents, rounded_money, total_money
+from cohortlake.functions.amounts import from_cents, in_cents, rounded_quotient, total
 from cohortlake.functions.calendar import MICROS_PER_DAY, micros_between, month_of, months_from
 from cohortlake.functions.expressions import named
 from cohortlake.operators.joins import stack
@@ -14,7 +14,7 @@ IS_CHARGE = "payment_type IN ('initial', 'renewal', 'retry')"
 # What a payment would be at its plan's list price. It stands in for a missing amount.
 LIST_AMOUNT = f"CASE WHEN {IS_CHARGE} THEN monthly_price WHEN payment_type = 'refund' THEN -monthly_price END"
 
-_MONTHS_COST = rounded_money("sum(cent_micros)", f"(day(last_day(month_start)) * {MICROS_PER_DAY})")
+_COST_IN_CENTS = rounded_quotient("sum(cent_micros)", f"(day(last_day(month_start)) * {MICROS_PER_DAY})")
 
 
 def settled_payments(payments: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def service_cost(periods: DataFrame, cutoff: Cutoff) -> DataFrame:
     return (
         _service_months(periods, cutoff)
         .groupBy("customer_id", "month_start")
-        .agg(*named(prorated_service_cost=_MONTHS_COST, service_periods="count(*)"))
+        .agg(*named(prorated_service_cost=from_cents(_COST_IN_CENTS), service_periods="count(*)"))
     )
 
 
@@ -65,23 +65,22 @@ def monthly_contribution(payments: DataFrame, periods: DataFrame, cutoff: Cutoff
     revenue = settled_payments(payments).selectExpr(
         "customer_id",
         f"{month_of('payment_timestamp')} AS month_start",
-        "payment_type",
-        "amount",
-        f"coalesce(amount, {LIST_AMOUNT}) AS effective",
+        f"{IS_CHARGE} AS is_charge",
+        f"{in_cents('amount')} AS reported",
+        f"{in_cents(f'coalesce(amount, {LIST_AMOUNT})')} AS effective",
         "amount IS NULL AS is_imputed",
     )
-    cost = f"coalesce({_MONTHS_COST}, 0)"
     return (
         stack([revenue, _service_months(periods, cutoff)])
         .groupBy("customer_id", "month_start")
         .agg(
             *named(
-                reported_net_revenue=total_money("amount"),
-                effective_charge_revenue=total_money(f"IF({IS_CHARGE}, effective, NULL)"),
-                effective_refund_amount=total_money("IF(payment_type = 'refund', effective, NULL)"),
-                effective_net_revenue=total_money("effective"),
-                prorated_service_cost=as_money(cost),
-                realized_contribution=as_money(f"{total_money('effective')} - {cost}"),
+                reported_net_revenue=from_cents(total("reported")),
+                effective_charge_revenue=from_cents(total("IF(is_charge, effective, 0)")),
+                effective_refund_amount=from_cents(total("IF(NOT is_charge, effective, 0)")),
+                effective_net_revenue=from_cents(total("effective")),
+                prorated_service_cost=from_cents(f"coalesce({_COST_IN_CENTS}, 0)"),
+                realized_contribution=from_cents(f"{total('effective')} - coalesce({_COST_IN_CENTS}, 0)"),
                 imputed_amount_events="count_if(is_imputed)",
                 succeeded_payment_events="count(is_imputed)",
             )
