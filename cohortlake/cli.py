@@ -137,6 +137,12 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     _finish(spark, *run_daily(objects, extract_runs, warehouse, datetime.now(UTC), options.apply))
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a Spark SQL query over a warehouse's staging tables, model and reports."""
+    Warehouse(spark, options.warehouse).create_views()
+    _show(spark.sql(options.statement))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("cohortlake", description="Subscription and campaign analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -171,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--verify-rerun", action="store_true", help="prove that a second run changes nothing")
 
     command(_export, "warehouse")
+    command(_sql, "warehouse").add_argument("statement")
     return parser
 
 

@@ -7,7 +7,7 @@ promise needs a rename that refuses to overwrite, as HDFS has; on other storage,
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -23,6 +23,7 @@ from cohortlake.sources.files import Files, TemporaryFolder
 from cohortlake.sources.folder import small_frame
 
 MAX_PATCHES = 8
+MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -90,14 +91,16 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
-    def has_files(self, name: str) -> bool:
-        """False if the table is sure to be empty, because nothing was ever written to it."""
-        return name in self and bool(self._tables[name].folders or self._tables[name].patches)
+    def folders(self, name: str) -> list[str]:
+        """The folders of a table that is only ever appended to; none if it doesn't exist."""
+        return list(self._tables[name].folders) if name in self else []
 
-    def appended_since(self, earlier: "Snapshot", name: str) -> DataFrame:
-        """The rows that appends have added since an earlier snapshot, if nothing else was done to the table."""
+    def split(self, name: str, known_folders: Collection[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of such a table that lie in the known folders, and those that were appended since."""
         table = self._tables[name]
-        return self._read(table, table.folders[len(earlier._tables[name].folders) :])
+        known = [folder for folder in table.folders if folder in known_folders]
+        appended = [folder for folder in table.folders if folder not in known_folders]
+        return self._read(table, known), self._read(table, appended)
 
     @contextmanager
     def draft(self) -> Iterator["Draft"]:
@@ -168,6 +171,15 @@ class Draft(Snapshot):
         """Rewrite a table into one folder of evenly sized files."""
         self.replace(name, self[name].hint("rebalance"))
 
+    def merge_small_folders(self) -> None:
+        """Wherever appends have piled up, rewrite the smaller half of a table's folders as one."""
+        for name, table in list(self._tables.items()):
+            if len(table.folders) > MAX_FOLDERS:
+                largest_first = sorted(table.folders, key=lambda folder: self._size([folder]), reverse=True)
+                kept, small = largest_first[: MAX_FOLDERS // 2], largest_first[MAX_FOLDERS // 2 :]
+                merged = self._write(name, self._read(table, small).hint("rebalance"))
+                self._tables[name] = replace(table, folders=[*kept, merged])
+
     def commit(self, **notes: Any) -> Snapshot:
         """Publish all changes at once. Without any change, no new version is made."""
         notes = self.notes | notes

@@ -39,6 +39,7 @@ def start(
             return
         with scratch_scope(store.spark), latest.draft() as draft:
             apply_batch(draft, batch)
+            draft.merge_small_folders()
             draft.commit(batch_id=batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from cohortlake.errors import CheckFailed, ConcurrentCommit
 from cohortlake.sources.folder import small_frame
 from cohortlake.sources.scratch import materialize, scratch_scope
-from cohortlake.sources.store import MAX_PATCHES
+from cohortlake.sources.store import MAX_FOLDERS, MAX_PATCHES
 from tests.comparison import rows_of
 
 
@@ -33,7 +33,7 @@ def test_changes_appear_together_and_old_snapshots_stay(store, pairs):
     assert (latest.version, latest.notes) == (2, {"reason": "test"})
     assert rows_of(latest["one"]) == [(1, "a"), (2, "b")]
     assert rows_of(latest["other"]) == [(3, "c")]
-    assert rows_of(latest.appended_since(first, "one")) == [(2, "b")]
+    assert list(map(rows_of, latest.split("one", first.folders("one")))) == [[(1, "a")], [(2, "b")]]
     assert rows_of(first["one"]) == [(1, "a")]
 
 
@@ -78,6 +78,16 @@ def test_the_last_upsert_wins_and_patches_do_not_pile_up(spark, store, pairs, ba
     assert len(table.inputFiles()) < MAX_PATCHES
 
 
+def test_piled_up_appends_are_merged_without_losing_a_row(store, pairs):
+    rows = [(number, "text") for number in range(MAX_FOLDERS + 1)]
+    with store.latest().draft() as draft:
+        for row in rows:
+            draft.append("table", pairs(row))
+        draft.merge_small_folders()
+        assert len(draft.folders("table")) == MAX_FOLDERS // 2 + 1
+        assert rows_of(draft["table"]) == rows
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_leave_with_their_scope(spark, pairs):
     lasting = materialize(pairs((1, "a")), "lasting")
     with scratch_scope(spark):
