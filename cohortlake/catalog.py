@@ -207,6 +207,21 @@ def _staging_schema(table: SourceTable) -> str:
     )
 
 
+def _model_schema(table: SourceTable) -> str:
+    typed = ", ".join(f"{column} {reader.data_type}" for column, reader in table.fields.items())
+    return f"{typed}, generated_for_date DATE, selected_raw_row_id STRING, source_s3_key STRING, source_run_id STRING"
+
+
+# The eight tables of the typed model, without their audit times.
+MODEL_SCHEMAS = {
+    **{table.name: _model_schema(table) for table in SOURCE_TABLES},
+    LEDGER: (
+        "source_table STRING, raw_row_id STRING, business_key STRING, column_name STRING, issue_code STRING, "
+        "raw_value STRING, is_selected_delivery BOOLEAN, source_s3_key STRING, source_run_id STRING"
+    ),
+}
+
+# The input tables.
 SCHEMAS = {
     **{table.staging_name: _staging_schema(table) for table in SOURCE_TABLES},
     ARCHIVE: "source_s3_key STRING, body STRING",

@@ -99,6 +99,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.apply:
         load = load.apply(datetime.now(UTC))
         load.verify_replay()
+    else:
+        _show(load.inventory.where(f"load_type = '{options.load_type}'"))
     load.log_refusals()
     _show(load.rejected_runs)
     _show(load.table_summary())

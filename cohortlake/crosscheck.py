@@ -77,4 +77,5 @@ def sql_for(name: str) -> str:
         raise KeyError(f"No SQL states {name}.")
     steps: dict[str, str] = {}
     _add_steps(name, False, steps)
-    return "WITH " + ",\n".join(f"{step} AS MATERIALIZED (\n{sql})" for step, sql in steps.items()) + f"\nSELECT * FROM {name}"
+    definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{sql})" for step, sql in steps.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"

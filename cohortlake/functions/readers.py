@@ -20,6 +20,7 @@ ZONE = "(?:Z|[+-](?:0[0-9]|1[0-5]):[0-5][0-9])"
 class Reader:
     """How one kind of column is read, and the issue code for text that it rejects."""
 
+    data_type: str
     issue_code: str | None
     from_trimmed: Callable[[str], str]
 
@@ -33,18 +34,20 @@ def matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'^(?:{pattern})\z'"
 
 
-def _guarded(issue_code: str, pattern: str, convert: Callable[[str], str]) -> Reader:
-    return Reader(issue_code, lambda text: f"IF({matches(text, pattern)}, {convert(text)}, NULL)")
+def _guarded(data_type: str, issue_code: str, pattern: str, prepare: Callable[[str], str] = str) -> Reader:
+    """A reader that casts the text, after ``prepare``, only if it matches the pattern."""
+
+    def read(text: str) -> str:
+        return f"IF({matches(text, pattern)}, try_cast({prepare(text)} AS {data_type}), NULL)"
+
+    return Reader(data_type, issue_code, read)
 
 
 def _whole_number(digits: str, data_type: str, point_zero: bool) -> Reader:
-    if point_zero:
-        return _guarded(
-            "invalid_numeric",
-            f"{digits}(?:[.]0+)?",
-            lambda text: f"try_cast(substring_index({text}, '.', 1) AS {data_type})",
-        )
-    return _guarded("invalid_numeric", digits, lambda text: f"try_cast({text} AS {data_type})")
+    if not point_zero:
+        return _guarded(data_type, "invalid_numeric", digits)
+    pattern = f"{digits}(?:[.]0+)?"
+    return _guarded(data_type, "invalid_numeric", pattern, lambda text: f"substring_index({text}, '.', 1)")
 
 
 def identifier(data_type: str, point_zero: bool = False) -> Reader:
@@ -61,40 +64,40 @@ def money(precision: int, signed: bool = False) -> Reader:
     """An amount in whole cents. Text that would need rounding is rejected."""
     cents = "(?:[0-9]++(?:[.][0-9]{0,2}+0*+)?|[.][0-9]{1,2}+0*+)"
     sign = "[+-]?" if signed else "(?:[+]|-(?![0.]*+[1-9]))?"
-    return _guarded("invalid_numeric", sign + cents, lambda text: f"try_cast({text} AS DECIMAL({precision}, 2))")
-
-
-def _instant(text: str) -> str:
-    """The usual zone is cut off first. The session's zone is UTC anyway, and looking one up is the slow part."""
-    return f"try_cast(IF(endswith({text}, '+00:00'), substring_index({text}, '+', 1), {text}) AS TIMESTAMP)"
+    return _guarded(f"DECIMAL({precision},2)", "invalid_numeric", sign + cents)
 
 
 def label(*labels: str) -> Reader:
     """One of the labels in any case, read in lower case."""
-    return Reader("invalid_category", lambda text: f"IF(lower({text}) IN ({quoted(labels)}), lower({text}), NULL)")
+
+    def read(text: str) -> str:
+        return f"IF(lower({text}) IN ({quoted(labels)}), lower({text}), NULL)"
+
+    return Reader("STRING", "invalid_category", read)
+
+
+def _without_utc_offset(text: str) -> str:
+    """The session's zone is UTC anyway, and looking up a zone is the slow part of the cast."""
+    return f"IF(endswith({text}, '+00:00'), substring_index({text}, '+', 1), {text})"
 
 
-TEXT = Reader(None, lambda text: f"IF({text} = '', NULL, {text})")
+TEXT = Reader("STRING", None, lambda text: f"IF({text} = '', NULL, {text})")
 
-BOOLEAN = Reader("invalid_category", lambda text: f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END")
+BOOLEAN = _guarded("BOOLEAN", "invalid_category", "(?i)true|false")
 
-TIME = _guarded("invalid_timestamp", f"{DAY}(?:{CLOCK}{ZONE}?)?", _instant)
+TIME = _guarded("TIMESTAMP", "invalid_timestamp", f"{DAY}(?:{CLOCK}{ZONE}?)?", _without_utc_offset)
 
-ZONED_TIME = _guarded("invalid_timestamp", DAY + CLOCK + ZONE, _instant)
+ZONED_TIME = _guarded("TIMESTAMP", "invalid_timestamp", DAY + CLOCK + ZONE, _without_utc_offset)
 
 # The day as written, whatever zone follows it.
-DATE = _guarded("invalid_date", f"{DAY}(?:{CLOCK}{ZONE}?)?", lambda text: f"try_cast(left({text}, 10) AS DATE)")
+DATE = _guarded("DATE", "invalid_date", f"{DAY}(?:{CLOCK}{ZONE}?)?", lambda text: f"left({text}, 10)")
 
 # From 0 to 1 before rounding; places beyond the fourth round half up.
-SHARE = _guarded(
-    "invalid_numeric",
-    "[+]?0*+(?:[.][0-9]*+|1(?:[.]0*+)?)?|-0*+(?:[.]0*+)?",
-    lambda text: f"try_cast({text} AS DECIMAL(5, 4))",
-)
+SHARE = _guarded("DECIMAL(5,4)", "invalid_numeric", "[+]?0*+(?:[.][0-9]*+|1(?:[.]0*+)?)?|-0*+(?:[.]0*+)?")
 
 # Possessive quantifiers keep the match linear on long junk.
-EMAIL = _guarded("invalid_category", r"[^@\s]++@[^@\s][^@\s.]*+[.][^@\s]++", lambda text: f"lower({text})")
+EMAIL = _guarded("STRING", "invalid_category", r"[^@\s]++@[^@\s][^@\s.]*+[.][^@\s]++", lambda text: f"lower({text})")
 
-STATE = _guarded("invalid_category", "[A-Za-z]{2}", lambda text: f"upper({text})")
+STATE = _guarded("STRING", "invalid_category", "[A-Za-z]{2}", lambda text: f"upper({text})")
 
-QUARTER = _guarded("invalid_category", "[0-9]{4}_Q[1-4]", lambda text: text)
+QUARTER = _guarded("STRING", "invalid_category", "[0-9]{4}_Q[1-4]")

@@ -1,6 +1,8 @@
 SELECT
     printf(
-        'raw/historical/%s/extract_date=2026-11-02/run_id=20261102T060000000000Z/page-%05d.json', table_name, page_number
+        'raw/historical/%s/extract_date=2026-11-02/run_id=20261102T060000000000Z/page-%05d.json',
+        table_name,
+        page_number
     ) AS source_s3_key,
     table_name,
     page_number,

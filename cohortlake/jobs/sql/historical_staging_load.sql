@@ -1,5 +1,6 @@
 WITH chained AS (
-    SELECT valid_pages.*, since = lag(next_since, 1, 0) OVER (PARTITION BY table_name ORDER BY run_id, page_number) AS fits
+    SELECT valid_pages.*, since = lag(next_since, 1, 0)
+        OVER (PARTITION BY table_name ORDER BY run_id, page_number) AS fits
     FROM valid_pages
     JOIN run_acceptance USING (load_type, run_id)
     WHERE load_type = 'historical' AND is_accepted

@@ -9,7 +9,8 @@ WITH totals (component, total) AS (
     UNION ALL SELECT 'recovered_episodes', sum(recovered_episodes) FROM payment_recovery_report
     UNION ALL SELECT 'campaign_daily_rows', count(*) FROM campaign_daily_performance
     UNION ALL SELECT 'incremental_windows', count(*) FROM campaign_incremental_performance
-    UNION ALL SELECT 'final_90d_windows', count(*) FROM campaign_incremental_performance WHERE is_measurement_window_final_90d
+    UNION ALL SELECT 'final_90d_windows', count(*)
+    FROM campaign_incremental_performance WHERE is_measurement_window_final_90d
     UNION ALL SELECT 'quality_issues', sum(issue_records) FROM issue_counts
     UNION ALL SELECT 'sufficient_plan_clv_rows', count(*)
     FROM expected_12m_paid_clv AS estimate WHERE segment_level = 'plan' AND estimate.expected_12m_paid_clv > 0

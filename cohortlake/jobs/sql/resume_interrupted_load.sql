@@ -27,7 +27,8 @@ WITH interrupted AS (
     WHERE status = 'loaded'
     GROUP BY ALL
 )
-SELECT source_s3_key, table_name, run_id, page_number, status, row_count AS source_rows, count(_raw_row_id) AS rows_added
+SELECT source_s3_key, table_name, run_id, page_number, status, row_count AS source_rows, count(_raw_row_id)
+    AS rows_added
 FROM pages
 LEFT JOIN first_copies USING (source_s3_key, table_name)
 GROUP BY ALL

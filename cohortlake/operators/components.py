@@ -43,5 +43,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other edge."""
-    ends = edges.selectExpr("inline(array(struct(high AS node, true AS is_high), struct(low AS node, false AS is_high)))")
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
     return ends.groupBy("node").agg(*named(is_inner="bool_or(is_high) AND count(*) > 1")).where("is_inner").isEmpty()

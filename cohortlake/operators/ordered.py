@@ -89,7 +89,8 @@ class _Scan:
 
     def _in_blocks(self, rows: DataFrame, row_count: int, block_rows: int) -> DataFrame:
         blocked = self._with_blocks(rows, row_count, block_rows)
-        joined = lookup(blocked.drop("_position", "_is_fenced"), F.broadcast(self._inherited(blocked)), self.key, "_block")
+        inherited = F.broadcast(self._inherited(blocked))
+        joined = lookup(blocked.drop("_position", "_is_fenced"), inherited, self.key, "_block")
         local = {f"_near_{name}": sql for name, sql in self._within(f"{self.key}, _block").items()}
         whole = {
             name: fold.combine.format(near=f"_near_{name}", far=f"_far_{name}") for name, fold in self.folds.items()
@@ -123,7 +124,8 @@ class _Scan:
         searched = lookup(placed, F.broadcast(fences), self.key).selectExpr("*", "0 AS _block")
         for power in reversed(range(most_fences.bit_length())):
             probe = f"_block + {2**power}"
-            searched = searched.withColumns(computed(_block=f"IF(get(_fences, {probe} - 1) <= _position, {probe}, _block)"))
+            step = f"IF(get(_fences, {probe} - 1) <= _position, {probe}, _block)"
+            searched = searched.withColumns(computed(_block=step))
         return searched.selectExpr("*", "_fences IS NOT NULL AS _is_fenced").drop("_fences")
 
     def _inherited(self, blocked: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ FROM (
             source_s3_key,
             '^raw/(historical|incremental)/'
                 || '(dim_plan|dim_campaign|dim_customer|fact_subscription_period|fact_payment|fact_campaign_daily|'
-                || 'fact_campaign_assignment)/extract_date=(\d{4}-\d\d-\d\d)/run_id=(\d{8}T\d{12}Z)/(?:page-(\d{5})\.json$)?',
+                || 'fact_campaign_assignment)/extract_date=(\d{4}-\d\d-\d\d)/run_id=(\d{8}T\d{12}Z)/'
+                || '(?:page-(\d{5})\.json$)?',
             ['load_type', 'table_name', 'extract_date', 'run_id', 'page']
         ) AS part
     FROM raw_pages

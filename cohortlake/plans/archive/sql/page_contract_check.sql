@@ -5,22 +5,19 @@ FROM (
         CASE
             WHEN page_number IS NULL THEN 'bad_key'
             WHEN json_type(document, ['$.metadata', '$.response']) IS DISTINCT FROM ['OBJECT', 'OBJECT'] THEN 'bad_json'
-            WHEN list_transform(
-                    json_type(document, [
-                        '$.metadata.table_name', '$.metadata.load_type', '$.metadata.extracted_at', '$.response.table_name',
-                        '$.metadata.page_number', '$.response.since', '$.response.next_since', '$.response.count',
-                        '$.response.has_more', '$.response.data'
-                    ]),
-                    lambda name: ltrim(name, 'U')
-                ) IS DISTINCT FROM [
-                    'VARCHAR', 'VARCHAR', 'VARCHAR', 'VARCHAR', 'BIGINT', 'BIGINT', 'BIGINT', 'BIGINT', 'BOOLEAN', 'ARRAY'
-                ]
-                OR least(since, next_since, row_count, stated_page - 1) < 0
+            WHEN json_type(document -> 'metadata', ['$.table_name', '$.load_type', '$.extracted_at', '$.page_number'])
+                    IS DISTINCT FROM ['VARCHAR', 'VARCHAR', 'VARCHAR', 'UBIGINT']
+                OR json_type(document -> 'response', ['$.table_name', '$.has_more', '$.data'])
+                    IS DISTINCT FROM ['VARCHAR', 'BOOLEAN', 'ARRAY']
+                OR json_type(document -> 'response', ['$.since', '$.next_since', '$.count'])
+                    IS DISTINCT FROM ['UBIGINT', 'UBIGINT', 'UBIGINT']
+                OR stated_page = 0
                 OR extracted_at IS NULL
                 OR NOT regexp_matches(as_text(stated_time), '(Z|[+-]..:..)$')
                 THEN 'bad_field'
-            WHEN json_extract_string(document, ['$.metadata.table_name', '$.response.table_name', '$.metadata.load_type'])
-                    <> [table_name, table_name, load_type]
+            WHEN (document ->> '$.metadata.table_name') <> table_name
+                OR (document ->> '$.response.table_name') <> table_name
+                OR (document ->> '$.metadata.load_type') <> load_type
                 OR stated_page <> page_number
                 OR strftime(extracted_at, '%Y-%m-%d %Y%m%dT%H%M%S%fZ') <> extract_date || ' ' || run_id
                 THEN 'key_mismatch'

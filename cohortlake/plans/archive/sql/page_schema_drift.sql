@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT
         *,
-        unnest(if(json_type(element) = 'OBJECT', list_distinct(expected || json_keys(element)), ['__row__'])) AS column_name
+        unnest(if(json_type(element) = 'OBJECT', list_distinct(expected || json_keys(element)), ['__row__']))
+            AS column_name
     FROM (
         SELECT *, list_append(source_columns, '_raw_row_id') AS expected
         FROM page_elements
@@ -19,7 +20,8 @@ SELECT
         WHEN column_name NOT IN expected THEN 'unexpected_column'
         WHEN found_type IS NULL THEN if(column_name = 'primary_conversion_event', NULL, 'missing_column')
         WHEN column_name <> '_raw_row_id' THEN if(found_type IN ('VARCHAR', 'NULL'), NULL, 'wrong_type')
-        WHEN found_type NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT') OR NOT regexp_full_match(element ->> '_raw_row_id', '[0-9]+')
+        WHEN found_type NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+            OR NOT regexp_full_match(element ->> '_raw_row_id', '[0-9]+')
             THEN 'wrong_type'
     END AS drift,
     count(*) AS affected_rows

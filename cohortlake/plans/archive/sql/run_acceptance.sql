@@ -11,6 +11,7 @@ FROM (
     FROM archive_inventory AS listed
     JOIN run_cursor_check AS chained USING (load_type, run_id, table_name)
     LEFT JOIN source_table_columns ON source_table = table_name
-    LEFT JOIN (SELECT load_type, run_id, sum(row_count) AS delivered FROM valid_pages GROUP BY ALL) USING (load_type, run_id)
+    LEFT JOIN (SELECT load_type, run_id, sum(row_count) AS delivered FROM valid_pages GROUP BY ALL)
+        USING (load_type, run_id)
     GROUP BY ALL
 )

@@ -21,9 +21,11 @@ SELECT
     ifnull(len([i FOR i IN range(1, n + 1) IF flags[i] <> (i < n)]), 0) AS has_more_errors,
     starts[1] AS first_cursor,
     ends[-1] AS last_cursor,
-    ifnull(ifnull(first_cursor, ending_cursor) = starting_cursor AND ifnull(last_cursor, starting_cursor) = ending_cursor, false)
+    ifnull(ifnull(first_cursor, ending_cursor) = starting_cursor
+        AND ifnull(last_cursor, starting_cursor) = ending_cursor, false)
         AS bounds_match,
-    bounds_match AND cursor_breaks + has_more_errors + if(load_type = 'incremental', empty_pages, 0) = 0 AS is_continuous
+    bounds_match AND cursor_breaks + has_more_errors + if(load_type = 'incremental', empty_pages, 0) = 0
+        AS is_continuous
 FROM archive_inventory
 LEFT JOIN chains USING (load_type, run_id, table_name)
 LEFT JOIN extract_runs USING (load_type, run_id, table_name)

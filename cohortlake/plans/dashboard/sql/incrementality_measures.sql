@@ -15,11 +15,13 @@ WITH selected AS (
         count(late) AS final_90d_windows,
         nullif(sum(early.treated.mature_conversion_assignments), 0) AS treated_people,
         sum(early.treated.conversions_30d) / treated_people
-            - sum(early.held_out.conversions_30d) / nullif(sum(early.held_out.mature_conversion_assignments), 0) AS lift,
+            - sum(early.held_out.conversions_30d) / nullif(sum(early.held_out.mature_conversion_assignments), 0)
+                AS lift,
         nullif(sum(late.treated.mature_value_assignments), 0) / nullif(sum(late.held_out.mature_value_assignments), 0)
             AS scale,
         sum(late.treated.effective_net_revenue_90d) - scale * sum(late.held_out.effective_net_revenue_90d) AS revenue,
-        sum(late.treated.realized_contribution_90d) - scale * sum(late.held_out.realized_contribution_90d) AS contribution,
+        sum(late.treated.realized_contribution_90d) - scale * sum(late.held_out.realized_contribution_90d)
+            AS contribution,
         if(bool_and(early.is_whole), sum(early.spend)::DOUBLE, NULL) AS early_spend,
         if(bool_and(late.is_whole), nullif(sum(late.spend), 0)::DOUBLE, NULL) AS late_spend
     FROM selected

@@ -41,9 +41,9 @@ def churn_propensity(monthly_state: DataFrame, payments: DataFrame, cutoff: Cuto
         .groupBy("customer_id", *named(month_start=f"add_months({month_of('payment_timestamp')}, 1)"))
         .agg(*named(failures_last_month="count(*)"))
     )
-    earlier_months = "OVER (PARTITION BY customer_id ORDER BY month_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    history = "OVER (PARTITION BY customer_id ORDER BY month_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     examples = materialize(
-        monthly_state.selectExpr("*", f"count_if(churned_opening_customer) {earlier_months} AS earlier_churns")
+        monthly_state.selectExpr("*", f"count_if(churned_opening_customer) {history} AS earlier_churns")
         .where("is_complete_month AND is_opening_paid_customer")
         .drop("opening_subscription_period_id")
         .join(failures, ["customer_id", "month_start"], "left"),
@@ -89,7 +89,9 @@ def conversion_uplift(conversions: DataFrame, campaigns: DataFrame, cutoff: Cuto
         "event_and_history": "concat_ws('/', event, string(registered_for))",
     }
     training, held_out = _split(examples, "measurement_window_id", HELD_OUT_WINDOWS)
-    model = fit(training.selectExpr("*", "assignment_arm AS arm"), "int(converted_within_30_days)", predictors, "binomial")
+    model = fit(
+        training.selectExpr("*", "assignment_arm AS arm"), "int(converted_within_30_days)", predictors, "binomial"
+    )
     for arm in ARMS:
         held_out = model.predict(held_out.selectExpr("*", f"'{arm}' AS arm"), f"{arm}_probability").drop("arm")
     return held_out.selectExpr(

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortlake.catalog import UNKNOWN_CAMPAIGN_ID
-from cohortlake.functions.amounts import in_cents
+from cohortlake.functions.amounts import in_cents, ratio
 from cohortlake.functions.expressions import named
 from cohortlake.operators.joins import lookup
 from cohortlake.plans.reporting.campaigns import ARMS, lift, window_is_final
@@ -43,8 +43,8 @@ def contribution_intervals(outcomes: DataFrame, cutoff: Cutoff, resamples: int =
     campaigns = values.groupBy("campaign_id").agg(*named(**moments, shards=f"ceil(count(*) / {VALUES_PER_SHARD})"))
 
     def variance_of_mean(arm: str) -> str:
-        mean_square, mean = (f"try_divide(double({arm}_{part}), {arm}_assignments)" for part in ("squares", "sum"))
-        return f"try_divide(abs({mean_square} - pow({mean}, 2)), {arm}_assignments)"
+        spread = f"{arm}_squares * {arm}_assignments - {arm}_sum * {arm}_sum"
+        return ratio(spread, f"pow({arm}_assignments, 3)")
 
     large_enough = campaigns.where(" AND ".join(f"{arm}_non_zero >= {MINIMUM_NON_ZERO}" for arm in ARMS))
     sharded = lookup(values, large_enough.select("campaign_id", "shards"), "campaign_id").where("shards IS NOT NULL")
@@ -78,7 +78,7 @@ def _bounds(values: DataFrame, resamples: int) -> DataFrame:
     columns = ", ".join(f"{arm}_size BIGINT, {arm}_cents BIGINT" for arm in ARMS)
     means = (f"try_divide(sum({arm}_cents), sum({arm}_size) * 100)" for arm in ARMS)
     return (
-        values.selectExpr("campaign_id", *ARMS, f"{in_cents('value')} AS cents", "pmod(xxhash64(cents), shards) AS shard")
+        values.selectExpr("*", f"{in_cents('value')} AS cents", "pmod(xxhash64(value), shards) AS shard")
         .groupBy("campaign_id", "shard")
         .applyInArrow(resample, f"campaign_id INT, resample BIGINT, {columns}")
         .groupBy("campaign_id", "resample")

@@ -27,7 +27,9 @@ def identity_clusters(model: Model) -> DataFrame:
         "customer_id", "signup_timestamp", "coalesce(component, customer_id) AS cluster_id"
     )
     clusters = members.groupBy("cluster_id").agg(
-        *named(size="count(*)", first="min(struct(signup_timestamp IS NULL, signup_timestamp, customer_id)).customer_id")
+        *named(
+            size="count(*)", first="min(struct(signup_timestamp IS NULL, signup_timestamp, customer_id)).customer_id"
+        )
     )
     return lookup(members, clusters.where("size > 1"), "cluster_id").selectExpr(
         "customer_id",

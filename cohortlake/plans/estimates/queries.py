@@ -36,7 +36,9 @@ def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_customer_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of lifetime contribution by acquisition channel, for customers who ever paid and the others."""
     reporting = Reporting.of_folder(spark, data_dir, "periods")
-    return sketches.value_quantiles(*reporting.get("customer_monthly_contribution", "customers", "customer_paid_cohort"))
+    return sketches.value_quantiles(
+        *reporting.get("customer_monthly_contribution", "customers", "customer_paid_cohort")
+    )
 
 
 def bootstrap_incremental_value(spark: SparkSession, data_dir: str) -> DataFrame:

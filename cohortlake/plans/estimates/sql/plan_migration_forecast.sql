@@ -1,5 +1,6 @@
 WITH RECURSIVE observed AS (
-    SELECT customer_id, month_start, ifnull(initial_acquisition_channel, '') AS channel, ifnull(closing_plan_id, 0) AS origin
+    SELECT customer_id, month_start, ifnull(initial_acquisition_channel, '') AS channel, ifnull(closing_plan_id, 0)
+        AS origin
     FROM customer_monthly_state
     JOIN customer_segments USING (customer_id)
     WHERE is_complete_month

@@ -72,10 +72,10 @@ def _without_findings(staging: Tables) -> dict[SourceTable, DataFrame]:
 def _issues(staging: Tables, checked: Mapping[SourceTable, DataFrame], row_rules: Sequence[Rule]) -> DataFrame:
     """Issue rows for the findings that the deliveries carry and for the ``row_rules`` that they break."""
     shortlist = _shortlist([_in_common_shape(staged, table, staging) for table, staged in checked.items()])
-    if _DUPLICATE in row_rules:
-        judged = flag_outranked(materialize(shortlist, "shortlist"), ["source_table", "content"], "arrival", "is_repeat")
-    else:
-        judged = materialize(shortlist.drop("content"), "shortlist")
+    compares_content = _DUPLICATE in row_rules
+    judged = materialize(shortlist if compares_content else shortlist.drop("content"), "shortlist")
+    if compares_content:
+        judged = flag_outranked(judged, ["source_table", "content"], "arrival", "is_repeat")
     judged = flag_outranked(judged, ["source_table", "identity"], "struct(version, arrival)", "has_lost")
     return judged.selectExpr("*", f"inline(concat(findings, {findings(row_rules)}))").selectExpr(
         "source_table",
@@ -96,7 +96,9 @@ def _in_common_shape(staged: DataFrame, table: SourceTable, staging: Tables) ->
     business_key = f"concat_ws('|', {raw_key})" if len(table.key) > 1 else f"coalesce({raw_key}, '<null>')"
     # A repeat stays a repeat if the source has gained a column in between.
     content = ", ".join(column for column in table.source_columns if column not in table.added_later)
-    typed = typed_deliveries(staged, table, f"{business_key} AS business_key", f"array({content}) AS content", "findings")
+    typed = typed_deliveries(
+        staged, table, f"{business_key} AS business_key", f"array({content}) AS content", "findings"
+    )
 
     # Deliveries that share a stand-in key compete for it, but aren't versions of each other.
     has_own_key = all_present(table.key)

@@ -113,7 +113,8 @@ def foreign_key_profile(staging: Tables) -> DataFrame:
         )
         for parent in parents
     )
-    values = stack(map(pointers, children)).groupBy("source_table", "column_name", "parent", "value", "is_present").count()
+    value = ("source_table", "column_name", "parent", "value", "is_present")
+    values = stack(map(pointers, children)).groupBy(*value).count()
     every_key = small_frame(
         known.sparkSession,
         [(table.name, key.column) for table in children for key in table.foreign_keys],

@@ -8,4 +8,5 @@ FROM conform_subscription_periods AS t
 UNION ALL SELECT 'fact_payment', payment_id, selected_raw_row_id, to_json(t) FROM conform_payments AS t
 UNION ALL SELECT 'fact_campaign_daily', concat(metric_date, '|', campaign_id), selected_raw_row_id, to_json(t)
 FROM conform_campaign_daily AS t
-UNION ALL SELECT 'fact_campaign_assignment', assignment_id, selected_raw_row_id, to_json(t) FROM conform_assignments AS t
+UNION ALL SELECT 'fact_campaign_assignment', assignment_id, selected_raw_row_id, to_json(t)
+FROM conform_assignments AS t

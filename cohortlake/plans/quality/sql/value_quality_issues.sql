@@ -1,5 +1,6 @@
 WITH campaign_numbers AS (
-    SELECT ltrim(as_text(campaign_id), '0') FROM stg_dim_campaign WHERE regexp_full_match(as_text(campaign_id), '[0-9]+')
+    SELECT ltrim(as_text(campaign_id), '0')
+    FROM stg_dim_campaign WHERE regexp_full_match(as_text(campaign_id), '[0-9]+')
 ), cells AS (
     SELECT *, texts[column_name] AS text, texts['end_reason'] AS reason
     FROM (SELECT *, unnest(source_columns) AS column_name FROM all_deliveries)

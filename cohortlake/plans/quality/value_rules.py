@@ -24,8 +24,8 @@ class Rule:
 
     @property
     def finding(self) -> str:
-        raw_value = self.raw_value or self.column_name
-        return f"struct('{self.column_name}' AS column_name, '{self.issue_code}' AS issue_code, {raw_value} AS raw_value)"
+        names = f"'{self.column_name}' AS column_name, '{self.issue_code}' AS issue_code"
+        return f"struct({names}, {self.raw_value or self.column_name} AS raw_value)"
 
 
 def findings(rules: Sequence[Rule]) -> str:

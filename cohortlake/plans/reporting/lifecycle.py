@@ -55,7 +55,8 @@ def successions(periods: DataFrame) -> DataFrame:
 
 def reactivations(successions: DataFrame) -> DataFrame:
     """One row per paid period that follows a cancellation after a gap."""
-    return successions.where("end_reason = 'cancellation' AND next.is_paid_plan AND next.started_at > ended_at").selectExpr(
+    is_return = "end_reason = 'cancellation' AND next.is_paid_plan AND next.started_at > ended_at"
+    return successions.where(is_return).selectExpr(
         "next.subscription_period_id",
         "customer_id",
         "next.plan_id",

@@ -28,6 +28,7 @@ _DESCRIPTION = ("assignment_id", "campaign_id", "measurement_window_id", "assign
 
 # The ends of a window sort before the events of their instant, so windows include their start only.
 _TIMELINE_ORDER = ("at", "assignment_id IS NULL", "tiebreak")
+_NEXT_PAID_START = running_min("IF(starts_paying, at, NULL)")
 
 
 def linked_assignments(model: Model) -> DataFrame:
@@ -63,7 +64,9 @@ def _paid_starts(periods: DataFrame) -> DataFrame:
     return (
         paid_periods(periods)
         .where("started_at IS NOT NULL")
-        .selectExpr("customer_id", "started_at AS at", "xxhash64(subscription_period_id) AS tiebreak", "true AS starts_paying")
+        .selectExpr(
+            "customer_id", "started_at AS at", "xxhash64(subscription_period_id) AS tiebreak", "true AS starts_paying"
+        )
     )
 
 
@@ -79,9 +82,6 @@ def _with_conversion(assignments: DataFrame, cutoff: Cutoff) -> DataFrame:
     )
 
 
-_NEXT_PAID_START = running_min("IF(starts_paying, at, NULL)")
-
-
 def conversions(linked: DataFrame, periods: DataFrame, cutoff: Cutoff) -> DataFrame:
     """One row per assignment: when the campaign's conversion event happened, and whether that was in time."""
     can_start_paying = (
@@ -119,7 +119,7 @@ def _money_events(payments: DataFrame, periods: DataFrame, cutoff: Cutoff) -> Da
     rate_changes = served_periods(periods, cutoff).selectExpr(
         "customer_id",
         "xxhash64(subscription_period_id) AS tiebreak",
-        f"inline(array(struct(served_until AS at, {rate} AS rate_change), struct(started_at AS at, -{rate} AS rate_change)))",
+        f"stack(2, served_until, {rate}, started_at, -{rate}) AS (at, rate_change)",
     )
     return stack([revenue, rate_changes]).where("customer_id IS NOT NULL AND at IS NOT NULL")
 
@@ -130,7 +130,7 @@ def assignment_outcomes(linked: DataFrame, payments: DataFrame, periods: DataFra
     window_ends = linked.where(has_timeline).selectExpr(
         "*",
         "xxhash64(assignment_id) AS tiebreak",
-        f"inline(array(struct(assigned_at AS at, 1 AS sign), struct({_VALUE_ENDS} AS at, -1 AS sign)))",
+        f"stack(2, assigned_at, 1, {_VALUE_ENDS}, -1) AS (at, sign)",
     )
     timeline = with_following(
         stack([window_ends, _paid_starts(periods), _money_events(payments, periods, cutoff)]),

@@ -71,7 +71,9 @@ _CONTROL_TOTALS = {
         "final_90d_windows": "count_if(is_measurement_window_final_90d)",
     },
     "data_quality_report": {"quality_issues": "sum(issue_records)"},
-    "expected_12m_paid_clv": {"sufficient_plan_clv_rows": "count_if(segment_level = 'plan' AND expected_12m_paid_clv > 0)"},
+    "expected_12m_paid_clv": {
+        "sufficient_plan_clv_rows": "count_if(segment_level = 'plan' AND expected_12m_paid_clv > 0)"
+    },
 }
 
 # Control totals or model tables' row counts, of which the first can't exceed the second.
@@ -93,7 +95,11 @@ def grain_counts(rows: DataFrame, grain: tuple[str, ...]) -> DataFrame:
     return (
         rows.groupBy(*grain)
         .count()
-        .agg(*named(row_count=total("count"), distinct_grains="count_if(count > 0)", repeated_grains="count_if(count > 1)"))
+        .agg(
+            *named(
+                row_count=total("count"), distinct_grains="count_if(count > 0)", repeated_grains="count_if(count > 1)"
+            )
+        )
     )
 
 

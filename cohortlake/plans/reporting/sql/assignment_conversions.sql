@@ -3,7 +3,8 @@ WITH prospects AS (
     FROM conform_customers
     ORDER BY prospect_key, signup_timestamp NULLS LAST, customer_id
 ), linked AS (
-    SELECT drawn.* REPLACE (ifnull(customer_id, registered_as) AS customer_id), signup_timestamp, primary_conversion_event
+    SELECT drawn.* REPLACE (ifnull(customer_id, registered_as) AS customer_id), signup_timestamp,
+        primary_conversion_event
     FROM conform_assignments AS drawn
     JOIN conform_campaigns USING (campaign_id)
     LEFT JOIN prospects USING (prospect_key)

@@ -23,7 +23,8 @@ SELECT
     any_value(nullif(payment_type, 'retry')) AS starting_payment_type,
     any_value(payment_timestamp) FILTER (payment_type <> 'retry') AS episode_started_at,
     first_failed_at,
-    min(payment_timestamp) FILTER (payment_status = 'succeeded' AND payment_timestamp >= first_failed_at) AS recovered_at,
+    min(payment_timestamp) FILTER (payment_status = 'succeeded' AND payment_timestamp >= first_failed_at)
+        AS recovered_at,
     count(nullif(payment_status, 'succeeded')) AS failed_attempt_count,
     count(nullif(payment_status, 'failed')) AS successes
 FROM attempts

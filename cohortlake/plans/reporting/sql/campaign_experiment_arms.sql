@@ -1,7 +1,8 @@
 WITH dated AS (
     SELECT
         *,
-        (make_date(measurement_window_id[1:4]::INT, 1, 1) + to_quarters(measurement_window_id[7]::INT))::DATE AS closes_on,
+        (make_date(measurement_window_id[1:4]::INT, 1, 1) + to_quarters(measurement_window_id[7]::INT))::DATE
+            AS closes_on,
         (SELECT data_through_date + 1 FROM reporting_cutoff) - closes_on AS days_since_close
     FROM campaign_assignment_outcomes
     WHERE campaign_id <> -1

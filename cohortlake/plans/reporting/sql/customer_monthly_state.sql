@@ -2,10 +2,9 @@ WITH months AS (
     SELECT
         customer_id,
         paid_cohort_month,
-        (SELECT data_through_exclusive FROM reporting_cutoff) AS cutoff,
-        unnest(range(paid_cohort_month::TIMESTAMP, (SELECT data_through_exclusive FROM reporting_cutoff), INTERVAL 1 MONTH))
-            AS opens_at
-    FROM customer_paid_cohort
+        cutoff,
+        unnest(range(paid_cohort_month::TIMESTAMP, cutoff, INTERVAL 1 MONTH)) AS opens_at
+    FROM (SELECT *, (SELECT data_through_exclusive FROM reporting_cutoff) AS cutoff FROM customer_paid_cohort)
 ), pairs AS (
     SELECT
         *,
@@ -36,7 +35,7 @@ SELECT
     count(*) FILTER (is_return) AS reactivation_events,
     opens_at + INTERVAL 1 MONTH <= cutoff AS is_complete_month,
     date_diff('month', paid_cohort_month, opens_at)::INT AS paid_tenure_month_number,
-    ['0-2 months', '3-5 months', '6-11 months', '6-11 months', '12+ months'][least(paid_tenure_month_number // 3, 4) + 1]
-        AS paid_tenure_band
+    ['0-2 months', '3-5 months', '6-11 months', '6-11 months', '12+ months']
+        [least(paid_tenure_month_number // 3, 4) + 1] AS paid_tenure_band
 FROM pairs
 GROUP BY customer_id, opens_at, paid_cohort_month, cutoff

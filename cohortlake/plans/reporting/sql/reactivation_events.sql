@@ -1,5 +1,6 @@
 WITH history AS (
-    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY started_at NULLS LAST, subscription_period_id) AS place
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY started_at NULLS LAST, subscription_period_id)
+        AS place
     FROM periods_with_plans
 )
 SELECT

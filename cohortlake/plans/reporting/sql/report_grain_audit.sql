@@ -50,7 +50,8 @@ WITH grains (dataset, layer, copies) AS (
     UNION ALL SELECT 'campaign_daily_performance', 'report', list(n)
     FROM (SELECT count(*) AS n FROM campaign_daily_performance GROUP BY metric_date, campaign_id)
     UNION ALL SELECT 'campaign_experiment_arms', 'report', list(n)
-    FROM (SELECT count(*) AS n FROM campaign_experiment_arms GROUP BY campaign_id, measurement_window_id, assignment_arm)
+    FROM (SELECT count(*) AS n FROM campaign_experiment_arms GROUP BY campaign_id, measurement_window_id,
+        assignment_arm)
     UNION ALL SELECT 'campaign_incremental_performance', 'report', list(n)
     FROM (SELECT count(*) AS n FROM campaign_incremental_performance GROUP BY campaign_id, measurement_window_id)
     UNION ALL SELECT 'data_quality_report', 'report', list(n)

@@ -38,12 +38,11 @@ def _service_months(periods: DataFrame, cutoff: Cutoff) -> DataFrame:
         "greatest(started_at, CAST(month_start AS TIMESTAMP))",
         "least(served_until, CAST(add_months(month_start, 1) AS TIMESTAMP))",
     )
+    rate = f"CAST({in_cents('monthly_cost')} AS DECIMAL(10, 0))"
     return (
         served_periods(periods, cutoff)
         .selectExpr("*", f"explode({months}) AS month_start")
-        .selectExpr(
-            "customer_id", "month_start", f"CAST({in_cents('monthly_cost')} AS DECIMAL(10, 0)) * {served} AS cent_micros"
-        )
+        .selectExpr("customer_id", "month_start", f"{rate} * {served} AS cent_micros")
     )
 
 

@@ -18,6 +18,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Jobs run the same stages for seven tables. These let them share compiled code; results don't depend on them.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that someone else started."""
@@ -28,7 +34,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("cohortlake").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("cohortlake").config(map=STARTUP_SETTINGS | dict(settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

@@ -14,6 +14,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cohortlake.errors import CheckFailed, ConcurrentCommit
 from cohortlake.operators.joins import lacking_key, stack
@@ -149,7 +150,7 @@ class Draft(Snapshot):
         """Add ``rows`` to the table, and return them as written."""
         if name not in self:
             return self.replace(name, rows)
-        table, folder = self._tables[name], self._write(name, rows)
+        table, folder = self._tables[name], self._write(name, self._conforming(name, rows))
         self._tables[name] = replace(table, folders=[*table.folders, folder])
         return self._read(table, [folder])
 
@@ -158,7 +159,7 @@ class Draft(Snapshot):
         if name not in self:
             self.replace(name, rows)
             return
-        patches = [*self._tables[name].patches, self._write(name, rows)]
+        patches = [*self._tables[name].patches, self._write(name, self._conforming(name, rows))]
         table = self._tables[name] = replace(self._tables[name], key=list(key), patches=patches)
         if len(patches) <= MAX_PATCHES:
             return
@@ -200,6 +201,10 @@ class Draft(Snapshot):
         if not self._may_be_committed:
             self._folder.remove()
 
+    def _conforming(self, name: str, rows: DataFrame) -> DataFrame:
+        """Fail here on a missing or incompatible column, rather than in whoever reads the table later."""
+        return rows.to(StructType.fromDDL(self._tables[name].schema))
+
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{self._folder.path}/{name}-{uuid4().hex[:8]}"
         rows.write.parquet(folder)

@@ -3,17 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlake.catalog import PERIODS, Tables
+from cohortlake.catalog import MODEL_SCHEMAS, PERIODS, Tables
 from cohortlake.plans.model.conform import model_columns
 from cohortlake.sources.store import Draft, Store
 from cohortlake.streaming.runner import keep_current, start, stored_or_empty
 
-_SCHEMA = (
-    "subscription_period_id STRING, customer_id BIGINT, plan_id SMALLINT, period_start_timestamp TIMESTAMP, "
-    "period_end_timestamp TIMESTAMP, end_reason STRING, source_updated_at TIMESTAMP, generated_for_date DATE, "
-    "selected_raw_row_id STRING, source_s3_key STRING, source_run_id STRING"
-)
-
 
 def maintain_periods(deliveries: DataFrame, parents: Tables, store: Store, every: str | None = None) -> StreamingQuery:
     """Merge a stream of period deliveries into the store. ``parents`` has the staged customers and plans."""
@@ -26,4 +20,4 @@ def maintain_periods(deliveries: DataFrame, parents: Tables, store: Store, every
 
 def current_periods(store: Store) -> DataFrame:
     """One row per period: its best delivery so far."""
-    return stored_or_empty(store, PERIODS.name, _SCHEMA)
+    return stored_or_empty(store, PERIODS.name, MODEL_SCHEMAS[PERIODS.name])

@@ -84,7 +84,10 @@ def page(
     key = f"raw/{load_type}/{table.name}/extract_date={at:%Y-%m-%d}/run_id={run_id(day)}/page-{number:05d}.json"
     metadata = {"table_name": table.name, "load_type": load_type, "page_number": number, "extracted_at": at.isoformat()}
     cursors = {"since": since, "next_since": since + len(rows), "has_more": has_more}
-    return key, {"metadata": metadata, "response": {"table_name": table.name, "count": len(rows), "data": rows} | cursors}
+    return key, {
+        "metadata": metadata,
+        "response": {"table_name": table.name, "count": len(rows), "data": rows} | cursors,
+    }
 
 
 def archived_run(

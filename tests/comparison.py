@@ -26,7 +26,9 @@ def run_sql(name: str, data_dir: str | Path) -> pa.Table:
 
 
 def _without_zones(table: pa.Table) -> pa.Table:
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    fields = [
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema
+    ]
     return table.cast(pa.schema(fields))
 
 
@@ -50,7 +52,9 @@ def _close(actual, expected) -> bool:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows. Only doubles may differ, in their last digits."""
     actual, expected = _without_zones(actual), _without_zones(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert list(zip(actual.schema.names, actual.schema.types)) == list(
+        zip(expected.schema.names, expected.schema.types)
+    )
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or all(map(_close, found, wanted)), f"{actual.schema.names}\n{found}\n{wanted}"
     assert actual.num_rows == expected.num_rows

@@ -63,25 +63,86 @@ class _Source(Random):
         pick, key, time = self.choice, self.key, self.time
         customer, campaign, period = key(110, 0.33), key(6, 0.33), f"s{key(600, 0.33)}"
         if table is PLANS:
-            return [key(4), "Plan", pick(["19.99", "40"]), pick(["3.33", "0.01", "17"]), "3.0", "1", pick(["True"] * 4 + ["false"])]
+            return [
+                key(4),
+                "Plan",
+                pick(["19.99", "40"]),
+                pick(["3.33", "0.01", "17"]),
+                "3.0",
+                "1",
+                pick(["True"] * 4 + ["false"]),
+            ]
         if table is CAMPAIGNS:
             channel, objective = pick(["email", "paid search"]), pick(["acquisition", "free-to-paid conversion"])
             event = pick([None, "registration", "first_paid_start"])
-            return [key(4), "Spring", channel, objective, event, self.day(), self.day(), pick(["0.12345", "1", ".8"]), "true"]
+            return [
+                key(4),
+                "Spring",
+                channel,
+                objective,
+                event,
+                self.day(),
+                self.day(),
+                pick(["0.12345", "1", ".8"]),
+                "true",
+            ]
         if table is CUSTOMERS:
             email = pick([f"person{key(200)}@example.test", f"É{key(200)}@Example.Test"])
-            segments = [pick(["tx", "OH"]), pick(["beginner", "advanced"]), pick(["organic", "paid social"]), f"{campaign}.0"]
+            segments = [
+                pick(["tx", "OH"]),
+                pick(["beginner", "advanced"]),
+                pick(["organic", "paid social"]),
+                f"{campaign}.0",
+            ]
             return [key(100, 0.05), f"p{key(130)}", email, time(), *segments, time()]
         if table is PERIODS:
-            ending = pick([[None, None], *([time(), reason] for reason in ("cancellation", "cancellation", "upgrade", "downgrade", "move to free"))])
+            ending = pick(
+                [
+                    [None, None],
+                    *(
+                        [time(), reason]
+                        for reason in ("cancellation", "cancellation", "upgrade", "downgrade", "move to free")
+                    ),
+                ]
+            )
             return [f"s{key(600, 0.05)}", customer, key(5), time(), *ending, time()]
         if table is PAYMENTS:
-            amount, kind = pick(["19.99", "40.00", "-40", "7.5", None]), pick(["initial", "renewal", "retry", "retry", "retry", "refund"])
-            return [f"y{key(1500, 0.05)}", pick([period, f"s{key(12)}"]), customer, time(), amount, kind, pick(["failed", "succeeded"]), key(3), time()]
+            amount, kind = pick(["19.99", "40.00", "-40", "7.5", None]), pick(
+                ["initial", "renewal", "retry", "retry", "retry", "refund"]
+            )
+            return [
+                f"y{key(1500, 0.05)}",
+                pick([period, f"s{key(12)}"]),
+                customer,
+                time(),
+                amount,
+                kind,
+                pick(["failed", "succeeded"]),
+                key(3),
+                time(),
+            ]
         if table is CAMPAIGN_DAYS:
-            return [self.day(), campaign, pick(["0", "900"]), pick(["0", "31"]), pick(["0", "12.34", "80"]), pick(["0", "2"]), time()]
+            return [
+                self.day(),
+                campaign,
+                pick(["0", "900"]),
+                pick(["0", "31"]),
+                pick(["0", "12.34", "80"]),
+                pick(["0", "2"]),
+                time(),
+            ]
         window, arm = pick(["2023_Q1", "2023_Q2", "2024_Q1", "2024_Q2"]), pick(["treatment", "treatment", "holdout"])
-        return [f"a{key(1500, 0.05)}", campaign, window, f"p{key(160, 0.33)}", pick([None, customer]), arm, time(), time(), time()]
+        return [
+            f"a{key(1500, 0.05)}",
+            campaign,
+            window,
+            f"p{key(160, 0.33)}",
+            pick([None, customer]),
+            arm,
+            time(),
+            time(),
+            time(),
+        ]
 
     def spoil(self, text: str | None) -> str | None:
         if text is None or self.random() > 0.1:
@@ -94,7 +155,11 @@ class _Source(Random):
 
     def deliveries(self, table: SourceTable) -> list[dict]:
         rows = [self.row(table) for _ in range(_SIZES[table])]
-        late = {"source_load_type": "incremental", "source_run_id": "later", "extracted_at": EXTRACTED_AT + timedelta(days=1)}
+        late = {
+            "source_load_type": "incremental",
+            "source_run_id": "later",
+            "extracted_at": EXTRACTED_AT + timedelta(days=1),
+        }
         return staged(row | self.choice([{}, late]) for row in rows + self.choices(rows, k=len(rows) // 5))
 
     def run(self, day: int, cursors: dict[SourceTable, int], load_type: str = "incremental") -> dict[str, list[dict]]:
@@ -103,7 +168,10 @@ class _Source(Random):
             return source_row(table, raw_row_id, **self.row(table))
 
         pages = {
-            table: [[row(table) for _ in range(self.randint(1, 4))] for _ in range(self.randint(load_type == "historical", 3))]
+            table: [
+                [row(table) for _ in range(self.randint(1, 4))]
+                for _ in range(self.randint(load_type == "historical", 3))
+            ]
             for table in SOURCE_TABLES
         }
         return archived_run(day, pages, cursors, load_type)
@@ -141,7 +209,9 @@ def _archive(source: _Source) -> dict[str, list[dict]]:
     """A run whose load stopped midway, a waiting one, a stale one, one behind that, and the faulty ones."""
     interrupted = source.run(5, {})
     waiting = source.run(6, _ends(interrupted))
-    first_pages = [json.loads(entry["body"]) | entry for entry in interrupted[ARCHIVE] if "00001.json" in entry["source_s3_key"]]
+    first_pages = [
+        json.loads(entry["body"]) | entry for entry in interrupted[ARCHIVE] if "00001.json" in entry["source_s3_key"]
+    ]
     manifest = [
         {
             "source_s3_key": entry["source_s3_key"],
@@ -154,7 +224,10 @@ def _archive(source: _Source) -> dict[str, list[dict]]:
     ]
     cursors = {entry["table_name"]: entry["source_cursor_end"] for entry in manifest}
     watched = ["retired_table", *(table.name for table in SOURCE_TABLES if table is not CAMPAIGN_DAYS)]
-    control = {MANIFEST: manifest, WATERMARKS: [{"table_name": name, "last_cursor": cursors.get(name, 0)} for name in watched]}
+    control = {
+        MANIFEST: manifest,
+        WATERMARKS: [{"table_name": name, "last_cursor": cursors.get(name, 0)} for name in watched],
+    }
     historical = source.run(1, {}, "historical")
     return combined(
         control,

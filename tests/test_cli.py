@@ -24,7 +24,11 @@ def test_a_new_warehouse_from_extraction_to_export(spark, sample_dirs, tmp_path)
         ["model", warehouse],
         ["report", warehouse],
         ["export", warehouse],
-        ["sql", warehouse, "SELECT plan_name, count(*) FROM payment_recovery_report JOIN dim_plan USING (plan_id) GROUP BY 1"],
+        [
+            "sql",
+            warehouse,
+            "SELECT plan_name, count(*) FROM payment_recovery_report JOIN dim_plan USING (plan_id) GROUP BY 1",
+        ],
     ):
         assert main(command) == 0
     assert main(["init", warehouse]) == 1

@@ -41,7 +41,10 @@ def resampled_bounds(treatment, holdout):
 
 
 def test_reach_is_within_five_percent(spark, data_dir):
-    exact = {tuple(row.values())[:4]: tuple(row.values())[4:] for row in run_sql("exact_campaign_reach", data_dir).to_pylist()}
+    exact = {
+        tuple(row.values())[:4]: tuple(row.values())[4:]
+        for row in run_sql("exact_campaign_reach", data_dir).to_pylist()
+    }
     estimated = {row[:4]: row[4:] for row in rows_of(queries.approx_campaign_reach(spark, data_dir))}
     assert estimated.keys() == exact.keys()
     for group, counts in exact.items():
@@ -49,17 +52,25 @@ def test_reach_is_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    groups = {tuple(row.values())[:2]: row["lifetimes"] for row in run_sql("sorted_lifetime_contributions", data_dir).to_pylist()}
+    groups = {
+        tuple(row.values())[:2]: row["lifetimes"]
+        for row in run_sql("sorted_lifetime_contributions", data_dir).to_pylist()
+    }
     found = rows_of(queries.approx_customer_value_quantiles(spark, data_dir))
     assert len(found) == len(groups) * len(PERCENTILES)
     for channel, has_paid, percentile, customers, value in found:
         values, slack = groups[channel, has_paid], 0.002 * customers + 1
         assert customers == len(values) and value in values
-        assert bisect_left(values, value) + 1 - slack <= customers * percentile / 100 <= bisect_right(values, value) + slack
+        assert bisect_left(
+            values, value
+        ) + 1 - slack <= customers * percentile / 100 <= bisect_right(values, value) + slack
 
 
 def test_intervals_agree_with_plain_resampling(spark, data_dir):
-    arms = {row["campaign_id"]: (row["treatment"] or [], row["holdout"] or []) for row in run_sql("final_arm_contributions", data_dir).to_pylist()}
+    arms = {
+        row["campaign_id"]: (row["treatment"] or [], row["holdout"] or [])
+        for row in run_sql("final_arm_contributions", data_dir).to_pylist()
+    }
     found = rows_of(queries.bootstrap_incremental_value(spark, data_dir))
     assert [row[0] for row in found] == sorted(arms)
     for campaign, treated, held_out, lift, error, *bounds in found:
@@ -92,7 +103,9 @@ def test_intervals_over_several_shards_ignore_row_order(spark):
 
 def test_churn_scores_rank_and_are_calibrated(spark, sample_dirs):
     scored = queries.churn_propensity_model(spark, sample_dirs[0.1]).toPandas()
-    states = run_sql("customer_monthly_state", sample_dirs[0.1]).to_pandas().query("is_complete_month and is_opening_paid_customer")
+    states = run_sql("customer_monthly_state", sample_dirs[0.1]).to_pandas().query(
+        "is_complete_month and is_opening_paid_customer"
+    )
     held_out = states[states.month_start >= sorted(set(states.month_start))[-3]]
     assert (len(scored), scored.churned.sum()) == (len(held_out), held_out.churned_opening_customer.sum())
     assert ranking_quality(scored.churn_probability, scored.churned) >= 0.58
@@ -104,7 +117,9 @@ def test_uplift_scores_rank_and_match_the_observed_lift(spark, sample_dirs):
     own = scored.treatment_probability.where(scored.assignment_arm == "treatment", scored.holdout_probability)
     assert ranking_quality(own, scored.converted_within_30_days) >= 0.55
 
-    assignments = run_sql("conform_assignments", sample_dirs[0.1]).select(["assignment_id", "campaign_id", "measurement_window_id"])
+    assignments = run_sql("conform_assignments", sample_dirs[0.1]).select(
+        ["assignment_id", "campaign_id", "measurement_window_id"]
+    )
     scored = scored.merge(assignments.to_pandas()).merge(run_sql("conform_campaigns", sample_dirs[0.1]).to_pandas())
     assert set(scored.measurement_window_id) == {"2026_Q1", "2026_Q2"}
     large = [rows for _, rows in scored.groupby("channel") if rows.assignment_arm.value_counts().min() >= 1000]
@@ -126,7 +141,9 @@ def test_predicted_value_beats_the_mean(spark, sample_dirs):
 
 
 @pytest.mark.parametrize("model", MODELS)
-def test_models_score_odd_rows_repeatably_and_cope_without_any(spark, spark_with_tiny_blocks, messy_dir, empty_dir, model):
+def test_models_score_odd_rows_repeatably_and_cope_without_any(
+    spark, spark_with_tiny_blocks, messy_dir, empty_dir, model
+):
     first, second = (rows_of(model(session, messy_dir)) for session in (spark, spark_with_tiny_blocks))
     assert first and all(np.isfinite(row[-1]) for row in first)
     assert [row[-1] for row in first] == pytest.approx([row[-1] for row in second], abs=1e-7)
@@ -138,7 +155,10 @@ def test_regression_scores_unseen_values_and_falls_back_to_the_mean(spark):
     unseen = small_frame(spark, [("high",), ("low",), ("new",), (None,)], "kind STRING")
 
     def predictions(training):
-        return [value for _, value in rows_of(fit(training, "outcome", {"kind": "kind"}, "gaussian").predict(unseen, "value"))]
+        return [
+            value
+            for _, value in rows_of(fit(training, "outcome", {"kind": "kind"}, "gaussian").predict(unseen, "value"))
+        ]
 
     assert predictions(examples) == pytest.approx([5, 1, 3, 3], abs=0.05)
     assert predictions(examples.where("kind = 'low'")) == [1.0] * 4

@@ -54,7 +54,9 @@ def test_each_foreign_key_has_its_own_fallback(spark):
         {
             CAMPAIGNS: [{"campaign_id": "1"}],
             CUSTOMERS: [{"customer_id": str(10**n), "first_campaign_id": key} for n, key in enumerate(pointers)],
-            ASSIGNMENTS: [{"assignment_id": f"a{n}", "campaign_id": key, "customer_id": key} for n, key in enumerate(pointers)],
+            ASSIGNMENTS: [
+                {"assignment_id": f"a{n}", "campaign_id": key, "customer_id": key} for n, key in enumerate(pointers)
+            ],
         },
     )
     customers = rows_of(current_rows(tables, CUSTOMERS), "customer_id", "first_campaign_id")
@@ -69,7 +71,9 @@ def test_only_an_absent_conversion_event_is_implied(spark):
         {"campaign_id": str(number), "objective": "Acquisition", "primary_conversion_event": event}
         for number, event in enumerate(events, 1)
     ]
-    campaigns = current_rows(staging(spark, {CAMPAIGNS: deliveries}), CAMPAIGNS, ["campaign_id", "primary_conversion_event"])
+    campaigns = current_rows(
+        staging(spark, {CAMPAIGNS: deliveries}), CAMPAIGNS, ["campaign_id", "primary_conversion_event"]
+    )
     assert rows_of(campaigns) == [(-1, "unknown"), (1, "registration"), (2, None), (3, None), (4, "first_paid_start")]
 
 
@@ -98,7 +102,9 @@ def test_a_delivery_can_have_several_issues(spark):
 
 def test_the_quality_report_counts_the_ledger(spark, messy_dir):
     report = data_quality_report(spark, messy_dir).where("first_detected_at <= last_detected_at")
-    assert_same_table(report.drop("first_detected_at", "last_detected_at").toArrow(), run_sql("issue_counts", messy_dir))
+    assert_same_table(
+        report.drop("first_detected_at", "last_detected_at").toArrow(), run_sql("issue_counts", messy_dir)
+    )
 
 
 def test_the_latest_date_is_exact_even_if_all_latest_deliveries_lost(spark):

@@ -22,7 +22,12 @@ from tests.comparison import rows_of
 def test_ordered_folds_equal_a_loop(request, session, scan):
     random = Random(3)
     rows = [
-        (number, random.choice(["hot", "hot", None, f"k{number % 40}"]), random.choice([None, 1, 2]), random.choice([None, None, -4, 9, 2]))
+        (
+            number,
+            random.choice(["hot", "hot", None, f"k{number % 40}"]),
+            random.choice([None, 1, 2]),
+            random.choice([None, None, -4, 9, 2]),
+        )
         for number in range(400)
     ]
     expected, seen = [], defaultdict(list)
@@ -46,9 +51,22 @@ def test_ordered_folds_equal_a_loop(request, session, scan):
 
 def test_components_of_a_long_shuffled_chain_a_hub_and_a_cycle(spark):
     chain = Random(5).sample(range(1000, 1200), 200)
-    links = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(10, 60)), (1, 2), (2, 3), (3, 1), (3, 1), (7, 7), (8, None)]
-    expected = {node: min(group) for group in (chain, [99, *range(10, 60)], [1, 2, 3]) for node in group if node != min(group)}
-    assert rows_of(connected_components(small_frame(spark, links, "one BIGINT, other BIGINT"))) == sorted(expected.items())
+    links = [
+        *zip(chain, chain[1:]),
+        *((99, leaf) for leaf in range(10, 60)),
+        (1, 2),
+        (2, 3),
+        (3, 1),
+        (3, 1),
+        (7, 7),
+        (8, None),
+    ]
+    expected = {
+        node: min(group) for group in (chain, [99, *range(10, 60)], [1, 2, 3]) for node in group if node != min(group)
+    }
+    assert rows_of(
+        connected_components(small_frame(spark, links, "one BIGINT, other BIGINT"))
+    ) == sorted(expected.items())
 
 
 def test_first_per_key_and_outranked_rows_split_each_key(spark):
@@ -67,14 +85,24 @@ def test_lookup_keeps_every_row_and_not_yet_in_only_new_keys(spark):
 def test_levels_tell_a_null_value_from_a_total_which_always_exists(spark):
     rows = small_frame(spark, [("x", 1), (None, 2)], "kind STRING, amount INT")
     levels = {"total": [], "kind": ["kind"]}
-    assert rows_of(aggregate(rows, levels, amount="sum(amount)")) == [("kind", "x", 1), ("kind", None, 2), ("total", None, 3)]
+    assert rows_of(aggregate(rows, levels, amount="sum(amount)")) == [
+        ("kind", "x", 1),
+        ("kind", None, 2),
+        ("total", None, 3),
+    ]
     assert rows_of(aggregate(rows.where("false"), levels, found="count(amount)")) == [("total", None, 0)]
 
 
 def test_changed_rows_treat_null_as_a_value_and_ignore_audit_columns(spark):
-    stored = small_frame(spark, [(1, None, 5), (2, None, 5), (3, "c", 5), (4, "d", 5)], "id INT, text STRING, stamp INT")
+    stored = small_frame(
+        spark, [(1, None, 5), (2, None, 5), (3, "c", 5), (4, "d", 5)], "id INT, text STRING, stamp INT"
+    )
     incoming = small_frame(spark, [(1, None), (2, ""), (3, None), (5, None)], "id INT, text STRING")
-    assert rows_of(changed_rows(stored, incoming, ["id"])) == [(2, "", "updated"), (3, None, "updated"), (5, None, "inserted")]
+    assert rows_of(changed_rows(stored, incoming, ["id"])) == [
+        (2, "", "updated"),
+        (3, None, "updated"),
+        (5, None, "inserted"),
+    ]
 
 
 def test_fingerprint_ignores_order_and_nothing_else(spark):

@@ -13,7 +13,9 @@ ROW = source_row(PLANS, 7, plan_id="1")
 
 def body(rows=(ROW,), metadata=None, **response):
     _, document = page(PLANS, list(rows))
-    return json.dumps({"metadata": document["metadata"] | (metadata or {}), "response": document["response"] | response})
+    return json.dumps(
+        {"metadata": document["metadata"] | (metadata or {}), "response": document["response"] | response}
+    )
 
 
 def without(row, column):
@@ -96,7 +98,13 @@ def test_keys_must_match_in_full_and_strays_still_belong_to_their_table(spark):
 
 
 def test_drift_is_named_and_counted_whatever_else_is_wrong(spark):
-    rows = [ROW, "withheld", None, without(ROW, "plan_id") | {"tier": None}, *[ROW | {"plan_id": 1, "_raw_row_id": None}] * 2]
+    rows = [
+        ROW,
+        "withheld",
+        None,
+        without(ROW, "plan_id") | {"tier": None},
+        *[ROW | {"plan_id": 1, "_raw_row_id": None}] * 2,
+    ]
     objects = small_frame(spark, [(page(PLANS, [])[0], body(rows, count=0))], SCHEMAS[ARCHIVE])
     assert rows_of(schema_drift(objects), "column_name", "drift", "affected_rows") == [
         ("__row__", "not_object", 2),
@@ -110,9 +118,13 @@ def test_drift_is_named_and_counted_whatever_else_is_wrong(spark):
 def test_flattening_keeps_text_and_tells_an_absent_column_from_null(spark):
     name = ' "Ünï"\t\n\\ 🎵 '
     new = source_row(CAMPAIGNS, "007", campaign_name=name)
-    key, document = page(CAMPAIGNS, [new, without(new, "primary_conversion_event") | {"_raw_row_id": 8, "campaign_name": ""}])
+    key, document = page(
+        CAMPAIGNS, [new, without(new, "primary_conversion_event") | {"_raw_row_id": 8, "campaign_name": ""}]
+    )
     rows = flatten(small_frame(spark, [(key, json.dumps(document))], SCHEMAS[ARCHIVE]), CAMPAIGNS)
-    assert rows_of(rows, "row_position", "_raw_row_id", "campaign_name", "primary_conversion_event", "is_backfilled") == [
+    assert rows_of(
+        rows, "row_position", "_raw_row_id", "campaign_name", "primary_conversion_event", "is_backfilled"
+    ) == [
         (1, "007", name, None, False),
         (2, "8", "", None, True),
     ]

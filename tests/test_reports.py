@@ -111,7 +111,9 @@ def test_a_return_needs_a_gap_after_a_cancellation(business):
 
 
 def test_anniversaries_count_from_the_first_start_and_mature_at_the_cutoff(business):
-    checkpoints = business([period(1, BASIC, "2024-01-31", "2024-03-31")], through="2024-03-30").customer_clv_checkpoints
+    checkpoints = business(
+        [period(1, BASIC, "2024-01-31", "2024-03-31")], through="2024-03-30"
+    ).customer_clv_checkpoints
     assert rows_of(checkpoints, "checkpoint_timestamp", "is_checkpoint_mature", "is_retained_paid")[:3] == [
         (datetime(2024, 2, 29), True, True),
         (datetime(2024, 3, 31), True, False),
@@ -123,7 +125,9 @@ def test_lifetime_value_needs_thirty_customers_and_keeps_a_null_channel_apart_fr
     reporting = business([period(customer, BASIC, "2024-02-01") for customer in range(1, 60)], through="2025-01-31")
     year = pytest.approx(12 * 13.8)
     estimates = reporting.expected_12m_paid_clv
-    assert rows_of(estimates, "segment_level", "initial_acquisition_channel", "new_paid_weight", "expected_12m_paid_clv") == [
+    assert rows_of(
+        estimates, "segment_level", "initial_acquisition_channel", "new_paid_weight", "expected_12m_paid_clv"
+    ) == [
         ("plan", None, 59, year),
         ("plan_and_channel", "organic", 30, year),
         ("plan_and_channel", None, 29, None),
@@ -216,14 +220,22 @@ def test_value_counts_ninety_days_once_they_are_over(business):
 def test_lift_is_priced_only_with_complete_spend(business, second_spend, acquisition_cost):
     treated = [assignment(prospect, "2024-01-05") for prospect in (1, 2, 3, 91)]
     held_out = [assignment(prospect, "2024-01-05", "holdout") for prospect in (4, 92)]
-    days = [campaign_day("2024-01-01", "30"), campaign_day("2024-03-31", second_spend), campaign_day("2024-04-01", "99")]
+    days = [
+        campaign_day("2024-01-01", "30"),
+        campaign_day("2024-03-31", second_spend),
+        campaign_day("2024-04-01", "99"),
+    ]
     windows = business(assignments=treated + held_out, days=days, through="2024-04-30").campaign_incremental_performance
     assert rows_of(measures.incrementality(windows)) == [(1, 0, 0.25, 1.0, acquisition_cost, None, None)]
     assert rows_of(windows, "incremental_customer_acquisition_cost") == [(acquisition_cost,)]
 
 
 def test_measures_follow_any_filter_and_grouping(business):
-    periods = [period(1, BASIC, "2024-01-01", "2024-02-15"), period(2, BASIC, "2024-01-01"), period(40, BASIC, "2024-03-01")]
+    periods = [
+        period(1, BASIC, "2024-01-01", "2024-02-15"),
+        period(2, BASIC, "2024-01-01"),
+        period(40, BASIC, "2024-03-01"),
+    ]
     days = [campaign_day("2024-01-01", "5"), campaign_day("2024-02-01", "5", clicks="")]
     reporting = business(periods, days=days)
 

@@ -80,7 +80,9 @@ def test_a_corrected_payment_takes_its_bill_to_another_period(spark, store, tmp_
     charge = {"payment_id": "p", "payment_type": "initial", "payment_status": "succeeded"}
     for number, period in enumerate(["wrong", "right"], 1):
         deliver(tmp_path, PAYMENTS.staging_name, staged([charge | {"subscription_period_id": period}], number))
-        billing.maintain_billing(Folder(spark, tmp_path).stream(PAYMENTS.staging_name), parents, store).awaitTermination()
+        billing.maintain_billing(
+            Folder(spark, tmp_path).stream(PAYMENTS.staging_name), parents, store
+        ).awaitTermination()
         assert rows_of(billing.latest_bills(store), "subscription_period_id", "billing_status") == [(period, "paid")]
 
 
