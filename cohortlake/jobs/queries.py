@@ -164,15 +164,19 @@ def analytics_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
     """Merge all deliveries into the model of the historical load; inserts and updates per table."""
     folder, store = Folder(spark, data_dir), _new_store(spark, "analytics")
     analytics.store_model(analytics.derive_model(historical_only(folder)), store, FIRST_BUILD_AT)
-    build = analytics.build_model(folder, store, SECOND_BUILD_AT, check_readiness=False)
-    return small_frame(
+    return analytics.build_model(folder, store, SECOND_BUILD_AT, check_readiness=False).table_summary()
+
+
+def analytics_refresh_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the waiting runs, and update the model from just the keys that they affect; changes per table."""
+    folder, store = Folder(spark, data_dir), _new_store(spark, "analytics")
+    copy = staging.adopt_staging(_new_store(spark, "staging"), folder)
+    load, _ = together(
         spark,
-        [
-            (name, rows, build.inserted[name], build.updated[name], rows - build.updated[name], build.rows_after[name])
-            for name, rows in build.rows_before.items()
-        ],
-        "table_name STRING, rows_before BIGINT, inserted BIGINT, updated BIGINT, unchanged BIGINT, rows_after BIGINT",
+        lambda: staging.prepare_load(folder[ARCHIVE], folder[EXTRACT_RUNS], copy).apply(LOADED_AT),
+        lambda: analytics.build_model(copy, store, FIRST_BUILD_AT, check_readiness=False),
     )
+    return analytics.refresh_model(load.after, store, LOADED_AT).table_summary()
 
 
 def table_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def input_bytes(rows: DataFrame) -> float:
     return sum(int(str(source.computeStats().sizeInBytes())) for source in sources)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Before costly work on each row: deal the rows out if their files are too small to occupy half of the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 2 * input_bytes(rows) < cores * _SMALLEST_SPLIT else rows
+    return rows.repartition(cores, *keys) if 2 * input_bytes(rows) < cores * _SMALLEST_SPLIT else rows

@@ -3,6 +3,9 @@
 Contributions are mostly zero and heavily skewed, so a normal interval would mislead. Resampling uses
 Poisson weights, which need no coordination between tasks. Equal values are counted first: a value that
 occurs k times gets one Poisson(k) weight, so the work follows the distinct values, not the assignments.
+
+A value's weights are evenly spaced quantiles of its distribution in random order, not independent draws.
+That keeps the bounds steady where one large account decides them.
 """
 
 import numpy as np
@@ -13,14 +16,15 @@ from cohortlake.catalog import UNKNOWN_CAMPAIGN_ID
 from cohortlake.functions.amounts import in_cents, ratio
 from cohortlake.functions.expressions import named
 from cohortlake.operators.joins import lookup
+from cohortlake.operators.sizing import spread
 from cohortlake.plans.reporting.campaigns import ARMS, lift, window_is_final
 from cohortlake.plans.reporting.cutoff import Cutoff
 from cohortlake.plans.reporting.outcomes import VALUE_DAYS
 from cohortlake.sources.scratch import materialize
 
-RESAMPLES = 2000
+RESAMPLES = 4000
 MINIMUM_NON_ZERO = 30
-VALUES_PER_SHARD = 2000
+VALUES_PER_SHARD = 1000
 
 
 def contribution_intervals(outcomes: DataFrame, cutoff: Cutoff, resamples: int = RESAMPLES) -> DataFrame:
@@ -43,8 +47,8 @@ def contribution_intervals(outcomes: DataFrame, cutoff: Cutoff, resamples: int =
     campaigns = values.groupBy("campaign_id").agg(*named(**moments, shards=f"ceil(count(*) / {VALUES_PER_SHARD})"))
 
     def variance_of_mean(arm: str) -> str:
-        spread = f"{arm}_squares * {arm}_assignments - {arm}_sum * {arm}_sum"
-        return ratio(spread, f"pow({arm}_assignments, 3)")
+        scatter = f"{arm}_squares * {arm}_assignments - {arm}_sum * {arm}_sum"
+        return ratio(scatter, f"pow({arm}_assignments, 3)")
 
     large_enough = campaigns.where(" AND ".join(f"{arm}_non_zero >= {MINIMUM_NON_ZERO}" for arm in ARMS))
     sharded = lookup(values, large_enough.select("campaign_id", "shards"), "campaign_id").where("shards IS NOT NULL")
@@ -62,6 +66,14 @@ def contribution_intervals(outcomes: DataFrame, cutoff: Cutoff, resamples: int =
 def _bounds(values: DataFrame, resamples: int) -> DataFrame:
     """The 2.5th and 97.5th percentile of each campaign's resampled lift."""
 
+    # Both functions are nested so that they travel with the task, and workers don't need this package.
+    def poisson_quantiles(mean: int) -> np.ndarray:
+        reach = int(6 * mean**0.5) + 6
+        outcomes = np.arange(max(mean - reach, 0), mean + reach)
+        log_odds = np.cumsum(np.log(mean / np.maximum(outcomes, 1)))
+        cumulative = np.cumsum(np.exp(log_odds - log_odds.max()))
+        return outcomes[np.searchsorted(cumulative / cumulative[-1], (np.arange(resamples) + 0.5) / resamples)]
+
     def resample(key: tuple, shard: pa.Table) -> pa.Table:
         """Each arm's size and sum per resample. The key and the sort make the draws repeatable."""
         campaign_id, shard_number = (part.as_py() for part in key)
@@ -69,16 +81,21 @@ def _bounds(values: DataFrame, resamples: int) -> DataFrame:
         shard = shard.sort_by("cents")
         sums = {"campaign_id": np.full(resamples, campaign_id, np.int32), "resample": np.arange(resamples)}
         for arm in ARMS:
+            size, cents = np.zeros((2, resamples), np.int64)
             counts = shard[arm].to_numpy()
-            weights = random.poisson(counts[counts > 0], (resamples, np.count_nonzero(counts)))
-            sums[f"{arm}_size"] = weights.sum(axis=1)
-            sums[f"{arm}_cents"] = weights @ shard["cents"].to_numpy()[counts > 0]
+            for count in np.unique(counts[counts > 0]):
+                amounts = shard["cents"].to_numpy()[counts == count]
+                weights = random.permuted(np.tile(poisson_quantiles(count), (len(amounts), 1)), axis=1)
+                size += weights.sum(axis=0)
+                cents += amounts @ weights
+            sums |= {f"{arm}_size": size, f"{arm}_cents": cents}
         return pa.table(sums)
 
     columns = ", ".join(f"{arm}_size BIGINT, {arm}_cents BIGINT" for arm in ARMS)
     means = (f"try_divide(sum({arm}_cents), sum({arm}_size) * 100)" for arm in ARMS)
+    shards = values.selectExpr("*", f"{in_cents('value')} AS cents", "pmod(xxhash64(value), shards) AS shard")
     return (
-        values.selectExpr("*", f"{in_cents('value')} AS cents", "pmod(xxhash64(value), shards) AS shard")
+        spread(shards, "campaign_id", "shard")
         .groupBy("campaign_id", "shard")
         .applyInArrow(resample, f"campaign_id INT, resample BIGINT, {columns}")
         .groupBy("campaign_id", "resample")

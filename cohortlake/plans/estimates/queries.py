@@ -7,6 +7,7 @@ from cohortlake.plans.estimates import backtests, sketches
 from cohortlake.plans.estimates.bootstrap import contribution_intervals
 from cohortlake.plans.estimates.identity import identity_clusters
 from cohortlake.plans.estimates.migration import migration_forecast
+from cohortlake.plans.estimates.significance import lift_confidence
 from cohortlake.plans.model.tables import StagedModel
 from cohortlake.plans.reporting.datasets import Reporting
 from cohortlake.plans.reporting.periods import plan_terms
@@ -47,6 +48,11 @@ def bootstrap_incremental_value(spark: SparkSession, data_dir: str) -> DataFrame
     return contribution_intervals(*reporting.get("campaign_assignment_outcomes", "cutoff"))
 
 
+def experiment_lift_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 95% interval around each final experiment's conversion lift, and whether its arms split as planned."""
+    return lift_confidence(*Reporting.of_folder(spark, data_dir, "periods").get("conversions", "campaigns", "cutoff"))
+
+
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that belong to one person, through chains of shared prospect keys and e-mail addresses."""
     return identity_clusters(StagedModel.of_folder(spark, data_dir))

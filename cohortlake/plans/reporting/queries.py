@@ -6,9 +6,10 @@ Where a result reads the periods more than once, they are stored first.
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.catalog import SEGMENTS
-from cohortlake.plans.reporting import lifecycle, reconcile, value
+from cohortlake.plans.reporting import lifecycle, reconcile, revenue, value
 from cohortlake.plans.reporting.campaigns import ARMS, VALUE_COMPONENTS
 from cohortlake.plans.reporting.datasets import HELPERS, Reporting
+from cohortlake.plans.reporting.periods import plan_terms
 
 
 def reporting_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,12 @@ def monthly_paid_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return Reporting.of_folder(spark, data_dir, "periods").monthly_paid_movement
 
 
+def recurring_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly recurring revenue at list prices, explained by new, returning, lost and changed subscriptions."""
+    reporting = Reporting.of_folder(spark, data_dir, "periods")
+    return revenue.recurring_revenue_bridge(reporting.customer_monthly_state, plan_terms(reporting.model))
+
+
 def prorated_service_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan's monthly service cost, spread over the months in which a customer's periods ran."""
     return value.service_cost(*Reporting.of_folder(spark, data_dir).get("periods", "cutoff"))

@@ -17,6 +17,10 @@ from cohortlake.sources.folder import small_frame
 from tests.comparison import rows_of, run_sql
 
 MODELS = (queries.churn_propensity_model, queries.conversion_uplift_model, queries.lifetime_value_model)
+OUTCOMES = (
+    "campaign_id INT, measurement_window_id STRING, assignment_arm STRING, is_value_outcome_mature BOOLEAN, "
+    "realized_contribution_90d DECIMAL(20, 2)"
+)
 
 
 @pytest.fixture(params=["sample", "messy", "empty"])
@@ -91,16 +95,25 @@ def test_intervals_over_several_shards_ignore_row_order(spark):
     random = np.random.default_rng(1)
     cents = {"treatment": random.lognormal(9, 1, 3 * VALUES_PER_SHARD).astype(int), "holdout": [0] * 500 + [-7] * 30}
     rows = [(1, "2024_Q1", arm, True, Decimal(int(value)) / 100) for arm, values in cents.items() for value in values]
-    schema = (
-        "campaign_id INT, measurement_window_id STRING, assignment_arm STRING, is_value_outcome_mature BOOLEAN, "
-        "realized_contribution_90d DECIMAL(20, 2)"
-    )
     cutoff = Cutoff(date(2025, 1, 1))
-    [(*_, error, low, high)] = found = rows_of(contribution_intervals(small_frame(spark, rows, schema), cutoff))
-    assert found == rows_of(contribution_intervals(small_frame(spark, rows[::-1], schema).repartition(3), cutoff))
+    [(*_, error, low, high)] = found = rows_of(contribution_intervals(small_frame(spark, rows, OUTCOMES), cutoff))
+    assert found == rows_of(contribution_intervals(small_frame(spark, rows[::-1], OUTCOMES).repartition(3), cutoff))
     assert [low, high] == pytest.approx(resampled_bounds(*cents.values()) / 100, abs=error / 2)
 
 
+def test_an_interval_that_one_account_decides_is_steady(spark):
+    """The account is drawn three times or more in 8% of all resamples, and four times or more in 1.9%."""
+    arms = {"treatment": [1] * 999 + [100_000], "holdout": [1] * 30}
+    rows = [
+        (campaign, "2024_Q1", arm, True, Decimal(value))
+        for campaign in range(1, 41)
+        for arm, values in arms.items()
+        for value in values
+    ]
+    intervals = contribution_intervals(small_frame(spark, rows, OUTCOMES), Cutoff(date(2025, 1, 1)))
+    assert rows_of(intervals, "lower_bound", "round(upper_bound, -2)") == [(0, 300)] * 40
+
+
 def test_churn_scores_rank_and_are_calibrated(spark, sample_dirs):
     scored = queries.churn_propensity_model(spark, sample_dirs[0.1]).toPandas()
     states = run_sql("customer_monthly_state", sample_dirs[0.1]).to_pandas().query(
