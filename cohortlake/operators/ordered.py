@@ -20,8 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.functions.expressions import computed, named
+from cohortlake.functions.expressions import named
 from cohortlake.operators.joins import lookup
+from cohortlake.operators.search import with_count_below
 from cohortlake.operators.sizing import input_bytes
 from cohortlake.sources.scratch import materialize
 
@@ -107,7 +108,7 @@ class _Scan:
         return {name: f"{fold.over_rows.format(fold.value)} {frame}" for name, fold in self.folds.items()}
 
     def _with_blocks(self, rows: DataFrame, row_count: int, block_rows: int) -> DataFrame:
-        """Add ``_block``: how many fences of the row's group lie at or before it."""
+        """Add ``_block``: how many fences of the row's group lie before it."""
         spacing = max(block_rows, 2 * row_count // MAX_FENCES)
         # Twice the expected number. A fence beyond it is left out, which only joins two blocks into one.
         most_fences = min(MAX_FENCES, 2 * (row_count // spacing) + 16)
@@ -121,11 +122,8 @@ class _Scan:
             .groupBy(self.key)
             .agg(*named(_fences="sort_array(collect_list(_position))"))
         )
-        searched = lookup(placed, F.broadcast(fences), self.key).selectExpr("*", "0 AS _block")
-        for power in reversed(range(most_fences.bit_length())):
-            probe = f"_block + {2**power}"
-            step = f"IF(get(_fences, {probe} - 1) <= _position, {probe}, _block)"
-            searched = searched.withColumns(computed(_block=step))
+        fenced = lookup(placed, F.broadcast(fences), self.key)
+        searched = with_count_below(fenced, "_fences", "_position", most_fences, "_block")
         return searched.selectExpr("*", "_fences IS NOT NULL AS _is_fenced").drop("_fences")
 
     def _inherited(self, blocked: DataFrame) -> DataFrame:
