@@ -33,7 +33,7 @@ def having_key(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
 
 
 def lacking_key(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose key doesn't occur in ``other``, where keys are unique; null matches null."""
+    """The rows whose key doesn't occur in ``other``, where no key is hot; null matches null."""
     return _join(rows, other.select(*keys), keys, "left_anti")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions.expressions import named
 from cohortlake.operators.joins import lookup
 from cohortlake.operators.search import with_count_below
-from cohortlake.operators.sizing import input_bytes
+from cohortlake.operators.sizing import input_bytes, is_plain_scan
 from cohortlake.sources.scratch import materialize
 
 BLOCK_ROWS_SETTING = "spark.cohortlake.blockRows"
@@ -83,7 +83,7 @@ class _Scan:
     def apply(self, rows: DataFrame) -> DataFrame:
         block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         if input_bytes(rows) > block_rows * _STORED_BYTES_PER_ROW:
-            rows = materialize(rows, "ordered")
+            rows = rows if is_plain_scan(rows) else materialize(rows, "ordered")
             if (row_count := rows.count()) > block_rows:
                 return self._in_blocks(rows, row_count, block_rows)
         return rows.select("*", *named(**self._within(self.key)))

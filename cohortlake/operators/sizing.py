@@ -1,4 +1,4 @@
-"""Choices that depend on how much a plan reads. They run no job, and never change a result."""
+"""Choices that depend on what a plan reads. They run no job, and never change a result."""
 
 import math
 
@@ -17,6 +17,14 @@ def input_bytes(rows: DataFrame) -> float:
     return sum(int(str(source.computeStats().sizeInBytes())) for source in sources)
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether a plan only filters and projects one table of files, so that reading it again is cheap."""
+    node = rows._jdf.queryExecution().analyzed()
+    while node.nodeName() in ("Project", "Filter"):
+        node = node.child()
+    return node.nodeName() == "LogicalRelation"
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Before costly work on each row: deal the rows out if their files are too small to occupy half of the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

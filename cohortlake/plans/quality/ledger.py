@@ -1,6 +1,6 @@
 """The issue ledger: one row per delivery and thing wrong with it.
 
-Deliveries of all tables are brought into one shape and judged together. Most have no finding and are
+Deliveries of all tables are brought into one shape and checked together. Most have no finding and are
 alone with their key, so a cheap pass over hashed keys first narrows them to a shortlist. Only that is
 ranked by version and compared by content.
 """
@@ -73,11 +73,11 @@ def _issues(staging: Tables, checked: Mapping[SourceTable, DataFrame], row_rules
     """Issue rows for the findings that the deliveries carry and for the ``row_rules`` that they break."""
     shortlist = _shortlist([_in_common_shape(staged, table, staging) for table, staged in checked.items()])
     compares_content = _DUPLICATE in row_rules
-    judged = materialize(shortlist if compares_content else shortlist.drop("content"), "shortlist")
+    ranked = materialize(shortlist if compares_content else shortlist.drop("content"), "shortlist")
     if compares_content:
-        judged = flag_outranked(judged, ["source_table", "content"], "arrival", "is_repeat")
-    judged = flag_outranked(judged, ["source_table", "identity"], "struct(version, arrival)", "has_lost")
-    return judged.selectExpr("*", f"inline(concat(findings, {findings(row_rules)}))").selectExpr(
+        ranked = flag_outranked(ranked, ["source_table", "content"], "arrival", "is_repeat")
+    ranked = flag_outranked(ranked, ["source_table", "identity"], "struct(version, arrival)", "has_lost")
+    return ranked.selectExpr("*", f"inline(concat(findings, {findings(row_rules)}))").selectExpr(
         "source_table",
         "raw_row_id",
         "business_key",

@@ -24,6 +24,9 @@ class LazyTables(Mapping[str, DataFrame]):
             self._frames[name] = self._open_table(name)
         return self._frames[name]
 
+    def __contains__(self, name: object) -> bool:
+        return name in self._frames
+
     def __iter__(self) -> Iterator[str]:
         return iter(self._frames)
 

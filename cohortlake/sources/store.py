@@ -7,17 +7,18 @@ promise needs a rename that refuses to overwrite, as HDFS has; on other storage,
 """
 
 import json
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlake.errors import CheckFailed, ConcurrentCommit
-from cohortlake.operators.joins import lacking_key, stack
+from cohortlake.operators.joins import having_key, lacking_key, stack
 from cohortlake.operators.ranking import first_per_key
 from cohortlake.session import configure
 from cohortlake.sources.files import Files, TemporaryFolder
@@ -26,6 +27,9 @@ from cohortlake.sources.folder import small_frame
 MAX_PATCHES = 8
 MAX_FOLDERS = 32
 
+# Up to this size, the keys of a table's patches are broadcast, and reading the table shuffles nothing else.
+LIGHT_PATCH_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -35,6 +39,7 @@ class _Table:
     folders: list[str]
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    patch_bytes: int = 0
 
 
 class Store:
@@ -76,12 +81,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self._tables = dict(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self._tables[name]
-        rows = self._read(table, table.folders)
-        if not table.patches:
-            return rows
-        patched = self._patched_rows(table)
-        return lacking_key(rows, patched, *table.key).unionByName(patched)
+        return self._rows(name, lambda rows: rows)
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -92,6 +92,14 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
+    def having_key(self, name: str, wanted: DataFrame, *columns: str) -> DataFrame:
+        """A table's rows whose columns match a row of ``wanted``. Patches are applied to just these rows."""
+        return self._rows(name, lambda rows: having_key(rows, wanted, *columns))
+
+    def is_heavily_patched(self, name: str) -> bool:
+        """Whether every full read of the table takes a shuffle until it is compacted."""
+        return self._tables[name].patch_bytes > LIGHT_PATCH_BYTES
+
     def folders(self, name: str) -> list[str]:
         """The folders of a table that is only ever appended to; none if it doesn't exist."""
         return list(self._tables[name].folders) if name in self else []
@@ -112,6 +120,16 @@ class Snapshot(Mapping[str, DataFrame]):
         finally:
             draft.close()
 
+    def _rows(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        table = self._tables[name]
+        rows = narrow(self._read(table, table.folders))
+        if not table.patches:
+            return rows
+        overridden = self._read(table, table.patches).select(*table.key)
+        if not self.is_heavily_patched(name):
+            overridden = F.broadcast(overridden)
+        return lacking_key(rows, overridden, *table.key).unionByName(narrow(self._patched_rows(table)))
+
     def _read(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], table.schema)
@@ -159,12 +177,12 @@ class Draft(Snapshot):
         if name not in self:
             self.replace(name, rows)
             return
-        patches = [*self._tables[name].patches, self._write(name, self._conforming(name, rows))]
-        table = self._tables[name] = replace(self._tables[name], key=list(key), patches=patches)
-        if len(patches) <= MAX_PATCHES:
+        self._set_patches(name, key, [*self._tables[name].patches, self._write(name, self._conforming(name, rows))])
+        table = self._tables[name]
+        if len(table.patches) <= MAX_PATCHES:
             return
-        if 4 * self._size(patches) < self._size(table.folders):
-            self._tables[name] = replace(table, patches=[self._write(name, self._patched_rows(table))])
+        if 4 * table.patch_bytes < self._size(table.folders):
+            self._set_patches(name, key, [self._write(name, self._patched_rows(table))])
         else:
             self.compact(name)
 
@@ -201,9 +219,14 @@ class Draft(Snapshot):
         if not self._may_be_committed:
             self._folder.remove()
 
+    def _set_patches(self, name: str, key: Sequence[str], patches: list[str]) -> None:
+        table = self._tables[name]
+        self._tables[name] = replace(table, key=list(key), patches=patches, patch_bytes=self._size(patches))
+
     def _conforming(self, name: str, rows: DataFrame) -> DataFrame:
         """Fail here on a missing or incompatible column, rather than in whoever reads the table later."""
-        return rows.to(StructType.fromDDL(self._tables[name].schema))
+        schema = StructType.fromDDL(self._tables[name].schema)
+        return rows.select(*schema.names).to(schema)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{self._folder.path}/{name}-{uuid4().hex[:8]}"

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlake.catalog import PAYMENTS, Tables
-from cohortlake.operators.joins import having_key
 from cohortlake.plans.reporting.billing import billing_status
 from cohortlake.sources.store import Draft, Store
 from cohortlake.streaming.runner import keep_current, start, stored_or_empty
@@ -22,14 +21,14 @@ def maintain_billing(deliveries: DataFrame, parents: Tables, store: Store, every
     """Merge a stream of payment deliveries into the store. ``parents`` has the staged periods.
 
     A late attempt can renumber a period's episodes, and a correction can move an attempt to another
-    period. So the periods that gain or lose an attempt are judged again from all of their attempts.
+    period. So the periods that gain or lose an attempt are worked out again from all of their attempts.
     """
     columns = [column for column in PAYMENTS.fields if column not in ("customer_id", "amount")]
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         changed = keep_current(draft, PAYMENTS, batch, parents, columns)
         touched = changed.select(_PERIOD).where(f"{_PERIOD} IS NOT NULL").distinct()
-        revised = billing_status(having_key(draft[PAYMENTS.name], touched, _PERIOD))
+        revised = billing_status(draft.having_key(PAYMENTS.name, touched, _PERIOD))
         # A period that lost its last episode gets a row of nulls, which overrides its old status.
         draft.upsert(STATUS, touched.join(revised, _PERIOD, "left"), [_PERIOD])
 

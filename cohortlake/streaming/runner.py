@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortlake.catalog import SourceTable, Tables
 from cohortlake.errors import CheckFailed
-from cohortlake.operators.joins import having_key, lookup
+from cohortlake.operators.joins import lookup
 from cohortlake.plans.model.conform import ARRIVAL, current_rows
 from cohortlake.sources.folder import small_frame
 from cohortlake.sources.scratch import materialize, scratch_scope
@@ -68,7 +68,7 @@ def keep_current(
 
     best = materialize(best, "best")
     rank = f"struct({', '.join((*table.version, *ARRIVAL))})"
-    rivals = having_key(draft[table.name], best, *table.key)
+    rivals = draft.having_key(table.name, best, *table.key)
     held = rivals.selectExpr(*table.key, "struct(*) AS held", f"{rank} AS held_rank")
     winners = materialize(lookup(best, held, *table.key).where(f"held IS NULL OR {rank} > held_rank"), "winners")
     draft.upsert(table.name, winners.select(*columns), table.key)

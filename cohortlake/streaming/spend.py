@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlake.catalog import CAMPAIGN_DAYS, Tables
 from cohortlake.functions.calendar import month_of
 from cohortlake.functions.expressions import named
-from cohortlake.operators.joins import having_key
 from cohortlake.plans.reporting.campaigns import DELIVERY_SUMS
 from cohortlake.sources.store import Draft, Store
 from cohortlake.streaming.runner import keep_current, start, stored_or_empty
@@ -33,7 +32,13 @@ def maintain_spend(deliveries: DataFrame, parents: Tables, store: Store, every:
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         touched = keep_current(draft, CAMPAIGN_DAYS, batch, parents, [*CAMPAIGN_DAYS.fields, "generated_for_date"])
-        days = having_key(_with_month(draft[CAMPAIGN_DAYS.name]), _with_month(touched), *_KEY)
+        whole_months = (
+            _with_month(touched)
+            .select(*_KEY)
+            .distinct()
+            .selectExpr("campaign_id", "explode(sequence(month_start, last_day(month_start))) AS metric_date")
+        )
+        days = _with_month(draft.having_key(CAMPAIGN_DAYS.name, whole_months, *CAMPAIGN_DAYS.key))
         totals = days.groupBy(*_KEY).agg(
             *named(reported_days="count(*)", **DELIVERY_SUMS, missing_spend_days="count_if(spend IS NULL)")
         )

@@ -78,6 +78,24 @@ def test_the_last_upsert_wins_and_patches_do_not_pile_up(spark, store, pairs, ba
     assert len(table.inputFiles()) < MAX_PATCHES
 
 
+@pytest.mark.parametrize("light_patch_bytes", [0, 2**20])
+def test_selected_rows_follow_their_patches(store, pairs, monkeypatch, light_patch_bytes):
+    monkeypatch.setattr("cohortlake.sources.store.LIGHT_PATCH_BYTES", light_patch_bytes)
+    with store.latest().draft() as draft:
+        draft.replace("table", pairs((1, "wanted"), (2, "wanted"), (3, "other")))
+        draft.upsert("table", pairs((2, "other"), (3, "wanted")), ["id"])
+        assert draft.is_heavily_patched("table") == (light_patch_bytes == 0)
+        assert rows_of(draft.having_key("table", pairs((0, "wanted")), "text")) == [(1, "wanted"), (3, "wanted")]
+
+
+def test_rows_that_do_not_fit_a_table_are_refused(store, pairs):
+    with store.latest().draft() as draft:
+        draft.replace("table", pairs((1, "a")))
+        for misfit in (pairs((2, "b")).selectExpr("text AS id", "text"), pairs((2, "b")).drop("text")):
+            with pytest.raises(PySparkException):
+                draft.append("table", misfit)
+
+
 def test_piled_up_appends_are_merged_without_losing_a_row(store, pairs):
     rows = [(number, "text") for number in range(MAX_FOLDERS + 1)]
     with store.latest().draft() as draft:
