@@ -11,7 +11,7 @@ Here large groups are cut into blocks of consecutive rows:
 4. A window within each block finishes the job.
 
 The rows are shuffled once. Only fences and summaries are broadcast, and ``MAX_FENCES`` bounds both. If all
-groups together are no larger than a block, a plain window does.
+groups together are no larger than a few blocks, a plain window does.
 """
 
 from collections.abc import Mapping, Sequence
@@ -27,8 +27,11 @@ from cohortlake.operators.sizing import input_bytes, is_plain_scan
 from cohortlake.sources.scratch import materialize
 
 BLOCK_ROWS_SETTING = "spark.cohortlake.blockRows"
-DEFAULT_BLOCK_ROWS = 200_000
+DEFAULT_BLOCK_ROWS = 25_000
 MAX_FENCES = 2**15 - 1
+
+# Input of up to this many blocks is no burden even for one task. Its rows are first guessed from its bytes.
+_FEW_BLOCKS = 8
 _STORED_BYTES_PER_ROW = 50
 
 
@@ -82,9 +85,9 @@ class _Scan:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        if input_bytes(rows) > block_rows * _STORED_BYTES_PER_ROW:
+        if input_bytes(rows) > _FEW_BLOCKS * block_rows * _STORED_BYTES_PER_ROW:
             rows = rows if is_plain_scan(rows) else materialize(rows, "ordered")
-            if (row_count := rows.count()) > block_rows:
+            if (row_count := rows.count()) > _FEW_BLOCKS * block_rows:
                 return self._in_blocks(rows, row_count, block_rows)
         return rows.select("*", *named(**self._within(self.key)))
 

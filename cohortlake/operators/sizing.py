@@ -25,7 +25,10 @@ def is_plain_scan(rows: DataFrame) -> bool:
     return node.nodeName() == "LogicalRelation"
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Before costly work on each row: deal the rows out if their files are too small to occupy half of the cores."""
+def spread(rows: DataFrame, *keys: str, from_bytes: int = 0) -> DataFrame:
+    """Before costly work on each row: deal the rows out if their files are too small to occupy half of the cores.
+
+    Large inputs are left alone, and so are those below ``from_bytes``, where a shuffle costs more than it saves.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if 2 * input_bytes(rows) < cores * _SMALLEST_SPLIT else rows
+    return rows.repartition(cores, *keys) if from_bytes <= input_bytes(rows) < cores * _SMALLEST_SPLIT / 2 else rows

@@ -61,7 +61,7 @@ def _parsed(objects: DataFrame) -> DataFrame:
     """
     document = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
     return (
-        with_key_parts(spread(objects, "source_s3_key"))
+        with_key_parts(spread(objects, "source_s3_key", from_bytes=2**17))
         .selectExpr("* EXCEPT (body)", "xxhash64(body) AS seal", f"{evaluated_once(document)} AS document")
         .selectExpr("*", "try_variant_get(document, '$[1]', 'BIGINT') <=> seal AS is_json")
     )

@@ -9,6 +9,7 @@ from cohortlake.catalog import ASSIGNMENTS, CAMPAIGNS, PERIODS, UNKNOWN_CAMPAIGN
 from cohortlake.functions.expressions import all_present, computed
 from cohortlake.operators.joins import lookup
 from cohortlake.operators.ranking import first_per_key
+from cohortlake.operators.sizing import spread
 
 LINEAGE = ("selected_raw_row_id", "source_s3_key", "source_run_id")
 
@@ -128,8 +129,9 @@ def current_rows(
                 rows = resolve(rows, key, known)
         return rows
 
+    staged = spread(staging[table.staging_name], "_raw_row_id", from_bytes=2**19)
     # A foreign key inside the business key decides which deliveries compete, so it is resolved first.
-    rows = best_deliveries(resolved(typed_deliveries(staging[table.staging_name], table), table.key), table)
+    rows = best_deliveries(resolved(typed_deliveries(staged, table), table.key), table)
     if table in _ROW_RULES:
         rows = rows.withColumns(computed(**_ROW_RULES[table]))
     if table is CAMPAIGNS:
