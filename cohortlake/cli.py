@@ -127,9 +127,10 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Export the dashboard's snapshot from the typed model."""
+    """Export the dashboard's snapshot of the published dimensions and reports."""
     warehouse = Warehouse(spark, options.warehouse)
-    _show(export_dashboard(PublishedModel(spark, warehouse.analytics.published()), warehouse.dashboard).headline)
+    model = PublishedModel(spark, warehouse.analytics.published())
+    _show(export_dashboard(model, warehouse.reporting.published(), warehouse.dashboard).headline)
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -30,6 +30,7 @@ from cohortlake.operators.joins import stack
 from cohortlake.plans.archive.loading import watermark_report
 from cohortlake.plans.archive.paging import Run
 from cohortlake.plans.model.tables import StagedModel
+from cohortlake.plans.reporting.datasets import Reporting
 from cohortlake.sources.archive import PageArchive
 from cohortlake.sources.folder import Folder, LazyTables, historical_only, small_frame
 from cohortlake.sources.scratch import scratch_path
@@ -217,7 +218,9 @@ def reporting_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the approved dimensions and reports as one snapshot; one row of headline measures."""
-    return export_dashboard(StagedModel.of_folder(spark, data_dir), _new_store(spark, "dashboard")).headline
+    shared = ["periods", "customers", "customer_clv_checkpoints", "campaign_experiment_arms"]
+    reports = Reporting.of_folder(spark, data_dir, stored=shared)
+    return export_dashboard(reports.model, reports, _new_store(spark, "dashboard")).headline
 
 
 def daily_elt_run(spark: SparkSession, data_dir: str) -> DataFrame:

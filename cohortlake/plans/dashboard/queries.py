@@ -15,7 +15,7 @@ def _by_year_and_plan(plan: str) -> dict[str, list[str]]:
 
 def churn_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate and the latest month's paying customers: in total, by year, by plan and by both."""
-    movement = Reporting.of_folder(spark, data_dir, "periods").monthly_paid_movement
+    movement = Reporting.of_folder(spark, data_dir).monthly_paid_movement
     return measures.churn(movement, _by_year_and_plan("opening_plan_id"))
 
 
@@ -27,31 +27,33 @@ def retention_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         "tenure": ["month_number"],
         "cohort_tenure": ["paid_cohort_month", "month_number"],
     }
-    return measures.retention(Reporting.of_folder(spark, data_dir, "periods").paid_cohort_retention, levels)
+    return measures.retention(Reporting.of_folder(spark, data_dir).paid_cohort_retention, levels)
 
 
 def recovery_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment recovery rate: in total, by year, by plan and by both."""
-    report = Reporting.of_folder(spark, data_dir).payment_recovery_report
+    report = Reporting.of_folder(spark, data_dir, stored=()).payment_recovery_report
     return measures.recovery(report, _by_year_and_plan("plan_id"))
 
 
 def portfolio_clv_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected twelve-month value of a new payer, for the portfolio and per acquisition channel."""
-    estimates = Reporting.of_folder(spark, data_dir, "periods").expected_12m_paid_clv
+    estimates = Reporting.of_folder(spark, data_dir).expected_12m_paid_clv
     return measures.portfolio_clv(estimates, {"total": [], "channel": ["initial_acquisition_channel"]})
 
 
 def acquisition_value_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """New paying customers next to realized contribution: in total, by year and by month."""
-    reporting = Reporting.of_folder(spark, data_dir, "periods")
+    reporting = Reporting.of_folder(spark, data_dir)
     levels = {"total": [], "year": ["calendar_year"], "month": ["calendar_year", "month_start"]}
-    return measures.acquisition_and_value(*reporting.get("new_paid_customers_monthly", "customer_value_report"), levels)
+    return measures.acquisition_and_value(
+        *reporting.several("new_paid_customers_monthly", "customer_value_report"), levels
+    )
 
 
 def campaign_delivery_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click-through rate and unit costs: in total, by channel, by campaign and by campaign and month."""
-    days = described_days(*Reporting.of_folder(spark, data_dir).get("campaign_days", "campaigns"))
+    days = described_days(*Reporting.of_folder(spark, data_dir).several("campaign_days", "campaigns"))
     levels = {
         "total": [],
         "channel": ["channel"],
@@ -63,7 +65,7 @@ def campaign_delivery_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incrementality_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled experiment results, in total and per campaign, over all windows and over those with complete spend."""
-    reporting = Reporting.of_folder(spark, data_dir, "periods", "campaign_incremental_performance")
+    reporting = Reporting.of_folder(spark, data_dir, stored=["periods", "campaign_incremental_performance"])
     windows = reporting.campaign_incremental_performance
     levels = {"total": [], "campaign": ["campaign_id"]}
     return stack(

@@ -36,21 +36,21 @@ def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_customer_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of lifetime contribution by acquisition channel, for customers who ever paid and the others."""
-    reporting = Reporting.of_folder(spark, data_dir, "periods")
+    reporting = Reporting.of_folder(spark, data_dir)
     return sketches.value_quantiles(
-        *reporting.get("customer_monthly_contribution", "customers", "customer_paid_cohort")
+        *reporting.several("customer_monthly_contribution", "customers", "customer_paid_cohort")
     )
 
 
 def bootstrap_incremental_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around each campaign's incremental 90-day contribution per assigned person."""
-    reporting = Reporting.of_folder(spark, data_dir, "periods")
-    return contribution_intervals(*reporting.get("campaign_assignment_outcomes", "cutoff"))
+    reporting = Reporting.of_folder(spark, data_dir)
+    return contribution_intervals(*reporting.several("campaign_assignment_outcomes", "cutoff"))
 
 
 def experiment_lift_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around each final experiment's conversion lift, and whether its arms split as planned."""
-    return lift_confidence(*Reporting.of_folder(spark, data_dir, "periods").get("conversions", "campaigns", "cutoff"))
+    return lift_confidence(*Reporting.of_folder(spark, data_dir).several("conversions", "campaigns", "cutoff"))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,24 +60,26 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_migration_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing paying base and its margin over the next 24 months, from observed moves between plans."""
-    reporting = Reporting.of_folder(spark, data_dir, "periods")
+    reporting = Reporting.of_folder(spark, data_dir)
     return migration_forecast(reporting.customer_monthly_state, plan_terms(reporting.model))
 
 
 def churn_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payer's predicted chance to churn in the last three complete months, next to what happened."""
-    reporting = Reporting.of_folder(spark, data_dir, "periods")
+    reporting = Reporting.of_folder(spark, data_dir)
     payments = reporting.model.rows(PAYMENTS, "customer_id", "payment_timestamp", "payment_status")
     return backtests.churn_propensity(reporting.customer_monthly_state, payments, reporting.cutoff)
 
 
 def conversion_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much treatment raises each person's predicted chance to convert, in the last two final quarters."""
-    reporting = Reporting.of_folder(spark, data_dir, "periods")
-    return backtests.conversion_uplift(*reporting.get("conversions", "campaigns", "cutoff"))
+    reporting = Reporting.of_folder(spark, data_dir)
+    return backtests.conversion_uplift(*reporting.several("conversions", "campaigns", "cutoff"))
 
 
 def lifetime_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new payer's predicted first-year contribution, for the last three cohorts whose first year is over."""
-    reporting = Reporting.of_folder(spark, data_dir, "periods")
-    return backtests.lifetime_value(*reporting.get("customer_paid_cohort", "customer_monthly_contribution", "cutoff"))
+    reporting = Reporting.of_folder(spark, data_dir)
+    return backtests.lifetime_value(
+        *reporting.several("customer_paid_cohort", "customer_monthly_contribution", "cutoff")
+    )

@@ -10,6 +10,7 @@ from cohortlake.plans.reporting.cutoff import Cutoff
 from cohortlake.plans.reporting.outcomes import CONVERSION_DAYS, VALUE_DAYS
 
 ARMS = ("treatment", "holdout")
+DESCRIPTION = ("campaign_name", "channel", "objective", "primary_conversion_event")
 
 DELIVERY_SUMS = {figure: f"sum({figure})" for figure in DELIVERY_FIGURES} | {"spend": as_money("sum(spend)")}
 
@@ -24,9 +25,8 @@ VALUE_COMPONENTS = {
 
 def described_days(campaign_days: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each campaign day with its campaign's description."""
-    description = ("campaign_name", "channel", "objective", "primary_conversion_event")
-    return campaign_days.join(campaigns.select("campaign_id", *description), "campaign_id", "left").select(
-        *CAMPAIGN_DAYS.key, *description, *DELIVERY_FIGURES
+    return campaign_days.join(campaigns.select("campaign_id", *DESCRIPTION), "campaign_id", "left").select(
+        *CAMPAIGN_DAYS.key, *DESCRIPTION, *DELIVERY_FIGURES
     )
 
 
@@ -65,10 +65,10 @@ def experiment_arms(outcomes: DataFrame, campaigns: DataFrame, cutoff: Cutoff) -
         outcomes.where(f"campaign_id != {UNKNOWN_CAMPAIGN_ID}")
         .groupBy("campaign_id", "measurement_window_id", "assignment_arm")
         .agg(*named(**figures))
-        .join(campaigns.select("campaign_id", "campaign_name"), "campaign_id", "left")
+        .join(campaigns.select("campaign_id", *DESCRIPTION), "campaign_id", "left")
         .selectExpr(
             "campaign_id",
-            "campaign_name",
+            *DESCRIPTION,
             "measurement_window_id",
             "assignment_arm",
             f"{quarter_start('measurement_window_id')} AS measurement_window_start",
@@ -115,8 +115,10 @@ def incremental_performance(arms: DataFrame, campaign_days: DataFrame) -> DataFr
     }
     window = (
         "campaign_id",
+        *DESCRIPTION,
         "measurement_window_id",
         "measurement_window_start",
+        "measurement_window_end_exclusive",
         "is_measurement_window_final_30d",
         "is_measurement_window_final_90d",
     )
@@ -134,13 +136,14 @@ def incremental_performance(arms: DataFrame, campaign_days: DataFrame) -> DataFr
     return (
         arms.where("measurement_window_id IS NOT NULL")
         .groupBy(*window)
-        .agg(*named(**components))
+        .agg(*named(**components, imputed_amount_events_90d="sum(imputed_amount_events_90d)"))
         .join(spend, ["campaign_id", "measurement_window_start"], "left")
         .selectExpr(
             *window,
             "spend",
             "coalesce(missing_spend_days, 0) AS missing_spend_days",
             *components,
+            "imputed_amount_events_90d",
             f"{if_final(CONVERSION_DAYS, lift('conversions_30d', 'eligible_30d'))} AS incremental_conversion_lift",
             f"{customers} AS estimated_incremental_customers_30d",
             f"IF({customers} > 0, {ratio(known_spend, customers)}, NULL) AS incremental_customer_acquisition_cost",

@@ -1,7 +1,7 @@
 """How the helper datasets and reports are built from each other."""
 
 from collections.abc import Callable, Collection
-from functools import wraps
+from functools import partial, wraps
 from threading import Lock
 from typing import Any
 
@@ -14,6 +14,7 @@ from cohortlake.plans.model.tables import Model, StagedModel
 from cohortlake.plans.reporting import billing, campaigns, lifecycle, outcomes, retention, value
 from cohortlake.plans.reporting.cutoff import Cutoff, find_cutoff
 from cohortlake.plans.reporting.periods import priced_payments, priced_periods
+from cohortlake.sources.folder import LazyTables
 from cohortlake.sources.scratch import materialize
 
 # The published datasets, each with the columns that identify one of its rows.
@@ -66,40 +67,43 @@ def dataset(build: Callable[["Reporting"], Any]) -> property:
     return property(get)
 
 
-class Reporting:
-    """All helper datasets and reports over one model, each built on first use.
+class Reporting(LazyTables):
+    """The helper datasets and reports over one model, by name or as attributes, each built on first use.
 
-    A dataset is normally a lazy plan. Those named in ``stored`` are written to a scratch table, and those in
-    ``published`` by ``publish``. Everything built from them then reads a table instead of repeating the work.
+    A dataset is normally a lazy plan. Those named in ``stored`` are written to a scratch table, and if there
+    is a ``publish``, it writes every helper and report. What is built from them then reads a table instead
+    of repeating the work.
     """
 
     def __init__(
         self,
         model: Model,
         stored: Collection[str] = (),
-        published: Collection[str] = (),
         publish: Callable[[str, DataFrame], DataFrame] | None = None,
     ):
+        super().__init__(GRAINS, partial(getattr, self))
+        if unknown := [name for name in stored if not hasattr(Reporting, name)]:
+            raise ValueError(f"There are no such datasets: {unknown}.")
         self.model = model
         self.spark = model.spark
         self._stored = stored
-        self._published = published
         self._publish = publish
         self._built: dict[str, Any] = {}
         self._locks: dict[str, Lock] = {}
 
-    def _keep(self, name: str, built: Any) -> Any:
-        if name in self._published:
-            return self._publish(name, built)
-        return materialize(built, name) if name in self._stored else built
-
     @classmethod
-    def of_folder(cls, spark: SparkSession, data_dir: str, *stored: str) -> "Reporting":
+    def of_folder(cls, spark: SparkSession, data_dir: str, stored: Collection[str] = ("periods",)) -> "Reporting":
+        """Reports straight from staging. Most of them read the periods more than once."""
         return cls(StagedModel.of_folder(spark, data_dir), stored)
 
-    def get(self, *names: str) -> list[Any]:
-        """Several datasets by name, built side by side."""
-        return list(for_each(self.spark, names, lambda name: getattr(self, name)).values())
+    def several(self, *names: str) -> list[Any]:
+        """Datasets by name, built side by side."""
+        return list(for_each(self.spark, names, partial(getattr, self)).values())
+
+    def _keep(self, name: str, built: Any) -> Any:
+        if self._publish and name in GRAINS:
+            return self._publish(name, built)
+        return materialize(built, name) if name in self._stored else built
 
     @dataset
     def cutoff(self) -> Cutoff:
@@ -131,7 +135,7 @@ class Reporting:
 
     @dataset
     def conversions(self) -> DataFrame:
-        return outcomes.conversions(*self.get("assignments", "periods", "cutoff"))
+        return outcomes.conversions(*self.several("assignments", "periods", "cutoff"))
 
     @dataset
     def campaigns(self) -> DataFrame:
@@ -151,19 +155,19 @@ class Reporting:
 
     @dataset
     def customer_paid_cohort(self) -> DataFrame:
-        return lifecycle.paid_cohort(*self.get("periods", "customers"))
+        return lifecycle.paid_cohort(*self.several("periods", "customers"))
 
     @dataset
     def customer_monthly_state(self) -> DataFrame:
-        return lifecycle.monthly_state(*self.get("customer_paid_cohort", "periods", "reactivations", "cutoff"))
+        return lifecycle.monthly_state(*self.several("customer_paid_cohort", "periods", "reactivations", "cutoff"))
 
     @dataset
     def customer_monthly_contribution(self) -> DataFrame:
-        return value.monthly_contribution(*self.get("payments", "periods", "cutoff"))
+        return value.monthly_contribution(*self.several("payments", "periods", "cutoff"))
 
     @dataset
     def customer_clv_checkpoints(self) -> DataFrame:
-        return retention.checkpoints(*self.get("customer_paid_cohort", "periods", "cutoff"))
+        return retention.checkpoints(*self.several("customer_paid_cohort", "periods", "cutoff"))
 
     @dataset
     def payment_recovery_episodes(self) -> DataFrame:
@@ -171,7 +175,7 @@ class Reporting:
 
     @dataset
     def campaign_assignment_outcomes(self) -> DataFrame:
-        return outcomes.assignment_outcomes(*self.get("assignments", "payments", "periods", "cutoff"))
+        return outcomes.assignment_outcomes(*self.several("assignments", "payments", "periods", "cutoff"))
 
     @dataset
     def new_paid_customers_monthly(self) -> DataFrame:
@@ -187,11 +191,11 @@ class Reporting:
 
     @dataset
     def payment_recovery_report(self) -> DataFrame:
-        return billing.recovery_report(*self.get("payment_recovery_episodes", "customers"))
+        return billing.recovery_report(*self.several("payment_recovery_episodes", "customers"))
 
     @dataset
     def customer_value_report(self) -> DataFrame:
-        return value.customer_value(*self.get("customer_monthly_contribution", "customers"))
+        return value.customer_value(*self.several("customer_monthly_contribution", "customers"))
 
     @dataset
     def paid_clv_monthly_components(self) -> DataFrame:
@@ -203,15 +207,15 @@ class Reporting:
 
     @dataset
     def campaign_daily_performance(self) -> DataFrame:
-        return campaigns.daily_performance(*self.get("campaign_days", "campaigns", "cutoff"))
+        return campaigns.daily_performance(*self.several("campaign_days", "campaigns", "cutoff"))
 
     @dataset
     def campaign_experiment_arms(self) -> DataFrame:
-        return campaigns.experiment_arms(*self.get("campaign_assignment_outcomes", "campaigns", "cutoff"))
+        return campaigns.experiment_arms(*self.several("campaign_assignment_outcomes", "campaigns", "cutoff"))
 
     @dataset
     def campaign_incremental_performance(self) -> DataFrame:
-        return campaigns.incremental_performance(*self.get("campaign_experiment_arms", "campaign_days"))
+        return campaigns.incremental_performance(*self.several("campaign_experiment_arms", "campaign_days"))
 
     @dataset
     def data_quality_report(self) -> DataFrame:

@@ -1,13 +1,13 @@
 """Each helper dataset and report, derived from a folder of staging tables.
 
-Where a result reads the periods more than once, they are stored first.
+Some published datasets also carry descriptive columns to group by, which these queries leave out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.catalog import SEGMENTS
 from cohortlake.plans.reporting import lifecycle, reconcile, revenue, value
-from cohortlake.plans.reporting.campaigns import ARMS, VALUE_COMPONENTS
+from cohortlake.plans.reporting.campaigns import ARMS, DESCRIPTION, VALUE_COMPONENTS
 from cohortlake.plans.reporting.datasets import HELPERS, Reporting
 from cohortlake.plans.reporting.periods import plan_terms
 
@@ -19,98 +19,100 @@ def reporting_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_paid_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer who ever paid, with their first paid period, cohort month and attributes."""
-    return Reporting.of_folder(spark, data_dir).customer_paid_cohort
+    return Reporting.of_folder(spark, data_dir, stored=()).customer_paid_cohort
 
 
 def new_paid_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-time paying customers by month, acquisition channel, first campaign and first paid plan."""
-    return Reporting.of_folder(spark, data_dir).new_paid_customers_monthly
+    return Reporting.of_folder(spark, data_dir, stored=()).new_paid_customers_monthly
 
 
 def reactivation_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns to paid service after a cancellation, with the days that the customer stayed away."""
-    return Reporting.of_folder(spark, data_dir).reactivations
+    return Reporting.of_folder(spark, data_dir, stored=()).reactivations
 
 
 def plan_transitions_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly flows from plan to plan: conversions, upgrades, downgrades and cancellations."""
-    return lifecycle.plan_transitions(Reporting.of_folder(spark, data_dir).successions)
+    return lifecycle.plan_transitions(Reporting.of_folder(spark, data_dir, stored=()).successions)
 
 
 def reactivation_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month, how many customers who had cancelled came back to a paid plan."""
-    return lifecycle.reactivation_rate(*Reporting.of_folder(spark, data_dir).get("successions", "cutoff"))
+    return lifecycle.reactivation_rate(
+        *Reporting.of_folder(spark, data_dir, stored=()).several("successions", "cutoff")
+    )
 
 
 def customer_monthly_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paying customer month by month: opening and closing plan, churn, plan changes, returns, tenure."""
-    return Reporting.of_folder(spark, data_dir, "periods").customer_monthly_state.drop(*SEGMENTS)
+    return Reporting.of_folder(spark, data_dir).customer_monthly_state.drop(*SEGMENTS)
 
 
 def monthly_paid_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening and closing paying customers, churn, plan changes and returns by month and segment."""
-    return Reporting.of_folder(spark, data_dir, "periods").monthly_paid_movement
+    return Reporting.of_folder(spark, data_dir).monthly_paid_movement
 
 
 def recurring_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly recurring revenue at list prices, explained by new, returning, lost and changed subscriptions."""
-    reporting = Reporting.of_folder(spark, data_dir, "periods")
+    reporting = Reporting.of_folder(spark, data_dir)
     return revenue.recurring_revenue_bridge(reporting.customer_monthly_state, plan_terms(reporting.model))
 
 
 def prorated_service_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan's monthly service cost, spread over the months in which a customer's periods ran."""
-    return value.service_cost(*Reporting.of_folder(spark, data_dir).get("periods", "cutoff"))
+    return value.service_cost(*Reporting.of_folder(spark, data_dir, stored=()).several("periods", "cutoff"))
 
 
 def customer_monthly_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, refunds, service cost and contribution per customer; list prices fill missing amounts."""
-    return Reporting.of_folder(spark, data_dir, "periods").customer_monthly_contribution
+    return Reporting.of_folder(spark, data_dir).customer_monthly_contribution
 
 
 def customer_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly contribution per known customer, with the attributes that dashboards slice by."""
-    return Reporting.of_folder(spark, data_dir, "periods").customer_value_report
+    return Reporting.of_folder(spark, data_dir).customer_value_report
 
 
 def customer_clv_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each customer still pays at their first twelve monthly anniversaries, and at what margin."""
-    return Reporting.of_folder(spark, data_dir, "periods").customer_clv_checkpoints.drop(*SEGMENTS)
+    return Reporting.of_folder(spark, data_dir).customer_clv_checkpoints.drop(*SEGMENTS)
 
 
 def paid_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each paid cohort that still pays at each anniversary, by first plan and segment."""
-    return Reporting.of_folder(spark, data_dir, "periods").paid_cohort_retention
+    return Reporting.of_folder(spark, data_dir).paid_cohort_retention
 
 
 def paid_clv_monthly_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival, margin and expected contribution per tenure month, by first plan with and without channel."""
-    return Reporting.of_folder(spark, data_dir, "periods").paid_clv_monthly_components
+    return Reporting.of_folder(spark, data_dir).paid_clv_monthly_components
 
 
 def expected_12m_paid_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new payer's expected twelve-month contribution by first plan and channel, where the sample suffices."""
-    return Reporting.of_folder(spark, data_dir, "periods").expected_12m_paid_clv
+    return Reporting.of_folder(spark, data_dir).expected_12m_paid_clv
 
 
 def payment_recovery_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every billing episode with a failed charge, and whether and when it was recovered."""
-    return Reporting.of_folder(spark, data_dir).payment_recovery_episodes
+    return Reporting.of_folder(spark, data_dir, stored=()).payment_recovery_episodes
 
 
 def payment_recovery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed billing episodes and their seven-day recovery by month, plan, charge type and segment."""
-    return Reporting.of_folder(spark, data_dir).payment_recovery_report
+    return Reporting.of_folder(spark, data_dir, stored=()).payment_recovery_report
 
 
 def assignment_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment assignment, linked to a customer, and whether it converted within 30 days."""
-    return Reporting.of_folder(spark, data_dir, "periods").conversions.drop("primary_conversion_event", "registered_at")
+    return Reporting.of_folder(spark, data_dir).conversions.drop("primary_conversion_event", "registered_at")
 
 
 def campaign_assignment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each assignment's conversion, and its customer's revenue, cost and contribution over 90 days."""
-    return Reporting.of_folder(spark, data_dir, "periods").campaign_assignment_outcomes
+    return Reporting.of_folder(spark, data_dir).campaign_assignment_outcomes
 
 
 def campaign_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,13 +122,20 @@ def campaign_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_experiment_arms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment arm as assigned: exposure, mature conversions, 90-day value and finality."""
-    return Reporting.of_folder(spark, data_dir, "periods").campaign_experiment_arms
+    arms = Reporting.of_folder(spark, data_dir).campaign_experiment_arms
+    return arms.drop("channel", "objective", "primary_conversion_event")
 
 
 def campaign_incremental_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatment against holdout per campaign and quarter: lift, incremental customers, cost, ROAS and ROI."""
-    windows = Reporting.of_folder(spark, data_dir, "periods").campaign_incremental_performance
-    return windows.drop("measurement_window_start", *(f"{arm}_{name}" for arm in ARMS for name in VALUE_COMPONENTS))
+    windows = Reporting.of_folder(spark, data_dir).campaign_incremental_performance
+    return windows.drop(
+        *DESCRIPTION,
+        "measurement_window_start",
+        "measurement_window_end_exclusive",
+        "imputed_amount_events_90d",
+        *(f"{arm}_{name}" for arm in ARMS for name in VALUE_COMPONENTS),
+    )
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +145,9 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every helper dataset and report has exactly one row per declared grain."""
-    return reconcile.grain_audit(Reporting.of_folder(spark, data_dir, "periods", *HELPERS))
+    return reconcile.grain_audit(Reporting.of_folder(spark, data_dir, stored=["periods", *HELPERS]))
 
 
 def report_helper_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's additive totals next to those of its detail, exposing rows lost or multiplied."""
-    return reconcile.detail_reconciliation(Reporting.of_folder(spark, data_dir, "periods", *reconcile.DETAILS))
+    return reconcile.detail_reconciliation(Reporting.of_folder(spark, data_dir, stored=["periods", *reconcile.DETAILS]))

@@ -2,9 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from cohortlake.catalog import CAMPAIGN_DAYS, CUSTOMERS, LEDGER, PLANS, UNKNOWN_CAMPAIGN_ID
+from cohortlake.catalog import CAMPAIGN_DAYS, CUSTOMERS, LEDGER, PLANS, UNKNOWN_CAMPAIGN_ID, Tables
 from cohortlake.concurrency import for_each
 from cohortlake.functions.amounts import as_money, total, total_money
 from cohortlake.functions.expressions import named
@@ -107,7 +107,7 @@ def grain_audit(reporting: Reporting) -> DataFrame:
     """``grain_counts`` of every helper dataset and report."""
 
     def audit(name: str) -> tuple:
-        (counts,) = grain_counts(getattr(reporting, name), GRAINS[name]).collect()
+        (counts,) = grain_counts(reporting[name], GRAINS[name]).collect()
         return name, "helper" if name in HELPERS else "report", *counts
 
     return small_frame(
@@ -117,14 +117,14 @@ def grain_audit(reporting: Reporting) -> DataFrame:
     )
 
 
-def _add_up(reporting: Reporting, aggregates: Mapping[str, Mapping[str, str]]) -> dict[str, dict]:
+def _add_up(spark: SparkSession, datasets: Tables, aggregates: Mapping[str, Mapping[str, str]]) -> dict[str, dict]:
     """The values of named aggregates over whole datasets."""
 
     def of_dataset(name: str) -> dict:
-        (row,) = getattr(reporting, name).agg(*named(**aggregates[name])).collect()
+        (row,) = datasets[name].agg(*named(**aggregates[name])).collect()
         return row.asDict()
 
-    return for_each(reporting.spark, aggregates, of_dataset)
+    return for_each(spark, aggregates, of_dataset)
 
 
 def detail_reconciliation(reporting: Reporting) -> DataFrame:
@@ -133,7 +133,7 @@ def detail_reconciliation(reporting: Reporting) -> DataFrame:
     for report, (detail, addends) in _ADDITIVE_COLUMNS.items():
         sums[report] = {column: total_money(column) for column in addends}
         sums[detail] = {column: total_money(addend) for column, addend in addends.items()}
-    totals = _add_up(reporting, sums)
+    totals = _add_up(reporting.spark, dict(zip(sums, reporting.several(*sums))), sums)
     pairs = [
         (report, column, totals[report][column], totals[detail][column])
         for report, (detail, columns) in _ADDITIVE_COLUMNS.items()
@@ -145,9 +145,10 @@ def detail_reconciliation(reporting: Reporting) -> DataFrame:
     )
 
 
-def control_totals(reporting: Reporting) -> dict[str, int | None]:
+def control_totals(spark: SparkSession, reports: Tables) -> dict[str, int | None]:
     """Twelve totals that sum up the reports."""
-    return {name: value for totals in _add_up(reporting, _CONTROL_TOTALS).values() for name, value in totals.items()}
+    per_report = _add_up(spark, reports, _CONTROL_TOTALS)
+    return {name: value for totals in per_report.values() for name, value in totals.items()}
 
 
 def failed_total_rules(totals: Mapping[str, int | None], model_rows: Mapping[str, int]) -> list[str]:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cohortlake.catalog import SCHEMAS, SOURCE_NAMES, SOURCE_TABLES, Tables
@@ -34,6 +35,11 @@ class LazyTables(Mapping[str, DataFrame]):
         return len(self._frames)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file. By default, Spark ignores those that look more than a week old."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 class Folder(LazyTables):
     """The staging, archive and control tables in one folder, read with their declared schemas."""
 
@@ -47,7 +53,7 @@ class Folder(LazyTables):
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of its files."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch).schema(SCHEMAS[name])
         # A file stream takes a folder or a pattern, but no plain file name.
         return reader.parquet(self.location(f"{{{name}}}"))
 

@@ -64,8 +64,8 @@ def test_deduplication_reduces_each_key_before_its_shuffle(cluster, sample_dirs,
 
 
 def test_reports_have_no_pairwise_joins_no_python_and_broadcast_only_bounded_tables(cluster, sample_dirs, plan_of):
-    reporting = Reporting.of_folder(cluster, sample_dirs[0.001], "periods")
-    for dataset in reporting.get(*GRAINS):
+    reporting = Reporting.of_folder(cluster, sample_dirs[0.001])
+    for dataset in reporting.several(*GRAINS):
         plan = plan_of(dataset)
         assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
         for columns in re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan):

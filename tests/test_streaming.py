@@ -1,6 +1,9 @@
 """Arrival order, batching and restarts must not change what a stream ends with."""
 
 import json
+import os
+import time
+from datetime import timedelta
 from random import Random
 
 import pyarrow.parquet as pq
@@ -42,9 +45,13 @@ STREAMS = {
 
 
 def deliver(inbox, name, rows):
+    """Add a file that looks a month older than the one before it."""
     folder = inbox / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    number = len(list(folder.iterdir()))
+    file, written = folder / f"part-{number}.parquet", time.time() - number * timedelta(days=30).total_seconds()
+    pq.write_table(as_arrow(name, rows), file)
+    os.utime(file, (written, written))
 
 
 @pytest.mark.parametrize("name", STREAMS)
