@@ -19,6 +19,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that a glob pattern matches."""
+        return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or []]
+
     def last_match(self, pattern: str) -> str | None:
         """The last path, in alphabetical order, that a glob pattern matches."""
         found = self._system.globStatus(self._path(pattern))
