@@ -50,6 +50,10 @@ class Store:
         self.files = Files(spark, str(root))
         self.root = self.files.qualified(str(root))
 
+    def locate(self, folder: str) -> str:
+        """The store's own folders are recorded relative to its root, so that it can be moved."""
+        return f"{self.root}/{folder}" if folder.startswith("data/") else folder
+
     def commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:010d}.json"
 
@@ -133,7 +137,7 @@ class Snapshot(Mapping[str, DataFrame]):
     def _read(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(*folders)
+        return self.spark.read.schema(table.schema).parquet(*map(self.store.locate, folders))
 
     def _patched_rows(self, table: _Table) -> DataFrame:
         if len(table.patches) == 1:
@@ -231,7 +235,7 @@ class Draft(Snapshot):
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{self._folder.path}/{name}-{uuid4().hex[:8]}"
         rows.write.parquet(folder)
-        return folder
+        return folder.removeprefix(f"{self.store.root}/")
 
     def _size(self, folders: Sequence[str]) -> int:
-        return sum(Files(self.spark, folder).size(folder) for folder in folders)
+        return sum(Files(self.spark, path).size(path) for path in map(self.store.locate, folders))

@@ -1,7 +1,8 @@
 """The guarded readers, on text that is made up and mostly corrupted on purpose."""
 
 from datetime import date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from itertools import product
 
 import pytest
 
@@ -76,3 +77,20 @@ def test_reader_accepts_and_rejects(spark, kind):
     expected = accepted | dict.fromkeys([None, "", "   ", *rejected])
     texts = small_frame(spark, [(text,) for text in expected], "text STRING")
     assert dict(rows_of(texts, "text", f"{reader('text')} AS value")) == expected
+
+
+def test_decimal_readers_agree_with_arithmetic_on_every_short_text(spark):
+    def expected(text):
+        try:
+            number = Decimal(text)
+        except InvalidOperation:
+            return text, None, None, None
+        in_cents = number if number == round(number, 2) else None
+        share = number.quantize(Decimal("0.0001"), ROUND_HALF_UP) if 0 <= number <= 1 else None
+        return text, in_cents, in_cents if number >= 0 else None, share
+
+    texts = sorted("".join(characters) for length in range(7) for characters in product("+-.015", repeat=length))
+    readers = (read.money(10, signed=True), read.money(10), read.SHARE)
+    columns = (f"{reader('text')} AS value_{number}" for number, reader in enumerate(readers))
+    found = rows_of(small_frame(spark, [(text,) for text in texts], "text STRING"), "text", *columns)
+    assert found == list(map(expected, texts))

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.errors import PySparkException
 from cohortlake.errors import CheckFailed, ConcurrentCommit
 from cohortlake.sources.folder import small_frame
 from cohortlake.sources.scratch import materialize, scratch_scope
-from cohortlake.sources.store import MAX_FOLDERS, MAX_PATCHES
+from cohortlake.sources.store import MAX_FOLDERS, MAX_PATCHES, Store
 from tests.comparison import rows_of
 
 
@@ -37,6 +38,15 @@ def test_changes_appear_together_and_old_snapshots_stay(store, pairs):
     assert rows_of(first["one"]) == [(1, "a")]
 
 
+def test_a_copied_store_reads_its_own_files(spark, store, pairs, tmp_path):
+    with store.latest().draft() as draft:
+        draft.replace("one", pairs((1, "a")))
+        draft.commit()
+    copy = Store(spark, shutil.copytree(store.root.removeprefix("file:"), tmp_path / "copy"))
+    table = copy.latest()["one"]
+    assert rows_of(table) == [(1, "a")] and all("/copy/" in file for file in table.inputFiles())
+
+
 def test_a_failed_change_leaves_nothing_behind(spark, store, pairs):
     with pytest.raises(PySparkException), store.latest().draft() as draft:
         draft.replace("one", pairs((1, "a")))
