@@ -67,20 +67,30 @@ def _parsed(objects: DataFrame) -> DataFrame:
     )
 
 
+def _is_object(value: str, path: str = "$") -> str:
+    return f"try_variant_get({value}, '{path}', 'STRUCT<any_field: STRING>') IS NOT NULL"
+
+
+def _type_of(value: str) -> str:
+    """The JSON type of a value. Spark describes nested ones recursively, and a deep one would overflow its stack."""
+    is_nested = f"{_is_object(value)} OR try_variant_get({value}, '$[0]') IS NOT NULL"
+    return f"IF({is_nested}, 'NESTED', schema_of_variant({value}))"
+
+
 def _field(path: str, data_type: str) -> str:
     """A wrapper field, or null unless it has exactly that type in the JSON."""
     value = f"try_variant_get(document, '$[0].{path}')"
-    return f"IF(schema_of_variant({value}) = '{data_type}', CAST({value} AS {data_type}), NULL)"
+    return f"IF({_type_of(value)} = '{data_type}', CAST({value} AS {data_type}), NULL)"
 
 
-def _is_object(path: str) -> str:
-    return f"try_variant_get(document, '$[0].{path}', 'STRUCT<any_field: STRING>') IS NOT NULL"
+def _is_text(value: str) -> str:
+    return f"{_type_of(value)} IN ('STRING', 'VOID')"
 
 
 def _is_row_id(value: str) -> str:
     """True for a string of digits or an integer from 0. Integers beyond 63 bits parse as decimals, as 2.0 does."""
-    text, data_type = f"CAST({value} AS STRING)", f"schema_of_variant({value})"
-    is_text_or_integer = f"{data_type} IN ('STRING', 'BIGINT') OR try_cast({text} AS BIGINT) IS NULL"
+    text = f"CAST({value} AS STRING)"
+    is_text_or_integer = f"{_type_of(value)} IN ('STRING', 'BIGINT') OR try_cast({text} AS BIGINT) IS NULL"
     return f"coalesce({matches(text, '[0-9]++')} AND ({is_text_or_integer}), false)"
 
 
@@ -89,19 +99,18 @@ def _by_table(value: Callable[[SourceTable], str]) -> str:
     return f"CASE table_name {cases} END"
 
 
-def _rows_are_sound(table: SourceTable) -> str:
-    """True if the rows' merged schema has only the table's columns, as text, and each row has enough of them."""
-    types = dict.fromkeys(table.source_columns, "(?:STRING|VOID)") | {"_raw_row_id": r"[A-Z]+(?:\([0-9]+,0\))?"}
-    field = "|".join(f"{column}: {data_type}" for column, data_type in types.items())
-    schema = "schema_of_variant(try_variant_get(document, '$[0].response.data'))"
-    excused = "".join(f" + int(row['{column}'] IS NULL)" for column in table.added_later)
-    row_id = "row['_raw_row_id']"
-    return (
-        f"{matches(schema, f'ARRAY<(?:VOID|OBJECT<(?:(?:{field})(?:, )?)*>)>')} "
-        f"AND forall(data, row -> size(row){excused} = {len(types)} AND {_is_row_id(row_id)})"
-    )
+def _names(table: SourceTable, skipped: tuple[str, ...] = ()) -> str:
+    """A row's field names in alphabetical order, which is how VARIANT lists them."""
+    return f"array({quoted(sorted({'_raw_row_id', *table.source_columns} - set(skipped)))})"
 
 
+_EXPECTED = _by_table(_names)
+_REQUIRED = _by_table(lambda table: _names(table, table.added_later))
+_IS_SOUND_ROW = (
+    f"(map_keys(row) = {_EXPECTED} OR map_keys(row) = {_REQUIRED}) "
+    f"AND {_is_row_id('row._raw_row_id')} "
+    f"AND size(map_filter(row, (name, value) -> name != '_raw_row_id' AND NOT {_is_text('value')})) = 0"
+)
 _HAS_ALL_FIELDS = (
     all_present(["stated_table", "stated_load_type", "extracted_at", "response_table", "has_more", "data"])
     + " AND stated_page >= 1 AND since >= 0 AND next_since >= 0 AND row_count >= 0"
@@ -120,7 +129,7 @@ _FAULTS = {
     "count_mismatch": "row_count != size(data)",
     "bad_cursor": "IF(row_count > 0, next_since <= since, next_since != since)",
     "empty_has_more": "has_more AND row_count = 0",
-    "row_drift": f"NOT coalesce({_by_table(_rows_are_sound)}, false)",
+    "row_drift": f"exists(data, row -> NOT coalesce({_IS_SOUND_ROW}, false))",
 }
 
 
@@ -128,7 +137,8 @@ def _wrappers(objects: DataFrame) -> DataFrame:
     """Each parsed object with its wrapper's fields."""
     return _parsed(objects).selectExpr(
         "*",
-        f"is_json AND {_is_object('metadata')} AND {_is_object('response')} AS has_wrapper",
+        f"is_json AND {_is_object('document', '$[0].metadata')} "
+        f"AND {_is_object('document', '$[0].response')} AS has_wrapper",
         f"{_field('metadata.table_name', 'STRING')} AS stated_table",
         f"{_field('metadata.load_type', 'STRING')} AS stated_load_type",
         f"{_field('metadata.page_number', 'BIGINT')} AS stated_page",
@@ -145,7 +155,7 @@ def _wrappers(objects: DataFrame) -> DataFrame:
 def inspect_pages(objects: DataFrame) -> DataFrame:
     """One small header per object: its key's parts, its wrapper's figures, and its first ``fault``, if any.
 
-    Nothing is shuffled, and no content makes this fail.
+    Each body is parsed once, and no content makes this fail.
     """
     return _wrappers(objects).selectExpr(
         "source_s3_key",
@@ -163,30 +173,25 @@ def inspect_pages(objects: DataFrame) -> DataFrame:
 
 
 def schema_drift(objects: DataFrame) -> DataFrame:
-    """Per page, column and kind of drift: how many rows show it. Only unsound pages are taken apart."""
-
-    def columns(table: SourceTable, skipped: tuple[str, ...] = ()) -> str:
-        return f"array({quoted(name for name in ('_raw_row_id', *table.source_columns) if name not in skipped)})"
+    """Per page, column and kind of drift: how many rows show it. Only unsound rows are taken apart."""
 
     def labelled(names: str, drift: str) -> str:
         return f"transform({names}, name -> struct(name AS column_name, '{drift}' AS drift))"
 
-    expected = _by_table(columns)
-    required = _by_table(lambda table: columns(table, table.added_later))
-    has_right_type = f"IF(name = '_raw_row_id', {_is_row_id('value')}, schema_of_variant(value) IN ('STRING', 'VOID'))"
+    has_right_type = f"IF(name = '_raw_row_id', {_is_row_id('value')}, {_is_text('value')})"
     mistyped = f"map_keys(map_filter(fields, (name, value) -> NOT {has_right_type}))"
     drifts = ", ".join(
         [
-            labelled(f"array_except({required}, map_keys(fields))", "missing_column"),
-            labelled(f"array_except(map_keys(fields), {expected})", "unexpected_column"),
-            labelled(f"array_intersect({mistyped}, {expected})", "wrong_type"),
+            labelled(f"array_except({_REQUIRED}, map_keys(fields))", "missing_column"),
+            labelled(f"array_except(map_keys(fields), {_EXPECTED})", "unexpected_column"),
+            labelled(f"array_intersect({mistyped}, {_EXPECTED})", "wrong_type"),
         ]
     )
     not_object = labelled("array('__row__')", "not_object")
     return (
         _parsed(objects)
         .selectExpr("*", f"IF(is_json AND page_number IS NOT NULL, {_DATA}, NULL) AS data")
-        .selectExpr("source_s3_key", "table_name", f"explode(IF({_FAULTS['row_drift']}, data, NULL)) AS fields")
+        .selectExpr("*", f"explode(filter(data, row -> NOT coalesce({_IS_SOUND_ROW}, false))) AS fields")
         .selectExpr("source_s3_key", "table_name", f"inline(IF(fields IS NULL, {not_object}, concat({drifts})))")
         .groupBy("source_s3_key", "table_name", "column_name", "drift")
         .agg(*named(affected_rows="count(*)"))

@@ -22,6 +22,10 @@ def without(row, column):
     return {name: value for name, value in row.items() if name != column}
 
 
+def deeply_nested(text):
+    return text.replace('"deep"', '{"a":' * 990 + "1" + "}" * 990)
+
+
 BODIES = {
     None: [
         body(),
@@ -54,9 +58,11 @@ BODIES = {
         body(has_more="false"),
         body(data={}),
         body(table_name=7),
+        deeply_nested(body(since="deep")),
     ],
     "key_mismatch": [
         body(table_name="dim_campaign"),
+        body(metadata={"extracted_at": "9999-12-31T23:59:59-15:00"}),
         body(metadata={"page_number": 2**40}),
         body(metadata={"load_type": "Incremental"}, count=5),
         body(metadata={"extracted_at": "2025-01-02T06:00:00.000001Z"}),
@@ -69,6 +75,9 @@ BODIES = {
         *(body([ROW, ROW | {"plan_id": value}]) for value in (1, False, [], {})),
         body([ROW, None]),
         body([None]),
+        body([ROW | {"\ud800": 1, "\ud801": 2}]),
+        deeply_nested(body([ROW | {"plan_id": "deep"}])),
+        deeply_nested(body([ROW | {"_raw_row_id": "deep"}])),
         body([ROW, without(ROW, "plan_name")]),
         body([ROW, without(ROW, "plan_name") | {"Plan_Name": None}]),
         body([ROW | {"primary_conversion_event": None}]),
