@@ -37,7 +37,11 @@ _STORED_BYTES_PER_ROW = 50
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate over a run of rows that can be computed in parts. Null values are skipped."""
+    """An aggregate over a run of rows that can be computed in parts. Null values are skipped.
+
+    The SQL templates aggregate ``value`` over a window frame and over a whole block, and combine the result
+    from a row's own block, ``near``, with that from the blocks before it, ``far``.
+    """
 
     value: str
     over_rows: str
@@ -78,6 +82,8 @@ def with_following(rows: DataFrame, key: str, order: Sequence[str], **folds: Fol
 
 @dataclass(frozen=True)
 class _Scan:
+    """One pass over every group, in one direction."""
+
     key: str
     order: Sequence[str]
     folds: Mapping[str, Fold]

@@ -16,6 +16,7 @@ LINEAGE = ("selected_raw_row_id", "source_s3_key", "source_run_id")
 # The order in which typed deliveries arrived. Raw ids count as numbers, so 10 comes after 9.
 ARRIVAL = ("extracted_at", "try_cast(selected_raw_row_id AS DECIMAL(38, 0))")
 
+# How many deliveries the search for a table's latest date tries before it ranks them all.
 LATEST_DELIVERIES = 100
 
 # The campaign that stands in wherever a row names a campaign that doesn't exist.

@@ -8,6 +8,7 @@ from cohortlake.catalog import SOURCE_TABLES, SourceTable, Tables
 from cohortlake.functions.amounts import total
 from cohortlake.functions.expressions import named
 from cohortlake.operators.joins import lookup, stack
+from cohortlake.operators.sizing import spread
 from cohortlake.plans.model.conform import current_keys
 from cohortlake.plans.quality.ledger import key_as_text
 from cohortlake.sources.folder import small_frame, source_names
@@ -55,7 +56,8 @@ def column_profile(staging: Tables) -> DataFrame:
 
     def cells(table: SourceTable) -> DataFrame:
         pairs = ", ".join(f"struct('{column}' AS column_name, {column} AS text)" for column in table.source_columns)
-        return staging[table.staging_name].selectExpr(f"'{table.name}' AS source_table", f"inline(array({pairs}))")
+        staged = spread(staging[table.staging_name], "_raw_row_id", from_bytes=2**18)
+        return staged.selectExpr(f"'{table.name}' AS source_table", f"inline(array({pairs}))")
 
     # Only A to Z are lowered. lower() does just that, and faster, as long as the text is ASCII.
     lowered = (
