@@ -13,7 +13,8 @@ from tests.messy import messy_tables
 @pytest.fixture(scope="session")
 def spark():
     session = start_session(
-        "local[*]",
+        # Tasks get a second attempt, as they do on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
