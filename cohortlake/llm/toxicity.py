@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortlake.llm.arrays import combined, opens_run, sigmoid
+from cohortlake.llm.arrays import combined, counted, sigmoid
 from cohortlake.llm.batches import annotate, chunks
 from cohortlake.llm.sampling import labelled_texts
 from cohortlake.llm.words import NOT_ALPHANUMERIC, Words
@@ -22,6 +22,8 @@ SAMPLE_BYTES = 48 * 2**20
 FEATURE_BITS = 22
 # A word counts as it is and by its beginning of this size, so that the forms of one word learn from each other.
 STEM_BYTES = 5
+# Each of these numbers of uses of a beginning is a feature, which tells a stray word from a habit.
+STEM_USES = (1, 2, 4)
 # Pairs of words count at these distances: bigrams, and skip-grams over one word.
 PAIR_DISTANCES = (1, 2)
 
@@ -50,18 +52,15 @@ def _feature_keys(texts: list[bytes], wanted: np.ndarray | None = None) -> tuple
     words = Words(texts, NOT_ALPHANUMERIC, lower=True)
     hashes, owners, half = words.hashes(), words.owners(), 2 ** (FEATURE_BITS - 1)
     # Single words have half of the features to themselves, where the far more numerous pairs can't blur them.
-    singles = (hashes, words.stem_hashes(STEM_BYTES))
-    grams = [(owners, single.view(np.int64) & (half - 1), np.ones(len(words), bool)) for single in singles]
+    stems, uses = counted(owners << FEATURE_BITS | words.stem_hashes(STEM_BYTES).view(np.int64) & (half - 1))
+    keys = [owners << FEATURE_BITS | hashes.view(np.int64) & (half - 1)]
+    keys += [stems[uses >= least] ^ least for least in STEM_USES]
     for distance in PAIR_DISTANCES:
-        pairs = combined(hashes[:-distance] + np.uint64(distance), hashes[distance:]).view(np.int64)
-        grams.append((owners[distance:], pairs & (half - 1) | half, owners[distance:] == owners[:-distance]))
-    keys = []
-    for texts_of, features, counts in grams:
-        counts = counts if wanted is None else counts & wanted[features]
-        keys.append(texts_of[counts] << FEATURE_BITS | features[counts])
-    keys = np.sort(np.concatenate(keys))
-    keys = keys[opens_run(keys)]
-    return keys >> FEATURE_BITS, (keys & (2**FEATURE_BITS - 1)).astype(np.int32)
+        pairs = combined(hashes[:-distance] + np.uint64(distance), hashes[distance:]).view(np.int64) & (half - 1)
+        keys.append((owners[distance:] << FEATURE_BITS | half | pairs)[owners[distance:] == owners[:-distance]])
+    keys = np.concatenate(keys)
+    keys, _ = counted(keys if wanted is None else keys[wanted[keys & (2 * half - 1)]])
+    return keys >> FEATURE_BITS, (keys & (2 * half - 1)).astype(np.int32)
 
 
 def _relevance(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
