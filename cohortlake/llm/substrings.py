@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from cohortlake.llm.arrays import combined, opens_run
-from cohortlake.llm.batches import TEXT_BYTES, unused_name
+from cohortlake.llm.batches import TEXT_BYTES, unused_name, values
 from cohortlake.llm.words import SPANS, WHITE_SPACE, Words
 from cohortlake.operators.joins import stack
 from cohortlake.sources.scratch import materialize
@@ -42,11 +43,15 @@ class _Level(NamedTuple):
     answers: DataFrame
 
 
+def _compressed(texts: pa.Array) -> pa.Array:
+    return pa.array(map(ZstdCompressor().compress, values(texts)), pa.binary())
+
+
 class _Shard:
     """The words of one shard's documents."""
 
     def __init__(self, docs: pa.Table):
-        self.words = Words(docs["text"].to_pylist(), WHITE_SPACE)
+        self.words = Words(list(map(ZstdDecompressor().decompress, values(docs["text"]))), WHITE_SPACE)
         self._hashes = self.words.hashes()
         self._doc_ids = docs["doc_id"].cast(pa.int64()).fill_null(0).to_numpy()
         self._room = self.words.remaining() * np.repeat(docs["doc_id"].is_valid().to_numpy(), self.words.counts())
@@ -170,7 +175,7 @@ def _cut_later_copies(docs: pa.Table, answers: pa.Table, length: int) -> dict[st
 
 
 class _ShardedCorpus:
-    """Documents grouped into shards. All steps of one plan read the same shuffle of them."""
+    """Documents grouped into shards. All steps of one plan read the same shuffle, so it pays to compress it well."""
 
     def __init__(self, docs: DataFrame, keep: Sequence[str], shard_bytes: int):
         docs = docs.select("doc_id", *keep, F.expr(TEXT_BYTES).alias("text"))
@@ -178,7 +183,8 @@ class _ShardedCorpus:
         self._count = max(math.ceil(size / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
         self._carried = docs.drop("text").schema
         shard = unused_name()
-        self._shards = docs.withColumn(shard, F.expr(f"pmod(xxhash64(doc_id, text), {self._count})")).groupBy(shard)
+        dealt = docs.withColumn(shard, F.expr(f"pmod(xxhash64(doc_id, text), {self._count})"))
+        self._shards = dealt.withColumn("text", F.arrow_udf(_compressed, "binary")("text")).groupBy(shard)
 
     def _questions(self, ask: Callable, length: int, below: _Level | None, schema: str) -> DataFrame:
         buckets, shorter = self._count, below and below.length
