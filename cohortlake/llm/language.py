@@ -101,7 +101,8 @@ def _inverse_frequencies(docs: DataFrame, letters: np.ndarray) -> np.ndarray:
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
-    partial = spread(docs, from_bytes=2**20).selectExpr(f"{TEXT_BYTES} AS text").mapInArrow(count, "cell long, count long")
+    texts = spread(docs, from_bytes=2**20).selectExpr(f"{TEXT_BYTES} AS text")
+    partial = texts.mapInArrow(count, "cell long, count long")
     totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.ones(_FEATURES + 1)
     counts[totals["cell"].to_numpy()] += totals["count"].to_numpy()

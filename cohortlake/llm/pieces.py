@@ -94,7 +94,8 @@ class Tokenizer:
             for stretch in stretches.dictionary.to_pylist()
         ]
         offsets = bounds_of([len(packed) for packed in distinct]) // np.dtype(np.int32).itemsize
-        by_stretch = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(distinct), np.int32)).take(stretches.indices)
+        by_stretch = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(distinct), np.int32))
+        by_stretch = by_stretch.take(stretches.indices)
         ids, bounds = by_stretch.flatten().to_numpy(), by_stretch.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
         if not self._byte_ids:
             # Without byte pieces, a run of unknown characters is one id.

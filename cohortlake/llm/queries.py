@@ -95,7 +95,8 @@ def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text with surrogates in place of personal data, and where they stand."""
-    replaced = replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), surrogate_secret(spark))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    replaced = replace_personal_data(docs, surrogate_secret(spark))
     return replaced.withColumns(computed(n_surrogates="bigint(size(surrogates))"))
 
 
@@ -103,4 +104,5 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that never saw a quarter of them, and whether it is too far from all."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, 4)
     found = identify_language(docs, train_language_model(docs.where(f"NOT {held_out}")))
-    return found.select("doc_id", *named(held_out=held_out), "lang_pred", *named(score="lang_score", rejected="lang_rejected"))
+    columns = named(held_out=held_out, lang_pred="lang_pred", score="lang_score", rejected="lang_rejected")
+    return found.select("doc_id", *columns)

@@ -7,7 +7,9 @@ from cohortlake.functions.expressions import named
 from cohortlake.llm.batches import TEXT_BYTES
 
 
-def bounded_sample(docs: DataFrame, max_rows: int, max_bytes: int, *, label: str = "0", stratum: str = "0") -> DataFrame:
+def bounded_sample(
+    docs: DataFrame, max_rows: int, max_bytes: int, *, label: str = "0", stratum: str = "0"
+) -> DataFrame:
     """Up to ``max_rows`` distinct labelled texts and ``max_bytes`` of text from each stratum, drawn by hash.
 
     Returns ``stratum``, ``label``, the whole ``text`` as bytes, and ``draw``, a random order. Copies of a text
@@ -28,7 +30,9 @@ def bounded_sample(docs: DataFrame, max_rows: int, max_bytes: int, *, label: str
     return rows.join(F.broadcast(chosen.select("draw")), "draw", "left_semi").distinct()
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> tuple[list[bytes], list[float]]:
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
+) -> tuple[list[bytes], list[float]]:
     """The texts and labels of a ``bounded_sample`` of the documents that ``labels`` (``doc_id``, ``label``) marks.
 
     Rows with a null id or label teach nothing, and repeated labels of one document are averaged.

@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortlake.functions.expressions import computed, named
 from cohortlake.llm.bitslices import read, to_bitmap, to_slices, top_rows, weighted_sums
@@ -44,7 +43,7 @@ def _matrix(points: pa.ListArray, least_width: int = 1) -> np.ndarray:
 
 
 def build_index(points: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """A stored table of blocks: ``vec_ids`` in order, each attribute's range, and the slices of its excess over that."""
+    """A stored table of blocks: ``vec_ids`` in order, each attribute's range, and its slices above the least value."""
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,9 +91,8 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BLO
     packed = queries.groupBy(*named(query_block=f"pmod(hash(vec_id, point), {query_blocks})"))
     packed = packed.agg(*named(queries="collect_list(struct(vec_id, point))"))
     packed = packed.withColumns(computed(stripe=f"explode(sequence(0, {stripes - 1}))"))
-    blocks = index.withColumns(
-        computed(stripe=f"pmod(hash(vec_ids, least), {stripes})", query_block=f"explode(sequence(0, {query_blocks - 1}))")
-    )
+    blocks = index.withColumns(computed(stripe=f"pmod(hash(vec_ids, least), {stripes})"))
+    blocks = blocks.withColumns(computed(query_block=f"explode(sequence(0, {query_blocks - 1}))"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -111,7 +111,8 @@ def samples_from_corpus(docs: DataFrame, max_rows: int = SAMPLE_ROWS, max_bytes:
         "replace(line, ' ', format_string(elt(pmod(hash(line), 3) + 1, '_%d_', '-%d-', '%d/'), length(line) * 7))",
     )
     digest = "base64(unhex(sha2(line, 384)))"
-    random = ("sha2(line, 224)", "upper(sha2(line, 256))", digest, f"translate({digest}, '+/', '-_')", f"upper({digest})")
+    hexadecimal = ("sha2(line, 224)", "upper(sha2(line, 256))")
+    random = (*hexadecimal, digest, f"translate({digest}, '+/', '-_')", f"upper({digest})")
     rows = f"concat_ws(' ', {', '.join(ordinary)}), false, concat_ws(' ', {', '.join(random)}), true"
     return lines.selectExpr(f"stack(2, {rows}) AS (text, is_random)")
 

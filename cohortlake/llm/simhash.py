@@ -99,5 +99,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     keyed = docs.withColumn(key, F.expr("struct(doc_id IS NULL, doc_id, xxhash64(text))"))
     prints = materialize(fingerprints(keyed.select(key, "text"), shingle_words).drop("text"), "fingerprints")
     keepers = _least_of_group(prints, key, max_distance).select(F.col("least").alias(key)).distinct()
-    once = keyed.withColumn(place, F.expr(f"row_number() OVER (PARTITION BY {key} ORDER BY doc_id)")).where(f"{place} = 1")
-    return once.join(keepers, key, "left_semi").drop(key, place)
+    ranked = keyed.withColumn(place, F.expr(f"row_number() OVER (PARTITION BY {key} ORDER BY doc_id)"))
+    return ranked.where(f"{place} = 1").join(keepers, key, "left_semi").drop(key, place)

@@ -14,7 +14,9 @@ class SuffixArray:
         self.symbols = symbols
         self.positions = _sorted_suffixes(symbols)
 
-    def narrow(self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def narrow(
+        self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Of each range of suffixes that share ``depth`` symbols, the part that goes on with the wanted one."""
         low = self._first_reaching(low, high, depth, wanted)
         return low, self._first_reaching(low, high, depth, wanted + 1)

@@ -82,7 +82,7 @@ def _propose(entities: DataFrame, key: str, number: int) -> DataFrame:
     """The surrogates that round ``number`` offers each entity, with the ``attempt`` that orders them."""
     extra = max(number + 1 - _ROUNDS_IN_FORMAT, 0)
     attempts = f"sequence({number * _PROPOSALS}, {number * _PROPOSALS + (_PROPOSALS - 1 if number else 0)})"
-    same_width = f"CASE length(octet) WHEN 1 THEN 1 + {_draw(9)} WHEN 2 THEN 10 + {_draw(90)} ELSE 100 + {_draw(155)} END"
+    same_width = f"element_at(array(1 + {_draw(9)}, 10 + {_draw(90)}, 100 + {_draw(155)}), length(octet))"
     octets = f"transform(split(entity, '[.]'), (octet, place) -> {f'1 + {_draw(254)}' if extra else same_width})"
     # A card keeps the digit of its network, an address its top-level domain, and a family name its gender.
     parts = computed(
@@ -158,9 +158,11 @@ def _rewritten(texts: DataFrame, secret: str, given_names: GivenNames) -> DataFr
     replaced = replaced.withColumns(computed(surrogate=_in_layout_of_mention()))
     pieces = stack([replaced, pieces.where("mention IS NULL").withColumn("surrogate", F.lit(""))])
 
-    end = "sum(length(before) + length(surrogate)) OVER (PARTITION BY row_id ORDER BY position ROWS UNBOUNDED PRECEDING)"
-    piece = "struct(position, concat(before, surrogate) AS text, struct(kind, end - length(surrogate) AS start, end) AS span)"
-    in_order = pieces.withColumns(computed(end=end)).groupBy("row_id").agg(*named(pieces=f"sort_array(collect_list({piece}))"))
+    so_far = "OVER (PARTITION BY row_id ORDER BY position ROWS UNBOUNDED PRECEDING)"
+    pieces = pieces.withColumns(computed(end=f"sum(length(before) + length(surrogate)) {so_far}"))
+    span = "struct(kind, end - length(surrogate) AS start, end)"
+    piece = f"struct(position, concat(before, surrogate) AS text, {span} AS span)"
+    in_order = pieces.groupBy("row_id").agg(*named(pieces=f"sort_array(collect_list({piece}))"))
     spans = "filter(pieces.span, span -> span.kind IS NOT NULL)"
     return in_order.select("row_id", *named(text="array_join(pieces.text, '')", surrogates=spans))
 

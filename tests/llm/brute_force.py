@@ -84,7 +84,8 @@ def longest_quote(text: str | None, items: list[tuple], size: int) -> int:
 
 def simhash(text: str | None) -> int:
     words = spaced_words(lower_ascii(text))
-    hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in windows(words, min(3, len(words))) if words]
+    shingles = windows(words, min(3, len(words))) if words else []
+    hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 

@@ -45,7 +45,7 @@ def prose(seed: int, words: int, lang: str = "aa") -> str:
 def patchwork(seed: int, count: int) -> list[tuple[int | None, str | None]]:
     """Documents cut from a few shared passages, with odd white space, repeated and null ids, and null texts."""
     chance = random.Random(seed)
-    vocabulary = ["a", "A", "b", "é", "É", "x,", "日本", "1", "long" * 3, "longer" * 9, "longer" * 9 + "s", "\x00", "\xa0"]
+    vocabulary = [*"a A b é É x, 日本 1".split(), "long" * 3, "longer" * 9, "longer" * 9 + "s", "\x00", "\xa0"]
     passages = [chance.choices(vocabulary, k=60) for _ in range(4)] + [["a"] * 60]
     rows = []
     for _ in range(count):

@@ -43,7 +43,8 @@ def test_held_out_labels_have_no_effect(spark, sample_dirs, tmp_path, query, lab
 
 
 def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
-    docs = documents(spark, [(n, "copy" if n % 2 else f"text {n:05}", f"s{n % 3}") for n in range(900)], "source string")
+    rows = [(number, "copy" if number % 2 else f"text {number:05}", f"s{number % 3}") for number in range(900)]
+    docs = documents(spark, rows, "source string")
     by_rows = bounded_sample(docs, 20, 10**6, stratum="source").collect()
     assert len(by_rows) == len({(row.stratum, bytes(row.text)) for row in by_rows}) == 60
     assert bag(bounded_sample(docs.repartition(7), 20, 10**6, stratum="source").collect()) == bag(by_rows)
@@ -86,7 +87,8 @@ def test_ftrl_learns_word_order_from_few_of_its_features(spark, gap):
         return _inserted(seed, words, ("you {} turnip" if seed % 2 else "turnip {} you").format(gap.format(seed)))
 
     model = toxicity.fit_ftrl([example(seed) for seed in range(600)], [seed % 2 for seed in range(600)])
-    texts = [example(1001).upper(), example(1002), example(1003, 100_000), example(1004, 100_000), b"you", b"turnip", b""]
+    texts = [example(1001).upper(), example(1002), example(1003, 100_000), example(1004, 100_000)]
+    texts += [b"you", b"turnip", b""]
     scored = toxicity.score_toxicity(numbered(spark, [text.decode() for text in texts]).coalesce(1), model)
     scores = by_id(scored, "toxicity")
     assert [score > 0.5 for score in scores[:4]] == [True, False, True, False]

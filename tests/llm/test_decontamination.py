@@ -29,8 +29,8 @@ def test_hits_items_and_longest_matches_equal_brute_force(spark, block_bytes):
     rows = patchwork(3, 130)
     items = [(number + 7, text) for number, (_, text) in enumerate(rows[:8])]
     items += [items[0], (9, "B, é"), (100, "1 1"), (None, "日本 日本 x"), (101, None), (102, " .. ")]
-    found = find_contamination(documents(spark, rows), _benchmark(spark, items), shard_bytes=9_000, block_bytes=block_bytes)
-    found = found.collect()
+    sizes = {"shard_bytes": 9_000, "block_bytes": block_bytes}
+    found = find_contamination(documents(spark, rows), _benchmark(spark, items), **sizes).collect()
     hit_words = [[word for span in row.hits for word in range(*span)] for row in found]
     summary = [(row.doc_id, row.n_words, hit, row.item_ids) for row, hit in zip(found, hit_words)]
     assert bag(summary) == bag(contamination(rows, items, 10))

@@ -39,7 +39,8 @@ def both_tokenizers(request, bpe_model):
 
 
 def _best_total(text: str) -> float:
-    return max((score + _best_total(text[len(piece) :]) for piece, score in SCORES.items() if text.startswith(piece)), default=0)
+    totals = (score + _best_total(text[len(piece) :]) for piece, score in SCORES.items() if text.startswith(piece))
+    return max(totals, default=0)
 
 
 @given(st.text("ab", max_size=16))
@@ -84,5 +85,5 @@ def test_the_query_equals_the_library(spark, sample_dirs, bpe_model):
     library = SentencePieceProcessor(model_proto=bpe_model)
     texts = dict(read_rows(sample_dirs[0.01], "documents", "doc_id", "text"))
     rows = sentencepiece_round_trip(spark, sample_dirs[0.01]).toArrow().to_pylist()
-    assert {row["doc_id"]: row["token_ids"] for row in rows} == {key: library.encode(text) for key, text in texts.items()}
+    assert {row["doc_id"]: row["token_ids"] for row in rows} == dict(zip(texts, library.encode([*texts.values()])))
     assert all(row["round_trip"] and row["n_tokens"] == len(row["token_ids"]) for row in rows)

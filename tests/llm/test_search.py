@@ -33,7 +33,8 @@ def test_bitmap_arithmetic_equals_a_matrix_product():
 @pytest.mark.parametrize("spread", [0.006, 1, 10**6])
 def test_results_equal_brute_force_from_many_ties_to_huge_products(spark, spread):
     chance = random.Random(1)
-    rows = [(vec_id, [chance.uniform(-spread, spread) for _ in range(6)]) for vec_id in chance.sample(range(-99, 900), 400)]
+    vec_ids = chance.sample(range(-99, 900), 400)
+    rows = [(vec_id, [chance.uniform(-spread, spread) for _ in range(6)]) for vec_id in vec_ids]
     assert _search(spark, rows, 5) == _expected(rows, 5)
 
 
