@@ -6,8 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlake.operators.sizing import will_be_broadcast
+from cohortlake.operators.skew import salt_hot_keys, sees_skew
 
-def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+
+def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, *conditions: str) -> DataFrame:
     """Join on null-safe equality.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle.
@@ -15,21 +18,39 @@ def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> D
     Null-safe keys are hashed differently, which makes that side, the smaller one, shuffle again.
     """
     aliases = {key: f"_other_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
+    condition = " AND ".join([*(f"{key} <=> {alias}" for key, alias in aliases.items()), *conditions])
     return rows.join(other.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def _balanced_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, *conditions: str) -> DataFrame:
+    """Leave the hot keys of ``rows`` to adaptive execution where it can see them, and salt them elsewhere."""
+    if not (sees_skew(rows.sparkSession) or will_be_broadcast(other)):
+        if salted := salt_hot_keys(rows, other, keys, "_salt"):
+            return _join(*salted, [*keys, "_salt"], how, *conditions).drop("_salt")
+    return _join(rows, other, keys, how, *conditions)
+
+
 def lookup(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """Add the other columns of ``table``, which has at most one row per key; null matches null.
 
     Every row stays. Spark broadcasts ``table`` while its size allows and shuffles beyond that.
     """
-    return _join(rows, table, keys, "left")
+    return _balanced_join(rows, table, keys, "left")
+
+
+def lookup_optional(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Like ``lookup``, for a key that is never null in ``table``.
+
+    Rows without a key, often most of them, are dealt out by their ``row_id`` instead of meeting in one partition.
+    """
+    key_type = rows.schema[key].dataType.simpleString()
+    place = f"IF({key} IS NULL, hash({row_id}), hash({key})) = hash(try_cast(_other_{key} AS {key_type}))"
+    return _balanced_join(rows, table, [key], "left", place)
 
 
 def having_key(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``other``; null matches null."""
-    return _join(rows, other.select(*keys).distinct(), keys, "left_semi")
+    return _balanced_join(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
 def lacking_key(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:

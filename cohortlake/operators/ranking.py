@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
 from cohortlake.functions.expressions import named
-from cohortlake.operators.joins import lookup
+from cohortlake.operators.joins import lookup_optional
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -22,11 +22,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
-def flag_outranked(rows: DataFrame, keys: Sequence[str], rank: str, flag: str) -> DataFrame:
+def flag_outranked(rows: DataFrame, key: str, rank: str, flag: str, row_id: str) -> DataFrame:
     """Keep every row and add ``flag``: whether another row of its key has a greater ``rank``.
 
-    ``rows`` is read twice. Null is a key like any other.
+    ``rows`` is read twice. Rows without a key have no rivals, and are dealt out by ``row_id``.
     """
-    leaders = rows.groupBy(*keys).agg(*named(_leader=f"max({rank})", _rivals="count(*)")).where("_rivals > 1")
-    flagged = lookup(rows, leaders.drop("_rivals"), *keys)
+    leaders = rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(_leader=f"max({rank})", _rivals="count(*)"))
+    flagged = lookup_optional(rows, leaders.where("_rivals > 1").drop("_rivals"), key, row_id)
     return flagged.selectExpr("*", f"coalesce({rank} < _leader, false) AS {flag}").drop("_leader")

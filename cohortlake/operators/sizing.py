@@ -25,6 +25,18 @@ def is_plain_scan(rows: DataFrame) -> bool:
     return node.nodeName() == "LogicalRelation"
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether a plan ends in a broadcast hint, or Spark already knows that it is small enough for one."""
+    execution = rows._jdf.queryExecution()
+    node = execution.analyzed()
+    while node.nodeName() in ("Project", "Filter"):
+        node = node.child()
+    if node.nodeName() == "ResolvedHint" and "broadcast" in node.hints().toString():
+        return True
+    limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(execution.optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def spread(rows: DataFrame, *keys: str, from_bytes: int = 0) -> DataFrame:
     """Before costly work on each row: deal the rows out if their files are too small to occupy half of the cores.
 

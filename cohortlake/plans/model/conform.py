@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.catalog import ASSIGNMENTS, CAMPAIGNS, PERIODS, UNKNOWN_CAMPAIGN_ID, ForeignKey, SourceTable, Tables
 from cohortlake.functions.expressions import all_present, computed
-from cohortlake.operators.joins import lookup
+from cohortlake.operators.joins import lookup_optional
 from cohortlake.operators.ranking import first_per_key
 from cohortlake.operators.sizing import spread
 
@@ -97,7 +97,7 @@ def join_parent(rows: DataFrame, foreign_key: ForeignKey, parents: DataFrame) ->
     (parent_key,) = foreign_key.parent.key
     attributes = [column for column in parents.columns if column != parent_key]
     marked = parents.selectExpr(f"{parent_key} AS {foreign_key.column}", *attributes, "true AS _is_matched")
-    return lookup(rows, marked, foreign_key.column)
+    return lookup_optional(rows, marked, foreign_key.column, "selected_raw_row_id")
 
 
 def resolve(rows: DataFrame, foreign_key: ForeignKey, parents: DataFrame) -> DataFrame:

@@ -73,10 +73,12 @@ def _issues(staging: Tables, checked: Mapping[SourceTable, DataFrame], row_rules
     """Issue rows for the findings that the deliveries carry and for the ``row_rules`` that they break."""
     shortlist = _shortlist([_in_common_shape(staged, table, staging) for table, staged in checked.items()])
     compares_content = _DUPLICATE in row_rules
-    ranked = materialize(shortlist if compares_content else shortlist.drop("content"), "shortlist")
+    # A SHA-256 digest stands for the text, so that the text is neither stored nor shuffled again.
+    digest = ["unhex(sha2(concat(source_table, to_json(content)), 256)) AS digest"] if compares_content else []
+    ranked = materialize(shortlist.selectExpr("* EXCEPT (content)", *digest), "shortlist")
     if compares_content:
-        ranked = flag_outranked(ranked, ["source_table", "content"], "arrival", "is_repeat")
-    ranked = flag_outranked(ranked, ["source_table", "identity"], "struct(version, arrival)", "has_lost")
+        ranked = flag_outranked(ranked, "digest", "arrival", "is_repeat", "raw_row_id")
+    ranked = flag_outranked(ranked, "identity", "struct(version, arrival)", "has_lost", "raw_row_id")
     return ranked.selectExpr("*", f"inline(concat(findings, {findings(row_rules)}))").selectExpr(
         "source_table",
         "raw_row_id",
@@ -113,7 +115,7 @@ def _in_common_shape(staged: DataFrame, table: SourceTable, staging: Tables) ->
         "business_key",
         "source_s3_key",
         "source_run_id",
-        f"{key_as_text(table.key)} AS identity",
+        f"concat({key_as_text(table.key)}, '|{SOURCE_TABLES.index(table)}') AS identity",
         f"xxhash64('{table.name}', {key_as_text(table.key)}) AS key_hash",
         f"{has_own_key} AS has_own_key",
         f"CAST(array({', '.join(table.version)}) AS ARRAY<BIGINT>) AS version",

@@ -18,8 +18,11 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Jobs run the same stages for seven tables. These let them share compiled code; results don't depend on them.
+# These can't be changed in a running application. Results don't depend on them.
 STARTUP_SETTINGS = {
+    # Adaptive execution then sees hot keys at any number of partitions, which spares lookups a pass to find them.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Jobs run the same stages for seven tables, and can share compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
 }

@@ -72,7 +72,7 @@ def test_components_of_a_long_shuffled_chain_a_hub_and_a_cycle(spark):
 def test_first_per_key_and_outranked_rows_split_each_key(spark):
     rows = small_frame(spark, [("a", 1), ("a", 3), ("b", 2), (None, 1), (None, 2)], "key STRING, rank INT")
     assert rows_of(first_per_key(rows, ["key"], "rank DESC")) == [("a", 3), ("b", 2), (None, 2)]
-    assert rows_of(flag_outranked(rows, ["key"], "rank", "lost").where("lost"), "key", "rank") == [("a", 1), (None, 1)]
+    assert rows_of(flag_outranked(rows, "key", "rank", "lost", row_id="rank").where("lost")) == [("a", 1, True)]
 
 
 def test_lookup_keeps_every_row_and_not_yet_in_only_new_keys(spark):
