@@ -1,27 +1,37 @@
 """Single objects of the archive: what their keys say, whether their bodies are sound, and the rows in them.
 
 Bodies are parsed as VARIANT, which remembers JSON types. A reader with a fixed schema would turn the
-number 3 into the text '3' and an absent field into null, and so hide the drift that is checked here.
+number 3 into the text '3' and an absent field into null, and so hide the drift that is checked here. The
+few bodies that VARIANT can't judge are doubtful, and ``reparse`` reads them again.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from cohortlake.catalog import SOURCE_NAMES, SOURCE_TABLES, SourceTable
-from cohortlake.functions.expressions import all_present, evaluated_once, first_that_applies, named, quoted
+from cohortlake.functions.expressions import all_present, computed, evaluated_once, first_that_applies, named, quoted
 from cohortlake.functions.readers import ZONED_TIME, matches
 from cohortlake.operators.sizing import spread
+from cohortlake.plans.archive.reparse import WRAPPER_FIELDS, exact_drifts, exact_rows, exact_wrapper
 
 LOAD_TYPES = ("historical", "incremental")
 MAX_PAGE_NUMBER = 99_999
 
 # The layout of an object key, and the format of the run id in it.
-_RUN_FOLDER = (
-    f"raw/(?:{'|'.join(LOAD_TYPES)})/(?:{'|'.join(SOURCE_NAMES)})"
-    "/extract_date=[0-9]{4}-[0-9]{2}-[0-9]{2}/run_id=[0-9]{8}T[0-9]{12}Z/"
-)
+_TOP_FOLDER = f"raw/(?:{'|'.join(LOAD_TYPES)})/"
+_DATE_AND_RUN = "/extract_date=[0-9]{4}-[0-9]{2}-[0-9]{2}/run_id=[0-9]{8}T[0-9]{12}Z/"
+_RUN_FOLDER = f"{_TOP_FOLDER}(?:{'|'.join(SOURCE_NAMES)}){_DATE_AND_RUN}"
 _PAGE_NAME = "page-[0-9]{5}[.]json"
+PAGE_OF_ANY_TABLE = f"{_TOP_FOLDER}[a-z][a-z0-9_]*+{_DATE_AND_RUN}{_PAGE_NAME}"
+KEY_PARTS = {
+    "load_type": "split_part(source_s3_key, '/', 2)",
+    "table_name": "split_part(source_s3_key, '/', 3)",
+    "extract_date": "substring_index(split_part(source_s3_key, '/', 4), '=', -1)",
+    "run_id": "substring_index(split_part(source_s3_key, '/', 5), '=', -1)",
+}
 _RUN_ID_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS'Z'"
 
 # Each element's fields by name; null for an element that isn't an object.
@@ -38,22 +48,16 @@ def of_load_type(objects: DataFrame, load_type: str) -> DataFrame:
 def with_key_parts(objects: DataFrame) -> DataFrame:
     """Add what each key says. ``table_name`` is null outside any run, and ``page_number`` unless it is a page."""
     in_run = f"source_s3_key RLIKE r'^{_RUN_FOLDER}'"
-    parts = {
-        "load_type": "split_part(source_s3_key, '/', 2)",
-        "table_name": "split_part(source_s3_key, '/', 3)",
-        "extract_date": "substring_index(split_part(source_s3_key, '/', 4), '=', -1)",
-        "run_id": "substring_index(split_part(source_s3_key, '/', 5), '=', -1)",
-    }
     page_number = "try_cast(left(substring_index(source_s3_key, '-', -1), 5) AS INT)"
     return objects.selectExpr(
         "*",
-        *(f"IF({in_run}, {part}, NULL) AS {name}" for name, part in parts.items()),
+        *(f"IF({in_run}, {part}, NULL) AS {name}" for name, part in KEY_PARTS.items()),
         f"IF({matches('source_s3_key', _RUN_FOLDER + _PAGE_NAME)}, {page_number}, NULL) AS page_number",
     )
 
 
 def _parsed(objects: DataFrame) -> DataFrame:
-    """Each key with its parts, a ``document`` whose element 0 is the body, and ``is_json``.
+    """Each object with its key's parts, a ``document`` whose element 0 is the body, ``is_json`` and ``data``.
 
     Spark's parser stops after the first JSON value and would accept junk behind it. So the body is parsed
     as the first element of an array, followed by its own hash: only a body that is exactly one value lets
@@ -62,8 +66,9 @@ def _parsed(objects: DataFrame) -> DataFrame:
     document = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
     return (
         with_key_parts(spread(objects, "source_s3_key", from_bytes=2**17))
-        .selectExpr("* EXCEPT (body)", "xxhash64(body) AS seal", f"{evaluated_once(document)} AS document")
+        .selectExpr("*", "xxhash64(body) AS seal", f"{evaluated_once(document)} AS document")
         .selectExpr("*", "try_variant_get(document, '$[1]', 'BIGINT') <=> seal AS is_json")
+        .selectExpr("*", f"IF(is_json AND page_number IS NOT NULL, {_DATA}, NULL) AS data")
     )
 
 
@@ -88,10 +93,9 @@ def _is_text(value: str) -> str:
 
 
 def _is_row_id(value: str) -> str:
-    """True for a string of digits or an integer from 0. Integers beyond 63 bits parse as decimals, as 2.0 does."""
-    text = f"CAST({value} AS STRING)"
-    is_text_or_integer = f"{_type_of(value)} IN ('STRING', 'BIGINT') OR try_cast({text} AS BIGINT) IS NULL"
-    return f"coalesce({matches(text, '[0-9]++')} AND ({is_text_or_integer}), false)"
+    """True for a string of digits or an integer from 0 that fits 63 bits."""
+    has_digits = matches(f"CAST({value} AS STRING)", "[0-9]++")
+    return f"coalesce({_type_of(value)} IN ('STRING', 'BIGINT') AND {has_digits}, false)"
 
 
 def _by_table(value: Callable[[SourceTable], str]) -> str:
@@ -111,8 +115,10 @@ _IS_SOUND_ROW = (
     f"AND {_is_row_id('row._raw_row_id')} "
     f"AND size(map_filter(row, (name, value) -> name != '_raw_row_id' AND NOT {_is_text('value')})) = 0"
 )
+# Integers beyond 63 bits parse as decimals or doubles, just as 2.0 and 1e30 do.
+_HAS_DOUBTFUL_ID = f"exists(data, row -> {_type_of('row._raw_row_id')} RLIKE '^(DECIMAL|DOUBLE)')"
 _HAS_ALL_FIELDS = (
-    all_present(["stated_table", "stated_load_type", "extracted_at", "response_table", "has_more", "data"])
+    all_present(["stated_table", "stated_load_type", "extracted_at", "response_table", "has_more", "data_size"])
     + " AND stated_page >= 1 AND since >= 0 AND next_since >= 0 AND row_count >= 0"
 )
 
@@ -126,38 +132,62 @@ _FAULTS = {
         f'OR stated_page != page_number OR date_format(extracted_at, "{_RUN_ID_FORMAT}") != run_id '
         "OR date_format(extracted_at, 'yyyy-MM-dd') != extract_date"
     ),
-    "count_mismatch": "row_count != size(data)",
+    "count_mismatch": "row_count != data_size",
     "bad_cursor": "IF(row_count > 0, next_since <= since, next_since != since)",
     "empty_has_more": "has_more AND row_count = 0",
-    "row_drift": f"exists(data, row -> NOT coalesce({_IS_SOUND_ROW}, false))",
+    "row_drift": "has_drift",
 }
 
+# What the rules need to know about a body.
+_WRAPPER = {
+    **{name: _field(f"{part}.{field}", data_type) for name, (part, field, data_type) in WRAPPER_FIELDS.items()},
+    "has_wrapper": (
+        f"is_json AND {_is_object('document', '$[0].metadata')} AND {_is_object('document', '$[0].response')}"
+    ),
+    "data_size": "size(data)",
+    "has_drift": f"exists(data, row -> NOT coalesce({_IS_SOUND_ROW}, false))",
+}
+_EXTRACTED_AT = f"{ZONED_TIME('stated_time')} AS extracted_at"
+_LINEAGE = (
+    "source_s3_key",
+    "run_id AS source_run_id",
+    "load_type AS source_load_type",
+    "page_number AS source_page_number",
+    "since AS source_cursor_start",
+    "next_since AS source_cursor_end",
+    "extracted_at",
+)
 
-def _wrappers(objects: DataFrame) -> DataFrame:
-    """Each parsed object with its wrapper's fields."""
-    return _parsed(objects).selectExpr(
-        "*",
-        f"is_json AND {_is_object('document', '$[0].metadata')} "
-        f"AND {_is_object('document', '$[0].response')} AS has_wrapper",
-        f"{_field('metadata.table_name', 'STRING')} AS stated_table",
-        f"{_field('metadata.load_type', 'STRING')} AS stated_load_type",
-        f"{_field('metadata.page_number', 'BIGINT')} AS stated_page",
-        f"{ZONED_TIME(_field('metadata.extracted_at', 'STRING'))} AS extracted_at",
-        f"{_field('response.table_name', 'STRING')} AS response_table",
-        f"{_field('response.since', 'BIGINT')} AS since",
-        f"{_field('response.next_since', 'BIGINT')} AS next_since",
-        f"{_field('response.count', 'BIGINT')} AS row_count",
-        f"{_field('response.has_more', 'BOOLEAN')} AS has_more",
-        f"{_DATA} AS data",
+
+def _read(objects: DataFrame, reading: str, has_drift: str, exact: Callable[[DataType], Column]) -> DataFrame:
+    """Add ``reading``: the SQL's value, or the exact one for a page that is doubtful and so keeps ``doubtful_body``."""
+    is_doubtful = f"page_number IS NOT NULL AND (document IS NULL OR {has_drift} AND {_HAS_DOUBTFUL_ID})"
+    first = (
+        _parsed(objects)
+        .selectExpr("*", f"{evaluated_once(reading)} AS reading")
+        .withColumns(computed(doubtful_body=evaluated_once(f"IF({is_doubtful}, body, NULL)")))
+        .drop("body", "document", "data")
+    )
+    return first.withColumn("reading", F.coalesce(exact(first.schema.toNullable()["reading"].dataType), "reading"))
+
+
+def _judged(objects: DataFrame) -> DataFrame:
+    """Each object with its wrapper's fields and its first ``fault``."""
+    wrapper = "struct(" + ", ".join(f"{sql} AS {name}" for name, sql in _WRAPPER.items()) + ")"
+    return (
+        _read(objects, wrapper, "reading.has_drift", exact_wrapper)
+        .selectExpr("*", "reading.*")
+        .selectExpr("*", _EXTRACTED_AT)
+        .selectExpr("*", f"{evaluated_once(first_that_applies(_FAULTS))} AS fault")
     )
 
 
 def inspect_pages(objects: DataFrame) -> DataFrame:
     """One small header per object: its key's parts, its wrapper's figures, and its first ``fault``, if any.
 
-    Each body is parsed once, and no content makes this fail.
+    Only doubtful bodies are parsed more than once, and no content makes this fail.
     """
-    return _wrappers(objects).selectExpr(
+    return _judged(objects).selectExpr(
         "source_s3_key",
         "load_type",
         "run_id",
@@ -168,7 +198,8 @@ def inspect_pages(objects: DataFrame) -> DataFrame:
         "next_since",
         "row_count",
         "has_more",
-        f"{evaluated_once(first_that_applies(_FAULTS))} AS fault",
+        "doubtful_body IS NOT NULL AS is_reparsed",
+        "fault",
     )
 
 
@@ -180,49 +211,63 @@ def schema_drift(objects: DataFrame) -> DataFrame:
 
     has_right_type = f"IF(name = '_raw_row_id', {_is_row_id('value')}, {_is_text('value')})"
     mistyped = f"map_keys(map_filter(fields, (name, value) -> NOT {has_right_type}))"
-    drifts = ", ".join(
+    of_object = ", ".join(
         [
             labelled(f"array_except({_REQUIRED}, map_keys(fields))", "missing_column"),
             labelled(f"array_except(map_keys(fields), {_EXPECTED})", "unexpected_column"),
             labelled(f"array_intersect({mistyped}, {_EXPECTED})", "wrong_type"),
         ]
     )
-    not_object = labelled("array('__row__')", "not_object")
+    of_element = f"IF(fields IS NULL, {labelled("array('__row__')", 'not_object')}, concat({of_object}))"
+    drifts = f"flatten(transform(filter(data, row -> NOT coalesce({_IS_SOUND_ROW}, false)), fields -> {of_element}))"
     return (
-        _parsed(objects)
-        .selectExpr("*", f"IF(is_json AND page_number IS NOT NULL, {_DATA}, NULL) AS data")
-        .selectExpr("*", f"explode(filter(data, row -> NOT coalesce({_IS_SOUND_ROW}, false))) AS fields")
-        .selectExpr("source_s3_key", "table_name", f"inline(IF(fields IS NULL, {not_object}, concat({drifts})))")
+        _read(objects, drifts, "size(reading) > 0", exact_drifts)
+        .selectExpr("source_s3_key", "table_name", "inline(reading)")
         .groupBy("source_s3_key", "table_name", "column_name", "drift")
         .agg(*named(affected_rows="count(*)"))
     )
 
 
-def flatten(objects: DataFrame, table: SourceTable, validate: bool = True) -> DataFrame:
-    """The rows of one table's valid pages in staging's shape, with ``row_position`` and ``is_backfilled``.
+def _of_table(objects: DataFrame, table: SourceTable) -> DataFrame:
+    return objects.where(" OR ".join(f"startswith(source_s3_key, 'raw/{kind}/{table.name}/')" for kind in LOAD_TYPES))
 
-    Text is kept exactly. A row from before the source gained a column has null there and is backfilled.
-    Switch ``validate`` off for objects that are already known to be valid.
-    """
+
+def _variant_rows(objects: DataFrame, table: SourceTable, is_valid: str) -> DataFrame:
     columns = ("_raw_row_id", *table.source_columns)
     declared = ", ".join(f"{column}: {'VARIANT' if column in table.added_later else 'STRING'}" for column in columns)
-    is_valid = f"({first_that_applies(_FAULTS)}) IS NULL" if validate else "true"
     rows = f"IF({is_valid}, variant_get(document, '$[0].response.data', 'ARRAY<STRUCT<{declared}>>'), NULL)"
     is_backfilled = " OR ".join(f"row.{column} IS NULL" for column in table.added_later) or "false"
-    in_folder = " OR ".join(f"startswith(source_s3_key, 'raw/{kind}/{table.name}/')" for kind in LOAD_TYPES)
     return (
-        _wrappers(objects.where(in_folder))
+        _parsed(objects)
+        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in _WRAPPER.items()), _EXTRACTED_AT)
         .selectExpr("*", f"posexplode({rows}) AS (rows_before, row)")
         .selectExpr(
             "rows_before + 1 AS row_position",
             *(f"CAST(row.{column} AS STRING) AS {column}" for column in columns),
             f"{is_backfilled} AS is_backfilled",
-            "source_s3_key",
-            "run_id AS source_run_id",
-            "load_type AS source_load_type",
-            "page_number AS source_page_number",
-            "since AS source_cursor_start",
-            "next_since AS source_cursor_end",
-            "extracted_at",
+            *_LINEAGE,
         )
     )
+
+
+def flatten(objects: DataFrame, table: SourceTable) -> DataFrame:
+    """The rows of one table's valid pages in staging's shape, with ``row_position`` and ``is_backfilled``.
+
+    Text is kept exactly. A row from before the source gained a column has null there and is backfilled.
+    """
+    objects = _of_table(objects, table)
+    # To VARIANT every doubtful page looks faulty, so no page is read in both ways.
+    plain = _variant_rows(objects, table, f"({first_that_applies(_FAULTS)}) IS NULL")
+    doubtful = _parsed(objects).where(f"document IS NULL OR {_HAS_DOUBTFUL_ID}").select("source_s3_key", "body")
+    valid = _judged(doubtful).where("fault IS NULL").selectExpr(*_LINEAGE, "doubtful_body AS body")
+    return plain.unionByName(exact_rows(valid, table))
+
+
+def flatten_inspected(objects: DataFrame, valid: DataFrame, table: SourceTable) -> DataFrame:
+    """Like ``flatten``, for just the pages whose stored headers are in ``valid``. They aren't validated again."""
+    objects, valid = _of_table(objects, table), valid.where(f"table_name = '{table.name}'")
+    plain = _variant_rows(objects.join(valid.where("NOT is_reparsed"), "source_s3_key", "left_semi"), table, "true")
+    reparsed = valid.where("is_reparsed")
+    if reparsed.isEmpty():
+        return plain
+    return plain.unionByName(exact_rows(objects.join(reparsed, "source_s3_key").selectExpr(*_LINEAGE, "body"), table))

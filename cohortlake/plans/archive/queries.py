@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.catalog import ARCHIVE, ASSIGNMENTS, CAMPAIGNS, EXTRACT_RUNS, MANIFEST, WATERMARKS
 from cohortlake.plans.archive import runs
+from cohortlake.plans.archive.changes import archived_changes
 from cohortlake.plans.archive.loading import plan_load
 from cohortlake.plans.archive.pages import flatten, inspect_pages, of_load_type, schema_drift
+from cohortlake.plans.archive.replay import replay_audit
 from cohortlake.sources.folder import Folder
 from cohortlake.sources.scratch import materialize
 
@@ -58,3 +60,15 @@ def flatten_campaign_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(Folder(spark, data_dir)[ARCHIVE], CAMPAIGNS).select(
         "source_s3_key", "row_position", "_raw_row_id", *CAMPAIGNS.source_columns, "is_backfilled", "source_run_id"
     )
+
+
+def source_change_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables and columns that the source has gained or lost, and since which run."""
+    tables = Folder(spark, data_dir)
+    return archived_changes(tables[ARCHIVE], tables[EXTRACT_RUNS])
+
+
+def archive_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which loaded pages can still be replayed, and where staging and the archive differ in a row."""
+    tables = Folder(spark, data_dir)
+    return replay_audit(tables[ARCHIVE], tables)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from cohortlake.catalog import SCHEMAS, SOURCE_NAMES, SOURCE_TABLES, Tables
 from cohortlake.functions.expressions import quoted
 from cohortlake.session import configure
+from cohortlake.sources.files import Files
 
 
 class LazyTables(Mapping[str, DataFrame]):
@@ -64,6 +65,20 @@ def historical_only(staging: Tables) -> Tables:
     return LazyTables(names, lambda name: staging[name].where("source_load_type = 'historical'"))
 
 
+def as_source(staging: Tables) -> Tables:
+    """Staging without its lineage. It holds every row that the source ever sent, so it can stand in for the source."""
+    return {
+        table.name: staging[table.staging_name].select("_raw_row_id", *table.source_columns) for table in SOURCE_TABLES
+    }
+
+
+def all_tables(spark: SparkSession, path: str) -> Tables:
+    """Every ``<name>.parquet`` of a folder, with the schema that it really has."""
+    locations = Files(spark, path).matches(f"{path}/*.parquet")
+    found = {location.rpartition("/")[2].removesuffix(".parquet"): location for location in locations}
+    return LazyTables(found, lambda name: spark.read.option("mergeSchema", "true").parquet(found[name]))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of Python rows, such as a job's summary, as a local relation of known size."""
     struct = StructType.fromDDL(schema)

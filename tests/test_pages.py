@@ -2,8 +2,10 @@
 
 import json
 
+import pytest
+
 from cohortlake.catalog import ARCHIVE, CAMPAIGNS, PLANS, SCHEMAS
-from cohortlake.plans.archive.pages import flatten, inspect_pages, schema_drift
+from cohortlake.plans.archive.pages import flatten, flatten_inspected, inspect_pages, schema_drift
 from cohortlake.sources.folder import small_frame
 from tests.builders import page, source_row
 from tests.comparison import rows_of
@@ -34,6 +36,8 @@ BODIES = {
         body().replace('"count": 1', '"count": 5, "count": 1'),
         body([]),
         body([ROW | {"_raw_row_id": raw_row_id} for raw_row_id in (0, "007", 2**64 - 1)]),
+        body([ROW | {"_raw_row_id": 10**39}]),
+        body(metadata={"extra": "deep"}).replace('"deep"', "[" * 2000 + "]" * 2000),
     ],
     "bad_json": [
         "",
@@ -73,6 +77,7 @@ BODIES = {
     "row_drift": [
         *(body([ROW, ROW | {"_raw_row_id": raw_row_id}]) for raw_row_id in (-1, 2.0, True, None, "", "7\n", [7], 1e30)),
         *(body([ROW, ROW | {"plan_id": value}]) for value in (1, False, [], {})),
+        body([ROW | {"_raw_row_id": "wide"}]).replace('"wide"', "10000000000000000000.0"),
         body([ROW, None]),
         body([None]),
         body([ROW | {"\ud800": 1, "\ud801": 2}]),
@@ -85,10 +90,19 @@ BODIES = {
 }
 
 
-def test_each_body_gets_its_first_fault(spark):
+def beyond_variant(text):
+    """The same body with a harmless field whose number is too long for Spark's parser."""
+    return text.replace('"metadata"', f'"padding": {"9" * 5000}, "metadata"', 1)
+
+
+BOTH_PARSERS = pytest.mark.parametrize("rewrite", [str, beyond_variant])
+
+
+@BOTH_PARSERS
+def test_each_body_gets_its_first_fault(spark, rewrite):
     key, _ = page(PLANS, [])
     for fault, bodies in BODIES.items():
-        objects = small_frame(spark, [(key, text) for text in bodies], SCHEMAS[ARCHIVE])
+        objects = small_frame(spark, [(key, rewrite(text)) for text in bodies], SCHEMAS[ARCHIVE])
         assert rows_of(inspect_pages(objects), "fault") == [(fault,)] * len(bodies)
 
 
@@ -106,7 +120,8 @@ def test_keys_must_match_in_full_and_strays_still_belong_to_their_table(spark):
     assert dict(rows_of(headers.where("fault = 'bad_key'"), "source_s3_key", "table_name")) == owners
 
 
-def test_drift_is_named_and_counted_whatever_else_is_wrong(spark):
+@BOTH_PARSERS
+def test_drift_is_named_and_counted_whatever_else_is_wrong(spark, rewrite):
     rows = [
         ROW,
         "withheld",
@@ -114,7 +129,7 @@ def test_drift_is_named_and_counted_whatever_else_is_wrong(spark):
         without(ROW, "plan_id") | {"tier": None},
         *[ROW | {"plan_id": 1, "_raw_row_id": None}] * 2,
     ]
-    objects = small_frame(spark, [(page(PLANS, [])[0], body(rows, count=0))], SCHEMAS[ARCHIVE])
+    objects = small_frame(spark, [(page(PLANS, [])[0], rewrite(body(rows, count=0)))], SCHEMAS[ARCHIVE])
     assert rows_of(schema_drift(objects), "column_name", "drift", "affected_rows") == [
         ("__row__", "not_object", 2),
         ("_raw_row_id", "wrong_type", 2),
@@ -124,16 +139,27 @@ def test_drift_is_named_and_counted_whatever_else_is_wrong(spark):
     ]
 
 
-def test_flattening_keeps_text_and_tells_an_absent_column_from_null(spark):
+@BOTH_PARSERS
+def test_flattening_keeps_text_and_tells_an_absent_column_from_null(spark, rewrite):
     name = ' "Ünï"\t\n\\ 🎵 '
     new = source_row(CAMPAIGNS, "007", campaign_name=name)
     key, document = page(
         CAMPAIGNS, [new, without(new, "primary_conversion_event") | {"_raw_row_id": 8, "campaign_name": ""}]
     )
-    rows = flatten(small_frame(spark, [(key, json.dumps(document))], SCHEMAS[ARCHIVE]), CAMPAIGNS)
+    rows = flatten(small_frame(spark, [(key, rewrite(json.dumps(document)))], SCHEMAS[ARCHIVE]), CAMPAIGNS)
     assert rows_of(
         rows, "row_position", "_raw_row_id", "campaign_name", "primary_conversion_event", "is_backfilled"
     ) == [
         (1, "007", name, None, False),
         (2, "8", "", None, True),
     ]
+
+
+def test_a_page_with_a_huge_value_and_a_huge_id_is_valid_and_flattens(spark):
+    rows = [ROW | {"plan_name": "x" * 21_000_000}, ROW | {"_raw_row_id": 10**39}]
+    objects = small_frame(spark, [(page(PLANS, [])[0], body(rows))], SCHEMAS[ARCHIVE])
+    headers = inspect_pages(objects)
+    assert rows_of(headers, "fault") == [(None,)] and schema_drift(objects).isEmpty()
+    for flat in (flatten(objects, PLANS), flatten_inspected(objects, headers, PLANS)):
+        found = rows_of(flat, "row_position", "_raw_row_id", "length(plan_name)", "source_cursor_end")
+        assert found == [(1, "7", 21_000_000, 2), (2, str(10**39), None, 2)]
