@@ -11,9 +11,9 @@ from cohortlake.functions.calendar import days_between, month_of
 from cohortlake.functions.expressions import named, quoted
 from cohortlake.operators.joins import lookup
 from cohortlake.plans.estimates.regression import fit
-from cohortlake.plans.reporting.campaigns import ARMS, window_is_final
+from cohortlake.plans.reporting.campaigns import ARMS
 from cohortlake.plans.reporting.cutoff import Cutoff
-from cohortlake.plans.reporting.outcomes import CONVERSION_DAYS
+from cohortlake.plans.reporting.outcomes import CONVERSION_DAYS, window_is_final
 from cohortlake.sources.scratch import materialize
 
 HELD_OUT_MONTHS = 3
@@ -122,8 +122,9 @@ def lifetime_value(cohort: DataFrame, contribution: DataFrame, cutoff: Cutoff) -
     training, held_out = _split(examples, "paid_cohort_month", HELD_OUT_MONTHS)
 
     # One group account can outweigh a whole segment, so the top and bottom percent are clipped for training.
-    # Labels are rounded to whole units for that, which bounds what the exact percentile has to hold.
-    ((limits,),) = training.selectExpr("percentile(round(first_year_contribution), array(0.01, 0.99))").collect()
+    # Labels are rounded to steps of 1% for that, so the exact percentile holds some thousands of values at most.
+    rounded = "sign(first_year_contribution) * expm1(round(log1p(abs(first_year_contribution)), 2))"
+    ((limits,),) = training.selectExpr(f"percentile({rounded}, array(0.01, 0.99))").collect()
     low, high = (round(limit) for limit in limits or (0, 0))
     model = fit(training, f"least(greatest(first_year_contribution, {low - 1}), {high + 1})", predictors, "gaussian")
     return model.predict(held_out, "predicted_contribution").select(

@@ -17,9 +17,9 @@ from cohortlake.functions.amounts import in_cents, ratio
 from cohortlake.functions.expressions import named
 from cohortlake.operators.joins import lookup
 from cohortlake.operators.sizing import spread
-from cohortlake.plans.reporting.campaigns import ARMS, lift, window_is_final
+from cohortlake.plans.reporting.campaigns import ARMS, lift
 from cohortlake.plans.reporting.cutoff import Cutoff
-from cohortlake.plans.reporting.outcomes import VALUE_DAYS
+from cohortlake.plans.reporting.outcomes import VALUE_DAYS, window_is_final
 from cohortlake.sources.scratch import materialize
 
 RESAMPLES = 4000

@@ -8,8 +8,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from cohortlake.functions.expressions import named
@@ -18,9 +20,6 @@ from cohortlake.sources.scratch import materialize
 # Each effect is pulled towards 0 as if this many further examples had shown none.
 PRIOR_EXAMPLES = 20
 
-# Spark's solver takes this many effects at most. Rarer values get none and fall to the baseline.
-MAX_EFFECTS = 4096
-
 
 def _terms(predictors: Mapping[str, str]) -> str:
     """Each predictor's value as a word like ``plan=2``; null is a value too."""
@@ -41,11 +40,15 @@ class Regression:
         if self.stages is None:
             return rows.selectExpr("*", f"double('{self.baseline}') AS {name}")
         scored = self.stages.transform(rows.selectExpr("*", _terms(self.predictors)))
-        return scored.selectExpr(*rows.columns, f"prediction AS {name}")
+        prediction = vector_to_array(scored.probability)[1] if "probability" in scored.columns else scored.prediction
+        return scored.select(*rows.columns, prediction.alias(name))
 
 
 def fit(examples: DataFrame, label: str, predictors: Mapping[str, str], family: str) -> Regression:
-    """Fit a ``binomial`` or ``gaussian`` model. ``label`` is an exact number, so that its sums are repeatable."""
+    """Fit a ``binomial`` or ``gaussian`` model. ``label`` is an exact number, so that its sums are repeatable.
+
+    Every predictor value gets its own effect. L-BFGS keeps only a few vectors of that length.
+    """
     cells = materialize(
         examples.selectExpr(_terms(predictors), f"{label} AS label")
         .groupBy("_terms")
@@ -60,9 +63,12 @@ def fit(examples: DataFrame, label: str, predictors: Mapping[str, str], family:
 
     # A value that all examples share would only repeat the intercept.
     usage = cells.selectExpr("explode(_terms) AS term", "weight").groupBy("term").agg(*named(uses="sum(weight)"))
-    common = usage.where(f"uses < {overall.size}").orderBy(["uses", "term"], ascending=False).limit(MAX_EFFECTS)
-    encoder = CountVectorizerModel.from_vocabulary([row.term for row in common.collect()], "_terms", "features")
-    solver = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=PRIOR_EXAMPLES / overall.size, tol=1e-8, maxIter=50
-    )
+    terms = sorted(row.term for row in usage.where(f"uses < {overall.size}").collect())
+    encoder = CountVectorizerModel.from_vocabulary(terms, "_terms", "features")
+    settings = {"weightCol": "weight", "regParam": PRIOR_EXAMPLES / overall.size, "tol": 1e-8}
+    if family == "binomial":
+        outcomes = "stack(2, 1D, total, 0D, weight - total) AS (label, weight)"
+        solver, cells = LogisticRegression(**settings), cells.selectExpr("_terms", outcomes).where("weight > 0")
+    else:
+        solver = LinearRegression(solver="l-bfgs", **settings)
     return Regression(predictors, overall.mean, PipelineModel([encoder, solver.fit(encoder.transform(cells))]))

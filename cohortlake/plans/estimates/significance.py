@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from cohortlake.catalog import UNKNOWN_CAMPAIGN_ID
 from cohortlake.functions.amounts import ratio
 from cohortlake.functions.expressions import named
-from cohortlake.plans.reporting.campaigns import ARMS, lift, window_is_final
+from cohortlake.plans.reporting.campaigns import ARMS, lift
 from cohortlake.plans.reporting.cutoff import Cutoff
-from cohortlake.plans.reporting.outcomes import CONVERSION_DAYS
+from cohortlake.plans.reporting.outcomes import CONVERSION_DAYS, window_is_final
 
 # Two-sided normal quantiles: 95% for the interval, 99.9% before a split is called off target.
 INTERVAL_Z = 1.96

@@ -175,3 +175,10 @@ def test_regression_scores_unseen_values_and_falls_back_to_the_mean(spark):
 
     assert predictions(examples) == pytest.approx([5, 1, 3, 3], abs=0.05)
     assert predictions(examples.where("kind = 'low'")) == [1.0] * 4
+
+
+@pytest.mark.parametrize("family", ["gaussian", "binomial"])
+def test_each_of_thousands_of_predictor_values_gets_its_own_effect(spark, family):
+    examples = spark.range(50_000).selectExpr("id % 5000 AS kind", "id % 2 AS outcome")
+    predicted = fit(examples, "outcome", {"kind": "kind"}, family).predict(examples.where("id < 5000"), "value")
+    assert rows_of(predicted, "count_if(abs(value - outcome) < 0.4)") == [(5_000,)]
