@@ -61,7 +61,8 @@ def _add_steps(name: str, is_historical: bool, steps: dict[str, str]) -> str:
     if step in steps:
         return step
     if name in _statements():
-        steps[step] = re.sub(r"\b((?:FROM|JOIN)\s+)(historical\.)?(\w+)", use, _expand(_statements()[name]))
+        sql = re.sub(r"\b((?:FROM|JOIN)\s+)(historical\.)?(\w+)", use, _expand(_statements()[name]))
+        steps[step] = re.sub(r"\b\w+(?=\.[\w*])", lambda owner: _add_steps(owner[0], is_historical, steps), sql)
     elif is_historical and name.startswith("stg_"):
         steps[step] = f"SELECT * FROM {name} WHERE source_load_type = 'historical'\n"
     return step if step in steps else name

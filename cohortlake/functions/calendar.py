@@ -28,6 +28,12 @@ def months_from(first: str, last: str) -> str:
     return f"IF({first} <= {last}, sequence({first}, {last}, INTERVAL 1 MONTH), NULL)"
 
 
+def whole_months_between(start: str, end: str) -> str:
+    """The number of the last monthly anniversary of ``start`` at or before ``end``; negative before the start."""
+    months = f"((year({end}) - year({start})) * 12 + month({end}) - month({start}))"
+    return f"({months} - int(timestampadd(MONTH, {months}, {start}) > {end}))"
+
+
 def micros_between(start: str, end: str) -> str:
     """Microseconds from one date or timestamp to another."""
     return f"(unix_micros(CAST({end} AS TIMESTAMP)) - unix_micros(CAST({start} AS TIMESTAMP)))"

@@ -46,9 +46,7 @@ def acquisition_value_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """New paying customers next to realized contribution: in total, by year and by month."""
     reporting = Reporting.of_folder(spark, data_dir)
     levels = {"total": [], "year": ["calendar_year"], "month": ["calendar_year", "month_start"]}
-    return measures.acquisition_and_value(
-        *reporting.several("new_paid_customers_monthly", "customer_value_report"), levels
-    )
+    return measures.acquisition_and_value(*reporting.several("customer_paid_cohort", "customer_value_report"), levels)
 
 
 def campaign_delivery_measures(spark: SparkSession, data_dir: str) -> DataFrame:

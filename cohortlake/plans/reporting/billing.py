@@ -16,8 +16,8 @@ RECOVERY_DAYS = 7
 _ATTEMPT_ORDER = ("attempted_at IS NULL", "attempted_at", "attempt_number IS NULL", "attempt_number", "payment_id")
 
 
-def _episodes(payments: DataFrame, *carried: str) -> DataFrame:
-    """One row per period and episode, failed or not, with the smallest value of each ``carried`` column."""
+def numbered_attempts(payments: DataFrame, *carried: str) -> DataFrame:
+    """Each charge attempt of a period with its ``billing_episode_number``, which is 0 before the first episode."""
     attempts = payments.where(f"{IS_CHARGE} AND subscription_period_id IS NOT NULL").selectExpr(
         "subscription_period_id",
         "payment_id",
@@ -38,10 +38,15 @@ def _episodes(payments: DataFrame, *carried: str) -> DataFrame:
         has_failed=nearest("IF(failed OR starts, failed, NULL)"),
         last_success=nearest("IF(succeeded OR starts, struct(IF(succeeded, attempted_at, NULL) AS at), NULL)"),
     )
+    return sequenced.selectExpr("*", "coalesce(earlier_starts, 0) + CAST(starts AS INT) AS billing_episode_number")
+
+
+def _episodes(payments: DataFrame, *carried: str) -> DataFrame:
+    """One row per period and episode, failed or not, with the smallest value of each ``carried`` column."""
     # A success recovers a failure that came before it, and also one that sorts after it at the same instant.
     recovers = "NOT starts AND (succeeded AND has_failed OR failed AND last_success.at = attempted_at)"
     return (
-        sequenced.selectExpr("*", "coalesce(earlier_starts, 0) + CAST(starts AS INT) AS billing_episode_number")
+        numbered_attempts(payments, *carried)
         .where("billing_episode_number > 0")
         .groupBy("subscription_period_id", "billing_episode_number")
         .agg(

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 
 from cohortlake.catalog import CAMPAIGN_DAYS, DELIVERY_FIGURES, UNKNOWN_CAMPAIGN_ID
 from cohortlake.functions.amounts import as_money, ratio
-from cohortlake.functions.calendar import quarter_start
-from cohortlake.functions.expressions import named
+from cohortlake.functions.expressions import first_that_applies, named
 from cohortlake.plans.reporting.cutoff import Cutoff
-from cohortlake.plans.reporting.outcomes import CONVERSION_DAYS, VALUE_DAYS
+from cohortlake.plans.reporting.outcomes import CONVERSION_DAYS, VALUE_DAYS, WINDOW_FACTS, window_facts
 
 ARMS = ("treatment", "holdout")
 DESCRIPTION = ("campaign_name", "channel", "objective", "primary_conversion_event")
@@ -22,6 +21,10 @@ VALUE_COMPONENTS = {
     "contribution_90d": "realized_contribution_90d",
 }
 
+_ARM = ("campaign_id", "measurement_window_id", "assignment_arm")
+# The bands of the time from assignment to conversion, and the day with which each has ended.
+_LAG_ENDS = {"converted_before": 0, "converted_0_30": 30, "converted_30_60": 60, "converted_60_90": 90}
+
 
 def described_days(campaign_days: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each campaign day with its campaign's description."""
@@ -43,11 +46,6 @@ def daily_performance(campaign_days: DataFrame, campaigns: DataFrame, cutoff: Cu
     )
 
 
-def window_is_final(days: int, cutoff: Cutoff) -> str:
-    """True once even an assignment at the very end of its quarter has been watched for ``days``."""
-    return f"date_add(add_months({quarter_start('measurement_window_id')}, 3), {days - 1}) <= {cutoff.day}"
-
-
 def experiment_arms(outcomes: DataFrame, campaigns: DataFrame, cutoff: Cutoff) -> DataFrame:
     """One row per known campaign, window and arm. People stay in their arm whether or not they were exposed."""
     figures = {
@@ -63,7 +61,7 @@ def experiment_arms(outcomes: DataFrame, campaigns: DataFrame, cutoff: Cutoff) -
     }
     return (
         outcomes.where(f"campaign_id != {UNKNOWN_CAMPAIGN_ID}")
-        .groupBy("campaign_id", "measurement_window_id", "assignment_arm")
+        .groupBy(*_ARM)
         .agg(*named(**figures))
         .join(campaigns.select("campaign_id", *DESCRIPTION), "campaign_id", "left")
         .selectExpr(
@@ -71,10 +69,7 @@ def experiment_arms(outcomes: DataFrame, campaigns: DataFrame, cutoff: Cutoff) -
             *DESCRIPTION,
             "measurement_window_id",
             "assignment_arm",
-            f"{quarter_start('measurement_window_id')} AS measurement_window_start",
-            "add_months(measurement_window_start, 3) AS measurement_window_end_exclusive",
-            f"{window_is_final(CONVERSION_DAYS, cutoff)} AS is_measurement_window_final_30d",
-            f"{window_is_final(VALUE_DAYS, cutoff)} AS is_measurement_window_final_90d",
+            *window_facts(cutoff),
             *figures,
             f"{ratio('conversions_30d', 'mature_conversion_assignments')} AS conversion_rate_30d",
             f"{ratio('effective_net_revenue_90d', 'mature_value_assignments')} AS mean_effective_net_revenue_90d",
@@ -113,15 +108,7 @@ def incremental_performance(arms: DataFrame, campaign_days: DataFrame) -> DataFr
         for arm in ARMS
         for name, column in group.items()
     }
-    window = (
-        "campaign_id",
-        *DESCRIPTION,
-        "measurement_window_id",
-        "measurement_window_start",
-        "measurement_window_end_exclusive",
-        "is_measurement_window_final_30d",
-        "is_measurement_window_final_90d",
-    )
+    window = ("campaign_id", *DESCRIPTION, "measurement_window_id", *WINDOW_FACTS)
     spend = campaign_days.groupBy("campaign_id", *named(measurement_window_start="trunc(metric_date, 'QUARTER')")).agg(
         *named(spend=as_money("sum(spend)"), missing_spend_days="count_if(spend IS NULL)")
     )
@@ -153,3 +140,24 @@ def incremental_performance(arms: DataFrame, campaign_days: DataFrame) -> DataFr
             f"{ratio(f'{contribution} - spend', known_spend)} AS incremental_roi_90d",
         )
     )
+
+
+def conversion_horizon(outcomes: DataFrame) -> DataFrame:
+    """Per arm of a window that is final at 90 days: when people convert, and how much of that 30 days capture."""
+    lag_bands = first_that_applies(
+        {
+            "immature": "NOT is_value_outcome_mature",
+            **{name: f"conversion_timestamp < assigned_at + INTERVAL {days} DAYS" for name, days in _LAG_ENDS.items()},
+            "not_converted_90d": "true",
+        }
+    )
+    counts = {name: f"count_if(band = '{name}')" for name in ("immature", *_LAG_ENDS, "not_converted_90d")}
+    within_90_days = "converted_0_30 + converted_30_60 + converted_60_90"
+    return (
+        outcomes.where(f"campaign_id != {UNKNOWN_CAMPAIGN_ID} AND assigned_at IS NOT NULL")
+        .where("is_measurement_window_final_90d")
+        .selectExpr("*", f"{lag_bands} AS band")
+        .groupBy(*_ARM, "measurement_window_start", "measurement_window_end_exclusive")
+        .agg(*named(assignments="count(*)", **counts))
+        .selectExpr("*", f"{ratio('converted_0_30', within_90_days)} AS captured_share")
+    )

@@ -22,6 +22,9 @@ ATTRIBUTION = {
     "first_campaign_id": f"coalesce(first_campaign_id, {UNKNOWN_CAMPAIGN_ID})",
 }
 
+# What the published monthly state repeats of each customer, to group by.
+STATE_ATTRIBUTES = ("first_paid_at", "initial_paid_plan_id", *SEGMENTS)
+
 # Tenure bands and the first month number of each.
 TENURE_BANDS = {"0-2 months": 0, "3-5 months": 3, "6-11 months": 6, "12+ months": 12}
 
@@ -40,9 +43,9 @@ def paid_cohort(periods: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def new_paid_customers(cohort: DataFrame) -> DataFrame:
-    """First-time payers by month, acquisition channel, first campaign and first plan."""
-    groups = cohort.groupBy(*named(month_start="paid_cohort_month", **ATTRIBUTION), "initial_paid_plan_id")
+def new_paid_customers(cohort: DataFrame, *also_by: str) -> DataFrame:
+    """First-time payers by month, acquisition channel, first campaign, first plan and any further attributes."""
+    groups = cohort.groupBy(*named(month_start="paid_cohort_month", **ATTRIBUTION), "initial_paid_plan_id", *also_by)
     return groups.agg(*named(new_paid_customers="count(*)"))
 
 
@@ -140,8 +143,8 @@ def _period_months(periods: DataFrame, cutoff: Cutoff) -> DataFrame:
 
 
 def monthly_state(cohort: DataFrame, periods: DataFrame, reactivations: DataFrame, cutoff: Cutoff) -> DataFrame:
-    """One row per paying customer and month from their cohort month through the cutoff's, with their segments."""
-    attributes = ("paid_cohort_month", *SEGMENTS)
+    """One row per paying customer and month from their cohort month through the cutoff's, with their attributes."""
+    attributes = ("paid_cohort_month", *STATE_ATTRIBUTES)
     calendar = cohort.selectExpr(
         "customer_id", f"explode({months_from('paid_cohort_month', cutoff.month)}) AS month_start", *attributes
     )
@@ -182,7 +185,7 @@ def monthly_state(cohort: DataFrame, periods: DataFrame, reactivations: DataFram
         f"{cutoff.completes('month_start')} AS is_complete_month",
         f"{tenure} AS paid_tenure_month_number",
         f"{band} AS paid_tenure_band",
-        *SEGMENTS,
+        *STATE_ATTRIBUTES,
     )
 
 

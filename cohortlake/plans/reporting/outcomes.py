@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from cohortlake.catalog import ASSIGNMENTS, CAMPAIGNS, CUSTOMERS
 from cohortlake.functions.amounts import from_cents, in_cents, rounded_quotient
-from cohortlake.functions.calendar import TICKS_PER_MONTH, month_clock
+from cohortlake.functions.calendar import TICKS_PER_MONTH, month_clock, quarter_start
 from cohortlake.functions.expressions import named
-from cohortlake.operators.joins import lookup, stack
+from cohortlake.operators.joins import lookup_optional, stack
 from cohortlake.operators.ordered import running_min, running_sum, with_following
 from cohortlake.operators.ranking import first_per_key
 from cohortlake.plans.model.tables import Model
@@ -21,6 +21,12 @@ from cohortlake.plans.reporting.value import served_periods, settled_payments
 
 CONVERSION_DAYS = 30
 VALUE_DAYS = 90
+WINDOW_FACTS = (
+    "measurement_window_start",
+    "measurement_window_end_exclusive",
+    "is_measurement_window_final_30d",
+    "is_measurement_window_final_90d",
+)
 
 _CONVERSION_ENDS = f"assigned_at + INTERVAL {CONVERSION_DAYS} DAYS"
 _VALUE_ENDS = f"assigned_at + INTERVAL {VALUE_DAYS} DAYS"
@@ -31,6 +37,19 @@ _TIMELINE_ORDER = ("at", "assignment_id IS NULL", "tiebreak")
 _NEXT_PAID_START = running_min("IF(starts_paying, at, NULL)")
 
 
+def window_is_final(days: int, cutoff: Cutoff) -> str:
+    """True once even an assignment at the very end of its quarter has been watched for ``days``."""
+    return f"date_add(add_months({quarter_start('measurement_window_id')}, 3), {days - 1}) <= {cutoff.day}"
+
+
+def window_facts(cutoff: Cutoff) -> list[str]:
+    """The columns ``WINDOW_FACTS``, which follow from ``measurement_window_id``."""
+    start = quarter_start("measurement_window_id")
+    finality = (window_is_final(days, cutoff) for days in (CONVERSION_DAYS, VALUE_DAYS))
+    facts = (start, f"add_months({start}, 3)", *finality)
+    return [f"{fact} AS {name}" for name, fact in zip(WINDOW_FACTS, facts, strict=True)]
+
+
 def linked_assignments(model: Model) -> DataFrame:
     """Every assignment with its campaign's conversion event and the customer that it belongs to.
 
@@ -51,7 +70,7 @@ def linked_assignments(model: Model) -> DataFrame:
         ["prospect_key"],
         "signup_timestamp NULLS LAST, customer_id",
     ).withColumnRenamed("customer_id", "registered_as")
-    return lookup(assignments, prospects, "prospect_key").selectExpr(
+    return lookup_optional(assignments, prospects, "prospect_key", "assignment_id").selectExpr(
         *_DESCRIPTION,
         "first_exposed_at IS NOT NULL AS was_exposed",
         "coalesce(customer_id, registered_as) AS customer_id",
@@ -127,10 +146,21 @@ def _money_events(payments: DataFrame, periods: DataFrame, cutoff: Cutoff) -> Da
 def assignment_outcomes(linked: DataFrame, payments: DataFrame, periods: DataFrame, cutoff: Cutoff) -> DataFrame:
     """One row per assignment: its conversion, and revenue, cost and contribution of the next 90 days."""
     has_timeline = "customer_id IS NOT NULL AND assigned_at IS NOT NULL"
-    window_ends = linked.where(has_timeline).selectExpr(
-        "*",
-        "xxhash64(assignment_id) AS tiebreak",
-        f"stack(2, assigned_at, 1, {_VALUE_ENDS}, -1) AS (at, sign)",
+    is_mature = f"{_VALUE_ENDS} <= {cutoff.instant}"
+    # Only the opening point describes its assignment, and only a mature window needs a closing one.
+    details = [column for column in linked.columns if column not in ("assignment_id", "customer_id")]
+    window_ends = (
+        linked.where(has_timeline)
+        .selectExpr("*", f"stack(2, assigned_at, 1, {_VALUE_ENDS}, -1) AS (at, sign)")
+        .where(f"sign = 1 OR {is_mature}")
+        .selectExpr(
+            "assignment_id",
+            "customer_id",
+            "at",
+            "sign",
+            "xxhash64(assignment_id) AS tiebreak",
+            *(f"IF(sign = 1, {column}, NULL) AS {column}" for column in details),
+        )
     )
     timeline = with_following(
         stack([window_ends, _paid_starts(periods), _money_events(payments, periods, cutoff)]),
@@ -146,9 +176,10 @@ def assignment_outcomes(linked: DataFrame, payments: DataFrame, periods: DataFra
     later_cost = f"weighted_changes - rate * {month_clock('at')}"
     measured = (
         timeline.where("assignment_id IS NOT NULL")
-        .groupBy(*linked.columns)
+        .groupBy("tiebreak", "assignment_id", "customer_id")
         .agg(
             *named(
+                **{column: f"max({column})" for column in details},
                 next_paid_at="min(next_paid_at)",
                 cents="sum(sign * later_cents)",
                 imputed="sum(sign * later_imputed)",
@@ -156,13 +187,14 @@ def assignment_outcomes(linked: DataFrame, payments: DataFrame, periods: DataFra
             )
         )
     )
-    is_mature = f"{_VALUE_ENDS} <= {cutoff.instant}"
     revenue = "coalesce(cents, 0)"
     cost = f"coalesce({rounded_quotient('cent_ticks', str(TICKS_PER_MONTH))}, 0)"
     return _with_conversion(stack([measured, linked.where(f"NOT ({has_timeline})")]), cutoff).selectExpr(
         *_DESCRIPTION,
+        *window_facts(cutoff),
         "customer_id",
         "was_exposed",
+        "conversion_timestamp",
         "converted_within_30_days",
         "is_conversion_outcome_mature",
         f"{is_mature} AS is_value_outcome_mature",

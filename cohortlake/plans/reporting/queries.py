@@ -3,13 +3,24 @@
 Some published datasets also carry descriptive columns to group by, which these queries leave out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlake.catalog import SEGMENTS
-from cohortlake.plans.reporting import lifecycle, reconcile, revenue, value
-from cohortlake.plans.reporting.campaigns import ARMS, DESCRIPTION, VALUE_COMPONENTS
+from cohortlake.catalog import PAYMENTS, SEGMENTS
+from cohortlake.concurrency import together
+from cohortlake.plans.model.conform import best_deliveries, typed_deliveries
+from cohortlake.plans.model.tables import StagedModel
+from cohortlake.plans.reporting import lifecycle, payments, reconcile, revenue, value
+from cohortlake.plans.reporting.campaigns import ARMS, DESCRIPTION, VALUE_COMPONENTS, conversion_horizon
 from cohortlake.plans.reporting.datasets import HELPERS, Reporting
+from cohortlake.plans.reporting.funnel import signup_funnel
+from cohortlake.plans.reporting.outcomes import WINDOW_FACTS
 from cohortlake.plans.reporting.periods import plan_terms
+from cohortlake.plans.reporting.restatements import RESTATED, restatements
+from cohortlake.sources.folder import Folder, historical_only
+from cohortlake.sources.scratch import scratch_path
+from cohortlake.sources.store import Store
 
 
 def reporting_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +57,7 @@ def reactivation_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_monthly_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paying customer month by month: opening and closing plan, churn, plan changes, returns, tenure."""
-    return Reporting.of_folder(spark, data_dir).customer_monthly_state.drop(*SEGMENTS)
+    return Reporting.of_folder(spark, data_dir).customer_monthly_state.drop(*lifecycle.STATE_ATTRIBUTES)
 
 
 def monthly_paid_movement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +123,7 @@ def assignment_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_assignment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each assignment's conversion, and its customer's revenue, cost and contribution over 90 days."""
-    return Reporting.of_folder(spark, data_dir).campaign_assignment_outcomes
+    return Reporting.of_folder(spark, data_dir).campaign_assignment_outcomes.drop("conversion_timestamp", *WINDOW_FACTS)
 
 
 def campaign_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +162,39 @@ def report_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_helper_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's additive totals next to those of its detail, exposing rows lost or multiplied."""
     return reconcile.detail_reconciliation(Reporting.of_folder(spark, data_dir, stored=["periods", *reconcile.DETAILS]))
+
+
+def signup_to_paid_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each registration cohort that has begun to pay by each monthly anniversary."""
+    return signup_funnel(*Reporting.of_folder(spark, data_dir, stored=()).several("customers", "periods", "cutoff"))
+
+
+def conversion_horizon_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people convert before assignment, within 30 days or only later, from the published outcomes."""
+    name, store = "campaign_assignment_outcomes", Store(spark, scratch_path(spark, "reporting"))
+    with store.latest().draft() as draft:
+        draft.replace(name, Reporting.of_folder(spark, data_dir)[name])
+        return conversion_horizon(draft.commit()[name])
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged payment on its way into revenue and into billing episodes, and why each is left out."""
+    reporting = Reporting.of_folder(spark, data_dir, stored=["payments"])
+    return payments.reconcile_payments(reporting.model.tables[PAYMENTS.staging_name], reporting.payments)
+
+
+def billing_cycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months of paid service that were never billed, never paid for, paid once or charged repeatedly."""
+    reporting = Reporting.of_folder(spark, data_dir)
+    periods, cutoff = reporting.several("periods", "cutoff")
+    attempts = best_deliveries(typed_deliveries(reporting.model.tables[PAYMENTS.staging_name], PAYMENTS), PAYMENTS)
+    return payments.billing_cycles(periods, attempts, cutoff)
+
+
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How later deliveries changed the months that the reports of the historical load called complete."""
+    folder = Folder(spark, data_dir)
+    models = (StagedModel(spark, historical_only(folder)), StagedModel(spark, folder))
+    publications = [Reporting(model, stored=["periods"]) for model in models]
+    together(spark, *(partial(publication.several, *RESTATED) for publication in publications))
+    return restatements(*publications)

@@ -7,45 +7,42 @@ from cohortlake.functions.expressions import first_that_applies, named
 
 # What a customer's change of price counts as, first match first.
 _MOVEMENTS = {
-    "new": "NOT has_paid_before",
+    "new": "month_start = paid_cohort_month",
     "reactivated": "NOT was_paying",
     "churned": "NOT is_closing_paid_customer",
-    "expansion": "cents > cents_before",
+    "unpriced": "price IS NULL OR price_before IS NULL",
+    "expansion": "price > price_before",
     "contraction": "true",
 }
 
 
 def recurring_revenue_bridge(monthly_state: DataFrame, plans: DataFrame) -> DataFrame:
-    """Per month: the list prices of last month's closing payers, five signed movements, and this month's.
+    """Per month: the list prices of last month's closing payers, six signed movements, and this month's.
 
-    The movements add up to the difference exactly. A plan without a readable price counts as 0.
+    The movements add up to the difference exactly. A customer is new only in their cohort month. A plan without
+    a readable price adds nothing to revenue; moves onto and off it stand apart, and don't count for retention.
     """
     prices = plans.selectExpr("plan_id AS closing_plan_id", f"{in_cents('monthly_price')} AS price")
     # A customer has one row per month, which bounds these windows.
-    by_month = "PARTITION BY customer_id ORDER BY month_start"
-    earlier = f"{by_month} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    by_month = "OVER (PARTITION BY customer_id ORDER BY month_start)"
     customers = monthly_state.join(prices, "closing_plan_id", "left").selectExpr(
-        "month_start",
-        "is_complete_month",
-        "is_closing_paid_customer",
-        "coalesce(price, 0) AS cents",
-        f"coalesce(lag(price) OVER ({by_month}), 0) AS cents_before",
-        f"lag(is_closing_paid_customer, 1, false) OVER ({by_month}) AS was_paying",
-        f"count_if(is_closing_paid_customer) OVER ({earlier}) > 0 AS has_paid_before",
+        "*",
+        f"lag(price) {by_month} AS price_before",
+        f"lag(is_closing_paid_customer, 1, false) {by_month} AS was_paying",
     )
-    movements = {
-        f"{movement}_revenue": from_cents(total(f"IF(movement = '{movement}', cents - cents_before, 0)"))
-        for movement in _MOVEMENTS
-    }
+    change = "coalesce(price, 0) - coalesce(price_before, 0)"
+    movements = {f"{name}_revenue": from_cents(total(f"IF(movement = '{name}', {change}, 0)")) for name in _MOVEMENTS}
+    is_comparable = "was_paying AND movement != 'unpriced'"
+    retained, at_stake = (total(f"IF({is_comparable}, {price}, 0)") for price in ("price", "price_before"))
     return (
         customers.selectExpr("*", f"{first_that_applies(_MOVEMENTS)} AS movement")
         .groupBy("month_start", "is_complete_month")
         .agg(
             *named(
-                opening_revenue=from_cents(total("cents_before")),
+                opening_revenue=from_cents(total("price_before")),
                 **movements,
-                closing_revenue=from_cents(total("cents")),
-                net_revenue_retention=ratio("sum(IF(was_paying, cents, 0))", "sum(cents_before)"),
+                closing_revenue=from_cents(total("price")),
+                net_revenue_retention=ratio(retained, at_stake),
             )
         )
     )

@@ -1,4 +1,5 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from cohortlake.operators.ordered import BLOCK_ROWS_SETTING
 from cohortlake.session import configure, start_session
 from cohortlake.sources.store import Store
 from tests.builders import write_folder
+from tests.business import build_business
 from tests.messy import messy_tables
 
 
@@ -17,6 +19,8 @@ def spark():
         "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # Spark's default, as in a session that someone else started.
+            "spark.shuffle.accurateBlockSkewedFactor": "-1",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",
@@ -41,6 +45,8 @@ def spark_with_tiny_blocks(spark):
 
 @pytest.fixture(scope="session")
 def sample_dirs():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     root = Path(os.environ["TEST_DATA_DIR"])
     return {scale: str(root / f"sf{scale}") for scale in (0.001, 0.01, 0.1)}
 
@@ -55,6 +61,11 @@ def empty_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def business(spark):
+    return partial(build_business, spark)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, tmp_path / "store")

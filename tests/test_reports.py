@@ -1,75 +1,24 @@
 """The metrics at their boundaries, with answers worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from cohortlake.catalog import ASSIGNMENTS, CAMPAIGN_DAYS, CAMPAIGNS, CUSTOMERS, PAYMENTS, PERIODS, PLANS
 from cohortlake.plans.dashboard import measures
-from cohortlake.plans.model.tables import StagedModel
+from cohortlake.plans.estimates.migration import migration_forecast
+from cohortlake.plans.estimates.significance import lift_confidence
 from cohortlake.plans.reporting import lifecycle, value
-from cohortlake.plans.reporting.datasets import Reporting
-from tests.builders import staging
+from cohortlake.plans.reporting.campaigns import conversion_horizon
+from cohortlake.plans.reporting.funnel import signup_funnel
+from cohortlake.plans.reporting.periods import plan_terms
+from cohortlake.plans.reporting.restatements import restatements
+from cohortlake.plans.reporting.revenue import recurring_revenue_bridge
+from tests.business import BASIC, FREE, PREMIUM, UNPRICED, assignment, campaign_day, payment, period
 from tests.comparison import rows_of
 
-FREE, BASIC, PREMIUM = 1, 2, 3
-
-
-def period(customer, plan, start, end=None, reason="cancellation", key=None):
-    values = (key, str(customer), str(plan), start, end, end and reason)
-    return dict(zip(PERIODS.fields, values))
-
-
-def payment(kind, status, at, amount="20", attempt=None, period_key="s0"):
-    return dict(zip(PAYMENTS.fields, (None, period_key, "1", at, amount, kind, status, attempt)))
-
-
-def assignment(prospect, at, arm="treatment", campaign="1"):
-    return dict(zip(ASSIGNMENTS.fields, (None, campaign, "2024_Q1", f"p{prospect}", None, arm, at)))
-
-
-def campaign_day(day, spend, clicks="10", campaign="1"):
-    return dict(zip(CAMPAIGN_DAYS.fields, (day, campaign, "100", clicks, spend, "2")))
-
-
-def numbered(rows, column, prefix):
-    return [row | {column: row[column] or f"{prefix}{number}"} for number, row in enumerate(rows)]
-
-
-@pytest.fixture
-def business(spark):
-    """Reports over three plans, two campaigns, and 70 customers who registered on 10 January 2024."""
-
-    def build(periods=(), payments=(), assignments=(), days=(), through="2024-04-15"):
-        plans = [("1", "Free", "0", "3.10", None, "0", "false"), ("2", "Basic", "20", "6.20", None, "0", "true")]
-        plans.append(("3", "Premium", "50", "0.01", None, "0", "true"))
-        customers = [
-            {
-                "customer_id": str(number),
-                "prospect_key": f"p{number}",
-                "signup_timestamp": "2024-01-10",
-                "initial_acquisition_channel": "organic" if number <= 30 else None,
-                "_generated_for_date": through,
-            }
-            for number in range(1, 71)
-        ]
-        deliveries = {
-            PLANS: [dict(zip(PLANS.fields, plan)) for plan in plans],
-            CAMPAIGNS: [
-                {"campaign_id": "1", "primary_conversion_event": "registration"},
-                {"campaign_id": "2", "primary_conversion_event": "first_paid_start"},
-            ],
-            CUSTOMERS: customers,
-            PERIODS: numbered(periods, "subscription_period_id", "s"),
-            PAYMENTS: numbered(payments, "payment_id", "y"),
-            ASSIGNMENTS: numbered(assignments, "assignment_id", "a"),
-            CAMPAIGN_DAYS: days,
-        }
-        return Reporting(StagedModel(spark, staging(spark, deliveries)), stored=["periods"])
-
-    return build
-
 
 def test_a_period_ending_on_a_month_start_closes_one_month_but_does_not_open_the_next(business):
     periods = [
@@ -248,3 +197,116 @@ def test_measures_follow_any_filter_and_grouping(business):
 
     delivery = measures.delivery(reporting.campaign_daily_performance, ["month_start"])
     assert rows_of(delivery, "ctr", "cpc", "platform_cpa") == [(0.1, 0.5, 2.5), (None, None, 2.5)]
+
+
+def test_revenue_moves_in_six_ways_and_a_return_is_never_new(business):
+    periods = [
+        period(1, BASIC, "2024-01-05", "2024-01-20"),
+        period(1, BASIC, "2024-04-02"),
+        period(2, BASIC, "2024-01-05", "2024-02-10", "upgrade"),
+        period(2, PREMIUM, "2024-02-10", "2024-03-10", "downgrade"),
+        period(2, BASIC, "2024-03-10"),
+        period(3, PREMIUM, "2024-01-05", "2024-02-10"),
+        period(4, PREMIUM, "2024-02-05", "2024-03-10", "upgrade"),
+        period(4, UNPRICED, "2024-03-10"),
+    ]
+    reporting = business(periods)
+    assert rows_of(recurring_revenue_bridge(reporting.customer_monthly_state, plan_terms(reporting.model))) == [
+        # Opening; new, reactivated, churned, unpriced, expansion, contraction; closing; retention.
+        (date(2024, 1, 1), True, 0, 70, 0, 0, 0, 0, 0, 70, None),
+        (date(2024, 2, 1), True, 70, 50, 0, -50, 0, 30, 0, 100, 50 / 70),
+        (date(2024, 3, 1), True, 100, 0, 0, 0, -50, 0, -30, 20, 20 / 50),
+        (date(2024, 4, 1), False, 20, 0, 20, 0, 0, 0, 0, 40, 1.0),
+    ]
+
+
+def test_new_payers_and_value_are_sliced_only_by_what_both_know(business):
+    periods = [period(customer, BASIC, "2024-01-01", "2024-02-01") for customer in (1, 2, 3, 41)]
+    reporting = business([*periods, period(1, PREMIUM, "2024-05-01")], [payment("initial", "succeeded", "2024-01-01")])
+    assert rows_of(reporting.new_paid_customers_monthly) == [
+        (date(2024, 1, 1), "Unknown/Unattributed", -1, BASIC, 1),
+        (date(2024, 1, 1), "organic", -1, BASIC, 3),
+    ]
+    measure = partial(measures.acquisition_and_value, reporting.customer_paid_cohort, reporting.customer_value_report)
+    assert rows_of(measure(["state"])) == [
+        ("CA", 3, 20, Decimal("18.60"), Decimal("1.40")),
+        ("NY", 1, 0, Decimal("6.20"), Decimal("-6.20")),
+    ]
+    in_california = measure(["experience_level"], where="state = 'CA'")
+    assert [row[:3] for row in rows_of(in_california)] == [("advanced", 2, 0), ("beginner", 1, 20)]
+    with pytest.raises(ValueError, match="initial_paid_plan_id"):
+        measure({"plan": ["initial_paid_plan_id"]})
+    with pytest.raises(AnalysisException):
+        measure(where="initial_paid_plan_id = 2")
+    with pytest.raises(ValueError, match="state"):
+        measures.acquisition_and_value(reporting.new_paid_customers_monthly, reporting.customer_value_report, ["state"])
+
+
+def test_returns_on_spend_come_from_the_difference_of_the_arms(business):
+    assignments = [assignment(1, "2024-01-01"), assignment(91, "2024-01-01"), assignment(92, "2024-01-01", "holdout")]
+    payments, days = [payment("initial", "succeeded", "2024-01-02", "100")], [campaign_day("2024-02-01", "40")]
+    reporting = business([period(1, BASIC, "2024-01-01", "2024-02-01")], payments, assignments, days, "2024-07-15")
+    windows = reporting.campaign_incremental_performance
+    for result in (windows, measures.incrementality(windows)):
+        (returns,) = rows_of(result, "incremental_roas_90d", "incremental_roi_90d")
+        assert returns == pytest.approx((100 / 40, (100 - 6.2 - 40) / 40))
+
+
+def test_a_lift_has_an_interval_and_its_split_a_score(business):
+    treated = [assignment(prospect, "2024-01-05") for prospect in (1, 2, 3, 4, 5, 91, 92, 93)]
+    reporting = business(assignments=[*treated, assignment(94, "2024-01-05", "holdout")], through="2024-04-30")
+    (row,) = rows_of(lift_confidence(reporting.conversions, reporting.campaigns, reporting.cutoff))
+    # The adjusted rates are 6/10 and 1/3, their standard error is 0.31317, and 4.5 of 9 were planned for treatment.
+    assert row[:4] == (1, "2024_Q1", 8, 1)
+    assert row[4:] == pytest.approx((5 / 8, -0.34714, 0.88048, False, 3.5 / 1.5, False), abs=1e-5)
+
+
+def test_transitions_need_a_successor_at_the_same_instant(business):
+    periods = [
+        period(1, BASIC, "2024-01-01", "2024-02-10", "upgrade"),
+        period(1, PREMIUM, "2024-02-10"),
+        period(2, BASIC, "2024-01-01", "2024-02-03"),
+        period(2, BASIC, "2024-02-04", "2024-02-20"),
+    ]
+    assert rows_of(lifecycle.plan_transitions(business(periods).successions)) == [
+        (date(2024, 2, 1), "cancellation", BASIC, False, None, 2, 1),
+        (date(2024, 2, 1), "upgrade", BASIC, True, PREMIUM, 1, 1),
+    ]
+
+
+def test_the_forecast_repeats_the_observed_moves(business):
+    reporting = business([period(1, BASIC, "2024-01-01"), period(2, BASIC, "2024-01-01", "2024-03-10")])
+    forecast = migration_forecast(reporting.customer_monthly_state, plan_terms(reporting.model))
+    rows = [row[1:] for row in rows_of(forecast.where("months_ahead <= 2"))]
+    # Three of the four moves from the basic plan stay on it, and its margin is 13.80.
+    assert [row[2] for row in rows] == pytest.approx([1, 1.25, 1.4375, 1, 0.75, 0.5625])
+    assert [row[3] for row in rows] == pytest.approx([0, 0, 0, 13.8, 10.35, 7.7625])
+
+
+def test_the_funnel_counts_a_payer_from_the_anniversary_that_they_reach(business):
+    periods = [period(1, BASIC, "2023-06-01"), period(2, BASIC, "2024-02-10"), period(3, BASIC, "2024-02-10 00:00:01")]
+    reporting = business([*periods, period(4, FREE, "2024-01-10")], through="2024-03-09")
+    funnel = signup_funnel(reporting.customers, reporting.periods, reporting.cutoff)
+    assert [row[1:] for row in rows_of(funnel)] == [
+        *(("organic", month, 30, month + 1, (month + 1) / 30) for month in range(3)),
+        *((None, month, 40, 0, 0.0) for month in range(3)),
+    ]
+
+
+def test_conversions_fall_in_bands_that_include_their_start(business):
+    days_before_signup = (-1, 0, 29, 30, 60, 89, 90)
+    assignments = [assignment(1, str(date(2024, 1, 10) - timedelta(days))) for days in days_before_signup]
+    assignments += [assignment(99, "2024-01-10"), assignment(1, "2024-06-01"), assignment(1, None)]
+    outcomes = business(assignments=assignments, through="2024-07-15").campaign_assignment_outcomes
+    window = (1, "2024_Q1", "treatment", date(2024, 1, 1), date(2024, 4, 1))
+    assert rows_of(conversion_horizon(outcomes)) == [(*window, 9, 1, 1, 2, 1, 2, 2, 0.4)]
+
+
+def test_restatements_show_changes_that_cancel_out(business):
+    days = [campaign_day("2024-01-01", "10"), campaign_day("2024-01-02", "5"), campaign_day("2024-02-01", "1")]
+    corrections = [campaign_day("2024-01-01", "7"), campaign_day("2024-01-03", "3"), campaign_day("2024-03-01", "9")]
+    before, after = business(days=days, through="2024-03-30"), business(days=days + corrections)
+    assert rows_of(restatements(before, after)) == [
+        ("spend", date(2024, 1, 1), 15, 15, 0, 2),
+        ("spend", date(2024, 2, 1), 1, 1, 0, 0),
+    ]
