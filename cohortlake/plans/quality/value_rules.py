@@ -64,7 +64,7 @@ _CAMPAIGN_NUMBER = (
 
 
 def with_value_findings(staged: DataFrame, table: SourceTable, staging: Tables) -> DataFrame:
-    """Add ``findings`` for the values that the ledger tracks. ``staged`` may be a stream."""
+    """Add ``findings`` for the values that the ledger tracks. Of assignments, that needs only ``campaign_id``."""
     if table is ASSIGNMENTS:
         known = staging[CAMPAIGNS.staging_name].selectExpr(_CAMPAIGN_NUMBER, "true AS _is_known").distinct()
         staged = lookup(staged.selectExpr("*", _CAMPAIGN_NUMBER), known, "_campaign_number")

@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlake.catalog import SourceTable, Tables
-from cohortlake.functions.expressions import named
+from cohortlake.catalog import ASSIGNMENTS, SourceTable, Tables
+from cohortlake.functions.expressions import computed, named
 from cohortlake.functions.readers import DATE
 from cohortlake.operators.joins import stack
 from cohortlake.plans.quality.value_rules import with_value_findings
-from cohortlake.sources.store import Store
+from cohortlake.sources.scratch import materialize
+from cohortlake.sources.store import Draft, Store
 from cohortlake.streaming.runner import start, stored_or_empty
 
 COUNTS = "delivery_counts"
@@ -20,34 +21,42 @@ _SCHEMA = (
     "source_table STRING, generated_for_date DATE, deliveries BIGINT, flagged_deliveries BIGINT, "
     "issue_records BIGINT, first_extracted_at TIMESTAMP, last_extracted_at TIMESTAMP"
 )
+_TIMES = {"first_extracted_at": "min(first_extracted_at)", "last_extracted_at": "max(last_extracted_at)"}
+_COMBINED = {name: f"sum({name})" for name in ("deliveries", "flagged_deliveries", "issue_records")} | _TIMES
+
+
+def count_deliveries(batch: DataFrame, parents: Tables) -> DataFrame:
+    """Parts of a batch's counts. Campaigns are looked up after counting, so a hot one brings a row per date."""
+    counted = materialize(
+        batch.groupBy(*_KEY, "campaign_id", "issues").agg(*named(deliveries="count(*)", **_TIMES)), "counts"
+    )
+    is_assignment = f"source_table = '{ASSIGNMENTS.name}'"
+    assignments = with_value_findings(counted.where(is_assignment), ASSIGNMENTS, parents)
+    judged = stack([counted.where(f"NOT {is_assignment}"), assignments.withColumns(computed(issues="size(findings)"))])
+    counts = computed(flagged_deliveries="IF(issues > 0, deliveries, 0)", issue_records="issues * deliveries")
+    return judged.withColumns(counts)
 
 
 def monitor_quality(
     deliveries: Mapping[SourceTable, DataFrame], parents: Tables, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Count streams of deliveries per table and business date. ``parents`` has the staged campaigns.
+    """Count streams of deliveries per table and business date. ``parents`` has the staged campaigns."""
 
-    There is one small row of state per table and date, so this is a plain streaming aggregation.
-    """
-    checked = stack(
-        with_value_findings(stream, table, parents).selectExpr(
+    def narrowed(table: SourceTable, stream: DataFrame) -> DataFrame:
+        is_deferred = table is ASSIGNMENTS
+        return (stream if is_deferred else with_value_findings(stream, table, parents)).selectExpr(
             f"'{table.name}' AS source_table",
             f"{DATE('_generated_for_date')} AS generated_for_date",
-            "size(findings) AS issues",
-            "extracted_at",
-        )
-        for table, stream in deliveries.items()
-    )
-    counts = checked.groupBy(*_KEY).agg(
-        *named(
-            deliveries="count(*)",
-            flagged_deliveries="count_if(issues > 0)",
-            issue_records="sum(issues)",
-            first_extracted_at="min(extracted_at)",
-            last_extracted_at="max(extracted_at)",
+            *(("campaign_id", "0 AS issues") if is_deferred else ("'' AS campaign_id", "size(findings) AS issues")),
+            *(f"extracted_at AS {name}" for name in _TIMES),
         )
-    )
-    return start(counts, store, lambda draft, changed: draft.upsert(COUNTS, changed, _KEY), every, output_mode="update")
+
+    def add_batch(draft: Draft, batch: DataFrame) -> None:
+        # With one row per table and date, the stored counts are small enough to rewrite.
+        parts = [count_deliveries(batch, parents), *([draft[COUNTS]] if COUNTS in draft else [])]
+        draft.replace(COUNTS, stack(parts).groupBy(*_KEY).agg(*named(**_COMBINED)))
+
+    return start(stack(narrowed(*source) for source in deliveries.items()), store, add_batch, every)
 
 
 def delivery_counts(store: Store) -> DataFrame:

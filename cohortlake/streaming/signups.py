@@ -5,9 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortlake.catalog import ASSIGNMENTS, CUSTOMERS, SourceTable
 from cohortlake.concurrency import for_each
-from cohortlake.functions.calendar import MICROS_PER_DAY, hours_between
+from cohortlake.functions.calendar import hours_between
 from cohortlake.functions.expressions import all_present
-from cohortlake.operators.joins import not_yet_in, stack
+from cohortlake.operators.joins import having_key, lookup, not_yet_in, stack
+from cohortlake.operators.ordered import running_sum, with_preceding
+from cohortlake.operators.skew import shuffle_partitions
 from cohortlake.plans.model.conform import typed_deliveries
 from cohortlake.plans.reporting.outcomes import CONVERSION_DAYS
 from cohortlake.sources.scratch import materialize
@@ -25,27 +27,45 @@ _SCHEMA = (
     "assignment_id STRING, customer_id BIGINT, assigned_at TIMESTAMP, signup_timestamp TIMESTAMP, "
     "hours_to_signup DOUBLE"
 )
-
-
-def _slot(time: str) -> str:
-    """Time in slots as long as the conversion window, so a match lies in the same slot or the next."""
-    micros, length = f"unix_micros({time})", CONVERSION_DAYS * MICROS_PER_DAY
-    return f"({micros} - pmod({micros}, {length})) DIV {length}"
+# The matches of one assignment are dealt out to the tasks in parts of this size.
+_MATCHES_AT_ONCE = 1_000
 
 
 def match_signups(assignments: DataFrame, signups: DataFrame) -> DataFrame:
-    """Each assignment with each registration of its prospect within the conversion window."""
-    reach = assignments.selectExpr("*", f"explode(array({_slot('assigned_at')}, {_slot('assigned_at')} + 1)) AS slot")
-    return (
-        reach.join(signups.selectExpr("*", f"{_slot('signup_timestamp')} AS slot"), ["prospect_key", "slot"])
-        .where(f"signup_timestamp >= assigned_at AND signup_timestamp < assigned_at + INTERVAL {CONVERSION_DAYS} DAYS")
-        .selectExpr(
-            "assignment_id",
-            "customer_id",
-            "assigned_at",
-            "signup_timestamp",
-            f"{hours_between('assigned_at', 'signup_timestamp')} AS hours_to_signup",
-        )
+    """Each assignment with each registration of its prospect within the conversion window.
+
+    No pair is compared, so the work follows the number of matches. One ordered pass numbers a prospect's
+    registrations, and tells each assignment how many lie before it and how many before its window ends. The
+    numbers in between are its matches, and are looked up.
+    """
+    # A registration stands on the timeline twice: at its own time, and where it comes into reach.
+    points = signups.selectExpr(
+        "*",
+        "xxhash64(customer_id) AS tiebreak",
+        f"stack(2, signup_timestamp, 1, signup_timestamp - INTERVAL {CONVERSION_DAYS} DAYS, 0) AS (at, is_own_time)",
+    )
+    timeline = with_preceding(
+        stack([assignments.selectExpr("*", "assigned_at AS at", "xxhash64(assignment_id) AS tiebreak"), points]),
+        "prospect_key",
+        ("at", "assignment_id IS NULL", "tiebreak", "customer_id"),
+        passed=running_sum("is_own_time"),
+        in_reach=running_sum("1 - is_own_time"),
+    )
+    timeline = materialize(timeline.fillna(0, ["passed"]).where("in_reach > passed"), "timeline")
+    numbered = timeline.where("is_own_time = 1").selectExpr(*signups.columns, "passed AS number")
+    wanted = (
+        timeline.where("assignment_id IS NOT NULL")
+        .selectExpr("*", f"explode(sequence(passed, in_reach - 1, {_MATCHES_AT_ONCE})) AS first")
+        .repartition(shuffle_partitions(timeline.sparkSession), "assignment_id", "assigned_at", "first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {_MATCHES_AT_ONCE}, in_reach) - 1)) AS number")
+        .select(*assignments.columns, "number")
+    )
+    return lookup(wanted, numbered, "prospect_key", "number").selectExpr(
+        "assignment_id",
+        "customer_id",
+        "assigned_at",
+        "signup_timestamp",
+        f"{hours_between('assigned_at', 'signup_timestamp')} AS hours_to_signup",
     )
 
 
@@ -64,9 +84,9 @@ def _match_batch(draft: Draft, batch: DataFrame) -> None:
         return _append_unseen(draft, side.name, arrived.select(*_SIDES[side]).where(all_present(_SIDES[side])))
 
     new = for_each(draft.spark, _SIDES, remember)
-    matches = [match_signups(new[ASSIGNMENTS], draft[CUSTOMERS.name])]
+    matches = [match_signups(new[ASSIGNMENTS], draft.having_key(CUSTOMERS.name, new[ASSIGNMENTS], "prospect_key"))]
     if waiting is not None:
-        matches.append(match_signups(waiting, new[CUSTOMERS]))
+        matches.append(match_signups(having_key(waiting, new[CUSTOMERS], "prospect_key"), new[CUSTOMERS]))
     _append_unseen(draft, FEED, stack(matches))
 
 

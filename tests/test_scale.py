@@ -4,12 +4,20 @@ import re
 
 import pytest
 
-from cohortlake.operators.joins import lookup
+from cohortlake.catalog import ASSIGNMENTS, CAMPAIGNS, CUSTOMERS, ForeignKey
+from cohortlake.operators.joins import having_key, lookup
 from cohortlake.operators.ordered import BLOCK_ROWS_SETTING, running_sum, with_preceding
+from cohortlake.operators.skew import sees_skew
 from cohortlake.plans.archive import queries as archive
 from cohortlake.plans.model import queries as model
+from cohortlake.plans.model.conform import resolve
 from cohortlake.plans.reporting.datasets import GRAINS, Reporting
 from cohortlake.session import configure
+from cohortlake.sources.folder import small_frame
+from cohortlake.streaming.monitor import count_deliveries
+from cohortlake.streaming.signups import match_signups
+from tests.builders import staging
+from tests.comparison import rows_of
 
 
 @pytest.fixture
@@ -52,6 +60,52 @@ def test_a_lookup_splits_a_hot_key_even_against_a_freshly_grouped_table(cluster)
     assert largest_share(lookup(skewed_rows(cluster), table, "key")) < 0.1
 
 
+@pytest.mark.parametrize("key", ["IF(id % 5 = 0, id, NULL)", "IF(id % 3 = 0, 0, id)"])
+def test_foreign_keys_stay_balanced_where_adaptive_execution_is_blind(cluster, key):
+    cluster.conf.set("spark.sql.shuffle.partitions", "2001")
+    assert not sees_skew(cluster)
+    rows = cluster.range(0, 60_000, 1, 16).selectExpr("string(id) AS selected_raw_row_id", f"{key} AS customer_id")
+    parents = cluster.range(0, 30_000, 1, 1).selectExpr("id AS customer_id")
+    resolved = resolve(rows, ForeignKey("customer_id", CUSTOMERS), parents)
+    found = resolved.selectExpr("customer_id", "spark_partition_id() AS task").toArrow().to_pandas()
+    assert found["task"].value_counts(normalize=True).max() < 0.1
+    assert (len(found), found["customer_id"].count()) == (60_000, rows.where("customer_id < 30000").count())
+
+
+def test_salting_keeps_null_keys_and_narrower_key_types_matching(cluster):
+    cluster.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = cluster.range(0, 9_000, 1, 16).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    table = small_frame(cluster, [(7, "hot"), (None, "null"), (4, "cold")], "key INT, name STRING")
+    counts = [("cold", 1), ("hot", 3_001), ("null", 3_000), (None, 2_998)]
+    assert rows_of(lookup(rows, table, "key").groupBy("name").count()) == counts
+    assert having_key(rows, table, "key").count() == 6_002
+
+
+def test_signups_of_a_hot_prospect_are_matched_evenly_and_without_comparing_pairs(cluster):
+    def events(count, step_hours, key, time):
+        at = f"timestamp_seconds(id * {step_hours} * 3600) AS {time}"
+        return cluster.range(0, count, 1, 4).selectExpr("'hot' AS prospect_key", key, at)
+
+    # Each assignment matches the 30 daily registrations from its own hour on.
+    assignments = events(3_000, 1, "string(id) AS assignment_id", "assigned_at")
+    matches = match_signups(assignments, events(3_000, 24, "id AS customer_id", "signup_timestamp"))
+    assert largest_share(matches) < 0.1
+    assert rows_of(matches, "count(*)", "min(hours_to_signup)", "max(hours_to_signup)") == [(90_000, 0.0, 719.0)]
+
+
+def test_the_monitor_counts_a_hot_campaign_before_it_looks_it_up(cluster):
+    batch = skewed_rows(cluster).selectExpr(
+        f"'{ASSIGNMENTS.name}' AS source_table",
+        "DATE '2024-01-01' AS generated_for_date",
+        "string(key % 1000) AS campaign_id",
+        "0 AS issues",
+        *(f"TIMESTAMP '2024-01-02' AS {end}_extracted_at" for end in ("first", "last")),
+    )
+    counted = count_deliveries(batch, staging(cluster, {CAMPAIGNS: [{"campaign_id": "0"}]}))
+    assert largest_share(counted) < 0.1
+    assert rows_of(counted, "count(*)", "sum(deliveries)", "sum(flagged_deliveries)") == [(1_000, 60_000, 39_960)]
+
+
 def test_an_ordered_pass_splits_a_hot_key_whose_rows_share_one_instant(cluster):
     rows = skewed_rows(cluster).selectExpr("*", "TIMESTAMP '2024-01-01' AS at")
     numbered = with_preceding(rows, "key", ["at", "id"], earlier=running_sum("1"))

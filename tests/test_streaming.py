@@ -3,7 +3,7 @@
 import json
 import os
 import time
-from datetime import timedelta
+from datetime import date, timedelta
 from random import Random
 
 import pyarrow.parquet as pq
@@ -13,9 +13,9 @@ from pyspark.errors import StreamingQueryException
 from cohortlake.catalog import ARCHIVE, ASSIGNMENTS, CAMPAIGN_DAYS, CUSTOMERS, DAILY_TABLES, PAYMENTS, PERIODS, PLANS
 from cohortlake.sources.archive import PageArchive
 from cohortlake.sources.folder import Folder
-from cohortlake.sources.store import Draft
+from cohortlake.sources.store import Draft, Store
 from cohortlake.streaming import billing, monitor, pages, periods, signups, spend
-from tests.builders import as_arrow, page, source_row, staged, staging
+from tests.builders import as_arrow, page, source_row, staged, staging, write_folder
 from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.messy import messy_tables
 
@@ -102,3 +102,26 @@ def test_a_file_archive_streams_and_nothing_is_processed_twice(spark, store, tmp
         pages.ingest_pages(PageArchive(spark, tmp_path).stream(), store).awaitTermination()
         assert store.latest().version == 1
     assert rows_of(pages.ingest_summary(store)) == [("dim_plan", 1, 0, 2, 1, 2), (None, 0, 1, 0, 0, None)]
+
+
+def test_a_hot_prospect_and_campaign_arrive_in_several_batches(spark_with_tiny_blocks, tmp_path):
+    session, chance = spark_with_tiny_blocks, Random(3)
+
+    def on_some_day():
+        return str(date(2024, 1, 1) + timedelta(days=chance.randrange(120)))
+
+    hot = {"prospect_key": "hot", "campaign_id": "7", "_generated_for_date": "2024-05-01"}
+    assignments = [hot | {"assignment_id": f"a{number}", "assigned_at": on_some_day()} for number in range(300)]
+    customers = [hot | {"customer_id": str(number), "signup_timestamp": on_some_day()} for number in range(1, 91)]
+    tables = {ASSIGNMENTS.staging_name: staged(assignments), CUSTOMERS.staging_name: staged(customers)}
+    inbox = Folder(session, tmp_path / "inbox")
+    feeds, counts = Store(session, tmp_path / "feeds"), Store(session, tmp_path / "counts")
+    whole = write_folder(tmp_path / "whole", tables)
+    for part in range(3):
+        for name, rows in tables.items():
+            deliver(tmp_path / "inbox", name, rows[part::3])
+        streams = {table: inbox.stream(table.staging_name) for table in (ASSIGNMENTS, CUSTOMERS)}
+        signups.feed_signups(*streams.values(), feeds).awaitTermination()
+        monitor.monitor_quality(streams, Folder(session, whole), counts).awaitTermination()
+    assert_same_table(signups.signup_feed(feeds).toArrow(), run_sql("stream_signup_conversions", whole))
+    assert_same_table(monitor.delivery_counts(counts).toArrow(), run_sql("stream_quality_monitor", whole))
