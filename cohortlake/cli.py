@@ -9,11 +9,10 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlake.catalog import SOURCE_NAMES, WATERMARKS
+from cohortlake.catalog import WATERMARKS
 from cohortlake.errors import CheckFailed, ConcurrentCommit
 from cohortlake.jobs import analytics, reporting, staging
-from cohortlake.jobs.daily import Stage, Warehouse, run_daily, stage_report
-from cohortlake.jobs.dashboard import export_dashboard
+from cohortlake.jobs.daily import Stage, Warehouse, run_daily, run_day, run_guarded, stage_report
 from cohortlake.jobs.extract import extract
 from cohortlake.plans.archive.loading import committed_cursors
 from cohortlake.plans.archive.pages import LOAD_TYPES
@@ -21,7 +20,7 @@ from cohortlake.plans.archive.paging import PAGE_SIZE, Run
 from cohortlake.plans.model.tables import PublishedModel
 from cohortlake.session import start_session
 from cohortlake.sources.archive import PageArchive
-from cohortlake.sources.folder import Folder
+from cohortlake.sources.folder import Folder, all_tables
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +34,7 @@ _QUERY_PACKAGES = (
     "plans.estimates",
     "streaming",
 )
-_SHOWN_ROWS = 50
+_PREVIEW_ROWS = 50
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -50,7 +49,19 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+    """Print all rows of a job's summary or findings, separated by tabs."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
+    print()
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    """Write all rows of a result, or else show its first ones."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(_PREVIEW_ROWS, truncate=False)
 
 
 def _finish(spark: SparkSession, *stages: Stage) -> None:
@@ -61,11 +72,7 @@ def _finish(spark: SparkSession, *stages: Stage) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one query over a folder of Parquet tables."""
-    rows = available_queries()[options.name](spark, options.tables)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        _show(rows)
+    _deliver(available_queries()[options.name](spark, options.tables), options.output)
 
 
 def _init(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -82,9 +89,8 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     cursors = None
     if options.warehouse:
         cursors = committed_cursors(Warehouse(spark, options.warehouse).staging.published()[WATERMARKS])
-    source = {name: spark.read.parquet(f"{options.source}/{name}.parquet") for name in SOURCE_NAMES}
     run = Run(datetime.now(UTC), cursors, options.page_size)
-    _show(extract(source, PageArchive(spark, options.archive), run).summary)
+    _show(extract(all_tables(spark, options.source), PageArchive(spark, options.archive), run).summary)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,22 +134,35 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the dashboard's snapshot of the published dimensions and reports."""
-    warehouse = Warehouse(spark, options.warehouse)
-    model = PublishedModel(spark, warehouse.analytics.published())
-    _show(export_dashboard(model, warehouse.reporting.published(), warehouse.dashboard).headline)
+    _show(Warehouse(spark, options.warehouse).export().headline)
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check the archive and staging and, with --apply, load, model and report."""
     archive, warehouse = PageArchive(spark, options.archive), Warehouse(spark, options.warehouse)
-    objects, extract_runs = archive.objects("incremental", options.runs), archive.extract_runs(options.runs)
-    _finish(spark, *run_daily(objects, extract_runs, warehouse, datetime.now(UTC), options.apply))
+    objects = archive.objects("incremental", options.runs, staging.finished_runs(warehouse.staging.published()))
+    inputs = (objects, archive.extract_runs(options.runs), warehouse, datetime.now(UTC))
+    if not (options.strict and options.apply):
+        _finish(spark, *run_daily(*inputs, options.apply))
+        return
+    stages, blockers = run_guarded(*inputs)
+    if not blockers.isEmpty():
+        _show(blockers)
+        raise CheckFailed("A guard stopped the run. The load is committed, but nothing was published.")
+    _finish(spark, *stages)
+
+
+def _day(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Extract what lies past the watermarks, load just that run, update the model and publish the reports."""
+    archive, warehouse = PageArchive(spark, options.archive), Warehouse(spark, options.warehouse)
+    source = all_tables(spark, options.source)
+    _finish(spark, *run_day(source, archive, warehouse, datetime.now(UTC), options.page_size))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a Spark SQL query over a warehouse's staging tables, model and reports."""
     Warehouse(spark, options.warehouse).create_views()
-    _show(spark.sql(options.statement))
+    _deliver(spark.sql(options.statement), options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -160,16 +179,21 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command(_query, "tables")
     query.add_argument("name", choices=available_queries(), metavar="NAME")
-    query.add_argument("--output", metavar="FOLDER", help="write all rows here as Parquet instead of showing some")
+    sql = command(_sql, "warehouse")
+    sql.add_argument("statement")
+    for subparser in (query, sql):
+        subparser.add_argument("--output", metavar="FOLDER", help="write all rows as Parquet instead of showing some")
 
     command(_init, "warehouse").add_argument("--tables", metavar="FOLDER")
 
     extraction = command(_extract, "source", "archive")
     extraction.add_argument("--warehouse", metavar="FOLDER")
-    extraction.add_argument("--page-size", type=int, default=PAGE_SIZE)
+    for subparser in (extraction, command(_day, "source", "archive", "warehouse")):
+        subparser.add_argument("--page-size", type=int, default=PAGE_SIZE)
 
     load, daily = command(_load, "archive", "warehouse"), command(_daily, "archive", "warehouse")
     load.add_argument("--load-type", choices=LOAD_TYPES, default="incremental")
+    daily.add_argument("--strict", action="store_true", help="publish nothing if a guard has findings after the load")
     for subparser in (load, daily):
         subparser.add_argument("--runs", default="*", metavar="PATTERN", help="run ids to consider, such as '202611*'")
         subparser.add_argument("--apply", action="store_true")
@@ -180,7 +204,6 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--verify-rerun", action="store_true", help="prove that a second run changes nothing")
 
     command(_export, "warehouse")
-    command(_sql, "warehouse").add_argument("statement")
     return parser
 
 

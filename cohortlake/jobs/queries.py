@@ -5,6 +5,7 @@ the folder untouched, and returns the job's summary. Its clock is fixed, so the
 result. For lasting output, call the jobs with stores of your own, or use the command line.
 """
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,23 +17,23 @@ from cohortlake.catalog import (
     PAYMENTS,
     PERIODS,
     SOURCE_NAMES,
-    SOURCE_TABLES,
     WATERMARKS,
     Tables,
 )
 from cohortlake.concurrency import together
 from cohortlake.jobs import analytics, reporting, staging
-from cohortlake.jobs.daily import Warehouse, run_daily, stage_report
+from cohortlake.jobs.daily import Warehouse, extract_and_load, run_daily, run_day, run_guarded, stage_report
 from cohortlake.jobs.dashboard import export_dashboard
 from cohortlake.jobs.extract import Extraction, extract
 from cohortlake.operators.fingerprint import Fingerprint
 from cohortlake.operators.joins import stack
-from cohortlake.plans.archive.loading import watermark_report
+from cohortlake.plans.archive.loading import committed_cursors, watermark_report
+from cohortlake.plans.archive.pages import with_key_parts
 from cohortlake.plans.archive.paging import Run
 from cohortlake.plans.model.tables import StagedModel
 from cohortlake.plans.reporting.datasets import Reporting
 from cohortlake.sources.archive import PageArchive
-from cohortlake.sources.folder import Folder, LazyTables, historical_only, small_frame
+from cohortlake.sources.folder import Folder, LazyTables, as_source, historical_only, small_frame
 from cohortlake.sources.scratch import scratch_path
 from cohortlake.sources.store import Snapshot, Store
 
@@ -47,10 +48,20 @@ def _new_store(spark: SparkSession, label: str) -> Store:
     return Store(spark, scratch_path(spark, label))
 
 
+def _new_archive(spark: SparkSession) -> PageArchive:
+    return PageArchive(spark, scratch_path(spark, "archive"))
+
+
 def _extract(folder: Folder, run: Run) -> Extraction:
-    """Staging holds every row that the source ever sent, so it can stand in for the source."""
-    source = {table.name: folder[table.staging_name] for table in SOURCE_TABLES}
-    return extract(source, PageArchive(folder.spark, scratch_path(folder.spark, "archive")), run)
+    return extract(as_source(folder), _new_archive(folder.spark), run)
+
+
+def _cursors_after_historical_load(folder: Folder) -> dict[str, int]:
+    cursors = stack(
+        rows.selectExpr(f"'{name}' AS table_name", "CAST(_raw_row_id AS BIGINT) AS cursor")
+        for name, rows in as_source(historical_only(folder)).items()
+    )
+    return dict.fromkeys(SOURCE_NAMES, 0) | dict(cursors.groupBy("table_name").max("cursor").collect())
 
 
 def historical_extract_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +74,7 @@ def historical_extract_to_archive(spark: SparkSession, data_dir: str) -> DataFra
 def incremental_extract_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the rows that came after the historical load as one incremental run; one row per table."""
     folder = Folder(spark, data_dir)
-    loaded = historical_only(folder)
-    cursors = stack(
-        loaded[table.staging_name].selectExpr(f"'{table.name}' AS table_name", "CAST(_raw_row_id AS BIGINT) AS cursor")
-        for table in SOURCE_TABLES
-    )
-    committed = dict.fromkeys(SOURCE_NAMES, 0) | dict(cursors.groupBy("table_name").max("cursor").collect())
-    return _extract(folder, Run(INCREMENTAL_EXTRACT_AT, committed)).summary.selectExpr(
-        "table_name", "run_id", "starting_cursor", "ending_cursor", "CAST(page_count AS BIGINT)", "source_row_count"
-    )
+    return _extract(folder, Run(INCREMENTAL_EXTRACT_AT, _cursors_after_historical_load(folder))).table_summary()
 
 
 def _checked(load: staging.Load) -> staging.Load:
@@ -228,3 +231,50 @@ def daily_elt_run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, warehouse = Folder(spark, data_dir), Warehouse(spark, scratch_path(spark, "warehouse"))
     staging.adopt_staging(warehouse.staging, folder)
     return stage_report(spark, run_daily(folder[ARCHIVE], folder[EXTRACT_RUNS], warehouse, LOADED_AT, apply=True))
+
+
+def daily_run_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A strict daily run; one row per finding of the guard that stopped it, and none if it published."""
+    folder, warehouse = Folder(spark, data_dir), Warehouse(spark, scratch_path(spark, "warehouse"))
+    staging.adopt_staging(warehouse.staging, folder)
+    _, blockers = run_guarded(folder[ARCHIVE], folder[EXTRACT_RUNS], warehouse, LOADED_AT)
+    return blockers
+
+
+def _holdings(archive: PageArchive, staged: Snapshot) -> dict[str, dict[str, int]]:
+    """Per source table: its archived pages, its staged rows and its watermark."""
+
+    def per_table(rows: DataFrame) -> dict[str, int]:
+        return dict.fromkeys(SOURCE_NAMES, 0) | dict(rows.groupBy("table_name").count().collect())
+
+    deliveries = stack(rows.selectExpr(f"'{name}' AS table_name") for name, rows in as_source(staged).items())
+    return {
+        "archive": per_table(with_key_parts(archive.objects()).where("page_number IS NOT NULL")),
+        "staging": per_table(deliveries),
+        "watermark": committed_cursors(staged[WATERMARKS]),
+    }
+
+
+def daily_source_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One whole day, from extraction to reports, on a warehouse set up from the earlier rows; before and after."""
+    folder, archive = Folder(spark, data_dir), _new_archive(spark)
+    source, cursors = as_source(folder), _cursors_after_historical_load(folder)
+    earlier = {name: rows.where(f"CAST(_raw_row_id AS BIGINT) <= {cursors[name]}") for name, rows in source.items()}
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    empty = staging.create_staging(warehouse.staging, HISTORICAL_EXTRACT_AT)
+    staged = extract_and_load(earlier, archive, empty, Run(HISTORICAL_EXTRACT_AT)).after
+    model = analytics.store_model(analytics.derive_model(staged), warehouse.analytics, HISTORICAL_EXTRACT_AT, staged)
+    before = _holdings(archive, staged) | {"analytics": analytics.count_rows(model), "reporting": {}}
+
+    loaded, *published = run_day(source, archive, warehouse, INCREMENTAL_EXTRACT_AT)
+    held = _holdings(archive, warehouse.staging.published())
+    stages = [*(replace(loaded, name=name, metrics=metrics) for name, metrics in held.items()), *published]
+    return small_frame(
+        spark,
+        [
+            (stage.name, metric, before[stage.name].get(metric), value, not stage.failed_rules)
+            for stage in stages
+            for metric, value in stage.metrics.items()
+        ],
+        "stage STRING, metric STRING, value_before BIGINT, value_after BIGINT, checks_passed BOOLEAN",
+    )

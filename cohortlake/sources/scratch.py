@@ -21,14 +21,14 @@ _lock = Lock()
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """Only a session on one machine may do without the setting, and use that machine's temporary folder."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlake-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:

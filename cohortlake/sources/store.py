@@ -60,8 +60,13 @@ class Store:
     def latest(self) -> "Snapshot":
         """The last commit; version 0, without tables, if there is none."""
         path = self.files.last_match(f"{self.root}/commits/*.json")
-        if path is None:
-            return Snapshot(self, 0, {}, {})
+        return self._snapshot(path) if path else Snapshot(self, 0, {}, {})
+
+    def as_of(self, version: int) -> "Snapshot":
+        """An earlier commit."""
+        return self._snapshot(self.commit_path(version))
+
+    def _snapshot(self, path: str) -> "Snapshot":
         commit = json.loads(self.files.read_text(path))
         tables = {name: _Table(**table) for name, table in commit["tables"].items()}
         return Snapshot(self, commit["version"], tables, commit["notes"])

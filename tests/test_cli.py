@@ -23,6 +23,7 @@ def test_a_new_warehouse_from_extraction_to_export(spark, sample_dirs, tmp_path)
         ["daily", archive, warehouse],
         ["model", warehouse],
         ["report", warehouse],
+        ["sql", warehouse, "SELECT * FROM fact_payment", f"--output={tmp_path}/payments"],
         ["export", warehouse],
         [
             "sql",
@@ -32,6 +33,9 @@ def test_a_new_warehouse_from_extraction_to_export(spark, sample_dirs, tmp_path)
     ):
         assert main(command) == 0
     assert main(["init", warehouse]) == 1
+    assert spark.read.parquet(f"{tmp_path}/payments").count() == len(run_sql("conform_payments", sample_dirs[0.001]))
+    shutil.copyfile(tmp_path / "dim_plan.parquet", tmp_path / "dim_coupon.parquet")
+    assert main(["day", source, archive, warehouse]) == 1
 
     exported = Warehouse(spark, tmp_path / "lake").dashboard.published()
     assert_same_table(exported["monthly_paid_movement"].toArrow(), run_sql("monthly_paid_movement", sample_dirs[0.001]))
