@@ -228,7 +228,8 @@ def schema_drift(objects: DataFrame) -> DataFrame:
     )
 
 
-def _of_table(objects: DataFrame, table: SourceTable) -> DataFrame:
+def of_table(objects: DataFrame, table: SourceTable) -> DataFrame:
+    """The rows whose key lies in the table's folders, by a filter that reaches the scan."""
     return objects.where(" OR ".join(f"startswith(source_s3_key, 'raw/{kind}/{table.name}/')" for kind in LOAD_TYPES))
 
 
@@ -255,7 +256,7 @@ def flatten(objects: DataFrame, table: SourceTable) -> DataFrame:
 
     Text is kept exactly. A row from before the source gained a column has null there and is backfilled.
     """
-    objects = _of_table(objects, table)
+    objects = of_table(objects, table)
     # To VARIANT every doubtful page looks faulty, so no page is read in both ways.
     plain = _variant_rows(objects, table, f"({first_that_applies(_FAULTS)}) IS NULL")
     doubtful = _parsed(objects).where(f"document IS NULL OR {_HAS_DOUBTFUL_ID}").select("source_s3_key", "body")
@@ -265,7 +266,7 @@ def flatten(objects: DataFrame, table: SourceTable) -> DataFrame:
 
 def flatten_inspected(objects: DataFrame, valid: DataFrame, table: SourceTable) -> DataFrame:
     """Like ``flatten``, for just the pages whose stored headers are in ``valid``. They aren't validated again."""
-    objects, valid = _of_table(objects, table), valid.where(f"table_name = '{table.name}'")
+    objects, valid = of_table(objects, table), valid.where(f"table_name = '{table.name}'")
     plain = _variant_rows(objects.join(valid.where("NOT is_reparsed"), "source_s3_key", "left_semi"), table, "true")
     reparsed = valid.where("is_reparsed")
     if reparsed.isEmpty():

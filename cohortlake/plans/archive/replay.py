@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from cohortlake.catalog import MANIFEST, SOURCE_TABLES, SourceTable, Tables
 from cohortlake.functions.expressions import named
 from cohortlake.operators.joins import lookup, stack
-from cohortlake.plans.archive.pages import flatten_inspected, inspect_pages
+from cohortlake.plans.archive.pages import flatten_inspected, inspect_pages, of_table
 from cohortlake.sources.scratch import materialize
 
 _ROW_COUNTS = ("identical_rows", "conflicting_rows", "unstaged_rows", "unarchived_rows")
@@ -46,7 +46,7 @@ def _compared_rows(objects: DataFrame, valid: DataFrame, staged: DataFrame, tabl
             )
         )
     )
-    return stack([compared, staged.groupBy("source_s3_key").agg(*named(unarchived_rows="count(*)"))])
+    return stack([compared, of_table(staged, table).groupBy("source_s3_key").agg(*named(unarchived_rows="count(*)"))])
 
 
 def replay_audit(objects: DataFrame, staging: Tables) -> DataFrame:
