@@ -15,6 +15,9 @@ from cohortlake.operators.sizing import spread
 CHUNK_BYTES = 2**18
 CHUNK_ROWS = 2**12
 
+# Spark's default lets an Arrow batch, and what is computed from it, take a good part of a small executor's memory.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
 TEXT_BYTES = "CAST(coalesce(CAST(text AS STRING), '') AS BINARY)"
 
 
@@ -52,8 +55,9 @@ def annotate(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns in that order for a chunk of UTF-8 texts.
 
-    Only the text travels to Python and only the new columns come back.
+    Only the text travels to Python and only the new columns come back. This lowers the session's batch size.
     """
+    docs.sparkSession.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 

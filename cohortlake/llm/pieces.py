@@ -4,6 +4,7 @@ The SentencePiece library only parses the file and applies its normalisation rul
 the tasks that read the texts, without a shuffle.
 """
 
+import gc
 import os
 from array import array
 from collections.abc import Callable, Iterable
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from cohortlake.functions.expressions import computed
 from cohortlake.llm.arrays import bounds_of, opens_run, owners_of
 from cohortlake.llm.batches import annotate, values
 from cohortlake.llm.viterbi import Lattice
@@ -119,6 +119,8 @@ def _shared_tokenizer(spark: SparkSession, model_file: str | None) -> Callable[[
 
     def tokenizer() -> Tokenizer:
         if "tokenizer" not in shared.value:
+            # The caches of an earlier job's tokenizer refer to it in a cycle, and would otherwise linger.
+            gc.collect()
             shared.value["tokenizer"] = Tokenizer(shared.value["content"])
         return shared.value["tokenizer"]
 
@@ -155,7 +157,13 @@ def decode(rows: DataFrame, model_file: str | None = None) -> DataFrame:
 
 
 def encode_and_verify(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Add ``token_ids``, their number ``n_tokens``, and ``round_trip``: whether they decode to exactly the text."""
-    decoded = decode(encode(docs.drop("decoded"), model_file), model_file)
-    checks = computed(n_tokens="bigint(size(token_ids))", round_trip="decoded = coalesce(text, '')")
-    return decoded.withColumns(checks).drop("decoded")
+    """Like ``encode``, with the number ``n_tokens``, and ``round_trip``: whether the ids decode to exactly the text."""
+    tokenizer = _shared_tokenizer(docs.sparkSession, model_file)
+
+    def there_and_back(texts: list[bytes]) -> tuple:
+        ids = tokenizer().encode([text.decode(errors="replace") for text in texts])
+        is_same = [decoded.encode() == text for decoded, text in zip(tokenizer().decode(ids), texts)]
+        return ids, ids.value_lengths().cast(pa.int64()), is_same
+
+    schema = "token_ids array<int>, n_tokens long, round_trip boolean"
+    return annotate(docs, there_and_back, schema, _BYTES_ENCODED_AT_ONCE)
