@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.expressions import named
 from cohortlake.llm.batches import TEXT_BYTES
+from cohortlake.operators.joins import lookup
+from cohortlake.sources.scratch import materialize
 
 
 def bounded_sample(
@@ -18,10 +20,13 @@ def bounded_sample(
     rows = docs.select(*named(stratum=stratum, label=label, text=TEXT_BYTES))
     rows = rows.withColumn("draw", F.xxhash64("stratum", "label", "text"))
     order = "OVER (PARTITION BY stratum ORDER BY draw ROWS UNBOUNDED PRECEDING)"
+    sizes = rows.selectExpr("stratum", "draw", "length(text) AS size").where(f"size <= {max_bytes}").distinct()
+    sizes = materialize(sizes, "draws")
+    # Draws are uniform, so about twice the wanted rows are in reach, and only they meet in their stratum's task.
+    is_in_reach = f"(draw / pow(2, 64) + 0.5) * count <= {2 * max_rows + 100}"
     chosen = (
-        rows.selectExpr("stratum", "draw", "length(text) AS size")
-        .where(f"size <= {max_bytes}")
-        .distinct()
+        lookup(sizes, sizes.groupBy("stratum").count(), "stratum")
+        .where(is_in_reach)
         .withColumn("place", F.expr(f"row_number() {order}"))
         .where(f"place <= {max_rows}")
         .withColumn("bytes_so_far", F.expr(f"sum(size) {order}"))
