@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 SAMPLE_ROWS = 1_000
 SAMPLE_BYTES = 4 * 2**20
 MAX_CENTROIDS = 1_024
-STRICTNESS = 0.3
+STRICTNESS = 0.5
 
 LONGEST_NGRAM = 3
 _BITS = 16
@@ -84,7 +84,8 @@ def _ngram_counts(texts: list[bytes], letters: np.ndarray) -> _Vectors:
 
 def _unit_vectors(texts: list[bytes], letters: np.ndarray, idf: np.ndarray) -> _Vectors:
     bounds, features, counts = _ngram_counts(texts, letters)
-    weights = (1 + np.log(counts, dtype=np.float32)) * idf[features]
+    # Under the root, the parts of a mixed text count by their size, and a few odd n-grams can't outweigh the rest.
+    weights = np.sqrt(counts.astype(np.float32) * idf[features])
     norms = np.sqrt(np.bincount(owners_of(bounds), weights**2, len(texts))).astype(np.float32)
     return _Vectors(bounds, features, weights / np.repeat(norms, np.diff(bounds)))
 
@@ -109,11 +110,11 @@ def _inverse_frequencies(docs: DataFrame, letters: np.ndarray) -> np.ndarray:
     return (1 + np.log(counts[-1] / counts[:-1])).astype(np.float32)
 
 
-def _cluster(vectors: _Vectors, clusters: int, rounds: int = 8) -> np.ndarray:
+def _cluster(vectors: _Vectors, clusters: int, iterations: int = 8) -> np.ndarray:
     """Spherical k-means from a random split. Returns the unit centroids of the clusters that aren't empty."""
     owners = owners_of(vectors.bounds)
     nearest = np.arange(len(vectors.bounds) - 1) % clusters
-    for _ in range(rounds):
+    for _ in range(iterations):
         cells = nearest[owners] * _FEATURES + vectors.features
         sums = np.bincount(cells, vectors.weights, clusters * _FEATURES).reshape(clusters, _FEATURES)
         sums = sums[sums.any(axis=1)]
