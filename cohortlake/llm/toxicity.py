@@ -5,6 +5,7 @@ rate, and the L1 penalty holds a weight at exactly zero until its evidence adds
 broadcast is a short list.
 """
 
+import re
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,6 +28,9 @@ STEM_USES = (1, 2, 4)
 # Pairs of words count at these distances: bigrams, and skip-grams over one word.
 PAIR_DISTANCES = (1, 2)
 
+# The quotation marks, dashes and spaces beyond ASCII.
+_PUNCTUATION = re.compile("[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -49,7 +53,8 @@ class ToxicityModel(NamedTuple):
 
 def _feature_keys(texts: list[bytes], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of text number and feature, in order; with ``wanted``, only the features marked in it."""
-    words = Words(texts, NOT_ALPHANUMERIC, lower=True)
+    folded = [_PUNCTUATION.sub(" ", text.decode(errors="replace")).lower().encode() for text in texts]
+    words = Words(folded, NOT_ALPHANUMERIC)
     hashes, owners, half = words.hashes(), words.owners(), 2 ** (FEATURE_BITS - 1)
     # Single words have half of the features to themselves, where the far more numerous pairs can't blur them.
     stems, uses = counted(owners << FEATURE_BITS | words.stem_hashes(STEM_BYTES).view(np.int64) & (half - 1))

@@ -96,6 +96,13 @@ def test_ftrl_learns_word_order_from_few_of_its_features(spark, gap):
     assert len(model.features) < 100
 
 
+def test_capitals_and_punctuation_beyond_ascii_hide_no_word():
+    texts = [_inserted(seed, 60, "rübe" if seed % 2 else "") for seed in range(200)]
+    model = toxicity.fit_ftrl(texts, [seed % 2 for seed in range(200)])
+    plain, disguised = toxicity.predict(["rübe".encode(), "«RÜBE»…".encode()], model)
+    assert plain == disguised > 0.9
+
+
 def test_without_labels_every_score_is_one_half(spark):
     docs, labels = numbered(spark, ["some text", "", None]), small_frame(spark, [], "doc_id long, label int")
     assert by_id(quality.score_quality(docs, quality.train_quality(docs, labels)), "quality") == [0.5] * 3
