@@ -14,16 +14,19 @@ decides uses 96 bits within a bucket, and names the first document of each windo
 
 import math
 from collections.abc import Callable, Sequence
-from itertools import count, pairwise
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from zstandard import ZstdCompressor, ZstdDecompressor
 
+from cohortlake.functions.amounts import total
+from cohortlake.functions.expressions import named
 from cohortlake.llm.arrays import combined, opens_run
 from cohortlake.llm.batches import TEXT_BYTES, unused_name, values
 from cohortlake.llm.words import SPANS, WHITE_SPACE, Words
@@ -87,11 +90,12 @@ def _may_be_among(hashes: np.ndarray, members: np.ndarray) -> np.ndarray:
 def _pack(sender: int, receivers: np.ndarray, **arrays: np.ndarray) -> pa.Table:
     """One message per run of equal receivers."""
     firsts = np.flatnonzero(opens_run(receivers))
-    runs = list(pairwise([*firsts.tolist(), len(receivers)]))
     columns = {"receiver": receivers[firsts].astype(np.int64), "sender": np.full(len(firsts), sender, np.int64)}
     for name, array in arrays.items():
         array = array.astype(_PACKED[name])
-        columns[name] = pa.array([array[start:end].tobytes() for start, end in runs], pa.binary())
+        offsets = (np.append(firsts, len(array)) * array.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(array)]
+        columns[name] = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
     return pa.table(columns)
 
 
@@ -101,7 +105,7 @@ def _unpack(messages: pa.Table, name: str) -> np.ndarray:
 
 def _senders(messages: pa.Table) -> np.ndarray:
     """The sender of each unpacked key."""
-    sizes = [len(keys.as_buffer()) // np.dtype(_PACKED["keys"]).itemsize for keys in messages["keys"]]
+    sizes = pc.binary_length(messages["keys"]).to_numpy() // np.dtype(_PACKED["keys"]).itemsize
     return np.repeat(messages["sender"].to_numpy(), sizes)
 
 
@@ -115,6 +119,7 @@ def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _ask_repeated(number: int, shard: _Shard, starts: np.ndarray, length: int, buckets: int) -> pa.Table:
+    """Send each window's key, and twice if it repeats in this shard."""
     hashes = np.sort(shard.window_hashes(length, _KEY_SEED)[starts])
     opens = opens_run(hashes)
     hashes = hashes[opens | np.roll(opens, -1)]
@@ -179,11 +184,15 @@ class _ShardedCorpus:
 
     def __init__(self, docs: DataFrame, keep: Sequence[str], shard_bytes: int):
         docs = docs.select("doc_id", *keep, F.expr(TEXT_BYTES).alias("text"))
-        size = docs.selectExpr("coalesce(sum(length(text) + 16), 0)").first()[0]
+        self._carried, shard = docs.drop("text").schema, unused_name()
+        hashed = docs.withColumn(shard, F.xxhash64("doc_id", "text"))
+        equal_rows = hashed.groupBy(shard).agg(*named(size="sum(length(text) + 16)", copies="count(*)"))
+        size, heaviest = equal_rows.selectExpr(total("size"), "coalesce(max(size - size / copies), 0)").first()
+        if heaviest > shard_bytes:
+            # No hash tells these rows apart. Numbers do, and are stable once they are written.
+            hashed = materialize(docs.withColumn(shard, F.xxhash64(F.monotonically_increasing_id())), "numbered")
         self._count = max(math.ceil(size / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-        self._carried = docs.drop("text").schema
-        shard = unused_name()
-        dealt = docs.withColumn(shard, F.expr(f"pmod(xxhash64(doc_id, text), {self._count})"))
+        dealt = hashed.withColumn(shard, F.pmod(shard, self._count))
         self._shards = dealt.withColumn("text", F.arrow_udf(_compressed, "binary")("text")).groupBy(shard)
 
     def _questions(self, ask: Callable, length: int, below: _Level | None, schema: str) -> DataFrame:

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from cohortlake.llm.queries import substring_dedup
@@ -31,6 +33,15 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     assert by_id(found, "n_removed") == [0, 51, 200_000]
 
 
+def test_a_row_that_fills_most_of_the_table_is_spread_over_the_shards(spark):
+    session, text = spark.newSession(), prose(1, 20)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    found = remove_repeats(documents(session, [(1, text), *[(2, text)] * 3_000]), shard_bytes=10_000)
+    rows = found.selectExpr("n_removed", "spark_partition_id() AS task").collect()
+    assert Counter(row.n_removed for row in rows) == {0: 1, 20: 3_000}
+    assert max(Counter(row.task for row in rows).values()) < 1_000
+
+
 def test_doubling_goes_on_until_no_candidate_survives(spark):
     words = [f"w{number}" for number in range(40)]
     texts = [" ".join(words), " ".join(words[:20]), " ".join(words[30:35]), "none of them", None]
