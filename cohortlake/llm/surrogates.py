@@ -37,9 +37,9 @@ _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _SYLLABLES = {"Cyrillic": ("бвгдзклмнпрст", "аеиоу"), "Greek": ("βγδκλμνπρτ", "αεηιο")}
 _LATIN_SYLLABLES = ("bcdfghklmnprstvz", "aeiou")
 
-# After the first, each round proposes several surrogates. If a format is still crowded after the first rounds,
+# After the first, each pass proposes several surrogates. If a format is still crowded after the first passes,
 # every further one makes it a character longer.
-_PROPOSALS, _ROUNDS_IN_FORMAT, _MAX_ROUNDS = 8, 3, 16
+_PROPOSALS, _PASSES_IN_FORMAT, _MAX_PASSES = 8, 3, 16
 
 
 def _given_name_swaps(given_names: GivenNames, key: str) -> dict[str, str]:
@@ -79,8 +79,8 @@ def _luhn_digit(digits: str) -> str:
 
 
 def _propose(entities: DataFrame, key: str, number: int) -> DataFrame:
-    """The surrogates that round ``number`` offers each entity, with the ``attempt`` that orders them."""
-    extra = max(number + 1 - _ROUNDS_IN_FORMAT, 0)
+    """The surrogates that pass ``number`` offers each entity, with the ``attempt`` that orders them."""
+    extra = max(number + 1 - _PASSES_IN_FORMAT, 0)
     attempts = f"sequence({number * _PROPOSALS}, {number * _PROPOSALS + (_PROPOSALS - 1 if number else 0)})"
     same_width = f"element_at(array(1 + {_draw(9)}, 10 + {_draw(90)}, 100 + {_draw(155)}), length(octet))"
     octets = f"transform(split(entity, '[.]'), (octet, place) -> {f'1 + {_draw(254)}' if extra else same_width})"
@@ -113,7 +113,7 @@ def assign_surrogates(entities: DataFrame, secret: str, given_names: GivenNames
     entities = materialize(entities.select("kind", "entity").distinct(), "entities")
     settled = [entities.where("kind = 'given_name'").withColumns(computed(surrogate=f"map({swaps})[entity]"))]
     waiting = entities.where("kind != 'given_name'")
-    for number in range(_MAX_ROUNDS):
+    for number in range(_MAX_PASSES):
         taken = stack([entities.selectExpr("entity AS surrogate"), *(done.select("surrogate") for done in settled)])
         free = lacking_key(_propose(waiting, key, number), taken, "surrogate")
         wishes = free.groupBy("kind", "entity").agg(*named(surrogate="min_by(surrogate, attempt)"))
