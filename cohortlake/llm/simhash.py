@@ -96,8 +96,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     It has the smallest id, nulls last. A hash of the text breaks ties, and of rows that equal in both, any one stays.
     """
     key, place = unused_name(), unused_name()
-    keyed = docs.withColumn(key, F.expr("struct(doc_id IS NULL, doc_id, xxhash64(text))"))
+    # In the type that Parquet gives it back in, the key needs no cast in the join, which would cost a shuffle.
+    as_stored = "struct<lacks_id: boolean, doc_id: bigint, text_hash: bigint>"
+    keyed = docs.withColumn(key, F.expr("struct(doc_id IS NULL, doc_id, xxhash64(text))").cast(as_stored))
     prints = materialize(fingerprints(keyed.select(key, "text"), shingle_words).drop("text"), "fingerprints")
     keepers = _least_of_group(prints, key, max_distance).select(F.col("least").alias(key)).distinct()
     ranked = keyed.withColumn(place, F.expr(f"row_number() OVER (PARTITION BY {key} ORDER BY doc_id)"))
-    return ranked.where(f"{place} = 1").join(keepers, key, "left_semi").drop(key, place)
+    # Catalyst would move a semi join below the window, where the two no longer share one shuffle of the text.
+    return ranked.where(f"{place} = 1").join(keepers, key).drop(key, place)
