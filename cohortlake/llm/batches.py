@@ -16,7 +16,7 @@ CHUNK_BYTES = 2**18
 CHUNK_ROWS = 2**12
 
 # Spark's default lets an Arrow batch, and what is computed from it, take a good part of a small executor's memory.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 TEXT_BYTES = "CAST(coalesce(CAST(text AS STRING), '') AS BINARY)"
 
@@ -66,6 +66,7 @@ def annotate(
         for chunk in chunks(values(texts), chunk_bytes):
             columns = [pa.array(column, field.type) for column, field in zip(compute(chunk), fields, strict=True)]
             parts.append(pa.StructArray.from_arrays(columns, fields=fields))
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     # Catalyst would copy a deterministic call into any filter on its result, and so run it twice.

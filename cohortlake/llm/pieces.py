@@ -27,7 +27,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE = "▁"
 _CACHED_STRETCHES, _CACHED_STRETCH_SIZE = 2**18, 48
-_BYTES_ENCODED_AT_ONCE = 2**20
+_BYTES_ENCODED_AT_ONCE = 2**19
 _ROWS_DECODED_AT_ONCE = 256
 
 
