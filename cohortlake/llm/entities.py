@@ -53,11 +53,11 @@ def all_names(given_names: GivenNames) -> list[str]:
 
 
 def full_name_pattern(given_names: GivenNames) -> str:
-    """A name after a title, or a known given name and a family name. The first group leaves the title out."""
+    """A name after a title, or given names and up to two family names. The first group leaves the title out."""
     given, title = any_of(all_names(given_names)), rf"{any_of(TITLES)}\.? "
     return (
         rf"(?=\p{{Lu}}\p{{L}}{{1,30}}+\.? \p{{Lu}}){WORD_START}(?:(?:{title}){{1,3}}+|(?={given} ))"
-        rf"((?:{given} ){{0,3}}{_NAME_WORD}){WORD_END}"
+        rf"((?:{given} ){{0,3}}{_NAME_WORD}(?: (?!{title}){_NAME_WORD})?){WORD_END}"
     )
 
 

@@ -15,6 +15,7 @@ TEXTS = {
     "formats": "é🦜 jo.34@mail7.example.com, +1 (017) 555-7713; 97.5.117.173. 4111 1111 1111 1111 or 123-45-6789!",
     "respelt": "JO.34@MAIL7.EXAMPLE.COM 017-555-7713 97.5.117.173 4111111111111111 +49 30 1234567",
     "people": "Maria Kowalska met Dr. John O'Neil. Later Ms. Kowalska thanked John, and Maria left Marianne.",
+    "double": "Carmen García López wrote.",
     "scripts": "Ольга Петрова, Иван Петров, Ελένη Παπαδοπούλου, почта@пример.рф",
     "clean": "Maria sings. Version 1.2.3.4.5 of 2024-01-15 costs 0.1234567890123456 at 300.1.1.1, Public License",
     "long": "word " * 100_000 + "a@b.org " * 2_000,
@@ -66,6 +67,7 @@ def test_names_keep_their_gender_and_their_references(results):
     )
     assert she in GIVEN_NAMES["female", "Latin"] and he in GIVEN_NAMES["male", "Latin"] and her_family.endswith("ska")
     assert not {she, her_family, he, his_family} & {"Maria", "Kowalska", "John", "O'Neil"}
+    assert [span.kind for span in results["double"].surrogates] == ["given_name", "family_name", "family_name"]
 
 
 def test_names_and_addresses_keep_their_script(results):
