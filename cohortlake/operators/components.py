@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from cohortlake.functions.expressions import named
 from cohortlake.operators.joins import lookup
-from cohortlake.sources.scratch import materialize
+from cohortlake.sources.scratch import iterate
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,10 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = ", ".join(links.columns)
     edges = links.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low").where("high != low")
-    edges = materialize(edges.distinct(), "edges")
-    while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
-    return edges.selectExpr("high AS node", "low AS component")
+    stars = iterate(edges.distinct(), lambda stored: _small_star(_large_star(stored)), _is_forest_of_stars, "edges")
+    return stars.selectExpr("high AS node", "low AS component")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

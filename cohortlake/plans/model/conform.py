@@ -92,12 +92,12 @@ def current_keys(staging: Tables, table: SourceTable) -> DataFrame:
     return keys.where(all_present(table.key)).distinct()
 
 
-def join_parent(rows: DataFrame, foreign_key: ForeignKey, parents: DataFrame) -> DataFrame:
-    """Add the parents' other columns, and ``_is_matched``, which is true or null."""
+def join_parent(rows: DataFrame, foreign_key: ForeignKey, parents: DataFrame, row_id: str) -> DataFrame:
+    """Add the parents' other columns, and ``_is_matched``, which is true or null. ``row_id`` deals out null keys."""
     (parent_key,) = foreign_key.parent.key
     attributes = [column for column in parents.columns if column != parent_key]
     marked = parents.selectExpr(f"{parent_key} AS {foreign_key.column}", *attributes, "true AS _is_matched")
-    return lookup_optional(rows, marked, foreign_key.column, "selected_raw_row_id")
+    return lookup_optional(rows, marked, foreign_key.column, row_id)
 
 
 def resolve(rows: DataFrame, foreign_key: ForeignKey, parents: DataFrame) -> DataFrame:
@@ -105,7 +105,8 @@ def resolve(rows: DataFrame, foreign_key: ForeignKey, parents: DataFrame) -> Dat
     column = foreign_key.column
     if_null, if_unmatched = ("NULL" if key is None else key for key in (foreign_key.if_null, foreign_key.if_unmatched))
     resolved = f"CASE WHEN _is_matched THEN {column} WHEN {column} IS NULL THEN {if_null} ELSE {if_unmatched} END"
-    return join_parent(rows, foreign_key, parents).withColumns(computed(**{column: resolved})).drop("_is_matched")
+    joined = join_parent(rows, foreign_key, parents, "selected_raw_row_id")
+    return joined.withColumns(computed(**{column: resolved})).drop("_is_matched")
 
 
 def current_rows(

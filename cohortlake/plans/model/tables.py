@@ -68,7 +68,7 @@ class PublishedModel(Model):
         rows = self.tables[table.name]
         for key in table.foreign_keys:
             if key.column in parents:
-                rows = conform.join_parent(rows, key, parents[key.column]).drop("_is_matched")
+                rows = conform.join_parent(rows, key, parents[key.column], table.key[0]).drop("_is_matched")
         return rows.selectExpr(*(columns or conform.model_columns(table)))
 
     def issues(self) -> DataFrame:

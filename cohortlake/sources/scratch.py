@@ -5,7 +5,7 @@ its real size, so that broadcasts are decided on measured bytes.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -59,9 +59,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return a frame that reads it."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool], label: str
+) -> DataFrame:
+    """Apply ``step`` as often as it takes. Each state is a scratch table, which is removed once the next is written."""
+    parent, previous = scratch_path(rows.sparkSession, label), None
+    while True:
+        folder = Files(rows.sparkSession, parent).temporary_folder(parent, "step")
+        rows = _written(rows, f"{folder.path}/rows")
+        if previous:
+            previous.remove()
+        if until(rows):
+            return rows
+        rows, previous = step(rows), folder

@@ -1,17 +1,16 @@
 """From source tables to the dashboard's snapshot, through the command line only."""
 
 import shutil
-from pathlib import Path
 
-from cohortlake.catalog import SOURCE_TABLES
 from cohortlake.cli import available_queries, main
 from cohortlake.jobs.daily import Warehouse
+from cohortlake.sources.folder import Folder, as_source
 from tests.comparison import assert_same_table, run_sql
 
 
 def test_a_new_warehouse_from_extraction_to_export(spark, sample_dirs, tmp_path):
-    for table in SOURCE_TABLES:
-        shutil.copyfile(Path(sample_dirs[0.001], f"{table.staging_name}.parquet"), tmp_path / f"{table.name}.parquet")
+    for name, rows in as_source(Folder(spark, sample_dirs[0.001])).items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
     source, archive, warehouse = f"--source={tmp_path}", f"--archive={tmp_path}/archive", f"--warehouse={tmp_path}/lake"
 
     assert main(["model", warehouse]) == 1
@@ -34,7 +33,7 @@ def test_a_new_warehouse_from_extraction_to_export(spark, sample_dirs, tmp_path)
         assert main(command) == 0
     assert main(["init", warehouse]) == 1
     assert spark.read.parquet(f"{tmp_path}/payments").count() == len(run_sql("conform_payments", sample_dirs[0.001]))
-    shutil.copyfile(tmp_path / "dim_plan.parquet", tmp_path / "dim_coupon.parquet")
+    shutil.copytree(tmp_path / "dim_plan.parquet", tmp_path / "dim_coupon.parquet")
     assert main(["day", source, archive, warehouse]) == 1
 
     exported = Warehouse(spark, tmp_path / "lake").dashboard.published()

@@ -1,12 +1,13 @@
 import shutil
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 
 from cohortlake.errors import CheckFailed, ConcurrentCommit
 from cohortlake.sources.folder import small_frame
-from cohortlake.sources.scratch import materialize, scratch_scope
+from cohortlake.sources.scratch import iterate, materialize, scratch_scope
 from cohortlake.sources.store import MAX_FOLDERS, MAX_PATCHES, Store
 from tests.comparison import rows_of
 
@@ -124,3 +125,12 @@ def test_scratch_tables_lie_in_the_shared_folder_and_leave_with_their_scope(spar
     assert shared.removeprefix("file:") in file
     assert not Path(file.removeprefix("file:")).exists()
     assert rows_of(lasting) == [(1, "a")]
+
+
+def test_an_iteration_keeps_only_its_last_state(spark):
+    def is_done(rows):
+        return rows.first().id > 5
+
+    result = iterate(spark.range(1, 2), lambda rows: rows.selectExpr("id * 2 AS id"), is_done, "doubled")
+    assert rows_of(result) == [(8,)]
+    assert len(list(Path(urlsplit(result.inputFiles()[0]).path).parents[2].iterdir())) == 1
