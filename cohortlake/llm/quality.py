@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from cohortlake.llm.arrays import bounds_of, opens_run, owners_of, ranges, sigmoid
 from cohortlake.llm.batches import annotate, chunks
-from cohortlake.llm.sampling import labelled_texts
+from cohortlake.llm.sampling import fit_on, labelled_sample
 from cohortlake.llm.words import WHITE_SPACE, Words
 
 SAMPLE_ROWS = 8_000
@@ -158,7 +158,7 @@ def train_quality(
 
     ``labels`` has ``doc_id`` and ``label``; null labels are ignored and repeated ones averaged.
     """
-    return fit_attention(*labelled_texts(docs, labels, max_rows, max_bytes))
+    return fit_on(labelled_sample(docs, labels, max_rows, max_bytes), fit_attention)
 
 
 def predict(texts: list[bytes], model: Parameters) -> tuple[np.ndarray, np.ndarray, list[tuple]]:

@@ -1,5 +1,10 @@
 """Training samples with a proven size bound that don't depend on how the input is partitioned."""
 
+from collections.abc import Callable
+from typing import TypeVar
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +13,8 @@ from cohortlake.llm.batches import TEXT_BYTES
 from cohortlake.operators.joins import lookup
 from cohortlake.sources.scratch import materialize
 
+Model = TypeVar("Model")
+
 
 def bounded_sample(
     docs: DataFrame, max_rows: int, max_bytes: int, *, label: str = "0", stratum: str = "0"
@@ -35,10 +42,8 @@ def bounded_sample(
     return rows.join(F.broadcast(chosen.select("draw")), "draw", "left_semi").distinct()
 
 
-def labelled_texts(
-    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
-) -> tuple[list[bytes], list[float]]:
-    """The texts and labels of a ``bounded_sample`` of the documents that ``labels`` (``doc_id``, ``label``) marks.
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """A ``bounded_sample`` of the documents that ``labels`` (``doc_id``, ``label``) marks.
 
     Rows with a null id or label teach nothing, and repeated labels of one document are averaged.
     """
@@ -51,5 +56,15 @@ def labelled_texts(
         .limit(max_rows)
     )
     marked = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")
-    sample = bounded_sample(marked, max_rows, max_bytes, label="label").toArrow().sort_by("draw")
-    return sample["text"].to_pylist(), sample["label"].to_pylist()
+    return bounded_sample(marked, max_rows, max_bytes, label="label")
+
+
+def fit_on(sample: DataFrame, fit: Callable[[list[bytes], list[float]], Model]) -> Model:
+    """Run a sequential learner over a ``labelled_sample``, in its random order. Only the model leaves the task."""
+
+    def fit_rows(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("draw")
+        return pa.table({"model": [cloudpickle.dumps(fit(rows["text"].to_pylist(), rows["label"].to_pylist()))]})
+
+    fitted = sample.groupBy("stratum").applyInArrow(fit_rows, "model binary").collect()
+    return cloudpickle.loads(fitted[0].model) if fitted else fit([], [])

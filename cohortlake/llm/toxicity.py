@@ -7,6 +7,7 @@ broadcast is a short list.
 
 import re
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from cohortlake.llm.arrays import combined, counted, sigmoid
 from cohortlake.llm.batches import annotate, chunks
-from cohortlake.llm.sampling import labelled_texts
+from cohortlake.llm.sampling import fit_on, labelled_sample
 from cohortlake.llm.words import NOT_ALPHANUMERIC, Words
 
 SAMPLE_ROWS = 16_000
@@ -125,7 +126,7 @@ def train_toxicity(
 
     ``labels`` has ``doc_id`` and ``label``; null labels are ignored and repeated ones averaged.
     """
-    return fit_ftrl(*labelled_texts(docs, labels, max_rows, max_bytes), settings)
+    return fit_on(labelled_sample(docs, labels, max_rows, max_bytes), partial(fit_ftrl, settings=settings))
 
 
 def predict(texts: list[bytes], model: ToxicityModel) -> np.ndarray:

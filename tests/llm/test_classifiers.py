@@ -8,7 +8,7 @@ import pytest
 from cohortlake.llm import quality, toxicity
 from cohortlake.llm.corpus import read_table
 from cohortlake.llm.queries import quality_scores, toxicity_scores
-from cohortlake.llm.sampling import bounded_sample, labelled_texts
+from cohortlake.llm.sampling import bounded_sample, labelled_sample
 from cohortlake.sources.folder import small_frame
 from tests.llm.corpora import bag, by_id, documents, numbered, prose, read_rows
 
@@ -54,7 +54,7 @@ def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
 def test_null_labels_are_ignored_and_repeated_ones_averaged(spark):
     docs = documents(spark, [(1, "a", 9), (1, "a", 9), (2, None, 9), (3, "c", 9), (None, "d", 9)], "label int")
     labels = small_frame(spark, [(1, 1), (1, 0), (2, 1), (3, None), (None, 1), (4, 1)], "doc_id long, label int")
-    assert sorted(zip(*labelled_texts(docs, labels, 10, 1000))) == [(b"", 1.0), (b"a", 0.5)]
+    assert bag(labelled_sample(docs, labels, 10, 1000).select("text", "label").collect()) == [(b"", 1.0), (b"a", 0.5)]
 
 
 def test_attention_gradients_equal_finite_differences():
