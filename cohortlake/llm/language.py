@@ -18,7 +18,6 @@ from cohortlake.llm.arrays import bounds_of, counted, owners_of
 from cohortlake.llm.batches import TEXT_BYTES, annotate, chunks, keep_where, values
 from cohortlake.llm.sampling import bounded_sample
 from cohortlake.operators.sizing import spread
-from cohortlake.sources.scratch import materialize
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 1_000
@@ -134,6 +133,8 @@ def train_language_model(
     at most ``max_rows`` whole texts and ``max_bytes``. The model is broadcast, so it may have ``MAX_CENTROIDS``.
     """
     labelled, letters = docs.where("lang IS NOT NULL").select("text", "lang"), letter_table()
+    if labelled.select("lang").distinct().count() * centroids_per_language > MAX_CENTROIDS:
+        raise ValueError(f"A model holds {MAX_CENTROIDS} centroids. Use fewer languages or fewer centroids for each.")
     idf = _inverse_frequencies(labelled, letters)
 
     def cluster(sample: pa.Table) -> pa.Table:
@@ -144,9 +145,7 @@ def train_language_model(
         return pa.table({"lang": sample["stratum"][: len(packed)], "centroid": packed})
 
     sample = bounded_sample(labelled, max_rows, max_bytes, stratum="CAST(lang AS STRING)")
-    found = materialize(sample.groupBy("stratum").applyInArrow(cluster, "lang string, centroid binary"), "centroids")
-    if found.count() > MAX_CENTROIDS:
-        raise ValueError(f"A model holds {MAX_CENTROIDS} centroids. Use fewer languages or fewer centroids for each.")
+    found = sample.groupBy("stratum").applyInArrow(cluster, "lang string, centroid binary")
     table = found.toArrow().sort_by([("lang", "ascending"), ("centroid", "ascending")])
     centroids = np.frombuffer(b"".join(table["centroid"].to_pylist()), np.float32).reshape(-1, _FEATURES)
     breadths = centroids.sum(axis=1) ** 2

@@ -51,6 +51,11 @@ def test_centroids_separate_the_scripts_of_one_language(spark):
     assert one < 0.6 < 0.85 < four
 
 
+def test_too_many_languages_are_refused_before_anything_is_broadcast(spark):
+    with pytest.raises(ValueError, match="1024 centroids"):
+        train_language_model(spark.range(300).selectExpr("'text' AS text", "string(id) AS lang"))
+
+
 def test_without_labels_only_letterless_texts_are_dropped(spark):
     docs = documents(spark, [(1, "words", None, "own"), (2, "123", None, "own")], "lang string, lang_pred string")
     assert bag(drop_rejected(docs, train_language_model(docs)).collect()) == [(1, "words", None, "own")]
