@@ -117,15 +117,14 @@ def samples_from_corpus(docs: DataFrame, max_rows: int = SAMPLE_ROWS, max_bytes:
     return lines.selectExpr(f"stack(2, {rows}) AS (text, is_random)")
 
 
-def _pattern_spans(texts: list[bytes]) -> Iterator[tuple[int, str, int, int]]:
+def _pattern_spans(texts: list[bytes]) -> Iterator[tuple[int, str, int, int, int]]:
     column = pa.array(texts, pa.large_binary())
     for kind, pattern in PATTERNS.items():
         # Arrow's automaton passes over the many clean texts far faster, but doesn't list matches.
         for number in np.flatnonzero(pc.match_substring_regex(column, pattern.regex)):
             for match in re.finditer(pattern.regex, texts[number].decode(errors="replace"), re.ASCII):
-                start, end = match.span(pattern.secret_group)
-                if end - start >= pattern.shortest:
-                    yield number, kind, start, end
+                if len(match[pattern.secret_group]) >= pattern.shortest:
+                    yield number, kind, *match.span(), match.start(pattern.secret_group)
 
 
 def _random_spans(texts: list[bytes], ratios: np.ndarray, shortest: int, threshold: float) -> Iterator[tuple]:
@@ -146,22 +145,23 @@ def _random_spans(texts: list[bytes], ratios: np.ndarray, shortest: int, thresho
 def _scan(texts: list[bytes], ratios: np.ndarray, shortest: int, threshold: float) -> list[list[tuple]]:
     spans = [[] for _ in texts]
     covered = [bytearray(len(text)) for text in texts]
-    for number, kind, start, end in _pattern_spans(texts):
-        spans[number].append((kind, start, end))
+    for number, kind, start, end, value_start in _pattern_spans(texts):
+        spans[number].append((kind, start, end, value_start))
         covered[number][start:end] = b"\x01" * (end - start)
     for number, start, end in _random_spans(texts, ratios, shortest, threshold):
         if not all(covered[number][start:end]):
-            spans[number].append((MODEL_KIND, start, end))
+            spans[number].append((MODEL_KIND, start, end, start))
     return [sorted(found, key=lambda span: (span[1], KINDS.index(span[0]))) for found in spans]
 
 
 def scan_secrets(docs: DataFrame, ratios: np.ndarray, *, shortest: int = 16, threshold: float = 0.6) -> DataFrame:
     """Add ``secrets``: spans with ``kind``, ``start`` and ``end`` in code points, by start and then as in ``KINDS``.
 
-    Each of ``PATTERNS`` gives its leftmost matches that are long enough; an assignment's span is its value. The
-    models add each token of at least ``shortest`` characters whose log-likelihood ratio exceeds ``threshold``
-    per character, unless the patterns cover all of it. Null and empty texts have no spans.
+    Each of ``PATTERNS`` gives its leftmost matches whose secret is long enough. An assignment's span includes its
+    name, and ``value_start`` says where the secret begins. The models add each token of at least ``shortest``
+    characters whose log-likelihood ratio exceeds ``threshold`` per character, unless the patterns cover all of it.
+    Null and empty texts have no spans.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
-    schema = "secrets array<struct<kind: string, start: long, end: long>>"
+    schema = "secrets array<struct<kind: string, start: long, end: long, value_start: long>>"
     return annotate(docs, lambda texts: [_scan(texts, shared.value, shortest, threshold)], schema)
