@@ -183,6 +183,7 @@ class _ShardedCorpus:
     """Documents grouped into shards. All steps of one plan read the same shuffle, so it pays to compress it well."""
 
     def __init__(self, docs: DataFrame, keep: Sequence[str], shard_bytes: int):
+        keep = [name for name in keep if name not in ("doc_id", *StructType.fromDDL(_RESULT).names)]
         docs = docs.select("doc_id", *keep, F.expr(TEXT_BYTES).alias("text"))
         self._carried, shard = docs.drop("text").schema, unused_name()
         hashed = docs.withColumn(shard, F.xxhash64("doc_id", "text"))

@@ -19,7 +19,8 @@ def test_removal_equals_brute_force_over_many_shards(spark, window, shortest):
 
 def test_what_is_left_keeps_its_layout_and_the_wanted_columns(spark):
     rows = [(1, "a b c a b c", "x"), (2, " one\ta b c\ntwo\n\nthree a  b c ", "y"), (1, "a b c", "z")]
-    found = remove_repeats(documents(spark, rows, "source string"), 3, shortest=1, keep=["source"]).orderBy("source")
+    docs = documents(spark, rows, "source string").selectExpr("*", "'own' AS removed")
+    found = remove_repeats(docs, 3, shortest=1, keep=docs.columns).orderBy("source")
     assert [(row.text, [tuple(span) for span in row.removed]) for row in found.collect()] == [
         ("a b c a b c", []),
         (" one\ttwo\n\nthree ", [(1, 4), (6, 9)]),
