@@ -14,8 +14,9 @@ def test_a_new_warehouse_from_extraction_to_export(spark, sample_dirs, tmp_path)
     source, archive, warehouse = f"--source={tmp_path}", f"--archive={tmp_path}/archive", f"--warehouse={tmp_path}/lake"
 
     assert main(["model", warehouse]) == 1
+    assert main(["init", warehouse]) == 0
+    assert main(["daily", archive, warehouse, "--apply", "--strict"]) == 1
     for command in (
-        ["init", warehouse],
         ["extract", source, archive, "--page-size=100"],
         ["load", archive, warehouse, "--load-type=historical", "--apply"],
         ["extract", source, archive, warehouse],
@@ -23,6 +24,7 @@ def test_a_new_warehouse_from_extraction_to_export(spark, sample_dirs, tmp_path)
         ["model", warehouse],
         ["report", warehouse],
         ["sql", warehouse, "SELECT * FROM fact_payment", f"--output={tmp_path}/payments"],
+        ["day", source, archive, warehouse],
         ["export", warehouse],
         [
             "sql",
