@@ -26,8 +26,48 @@ GENDERED_ENDINGS = "ова|ева|ина|ская|ов|ев|ин|ский|ου|
 
 WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 
+# The countries whose international bank account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE|RS",
+    23: "AE|IL",
+    24: "CZ|ES|RO|SA|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC",
+    28: "CY|HU|PL",
+    29: "BR|UA",
+    31: "MT",
+}
+# The calling codes of one and of two digits; all others have three. No code begins another.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+
+# No part of an e-mail address mixes letters with and without case, so it ends where Chinese or Thai text goes on.
+_CASED, _UNCASED = r"\p{LC}\p{N}", r"\p{Lo}\p{M}"
+_MAILBOX = (
+    rf"(?<![{_CASED}])[{_CASED}][{_CASED}\p{{M}}._%+-]{{0,63}}+|(?<![\p{{L}}\p{{M}}])\p{{Lo}}[{_UNCASED}._-]{{0,63}}+"
+)
+_HOST = rf"[{_CASED}\p{{M}}-]{{1,63}}+|[{_UNCASED}-]{{1,63}}+"
+_EMAIL = rf"(?:{_MAILBOX})@(?:(?:{_HOST})\.){{1,8}}(?:\p{{LC}}{{2,24}}|[{_UNCASED}]{{2,24}})"
+
+# Only global and local unicast addresses, which a time of day or a scoped name in code doesn't resemble.
+_HEXTET = r"\p{XDigit}{1,4}"
+_IPV6 = (
+    r"(?:[23]\p{XDigit}|[Ff][C-Ec-e])\p{XDigit}{2}"
+    rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})"
+)
+_ACCOUNTS = "|".join(
+    rf"(?:{countries})\d\d(?: ?[A-Z\d]{{4}}){{{(length - 5) // 4}}} ?[A-Z\d]{{{(length - 5) % 4 + 1}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+_CODES = {"ipv6": _IPV6, "iban": rf"(?=....[A-Z ]{{0,13}}\d)(?:{_ACCOUNTS})"}
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
 # In the order in which they are tried.
 _NUMBERS = {
     "card": r"\d{14,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
@@ -38,10 +78,10 @@ _NUMBERS = {
 _NAME_WORD = r"(?:\p{Lu}\x27|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 
 CONTACT_PATTERN = (
-    rf"{WORD_START}{_EMAIL}"
+    rf"{_EMAIL}"
     rf"|(?=[\d+(])(?<![A-Za-z\d])(?<!\d\.)(?:{'|'.join(_NUMBERS.values())})(?![A-Za-z\d]|\.\d)"
+    rf"|(?=[23A-Zf](?:...:|[A-Z]\d\d))(?<![A-Za-z\d])(?:{'|'.join(_CODES.values())})(?![A-Za-z\d])"
 )
-COUNTRY_CODE = r"^\+\d{1,3}(?=[ .(-])|^\+\d"
 
 
 def any_of(words: Iterable[str]) -> str:
@@ -63,13 +103,16 @@ def full_name_pattern(given_names: GivenNames) -> str:
 
 def kind_of(mention: str, given_names: GivenNames) -> str:
     """SQL for the kind of entity that a detected mention is."""
-    shapes = {"email": _EMAIL, **_NUMBERS, "given_name": any_of(all_names(given_names))}
+    shapes = {"email": _EMAIL, **_NUMBERS, **_CODES, "given_name": any_of(all_names(given_names))}
     cases = " ".join(rf"WHEN {mention} RLIKE r'^(?:{shape})\z' THEN '{kind}'" for kind, shape in shapes.items())
     return f"CASE {cases} ELSE 'family_name' END"
 
 
 def entity_of(mention: str, kind: str) -> str:
     """SQL for the form that all ways of writing one entity share."""
+    zeros = f"concat(':', repeat('0:', 8 - regexp_count({mention}, r'{_HEXTET}')))"
     return rf"""CASE
         WHEN {kind} IN ('card', 'ssn', 'phone') THEN regexp_replace({mention}, r'{COUNTRY_CODE}|\D', '')
+        WHEN {kind} IN ('ip', 'ipv6') THEN regexp_replace(replace(lower({mention}), '::', {zeros}), r'\b0+\B', '')
+        WHEN {kind} = 'iban' THEN lower(replace({mention}, ' ', ''))
         ELSE lower({mention}) END"""

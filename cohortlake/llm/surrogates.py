@@ -33,8 +33,21 @@ from cohortlake.sources.scratch import materialize
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
+# The first and last code point of some common letters in each script without case.
+_UNCASED_LETTERS = {
+    "Arabic": (0x062A, 0x063A),
+    "Devanagari": (0x0915, 0x0928),
+    "Han": (0x4E00, 0x4E5F),
+    "Hangul": (0xAC00, 0xAC5F),
+    "Hebrew": (0x05D0, 0x05D9),
+    "Hiragana": (0x304B, 0x3062),
+    "Katakana": (0x30AB, 0x30C2),
+    "Thai": (0x0E01, 0x0E23),
+}
 # The consonants and vowels that made-up words alternate. Letters of other scripts become Latin ones.
-_SYLLABLES = {"Cyrillic": ("бвгдзклмнпрст", "аеиоу"), "Greek": ("βγδκλμνπρτ", "αεηιο")}
+_SYLLABLES = {"Cyrillic": ("бвгдзклмнпрст", "аеиоу"), "Greek": ("βγδκλμνπρτ", "αεηιο")} | {
+    script: ("".join(map(chr, range(first, last + 1))),) * 2 for script, (first, last) in _UNCASED_LETTERS.items()
+}
 _LATIN_SYLLABLES = ("bcdfghklmnprstvz", "aeiou")
 
 # After the first, each pass proposes several surrogates. If a format is still crowded after the first passes,
@@ -78,20 +91,37 @@ def _luhn_digit(digits: str) -> str:
     return f"CAST(pmod(-aggregate({terms}, 0, (total, term) -> total + term), 10) AS STRING)"
 
 
+def _iban_check_digits(country: str, account: str) -> str:
+    step = "(rest * IF(sign <= '9', 10, 100) + CAST(conv(sign, 36, 10) AS INT)) % 97"
+    remainder = f"aggregate(split(concat({account}, {country}, '00'), ''), 0, (rest, sign) -> {step})"
+    return f"format_string('%02d', 98 - {remainder})"
+
+
+def _hextets(in_format: bool) -> str:
+    """An IPv6 address with the entity's first group and, while in format, its zero groups and the others' widths."""
+    least = "shiftleft(1, 4 * length(hextet) - 4)" if in_format else "4096"
+    stays = "place = 0 OR hextet = '0'" if in_format else "place = 0"
+    drawn = f"lower(hex({least} + {_draw(f'15 * {least}')}))"
+    return f"transform(split(entity, ':'), (hextet, place) -> IF({stays}, hextet, {drawn}))"
+
+
 def _propose(entities: DataFrame, key: str, number: int) -> DataFrame:
     """The surrogates that pass ``number`` offers each entity, with the ``attempt`` that orders them."""
     extra = max(number + 1 - _PASSES_IN_FORMAT, 0)
     attempts = f"sequence({number * _PROPOSALS}, {number * _PROPOSALS + (_PROPOSALS - 1 if number else 0)})"
     same_width = f"element_at(array(1 + {_draw(9)}, 10 + {_draw(90)}, 100 + {_draw(155)}), length(octet))"
     octets = f"transform(split(entity, '[.]'), (octet, place) -> {f'1 + {_draw(254)}' if extra else same_width})"
-    # A card keeps the digit of its network, an address its top-level domain, and a family name its gender.
+    # A card keeps its network, an account its country, an address its top-level domain, and a name its gender.
     parts = computed(
         seed=f"sha2(concat('{key}', sha2(concat_ws('|', '{key}', kind, entity, attempt), 256)), 256)",
         ending=rf"regexp_extract(entity, IF(kind = 'email', r'[.][^.]+\z', r'(?<=..)(?:{GENDERED_ENDINGS})\z'), 0)",
     )
-    stem = "IF(kind = 'card', substr(entity, 3), left(entity, length(entity) - length(ending)))"
+    stem = """CASE kind WHEN 'card' THEN substr(entity, 3) WHEN 'iban' THEN substr(entity, 5)
+        ELSE left(entity, length(entity) - length(ending)) END"""
     surrogate = f"""CASE kind
         WHEN 'ip' THEN array_join({octets}, '.')
+        WHEN 'ipv6' THEN array_join({_hextets(not extra)}, ':')
+        WHEN 'iban' THEN concat(left(entity, 2), {_iban_check_digits("left(entity, 2)", "stem")}, stem)
         WHEN 'card' THEN concat(left(entity, 1), stem, {_luhn_digit("concat(left(entity, 1), stem)")})
         ELSE concat(stem, ending) END"""
     return (
@@ -125,15 +155,25 @@ def assign_surrogates(entities: DataFrame, secret: str, given_names: GivenNames
     raise CheckFailed(f"The corpus leaves too few unused values of the kind {waiting.first().kind} for surrogates.")
 
 
+def _refilled(layout: str, part: str) -> str:
+    """SQL for ``layout`` with the surrogate's matches of the pattern ``part`` in the place of its own."""
+    gaps, parts = f"split({layout}, r'{part}')", f"regexp_extract_all(surrogate, r'{part}', 0)"
+    return f"array_join(zip_with({gaps}, {parts}, (gap, part) -> concat_ws('', gap, part)), '')"
+
+
 def _in_layout_of_mention() -> str:
-    """SQL for the surrogate with the mention's country code and separators, or with its capital letters."""
-    national = f"regexp_replace(mention, r'{COUNTRY_CODE}', '')"
-    digits = rf"zip_with(split({national}, r'\d'), split(surrogate, ''), (gap, digit) -> concat_ws('', gap, digit))"
+    """SQL for the surrogate with the mention's country code, separators and zeros, or with its capital letters."""
+    digits = _refilled(f"regexp_replace(mention, r'{COUNTRY_CODE}', '')", r"\d")
+    group = r"(?!0)\p{XDigit}+"
+    fits = f"regexp_count(mention, r'{group}') = regexp_count(surrogate, r'{group}')"
+    address = f"IF({fits}, {_refilled('mention', group)}, surrogate)"
     is_capital = r"substr(mention, place + 1, 1) RLIKE r'\p{Lu}'"
-    return f"""IF(
-        kind IN ('card', 'ssn', 'phone'),
-        concat(regexp_extract(mention, r'{COUNTRY_CODE}', 0), array_join({digits}, '')),
-        array_join(transform(split(surrogate, ''), (sign, place) -> IF({is_capital}, upper(sign), sign)), ''))"""
+    return f"""CASE
+        WHEN kind IN ('card', 'ssn', 'phone') THEN concat(regexp_extract(mention, r'{COUNTRY_CODE}', 0), {digits})
+        WHEN kind IN ('ip', 'ipv6') THEN IF(mention = lower(mention), {address}, upper({address}))
+        WHEN kind = 'iban' THEN upper({_refilled("mention", "[^ ]")})
+        ELSE array_join(transform(split(surrogate, ''), (sign, place) -> IF({is_capital}, upper(sign), sign)), '')
+        END"""
 
 
 def _mention_pattern(text: str, given_names: GivenNames) -> str:
@@ -172,9 +212,10 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite ``text``. The column ``spans``, if named, has each surrogate's ``kind``, ``start`` and ``end`` in it.
 
-    Replaced are e-mail and IPv4 addresses, phone, card and social security numbers, and names in Latin, Cyrillic
-    or Greek letters. A word counts as a name throughout a text that has it in a full name or after a title. Given
-    names are swapped within their group in ``given_names``. Cards get a valid check digit whether they had one or not.
+    Replaced are e-mail and IP addresses, phone, card, bank account and social security numbers, and names in Latin,
+    Cyrillic or Greek letters. A word counts as a name throughout a text that has it in a full name or after a title.
+    Given names are swapped within their group in ``given_names``. Cards and accounts get valid check digits whether
+    they had them or not.
 
     Null, empty and clean texts stay as they are and aren't shuffled. Rows need no id, and repeated rows all stay.
     Whoever has ``secret``, or the plans and event logs that show its digest, can test guesses of the originals.

@@ -1,4 +1,5 @@
 import re
+from ipaddress import ip_address
 from itertools import product
 
 import pytest
@@ -18,6 +19,11 @@ TEXTS = {
     "double": "Carmen García López wrote.",
     "scripts": "Ольга Петрова, Иван Петров, Ελένη Παπαδοπούλου, почта@пример.рф",
     "clean": "Maria sings. Version 1.2.3.4.5 of 2024-01-15 costs 0.1234567890123456 at 300.1.1.1, Public License",
+    "accounts": "IBAN:DE89 3704 0044 0532 0130 00, DE89370400440532013000 or GB29 NWBK 6016 1331 9268 19 TODAY",
+    "networks": "[2001:db8::7a:1]:80 2001:0DB8:0000:0000:0000:0000:007A:0001 fe80::1 10.2.3.44 010.002.003.044",
+    "calls": "+49 30 1234567, +49301234567, +353 1 2345678, +35312345678",
+    "unspaced": "字" * 70 + "请联系12345@example.com获取。用户@例子.中国 josé@example.org",
+    "lookalikes": "At 2024:10:30 std::vector, face::add and BE10 THIS THAT WITH or DE89 3704 are no personal data.",
     "long": "word " * 100_000 + "a@b.org " * 2_000,
     "empty": "",
     "null": None,
@@ -60,6 +66,35 @@ def test_one_entity_has_one_surrogate_however_and_wherever_it_is_written(results
     assert respelt[4].startswith("+49 ") and _layout(results["respelt"].text) == _layout(TEXTS["respelt"])
 
 
+def test_accounts_keep_their_country_and_have_valid_check_digits(results):
+    spaced, compact, british = _surrogates(results["accounts"])
+    assert _layout(results["accounts"].text) == _layout(TEXTS["accounts"]) and compact not in TEXTS["accounts"]
+    assert spaced.replace(" ", "") == compact and (compact[:2], british[:2]) == ("DE", "GB")
+    for account in (compact, british.replace(" ", "")):
+        assert int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97 == 1
+
+
+def test_all_spellings_of_a_network_address_stay_one_address(results):
+    short, full, local, plain, padded = _surrogates(results["networks"])
+    assert ip_address(short) == ip_address(full) != ip_address("2001:db8::7a:1")
+    assert (short, full) == (ip_address(short).compressed, ip_address(short).exploded.upper())
+    assert ip_address(local).is_link_local and local != "fe80::1"
+    assert padded == ".".join(octet.zfill(3) for octet in plain.split(".")) and plain != "10.2.3.44"
+
+
+def test_a_calling_code_is_recognised_without_a_separator(results):
+    german, german_compact, irish, irish_compact = _surrogates(results["calls"])
+    assert (german.replace(" ", ""), irish.replace(" ", "")) == (german_compact, irish_compact)
+    assert german.startswith("+49 ") and irish.startswith("+353 ") and german not in TEXTS["calls"]
+
+
+def test_an_address_is_cut_out_of_text_without_spaces(results):
+    latin, chinese, accented = _surrogates(results["unspaced"])
+    assert results["unspaced"].text == "字" * 70 + f"请联系{latin}获取。{chinese} {accented}"
+    assert re.fullmatch(r"\d{5}@[a-z]{7}\.com [一-鿿]{2}@[一-鿿]{2}\.中国", f"{latin} {chinese}")
+    assert not any(surrogate in TEXTS["unspaced"] for surrogate in (latin, chinese, accented))
+
+
 def test_names_keep_their_gender_and_their_references(results):
     she, her_family, he, his_family = _surrogates(results["people"])[:4]
     assert results["people"].text == (
@@ -78,7 +113,7 @@ def test_names_and_addresses_keep_their_script(results):
 
 
 def test_other_texts_stay_and_long_ones_are_read_to_their_end(results):
-    for name in ("clean", "empty", "null"):
+    for name in ("clean", "lookalikes", "empty", "null"):
         assert (results[name].text, results[name].surrogates) == (TEXTS[name], [])
     assert len(results["long"].surrogates) == 2_000 and "a@b.org" not in results["long"].text
 
@@ -93,6 +128,7 @@ def test_only_the_secret_decides_and_every_row_stays(spark, results):
 
 def test_crowded_formats_still_give_distinct_surrogates_that_are_no_real_values(spark):
     addresses = [("ip", ".".join(octets)) for octets in product("1234567", repeat=4)]
+    addresses += [("ipv6", f"fe80:0:0:0:0:0:0:{host:x}") for host in range(16)]
     emails = [("email", f"{user}@{host}.org") for user, host in product("0123456789", repeat=2)]
     assigned = assign_surrogates(small_frame(spark, addresses + emails, "kind string, entity string"), SECRET).collect()
     assert bag(row[:2] for row in assigned) == bag(addresses + emails)
