@@ -1,8 +1,8 @@
 """Exact top-k inner-product search over a bit-sliced index.
 
-The index is a table of blocks of a few thousand vectors. Queries are packed into blocks as well, and each query
-block meets each stripe of the index in an ordinary equi-join, so nothing is broadcast and no task holds more
-than a few blocks. A block hands on only its best ``k`` rows per query, and Spark ranks those.
+The index is a table of blocks of a few thousand vectors. Queries are packed into blocks as well, and each stripe
+of query blocks meets each stripe of the index in an ordinary equi-join, so nothing is broadcast and no task holds
+more than a stripe. A block hands on only its best ``k`` rows per query, and Spark ranks those.
 """
 
 import math
@@ -20,6 +20,7 @@ from cohortlake.sources.scratch import materialize
 BLOCK_ROWS = 4_096
 BLOCK_QUERIES = 512
 STRIPE_BLOCKS = 16
+_TILES_PER_CORE = 4
 # The bitmaps of this many queries still fit a processor's cache.
 _QUERIES_AT_ONCE = 16
 
@@ -76,6 +77,11 @@ def _search_block(block: pa.StructScalar, k: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"query_id": ids[queries], "vec_id": vec_ids[rows], "score": scores})
 
 
+def _stripes(blocks: int, wanted: int) -> int:
+    """Every stripe costs a copy of the other side, so stripes are full unless more of them are wanted."""
+    return max(math.ceil(blocks / STRIPE_BLOCKS), min(blocks, wanted))
+
+
 def top_k(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` greatest inner products of each query point.
 
@@ -86,20 +92,22 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BLO
     queries = queries.select("vec_id", "point").distinct()
     query_blocks = max(math.ceil(queries.count() / block_queries), 1)
     index_blocks, cores = max(index.count(), 1), index.sparkSession.sparkContext.defaultParallelism
-    stripes = max(math.ceil(index_blocks / STRIPE_BLOCKS), min(index_blocks, cores))
+    stripes = _stripes(index_blocks, cores)
+    query_stripes = _stripes(query_blocks, math.ceil(_TILES_PER_CORE * cores / stripes))
 
+    each_of = "explode(sequence(0, {} - 1))".format
     packed = queries.groupBy(*named(query_block=f"pmod(hash(vec_id, point), {query_blocks})"))
     packed = packed.agg(*named(queries="collect_list(struct(vec_id, point))"))
-    packed = packed.withColumns(computed(stripe=f"explode(sequence(0, {stripes - 1}))"))
+    packed = packed.withColumns(computed(query_stripe=f"query_block % {query_stripes}", stripe=each_of(stripes)))
     blocks = index.withColumns(computed(stripe=f"pmod(hash(vec_ids, least), {stripes})"))
-    blocks = blocks.withColumns(computed(query_block=f"explode(sequence(0, {query_blocks - 1}))"))
+    blocks = blocks.withColumns(computed(query_stripe=each_of(query_stripes)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_struct_array():
                 yield pa.concat_batches(list(_search_block(block, k)))
 
-    tiles = blocks.join(packed.hint("merge"), ["query_block", "stripe"])
+    tiles = blocks.join(packed.hint("merge"), ["query_stripe", "stripe"])
     found = tiles.mapInArrow(search, "query_id long, vec_id long, score long")
     ranked = found.withColumns(computed(rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"))
     return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")

@@ -38,6 +38,14 @@ def test_results_equal_brute_force_from_many_ties_to_huge_products(spark, spread
     assert _search(spark, rows, 5) == _expected(rows, 5)
 
 
+def test_blocks_that_share_a_stripe_still_meet_exactly_once(spark):
+    chance = random.Random(2)
+    rows = [(vec_id, [chance.uniform(-1, 1) for _ in range(4)]) for vec_id in range(200)]
+    points = quantize(small_frame(spark, rows, "vec_id long, embedding array<double>"))
+    found = top_k(build_index(points, block_rows=10), points.where("vec_id % 5 = 0"), 200, block_queries=1)
+    assert bag(found.collect()) == _expected(rows, 200)
+
+
 def test_odd_vectors_have_defined_results(spark):
     rows = [(0, [0.0, 0.0]), (5, [1.0, -1.0]), (5, [1.0, -1.0]), (5, [0.5]), (1, [2.0, 1.0, 7.0]), (1, [2.0, 1.0, 7.0])]
     rows += [(10, None), (15, [1.0, None]), (2, [math.nan, 1.0]), (20, [-math.inf]), (None, [9.0, 9.0]), (25, [])]
