@@ -14,6 +14,7 @@ from cohortlake.llm.language import drop_rejected, train_language_model
 from cohortlake.llm.pieces import encode_and_verify
 from cohortlake.llm.simhash import drop_near_duplicates
 from cohortlake.llm.surrogates import replace_personal_data
+from cohortlake.sources.files import Files
 from cohortlake.sources.scratch import scratch_path, scratch_scope
 
 
@@ -55,12 +56,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared scratch folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``. Each result is written to the shared scratch folder and read back.
+
+    A result is removed once the next is written, so the folder holds two of them at most.
+    """
+    docs, parent, previous = read_table(spark, sf_dir, "documents"), scratch_path(spark, "pipeline"), None
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
+        folder = Files(spark, parent).temporary_folder(parent, name)
+        path = f"{folder.path}/documents"
         with scratch_scope(spark):
             result = stage(spark, docs, sf_dir)
             result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(path), folder
     return docs
