@@ -1,4 +1,6 @@
 import inspect
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,7 +98,17 @@ def test_each_stage_drops_only_its_own_cases_and_keeps_all_columns(spark, odd_co
     assert bag([*(row[:1] for row in rows), *zip(dropped)]) == bag(row[:1] for row in CLEAN + PLANTED)
 
 
-def test_the_decisions_of_all_stages_reach_the_tokens(spark, odd_corpus):
-    rows = corpus_pipeline.run(spark, odd_corpus).collect()
+@pytest.fixture(scope="module")
+def tokens(spark, odd_corpus):
+    return corpus_pipeline.run(spark, odd_corpus)
+
+
+def test_only_the_last_result_stays_in_the_scratch_folder(tokens):
+    scratch = Path(urlparse(tokens.inputFiles()[0]).path).parents[2]
+    assert [folder.name.partition("-")[0] for folder in scratch.iterdir()] == ["sentencepiece"]
+
+
+def test_the_decisions_of_all_stages_reach_the_tokens(tokens):
+    rows = tokens.collect()
     assert bag(row[:1] for row in rows) == bag(zip([*range(len(CLEAN)), 101, 104, 109, 110, None]))
     assert all(row.round_trip and row.n_chars == len(row.text) and "jo@example.org" not in row.text for row in rows)
