@@ -3,23 +3,21 @@
 A window of words can repeat only if both of its halves do. So short windows are counted first, and each
 further level looks only at the windows of twice the length whose halves both survived the level before.
 
-Documents are dealt into shards of bounded size by a hash, and a level is one round trip: every shard sends
-the hashes of its candidate windows to hash buckets, and the buckets answer with those that repeat. A shard
-sends a hash at most twice, so a passage that a third of the corpus shares costs what a rare one does.
-Positions never travel, and nothing depends on partitioning or row order, so any task can be run again.
+Documents are dealt into shards of bounded size by a hash, and a level is one round trip: every shard asks the
+hash buckets of ``window_buckets`` about its candidate windows, and learns which of them repeat. Copies of a
+window are merged on the way, so a passage that a third of the corpus shares overloads no bucket.
 
 Levels that only prune use 32-bit hashes within a bucket; a collision merely keeps a candidate. The level that
 decides uses 96 bits within a bucket, and names the first document of each window.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,17 +25,24 @@ from zstandard import ZstdCompressor, ZstdDecompressor
 
 from cohortlake.functions.amounts import total
 from cohortlake.functions.expressions import named
-from cohortlake.llm.arrays import combined, opens_run
+from cohortlake.llm.arrays import combined
 from cohortlake.llm.batches import TEXT_BYTES, unused_name, values
+from cohortlake.llm.window_buckets import (
+    FAN_OUT,
+    IS_REPEATED,
+    WHO_IS_FIRST,
+    Buckets,
+    Question,
+    Windows,
+    later_copies,
+    unpack,
+)
 from cohortlake.llm.words import SPANS, WHITE_SPACE, Words
 from cohortlake.operators.joins import stack
 from cohortlake.sources.scratch import materialize
 
 SHARD_BYTES = 8 * 2**20
 _RESULT = f"text string, n_words long, n_removed long, removed {SPANS}"
-
-# The arrays that travel between shards and buckets, packed into one binary value per sender and receiver.
-_PACKED = {"keys": np.uint32, "checks": np.uint64, "doc_ids": np.int64}
 _KEY_SEED, _CHECK_SEED = np.uint64(1), np.uint64(2)
 
 
@@ -70,12 +75,18 @@ class _Shard:
             hashes, span = combined(hashes, np.roll(hashes, -step)), span + step
         return hashes
 
+    def windows(self, starts: np.ndarray, length: int, with_details: bool) -> Windows:
+        windows = {"hashes": self.window_hashes(length, _KEY_SEED)[starts]}
+        if with_details:
+            windows |= {"checks": self.window_hashes(length, _CHECK_SEED)[starts], "doc_ids": self.doc_ids(starts)}
+        return windows
+
     def fits(self, length: int) -> np.ndarray:
         return self._room >= length
 
     def extensions(self, length: int, shorter: int, repeated: pa.Table) -> np.ndarray:
         """The starts of the windows that both begin and end with a repeated window of the shorter length."""
-        survives = _may_be_among(self.window_hashes(shorter, _KEY_SEED), _unpack(repeated, "keys"))
+        survives = _may_be_among(self.window_hashes(shorter, _KEY_SEED), unpack(repeated, "keys"))
         return np.flatnonzero(survives & np.roll(survives, shorter - length) & self.fits(length))
 
 
@@ -87,77 +98,6 @@ def _may_be_among(hashes: np.ndarray, members: np.ndarray) -> np.ndarray:
     return table[hashes.view(np.int64) & mask]
 
 
-def _pack(sender: int, receivers: np.ndarray, **arrays: np.ndarray) -> pa.Table:
-    """One message per run of equal receivers."""
-    firsts = np.flatnonzero(opens_run(receivers))
-    columns = {"receiver": receivers[firsts].astype(np.int64), "sender": np.full(len(firsts), sender, np.int64)}
-    for name, array in arrays.items():
-        array = array.astype(_PACKED[name])
-        offsets = (np.append(firsts, len(array)) * array.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(array)]
-        columns[name] = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
-    return pa.table(columns)
-
-
-def _unpack(messages: pa.Table, name: str) -> np.ndarray:
-    return np.frombuffer(b"".join(messages[name].to_pylist()), _PACKED[name])
-
-
-def _senders(messages: pa.Table) -> np.ndarray:
-    """The sender of each unpacked key."""
-    sizes = pc.binary_length(messages["keys"]).to_numpy() // np.dtype(_PACKED["keys"]).itemsize
-    return np.repeat(messages["sender"].to_numpy(), sizes)
-
-
-def _message_schema(*arrays: str) -> str:
-    return ", ".join(["receiver long", "sender long", *(f"{name} binary" for name in arrays)])
-
-
-def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Buckets by the high half of the hashes, and in their order; the low half is the key."""
-    return ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-
-
-def _ask_repeated(number: int, shard: _Shard, starts: np.ndarray, length: int, buckets: int) -> pa.Table:
-    """Send each window's key, and twice if it repeats in this shard."""
-    hashes = np.sort(shard.window_hashes(length, _KEY_SEED)[starts])
-    opens = opens_run(hashes)
-    hashes = hashes[opens | np.roll(opens, -1)]
-    return _pack(number, _bucket_of(hashes, buckets), keys=hashes)
-
-
-def _answer_repeated(bucket: tuple, questions: pa.Table) -> pa.Table:
-    """Tell each shard which of its keys were sent more than once."""
-    entries = np.sort(_unpack(questions, "keys").astype(np.int64) << 32 | _senders(questions))
-    opens = opens_run(entries >> 32)
-    entries = entries[~(opens & np.roll(opens, -1)) & opens_run(entries)]
-    by_shard = np.sort(entries << 32 | (entries >> 32) & 0xFFFFFFFF)
-    return _pack(bucket[0].as_py(), by_shard >> 32, keys=by_shard)
-
-
-def _ask_first(number: int, shard: _Shard, starts: np.ndarray, length: int, buckets: int) -> pa.Table:
-    """Send each window with the smallest and, if that is another, the greatest id that has it in this shard."""
-    hashes, checks = (shard.window_hashes(length, seed)[starts] for seed in (_KEY_SEED, _CHECK_SEED))
-    windows = pa.table({"hash": hashes, "check": checks, "id": shard.doc_ids(starts)})
-    windows = windows.group_by(["hash", "check"], use_threads=False).aggregate([("id", "min"), ("id", "max")])
-    windows = windows.take(np.argsort(windows["hash"].to_numpy()))
-    ids = np.stack([windows["id_min"].to_numpy(), windows["id_max"].to_numpy()], axis=1)
-    rows, ends = np.nonzero((ids != ids[:, :1]) | [True, False])
-    hashes, checks = windows["hash"].to_numpy()[rows], windows["check"].to_numpy()[rows]
-    return _pack(number, _bucket_of(hashes, buckets), keys=hashes, checks=checks, doc_ids=ids[rows, ends])
-
-
-def _answer_first(bucket: tuple, questions: pa.Table) -> pa.Table:
-    """Tell each shard the first document of those windows that it holds in a later one."""
-    keys, checks, doc_ids = (_unpack(questions, name) for name in _PACKED)
-    order = np.lexsort((keys, checks))
-    opens = opens_run(checks[order], keys[order])
-    first_ids = np.empty_like(doc_ids)
-    first_ids[order] = np.minimum.reduceat(doc_ids[order], np.flatnonzero(opens))[np.cumsum(opens) - 1]
-    later = doc_ids > first_ids
-    return _pack(bucket[0].as_py(), _senders(questions)[later], checks=checks[later], doc_ids=first_ids[later])
-
-
 def _without(words: Words, text: int, spans: list[dict]) -> bytes:
     """A text with the spans of words, and the white space after each, cut out."""
     first, last, text_end = words.bounds[text], words.bounds[text + 1], words.text_starts[text + 1] - 1
@@ -168,12 +108,10 @@ def _without(words: Words, text: int, spans: list[dict]) -> bytes:
 
 def _cut_later_copies(docs: pa.Table, answers: pa.Table, length: int) -> dict[str, pa.Array | np.ndarray]:
     shard = _Shard(docs)
-    checks, first_ids = _unpack(answers, "checks"), _unpack(answers, "doc_ids")
-    own_checks = shard.window_hashes(length, _CHECK_SEED)
-    starts = np.flatnonzero(_may_be_among(own_checks, checks) & shard.fits(length))
-    order = np.argsort(checks)
-    found = order[np.searchsorted(checks[order], own_checks[starts]).clip(max=len(checks) - 1)]
-    starts = starts[(checks[found] == own_checks[starts]) & (first_ids[found] < shard.doc_ids(starts))]
+    checks = shard.window_hashes(length, _CHECK_SEED)
+    starts = np.flatnonzero(_may_be_among(checks, unpack(answers, "checks")) & shard.fits(length))
+    later, _ = later_copies(checks[starts], shard.doc_ids(starts), answers)
+    starts = starts[later]
     spans, removed = shard.words.cover(starts, starts + length)
     kept = [_without(shard.words, text, cuts).decode(errors="replace") for text, cuts in enumerate(spans.to_pylist())]
     return {"text": pa.array(kept), "n_words": shard.words.counts(), "n_removed": removed, "removed": spans}
@@ -182,7 +120,7 @@ def _cut_later_copies(docs: pa.Table, answers: pa.Table, length: int) -> dict[st
 class _ShardedCorpus:
     """Documents grouped into shards. All steps of one plan read the same shuffle, so it pays to compress it well."""
 
-    def __init__(self, docs: DataFrame, keep: Sequence[str], shard_bytes: int):
+    def __init__(self, docs: DataFrame, keep: Sequence[str], shard_bytes: int, fan_out: int):
         keep = [name for name in keep if name not in ("doc_id", *StructType.fromDDL(_RESULT).names)]
         docs = docs.select("doc_id", *keep, F.expr(TEXT_BYTES).alias("text"))
         self._carried, shard = docs.drop("text").schema, unused_name()
@@ -192,35 +130,40 @@ class _ShardedCorpus:
         if heaviest > shard_bytes:
             # No hash tells these rows apart. Numbers do, and are stable once they are written.
             hashed = materialize(docs.withColumn(shard, F.xxhash64(F.monotonically_increasing_id())), "numbered")
-        self._count = max(math.ceil(size / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-        dealt = hashed.withColumn(shard, F.pmod(shard, self._count))
+        shards = max(math.ceil(size / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+        self._buckets = Buckets(shards, fan_out)
+        dealt = hashed.withColumn(shard, F.pmod(shard, shards))
         self._shards = dealt.withColumn("text", F.arrow_udf(_compressed, "binary")("text")).groupBy(shard)
 
-    def _questions(self, ask: Callable, length: int, below: _Level | None, schema: str) -> DataFrame:
-        buckets, shorter = self._count, below and below.length
+    def _ask(self, question: Question, length: int, below: _Level | None) -> DataFrame:
+        """The answers about all windows that extend the level below."""
+        buckets, shorter = self._buckets, below and below.length
+
+        def about(key: tuple, shard: _Shard, starts: np.ndarray) -> pa.Table:
+            return buckets.ask(question, key[0].as_py(), shard.windows(starts, length, bool(question.details)))
 
         def about_all(key: tuple, docs: pa.Table) -> pa.Table:
             shard = _Shard(docs)
-            return ask(key[0].as_py(), shard, np.flatnonzero(shard.fits(length)), length, buckets)
+            return about(key, shard, np.flatnonzero(shard.fits(length)))
 
         def about_survivors(key: tuple, docs: pa.Table, repeated: pa.Table) -> pa.Table:
             shard = _Shard(docs)
-            return ask(key[0].as_py(), shard, shard.extensions(length, shorter, repeated), length, buckets)
+            return about(key, shard, shard.extensions(length, shorter, repeated))
 
         if below is None:
-            return self._shards.applyInArrow(about_all, schema)
-        return self._shards.cogroup(below.answers.groupBy("receiver")).applyInArrow(about_survivors, schema)
+            asked = self._shards.applyInArrow(about_all, buckets.schema(question))
+        else:
+            informed = self._shards.cogroup(below.answers.groupBy("receiver"))
+            asked = informed.applyInArrow(about_survivors, buckets.schema(question))
+        return buckets.answers(question, asked)
 
     def repeated(self, length: int, below: _Level | None) -> DataFrame:
         """The keys of the repeated windows among those that extend the level below."""
-        questions = self._questions(_ask_repeated, length, below, _message_schema("keys"))
-        return questions.groupBy("receiver").applyInArrow(_answer_repeated, _message_schema("keys"))
+        return self._ask(IS_REPEATED, length, below)
 
     def without_later_copies(self, length: int, below: _Level | None) -> DataFrame:
         """The documents without those extensions of the level below that an earlier document has too."""
-        questions = self._questions(_ask_first, length, below, _message_schema(*_PACKED))
-        answers = questions.groupBy("receiver").applyInArrow(_answer_first, _message_schema("checks", "doc_ids"))
-        carried = self._carried.names
+        answers, carried = self._ask(WHO_IS_FIRST, length, below), self._carried.names
 
         def cut(docs: pa.Table, firsts: pa.Table) -> pa.Table:
             return pa.table({name: docs[name] for name in carried} | _cut_later_copies(docs, firsts, length))
@@ -230,7 +173,13 @@ class _ShardedCorpus:
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 13, *, shortest: int = 4, keep: Sequence[str] = (), shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    window: int = 13,
+    *,
+    shortest: int = 4,
+    keep: Sequence[str] = (),
+    shard_bytes: int = SHARD_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove every word inside a run of ``window`` words that a document with a smaller id has too.
 
@@ -240,8 +189,9 @@ def remove_repeats(
     Returns per input row ``doc_id``, the ``keep`` columns, what is left of ``text``, ``n_words``, ``n_removed``
     and the ``removed`` spans of word numbers. Other columns are ignored, and a null text becomes empty. Rows
     with the same id take nothing from each other; a row without an id neither loses words nor costs any.
+    ``shard_bytes`` and ``fan_out`` shape the plan and never the result.
     """
-    corpus, level, length = _ShardedCorpus(docs, keep, shard_bytes), None, shortest
+    corpus, level, length = _ShardedCorpus(docs, keep, shard_bytes, fan_out), None, shortest
     while length < window:
         level, length = _Level(length, corpus.repeated(length, level)), 2 * length
     return corpus.without_later_copies(window, level)
@@ -252,7 +202,7 @@ def repeat_profile(docs: DataFrame, *, shortest: int = 4, shard_bytes: int = SHA
 
     Returns ``doc_id``, ``window`` and ``n_removed`` wherever ``remove_repeats`` would remove words at that length.
     """
-    corpus, level, profiles = _ShardedCorpus(docs, (), shard_bytes), None, []
+    corpus, level, profiles = _ShardedCorpus(docs, (), shard_bytes, FAN_OUT), None, []
     for length in (shortest << doublings for doublings in count()):
         losses = corpus.without_later_copies(length, level).where("n_removed > 0")
         profiles.append(losses.selectExpr("doc_id", f"{length} AS window", "n_removed"))

@@ -17,6 +17,14 @@ def test_removal_equals_brute_force_over_many_shards(spark, window, shortest):
     assert any(0 < removed < words for _, words, removed, _ in expected)
 
 
+@pytest.mark.parametrize("shard_bytes", [2_000, 30_000])
+def test_removal_through_relays_equals_brute_force(spark, shard_bytes):
+    rows = patchwork(7, 150)
+    found = remove_repeats(documents(spark, rows), shard_bytes=shard_bytes, fan_out=1).collect()
+    expected = without_repeats(rows, 13)
+    assert bag((row.doc_id, row.n_words, row.n_removed, spaced_words(row.text)) for row in found) == bag(expected)
+
+
 def test_what_is_left_keeps_its_layout_and_the_wanted_columns(spark):
     rows = [(1, "a b c a b c", "x"), (2, " one\ta b c\ntwo\n\nthree a  b c ", "y"), (1, "a b c", "z")]
     docs = documents(spark, rows, "source string").selectExpr("*", "'own' AS removed")
