@@ -77,11 +77,12 @@ _NUMBERS = {
 }
 _NAME_WORD = r"(?:\p{Lu}\x27|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 
-CONTACT_PATTERN = (
-    rf"{_EMAIL}"
-    rf"|(?=[\d+(])(?<![A-Za-z\d])(?<!\d\.)(?:{'|'.join(_NUMBERS.values())})(?![A-Za-z\d]|\.\d)"
-    rf"|(?=[23A-Zf](?:...:|[A-Z]\d\d))(?<![A-Za-z\d])(?:{'|'.join(_CODES.values())})(?![A-Za-z\d])"
-)
+_ANY_NUMBER = rf"(?=[\d+(])(?<![A-Za-z\d])(?<!\d\.)(?:{'|'.join(_NUMBERS.values())})(?![A-Za-z\d]|\.\d)"
+_ANY_CODE = rf"(?=[23A-Zf](?:...:|[A-Z]\d\d))(?<![A-Za-z\d])(?:{'|'.join(_CODES.values())})(?![A-Za-z\d])"
+CONTACT_PATTERN = f"{_EMAIL}|{_ANY_NUMBER}|{_ANY_CODE}"
+
+# Every match holds one of its pattern's clues. They start with a plain character, so they are far quicker to look for.
+_CLUES = {"@": _EMAIL, r"\d[\d ().-]{5}": _ANY_NUMBER, r":\p{XDigit}{0,4}:": _ANY_CODE, r"[A-Z][A-Z]\d\d": _ANY_CODE}
 
 
 def any_of(words: Iterable[str]) -> str:
@@ -101,6 +102,12 @@ def full_name_pattern(given_names: GivenNames) -> str:
     )
 
 
+def has_mention(text: str, given_names: GivenNames) -> str:
+    """SQL for whether a text has contact data or a full name."""
+    contacts = (f"{text} RLIKE r'{clue}' AND {text} RLIKE r'{pattern}'" for clue, pattern in _CLUES.items())
+    return " OR ".join([*contacts, f"{text} RLIKE r'{full_name_pattern(given_names)}'"])
+
+
 def kind_of(mention: str, given_names: GivenNames) -> str:
     """SQL for the kind of entity that a detected mention is."""
     shapes = {"email": _EMAIL, **_NUMBERS, **_CODES, "given_name": any_of(all_names(given_names))}

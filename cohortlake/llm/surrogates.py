@@ -25,6 +25,7 @@ from cohortlake.llm.entities import (
     all_names,
     entity_of,
     full_name_pattern,
+    has_mention,
     kind_of,
 )
 from cohortlake.operators.joins import lacking_key, lookup, stack
@@ -221,11 +222,10 @@ def replace_personal_data(
     Whoever has ``secret``, or the plans and event logs that show its digest, can test guesses of the originals.
     """
     row_id, pattern, found, text = unused_name(), unused_name(), unused_name(), "CAST(text AS STRING)"
-    has_mention = f"{text} RLIKE r'{CONTACT_PATTERN}|{full_name_pattern(given_names)}'"
     marks = {
         "text": F.expr(text),
         row_id: F.monotonically_increasing_id(),
-        pattern: F.expr(f"IF({has_mention}, {_mention_pattern(text, given_names)}, NULL)"),
+        pattern: F.expr(f"IF({has_mention(text, given_names)}, {_mention_pattern(text, given_names)}, NULL)"),
         found: F.expr(f"CAST(array() AS {_SPANS})"),
     }
     # The row ids are stable once they are written.

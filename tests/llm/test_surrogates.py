@@ -4,7 +4,7 @@ from itertools import product
 
 import pytest
 
-from cohortlake.llm.entities import GIVEN_NAMES
+from cohortlake.llm.entities import GIVEN_NAMES, has_mention
 from cohortlake.llm.queries import personal_data_surrogates
 from cohortlake.llm.surrogates import assign_surrogates, replace_personal_data
 from cohortlake.sources.folder import small_frame
@@ -47,6 +47,13 @@ def _digits(text: str) -> str:
     return re.sub(r"\D", "", text)
 
 
+def test_every_shape_is_noticed_on_its_own(spark):
+    shapes = ["a@b.io", "1.1.1.1", "+1 (2) 3-4-5-6-7-8", "(017) 555.7713", "123-45-6789", "3782 822463 10005"]
+    shapes += ["feab::c", "2001:a:b:c:d:e:f:a", "RO49 AAAA 1B31 A0B5 C3D4 E0F0", "Mr. Li"]
+    noticed = numbered(spark, [*shapes, TEXTS["clean"], TEXTS["lookalikes"]]).where(has_mention("text", GIVEN_NAMES))
+    assert sorted(row.text for row in noticed.collect()) == sorted(shapes)
+
+
 def test_surrogates_keep_the_format_of_their_kind(results):
     row = results["formats"]
     email, phone, address, card, _ = _surrogates(row)
