@@ -9,7 +9,8 @@ from cohortlake.catalog import ASSIGNMENTS, CAMPAIGNS, PERIODS, UNKNOWN_CAMPAIGN
 from cohortlake.functions.expressions import all_present, computed
 from cohortlake.operators.joins import lookup_optional
 from cohortlake.operators.ranking import first_per_key
-from cohortlake.operators.sizing import spread
+from cohortlake.operators.sizing import input_bytes, spread, will_be_broadcast
+from cohortlake.sources.scratch import materialize
 
 LINEAGE = ("selected_raw_row_id", "source_s3_key", "source_run_id")
 
@@ -19,6 +20,9 @@ ARRIVAL = ("extracted_at", "try_cast(selected_raw_row_id AS DECIMAL(38, 0))")
 # How many deliveries the search for a table's latest date tries before it ranks them all.
 LATEST_DELIVERIES = 100
 
+# Up to this size of a parent table, looking up all of its keys is cheaper than first finding those that it lacks.
+_SMALL_PARENT_BYTES = 2 * 2**20
+
 # The campaign that stands in wherever a row names a campaign that doesn't exist.
 UNKNOWN_CAMPAIGN = {
     "campaign_id": str(UNKNOWN_CAMPAIGN_ID),
@@ -100,13 +104,33 @@ def join_parent(rows: DataFrame, foreign_key: ForeignKey, parents: DataFrame, ro
     return lookup_optional(rows, marked, foreign_key.column, row_id)
 
 
-def resolve(rows: DataFrame, foreign_key: ForeignKey, parents: DataFrame) -> DataFrame:
-    """Replace keys that no parent has, and add the parents' other columns. No row is dropped."""
+def _with_stand_ins(rows: DataFrame, foreign_key: ForeignKey, is_matched: str) -> DataFrame:
     column = foreign_key.column
     if_null, if_unmatched = ("NULL" if key is None else key for key in (foreign_key.if_null, foreign_key.if_unmatched))
-    resolved = f"CASE WHEN _is_matched THEN {column} WHEN {column} IS NULL THEN {if_null} ELSE {if_unmatched} END"
+    resolved = f"CASE WHEN {column} IS NULL THEN {if_null} WHEN {is_matched} THEN {column} ELSE {if_unmatched} END"
+    return rows.withColumns(computed(**{column: resolved}))
+
+
+def resolve(rows: DataFrame, foreign_key: ForeignKey, parents: DataFrame) -> DataFrame:
+    """Replace keys that no parent has, and add the parents' other columns. No row is dropped."""
     joined = join_parent(rows, foreign_key, parents, "selected_raw_row_id")
-    return joined.withColumns(computed(**{column: resolved})).drop("_is_matched")
+    return _with_stand_ins(joined, foreign_key, "_is_matched").drop("_is_matched")
+
+
+def _resolve_in_staging(rows: DataFrame, foreign_key: ForeignKey, staging: Tables, table: SourceTable) -> DataFrame:
+    """Like ``resolve``, against all of the parent's keys, for rows that come from the table's deliveries.
+
+    With a large parent, the dangling keys are found first, from the two key columns alone. They are
+    normally few enough to broadcast, which spares the whole rows a shuffle for each foreign key.
+    """
+    column, known = foreign_key.column, current_keys(staging, foreign_key.parent)
+    if input_bytes(known) <= _SMALL_PARENT_BYTES and will_be_broadcast(known):
+        return resolve(rows, foreign_key, known)
+    pointers = staging[table.staging_name].selectExpr(f"{table.fields[column](column)} AS {column}").distinct()
+    # Both sides have just been shuffled by the key, so a merge join moves nothing.
+    dangling = materialize(pointers.join(known.toDF(column).hint("merge"), column, "left_anti"), "dangling").dropna()
+    joined = lookup_optional(rows, dangling.selectExpr(column, "true AS _dangles"), column, "selected_raw_row_id")
+    return _with_stand_ins(joined, foreign_key, "_dangles IS NULL").drop("_dangles")
 
 
 def current_rows(
@@ -126,9 +150,10 @@ def current_rows(
 
     def resolved(rows: DataFrame, among: Sequence[str]) -> DataFrame:
         for key in table.foreign_keys:
-            if key.column in among:
-                known = parents[key.column] if key.column in parents else current_keys(staging, key.parent)
-                rows = resolve(rows, key, known)
+            if key.column in among and key.column in parents:
+                rows = resolve(rows, key, parents[key.column])
+            elif key.column in among:
+                rows = _resolve_in_staging(rows, key, staging, table)
         return rows
 
     staged = spread(staging[table.staging_name], "_raw_row_id", from_bytes=2**19)

@@ -11,10 +11,11 @@ from cohortlake.catalog import ASSIGNMENTS, CAMPAIGNS, CUSTOMERS
 from cohortlake.functions.amounts import from_cents, in_cents, rounded_quotient
 from cohortlake.functions.calendar import TICKS_PER_MONTH, month_clock, quarter_start
 from cohortlake.functions.expressions import named
+from cohortlake.operators.bloom import lookup_rare
 from cohortlake.operators.joins import lookup_optional, stack
 from cohortlake.operators.ordered import running_min, running_sum, with_following
 from cohortlake.operators.ranking import first_per_key
-from cohortlake.plans.model.tables import Model
+from cohortlake.plans.model.tables import Model, PublishedModel
 from cohortlake.plans.reporting.cutoff import Cutoff
 from cohortlake.plans.reporting.periods import paid_periods
 from cohortlake.plans.reporting.value import served_periods, settled_payments
@@ -70,7 +71,9 @@ def linked_assignments(model: Model) -> DataFrame:
         ["prospect_key"],
         "signup_timestamp NULLS LAST, customer_id",
     ).withColumnRenamed("customer_id", "registered_as")
-    return lookup_optional(assignments, prospects, "prospect_key", "assignment_id").selectExpr(
+    # Most prospects never register. Setting them aside takes a second read, which is cheap once the model is stored.
+    look_up = lookup_rare if isinstance(model, PublishedModel) else lookup_optional
+    return look_up(assignments, prospects, "prospect_key", "assignment_id").selectExpr(
         *_DESCRIPTION,
         "first_exposed_at IS NOT NULL AS was_exposed",
         "coalesce(customer_id, registered_as) AS customer_id",

@@ -239,7 +239,7 @@ class Draft(Snapshot):
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{self._folder.path}/{name}-{uuid4().hex[:8]}"
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression="zstd")
         return folder.removeprefix(f"{self.store.root}/")
 
     def _size(self, folders: Sequence[str]) -> int:
