@@ -44,3 +44,14 @@ def spread(rows: DataFrame, *keys: str, from_bytes: int = 0) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if from_bytes <= input_bytes(rows) < cores * _SMALLEST_SPLIT / 2 else rows
+
+
+def in_bounded_tasks(rows: DataFrame, *keys: str, task_bytes: int) -> DataFrame:
+    """Shuffle by the keys into one task per ``task_bytes`` that the plan reads, so that no task grows with the input.
+
+    Adaptive execution sizes tasks by compressed bytes, of which narrow rows take a fraction of their room in memory.
+    """
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if not task_bytes < size < math.inf:
+        return rows.repartition(*keys)
+    return rows.repartition(max(cores, math.ceil(size / task_bytes)), *keys)

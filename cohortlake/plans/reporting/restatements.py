@@ -5,12 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cohortlake.catalog import Tables
+from cohortlake.concurrency import for_each
 from cohortlake.functions.amounts import total_money
 from cohortlake.functions.calendar import month_of
 from cohortlake.functions.expressions import named
 from cohortlake.operators.joins import stack
+from cohortlake.operators.sizing import in_bounded_tasks
 from cohortlake.plans.reporting.cutoff import Cutoff
 from cohortlake.plans.reporting.datasets import REPORTS
+from cohortlake.sources.scratch import materialize
+
+# One task pairs about this much of the stored figures.
+TASK_BYTES = 2**20
 
 # The reports that are compared: the column that dates a row, and the figures.
 RESTATED = {
@@ -23,11 +29,18 @@ RESTATED = {
 
 
 def _paired(before: DataFrame, after: DataFrame, grain: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """Each row's two values of each metric. Grouping pairs null keys too, and needs no full outer join."""
+    """Each row's two values of each metric. Grouping pairs null keys too, and needs no full outer join.
+
+    Each side's figures are stored first. Otherwise one task holds the sorts and hash tables that build both sides,
+    next to those that pair them.
+    """
     sides = {"before": before, "after": after}
-    both = stack(
-        rows.selectExpr(*grain, *(f"{name} AS {name}_{side}" for name in metrics)) for side, rows in sides.items()
-    )
+
+    def figures(side: str) -> DataFrame:
+        return materialize(sides[side].selectExpr(*grain, *(f"{name} AS {name}_{side}" for name in metrics)), side)
+
+    both = stack(for_each(before.sparkSession, sides, figures).values())
+    both = in_bounded_tasks(both, *grain, task_bytes=TASK_BYTES)
 
     def pair(name: str) -> str:
         values = ", ".join(f"{total_money(f'{name}_{side}')} AS {side}" for side in sides)
@@ -43,12 +56,14 @@ def restatements(before: Tables, after: Tables) -> DataFrame:
     The publications may be two versions of a reporting store.
     """
     cutoff = Cutoff(before["reporting_cutoff"].first().data_through_date)
-    compared = stack(
-        _paired(before[report], after[report], REPORTS[report], metrics)
-        .where(cutoff.completes(day))
-        .selectExpr("metric", f"{month_of(day)} AS month_start", "before", "after")
-        for report, (day, metrics) in RESTATED.items()
-    )
+
+    def compare(report: str) -> DataFrame:
+        day, metrics = RESTATED[report]
+        complete = (publication[report].where(cutoff.completes(day)) for publication in (before, after))
+        paired = _paired(*complete, REPORTS[report], metrics)
+        return paired.selectExpr("metric", f"{month_of(day)} AS month_start", "before", "after")
+
+    compared = stack(for_each(before["reporting_cutoff"].sparkSession, RESTATED, compare).values())
     return compared.groupBy("metric", "month_start").agg(
         *named(
             value_before=total_money("before"),
