@@ -8,11 +8,16 @@ from cohortlake.catalog import SOURCE_TABLES, SourceTable, Tables
 from cohortlake.functions.amounts import total
 from cohortlake.functions.expressions import named
 from cohortlake.operators.joins import lookup, stack
-from cohortlake.operators.sizing import spread
+from cohortlake.operators.sizing import in_bounded_tasks, input_bytes
 from cohortlake.plans.model.conform import current_keys
 from cohortlake.plans.quality.ledger import key_as_text
 from cohortlake.sources.folder import small_frame, source_names
 
+# One task of the column profile counts the texts of about this much of staging, in several lots to even out sizes.
+TASK_BYTES = 4 * 2**20
+_LOTS_PER_TASK = 16
+_MAX_LOTS = 2**24
+
 
 def delivery_profile(staging: Tables) -> DataFrame:
     """Per source table: its keys, and how many extra deliveries are exact repeats or real corrections."""
@@ -52,33 +57,46 @@ def delivery_profile(staging: Tables) -> DataFrame:
 
 
 def column_profile(staging: Tables) -> DataFrame:
-    """Per source column: nulls, blanks, and exact distinct counts before and after normalising spelling."""
+    """Per source column: nulls, blanks, and exact distinct counts before and after normalising spelling.
 
-    def cells(table: SourceTable) -> DataFrame:
-        pairs = ", ".join(f"struct('{column}' AS column_name, {column} AS text)" for column in table.source_columns)
-        staged = spread(staging[table.staging_name], "_raw_row_id", from_bytes=2**18)
-        return staged.selectExpr(f"'{table.name}' AS source_table", f"inline(array({pairs}))")
+    Texts are first counted within lots of rows, so a common one moves on as one row per lot. Both that step and
+    the count across lots get more tasks as staging grows, which keeps their hash tables small.
+    """
+    columns = [(table.name, column) for table in SOURCE_TABLES for column in table.source_columns]
+
+    def texts(table: SourceTable) -> DataFrame:
+        staged = staging[table.staging_name]
+        lots = int(min(_LOTS_PER_TASK * (input_bytes(staged) / TASK_BYTES + 1), _MAX_LOTS))
+        allotted = staged.selectExpr(f"pmod(xxhash64(_raw_row_id), {lots}) AS lot", *table.source_columns)
+        cells = ", ".join(f"{columns.index((table.name, column))}, {column}" for column in table.source_columns)
+        return (
+            in_bounded_tasks(allotted, "lot", task_bytes=TASK_BYTES)
+            .selectExpr("lot", f"stack({len(table.source_columns)}, {cells}) AS (column_number, text)")
+            .groupBy("lot", "column_number", "text")
+            .count()
+        )
 
     # Only A to Z are lowered. lower() does just that, and faster, as long as the text is ASCII.
     lowered = (
         "IF(octet_length(text) = length(text), lower(text), "
         f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'))"
     )
+    labelled = stack(map(texts, SOURCE_TABLES)).selectExpr("* EXCEPT (lot)", f"trim({lowered}) AS label")
     labels = (
-        stack(cells(table) for table in SOURCE_TABLES)
-        .groupBy("source_table", "column_name", "text")
-        .count()
-        .groupBy("source_table", "column_name", *named(label=f"trim({lowered})"))
+        in_bounded_tasks(labelled, "column_number", "label", task_bytes=TASK_BYTES)
+        .groupBy("column_number", "label", "text")
+        .agg(*named(count="sum(count)"))
+        .groupBy("column_number", "label")
         .agg(*named(cells="sum(count)", spellings="count(*)", longest="max(length(text))"))
     )
     every_column = small_frame(
         labels.sparkSession,
-        [(table.name, column) for table in SOURCE_TABLES for column in table.source_columns],
-        "source_table STRING, column_name STRING",
+        [(number, *names) for number, names in enumerate(columns)],
+        "column_number INT, source_table STRING, column_name STRING",
     )
-    return (
-        stack([labels, every_column])
-        .groupBy("source_table", "column_name")
+    profiles = (
+        stack([labels, every_column.select("column_number")])
+        .groupBy("column_number")
         .agg(
             *named(
                 deliveries=total("cells"),
@@ -90,6 +108,7 @@ def column_profile(staging: Tables) -> DataFrame:
             )
         )
     )
+    return every_column.join(profiles, "column_number").drop("column_number")
 
 
 def foreign_key_profile(staging: Tables) -> DataFrame:
