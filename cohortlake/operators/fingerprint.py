@@ -4,12 +4,23 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+# Decimal sums are slow, so a hash is summed in three parts, which a long holds for trillions of rows.
+_PART_BITS = 21
+
 
 class Fingerprint(NamedTuple):
     row_count: int
     digest: str
 
 
+def _exact_sum(column: str) -> str:
+    base = 2**_PART_BITS
+    parts = (column, f"shiftright({column}, {_PART_BITS})")
+    low, middle = (f"sum({part} & {base - 1})" for part in parts)
+    high = f"CAST(sum(shiftright({column}, {2 * _PART_BITS})) AS DECIMAL(20, 0))"
+    return f"({high} * {base} + {middle}) * {base} + {low}"
+
+
 def fingerprint(rows: DataFrame) -> Fingerprint:
     """Sum two independent 64-bit hashes of every row and digest the sums.
 
@@ -17,6 +28,7 @@ def fingerprint(rows: DataFrame) -> Fingerprint:
     move to a neighbouring empty column unnoticed. A sum, unlike XOR, also notices a repeated row.
     """
     values = ", ".join(f"`{column}`, `{column}` IS NULL" for column in rows.columns)
-    sums = ", ".join(f"sum(CAST(xxhash64({seed}, {values}) AS DECIMAL(28, 0)))" for seed in (1, 2))
+    hashes = rows.selectExpr(*(f"xxhash64({seed}, {values}) AS hash_{seed}" for seed in (1, 2)))
+    sums = ", ".join(map(_exact_sum, hashes.columns))
     digest = f"left(sha2(concat_ws(':', count(*), {sums}), 256), 32)"
-    return Fingerprint(*rows.selectExpr("count(*) AS row_count", f"{digest} AS digest").first())
+    return Fingerprint(*hashes.selectExpr("count(*) AS row_count", f"{digest} AS digest").first())

@@ -42,6 +42,18 @@ def test_foreign_keys_to_large_parents_cost_the_rows_no_shuffle(spark):
     assert usage.shuffled_rows < 30_000
 
 
+def test_the_search_for_dangling_keys_shuffles_each_pointer_once(spark, monkeypatch):
+    monkeypatch.setattr("cohortlake.plans.model.conform._SMALL_PARENT_BYTES", 0)
+    pointer = "IF(id % 2 = 0, NULL, id % 200)"
+    staged = {
+        PAYMENTS.staging_name: deliveries(spark, PAYMENTS, 20_000, payment_id="id", customer_id=pointer),
+        CUSTOMERS.staging_name: deliveries(spark, CUSTOMERS, 100, customer_id="id"),
+    }
+    usage = measure(spark, lambda: current_rows(staged, PAYMENTS, ["payment_id", "customer_id"]))
+    assert rows_of(usage.result, "count(*)", "count(customer_id)") == [(20_000, 5_000)]
+    assert usage.shuffled_rows < 500
+
+
 def test_a_lookup_with_rare_matches_leaves_the_other_rows_in_place(spark):
     session = with_tiny_broadcasts(spark)
     rows = session.range(20_000).selectExpr("id", "IF(id % 7 = 1, NULL, id) AS key")

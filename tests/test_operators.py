@@ -1,6 +1,7 @@
 """The general operators, against brute force."""
 
 from collections import defaultdict
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -124,6 +125,13 @@ def test_fingerprint_ignores_order_and_nothing_else(spark):
     assert len(set(variants)) == len(variants)
 
 
+def test_fingerprint_digests_the_exact_sums_of_the_row_hashes(spark):
+    rows = spark.range(1_000)
+    hashes = rows_of(rows, *(f"xxhash64({seed}, id, false) AS hash_{seed}" for seed in (1, 2)))
+    summary = ":".join(map(str, [1_000, *map(sum, zip(*hashes))]))
+    assert fingerprint(rows) == (1_000, sha256(summary.encode()).hexdigest()[:32])
+
+
 def test_a_source_of_unknown_size_counts_as_huge(spark):
     known = small_frame(spark, [(1,)], "id BIGINT")
     assert input_bytes(known) < 100

@@ -94,3 +94,20 @@ def test_decimal_readers_agree_with_arithmetic_on_every_short_text(spark):
     columns = (f"{reader('text')} AS value_{number}" for number, reader in enumerate(readers))
     found = rows_of(small_frame(spark, [(text,) for text in texts], "text STRING"), "text", *columns)
     assert found == list(map(expected, texts))
+
+
+def test_usual_spellings_of_times_and_days_are_checked_against_the_calendar(spark):
+    def expected(text):
+        try:
+            moment = datetime.fromisoformat(text).replace(tzinfo=None)
+        except ValueError:
+            return text, None, None
+        return text, moment, moment.date()
+
+    days = map("-".join, product(["0000", "1900", "2024"], ["00", "02", "12", "13"], ["00", "29", "31", "32"]))
+    clocks = map(":".join, product([" 00", "T23", " 24", "T99"], ["00", "59", "60"], ["00", "59", "60"]))
+    times = ["", *map("".join, product(clocks, ["", "Z", "+00:00"]))]
+    texts = sorted(map("".join, product(days, times)))
+    columns = (f"{read.TIME('text')} AS moment", f"{read.DATE('text')} AS day")
+    found = rows_of(small_frame(spark, [(text,) for text in texts], "text STRING"), "text", *columns)
+    assert found == list(map(expected, texts))
